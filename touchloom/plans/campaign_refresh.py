@@ -8,7 +8,7 @@ from touchloom.functions.dates import load_time
 from touchloom.operators.ad_metadata import campaign_rollup, objective_vocabulary
 from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns
 from touchloom.operators.resolution import resolve_attributes
-from touchloom.operators.touches import DRIVER, ORDER, RIDER, SIGNUP_ORIGINS, select_touches
+from touchloom.operators.touches import DRIVER, ORDER, RIDER, select_touches
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.scratch import scratch_scope
 from touchloom.sources.tables import DEFAULT_OPTIONS, Audit, WriteOptions, ensure_database, publish, store
@@ -20,6 +20,17 @@ CONVERSION_TABLES = {RIDER: "rider_campaigns", DRIVER: "driver_campaigns", ORDER
 DICTIONARY_TABLE = "campaign_mapping"
 
 
+def published_tables(working_db: str, publishing_db: str) -> dict[str, str]:
+    """Where each of the four outputs goes live, in the order of publication."""
+    databases = {
+        CONVERSION_TABLES[RIDER]: working_db,
+        CONVERSION_TABLES[DRIVER]: working_db,
+        CONVERSION_TABLES[ORDER]: publishing_db,
+        DICTIONARY_TABLE: publishing_db,
+    }
+    return {name: f"{database}.{name}" for name, database in databases.items()}
+
+
 def refresh_campaigns(
     inputs: Inputs,
     working_db: str,
@@ -46,11 +57,12 @@ def refresh_campaigns(
         resolved = resolve_attributes(select_touches(attribution), managed, vocabulary)
         resolved = store(resolved, f"{working_db}.{RESOLVED_TABLE}", options, partition_by=["origin"])
 
-    published = {}
-    for origin, name in CONVERSION_TABLES.items():
-        database = working_db if origin in SIGNUP_ORIGINS else publishing_db
-        rows = conversion_campaigns(resolved, rollup, origin).select("*", stamp)
-        published[name] = publish(rows, f"{database}.{name}", options, audit=audit)
-    rows = campaign_dictionary(resolved, rollup, stamp)
-    published[DICTIONARY_TABLE] = publish(rows, f"{publishing_db}.{DICTIONARY_TABLE}", options, audit=audit)
-    return published
+    outputs = {
+        name: conversion_campaigns(resolved, rollup, origin).select("*", stamp)
+        for origin, name in CONVERSION_TABLES.items()
+    }
+    outputs[DICTIONARY_TABLE] = campaign_dictionary(resolved, rollup, stamp)
+    return {
+        name: publish(outputs[name], table, options, audit=audit)
+        for name, table in published_tables(working_db, publishing_db).items()
+    }

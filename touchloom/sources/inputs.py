@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchloom.sources.schemas import INPUT_COLUMNS, conform
+from touchloom.functions.dates import instant
+from touchloom.sources.schemas import INPUT_COLUMNS, conform, declared_schema
 
 Location = str | DataFrame
 
@@ -35,6 +40,16 @@ class Inputs:
         """The same inputs, with some tables taken from elsewhere."""
         return Inputs(self.spark, {**self._locations, **locations}, self._file_format)
 
+    def loaded_between(self, start: datetime | None, end: datetime | None) -> Inputs:
+        """One delivery: the ads and attribution rows that arrived from ``start`` until before ``end``.
+
+        A missing bound is open. The other tables have no arrival time and stay whole.
+        """
+        loaded = F.col("loaded_ts")
+        since = loaded >= instant(start) if start else F.lit(True)
+        until = loaded < instant(end) if end else F.lit(True)
+        return self.replace(**{table: self.read(table).where(since & until) for table in ("ads", "attribution")})
+
     def read(self, table: str, *, complete: bool = False) -> DataFrame:
         """The whole table. With ``complete``, its bookkeeping columns are required too."""
         return conform(self._open(table), table, complete=complete)
@@ -46,7 +61,7 @@ class Inputs:
             return conform(location, table, complete=True)
         reader = self.spark.readStream.options(**options)
         if _is_path(location):
-            arriving = reader.load(_as_glob(location), self._file_format, self._open(table).schema)
+            arriving = reader.load(_as_glob(location), self._file_format, self._stream_schema(table))
         else:
             arriving = reader.table(location)
         return conform(arriving, table, complete=True)
@@ -56,6 +71,15 @@ class Inputs:
             raise ValueError(f"No location was given for input table {table}")
         return self._locations[table]
 
+    def _stream_schema(self, table: str) -> StructType | str:
+        """The schema of the files so far, or the declared one if none has arrived yet."""
+        try:
+            return self._open(table).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return declared_schema(table)
+
     def _open(self, table: str) -> DataFrame:
         # The stored schema is inspected, not imposed: imposing one would read a missing column as nulls.
         location = self._location(table)

@@ -76,6 +76,11 @@ class SchemaError(ValueError):
     """An input lacks a required column, or holds it in a type that cannot be read without loss."""
 
 
+def declared_schema(table: str) -> str:
+    """The columns of an input table in DDL form."""
+    return ", ".join(f"{name} {kind}" for name, kind in INPUT_COLUMNS[table].items())
+
+
 def conform(frame: DataFrame, table: str, *, complete: bool = False) -> DataFrame:
     """Return the declared columns of ``table`` in their declared types, ignoring any others.
 

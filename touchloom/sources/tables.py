@@ -41,13 +41,13 @@ def ensure_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
 
-def sandbox_database(spark: SparkSession, label: str, folder: str) -> str:
+def sandbox_database(spark: SparkSession, label: str, subject: str) -> str:
     """A database in the shared scratch folder, for a job that is run without naming one.
 
-    Within an application, the same label and input folder give the same database, so a rerun replaces its
-    own tables and nobody else's.
+    Within an application, the same label and subject, such as an input folder, give the same database. A rerun
+    thus replaces its own tables and nobody else's.
     """
-    owner = f"{spark.conf.get('spark.app.id')} {folder}"
+    owner = f"{spark.conf.get('spark.app.id')} {subject}"
     database = f"{label}_{hashlib.sha256(owner.encode()).hexdigest()[:12]}"
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE {quoted(database)} LOCATION :path", {"path": new_scratch_path(spark)})
