@@ -1,4 +1,4 @@
-"""Data-quality reports that explain lost, doubled and unclassified rows, run on a folder of input tables."""
+"""Data-quality reports that explain lost, doubled and unclassified rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from touchloom.operators.joins import stack
 from touchloom.plans import channels
 from touchloom.plans.campaigns import decoding_tables, read_touches
 from touchloom.plans.channel_refresh import read_accounts
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.schemas import INTENDED_KEYS
 
 
 def input_health(inputs: Inputs) -> DataFrame:
-    """Check all seven inputs: a wrong schema raises ``SchemaError``; repeats and broken keys are counted.
+    """Check all seven inputs: a wrong schema raises ``InputError``; repeats and broken keys are counted.
 
     A row that was merely sent again counts as a repeat, whenever it arrived.
     """
@@ -27,72 +27,72 @@ def input_health(inputs: Inputs) -> DataFrame:
     )
 
 
-def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """Check the schemas, repeated rows and keys of the inputs before a refresh."""
-    return input_health(Inputs.in_folder(spark, folder))
+    return input_health(Inputs.of(spark, source))
 
 
-def validate_objectives(spark: SparkSession, folder: str) -> DataFrame:
+def validate_objectives(spark: SparkSession, source: Source) -> DataFrame:
     """Which objective each campaign name states, and whether it is accepted."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_audits.objective_verdicts(read_touches(inputs), *decoding_tables(inputs))
 
 
-def naming_convention_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def naming_convention_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many touches follow each naming convention, several of them, or none."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_audits.convention_coverage(read_touches(inputs), inputs.read("managed_campaigns"))
 
 
-def undecoded_name_shapes(spark: SparkSession, folder: str) -> DataFrame:
+def undecoded_name_shapes(spark: SparkSession, source: Source) -> DataFrame:
     """The shapes of unreadable names, which point to broken or unknown conventions."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_audits.undecoded_shapes(read_touches(inputs), inputs.read("managed_campaigns"))
 
 
-def managed_id_audit(spark: SparkSession, folder: str) -> DataFrame:
+def managed_id_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The managed-campaign ids that are unknown, unused or ambiguous."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_audits.managed_id_problems(read_touches(inputs), inputs.read("managed_campaigns"))
 
 
-def entity_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+def entity_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The riders, drivers and orders whose several names multiply and mix their published rows."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_audits.contested_conversions(read_touches(inputs), *decoding_tables(inputs))
 
 
-def campaign_match_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_match_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The campaign names that appear on ads or signups but not on both, or only on orders."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_audits.match_gaps(read_touches(inputs), inputs.read("ads"))
 
 
-def campaign_metadata_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_metadata_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The attributes on which a campaign's name contradicts its ads."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     decoded = name_attributes(read_touches(inputs), *decoding_tables(inputs))
     return campaign_audits.metadata_mismatches(decoded, campaign_rollup(inputs.read("ads")))
 
 
-def ad_campaign_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def ad_campaign_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The campaigns whose ads contradict each other, and whether their rollup describes a real ad."""
-    return campaign_audits.ad_conflicts(Inputs.in_folder(spark, folder).read("ads"))
+    return campaign_audits.ad_conflicts(Inputs.of(spark, source).read("ads"))
 
 
-def unmapped_channel_labels(spark: SparkSession, folder: str) -> DataFrame:
+def unmapped_channel_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The labels that the taxonomy leaves blank or unclassified: a work list for new rules."""
-    return channel_audits.unmapped_labels(channels.label_signups(spark, folder), channels.label_ads(spark, folder))
+    return channel_audits.unmapped_labels(channels.label_signups(spark, source), channels.label_ads(spark, source))
 
 
-def signup_user_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def signup_user_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """How many people the channel job drops for lack of an account or a signup, or cannot place."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     attribution, cities = inputs.read("attribution"), inputs.read("cities")
     return channel_audits.account_reconciliation(attribution, read_accounts(inputs), cities)
 
 
-def ambiguous_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
+def ambiguous_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys of the channel dictionary that are not unique, and so multiply whatever is joined on them."""
-    dictionary = stack([channels.merge_audience_flags(spark, folder), channels.job_board_rows(spark, folder)])
+    dictionary = stack([channels.merge_audience_flags(spark, source), channels.job_board_rows(spark, source)])
     return channel_audits.ambiguous_keys(dictionary)

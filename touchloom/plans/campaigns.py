@@ -1,4 +1,4 @@
-"""The campaign job and each of its steps, run on a folder of input tables.
+"""The campaign job and each of its steps.
 
 Steps that store their result do so in a sandbox database. To publish under names of your own, call
 ``touchloom.plans.campaign_refresh.refresh_campaigns``.
@@ -24,7 +24,7 @@ from touchloom.operators.touches import (
     select_touches,
 )
 from touchloom.plans import campaign_refresh as job
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.scratch import scratch_scope
 from touchloom.sources.tables import publish, sandbox_database, store
 
@@ -39,87 +39,87 @@ def decoding_tables(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return inputs.read("managed_campaigns"), ad_metadata.objective_vocabulary(inputs.read("ads"))
 
 
-def objective_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def objective_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
     """Store the valid campaign objectives: those that occur on any ad, in upper case."""
-    vocabulary = ad_metadata.objective_vocabulary(Inputs.in_folder(spark, folder).read("ads"))
-    return store(vocabulary, _sandbox_table(spark, folder, "working", job.VOCABULARY_TABLE))
+    vocabulary = ad_metadata.objective_vocabulary(Inputs.of(spark, source).read("ads"))
+    return store(vocabulary, _sandbox_table(spark, source, "working", job.VOCABULARY_TABLE))
 
 
-def ad_campaign_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def ad_campaign_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Store one row of ad metadata per campaign name."""
-    rollup = ad_metadata.campaign_rollup(Inputs.in_folder(spark, folder).read("ads"))
-    return store(rollup, _sandbox_table(spark, folder, "working", job.ROLLUP_TABLE))
+    rollup = ad_metadata.campaign_rollup(Inputs.of(spark, source).read("ads"))
+    return store(rollup, _sandbox_table(spark, source, "working", job.ROLLUP_TABLE))
 
 
-def campaign_touches(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_touches(spark: SparkSession, source: Source) -> DataFrame:
     """The credited rider signups, driver signups and orders that carry a campaign name."""
-    return read_touches(Inputs.in_folder(spark, folder)).select("origin", "row_uuid", "raw_campaign")
+    return read_touches(Inputs.of(spark, source)).select("origin", "row_uuid", "raw_campaign")
 
 
-def clean_campaign_names(spark: SparkSession, folder: str) -> DataFrame:
+def clean_campaign_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every touch with its campaign name before and after tracking text is stripped."""
-    touches = read_touches(Inputs.in_folder(spark, folder))
+    touches = read_touches(Inputs.of(spark, source))
     return touches.select("origin", "row_uuid", "raw_campaign", "cleaned_campaign")
 
 
-def decode_managed_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def decode_managed_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The touches whose name starts with a managed-campaign id, with that campaign's settings."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     touches = read_touches(inputs).select(*TOUCH_COLUMNS)
     return decoding.decode_managed(touches, inputs.read("managed_campaigns"))
 
 
-def decode_underscore_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def decode_underscore_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The touches whose name follows the underscore convention, with its ten fields."""
-    return decoding.decode_underscore(read_touches(Inputs.in_folder(spark, folder)).select(*TOUCH_COLUMNS))
+    return decoding.decode_underscore(read_touches(Inputs.of(spark, source)).select(*TOUCH_COLUMNS))
 
 
-def decode_caret_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def decode_caret_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The touches whose name follows the ``>`` convention, with product, ad type, country and city."""
-    return decoding.decode_caret(read_touches(Inputs.in_folder(spark, folder)).select(*TOUCH_COLUMNS))
+    return decoding.decode_caret(read_touches(Inputs.of(spark, source)).select(*TOUCH_COLUMNS))
 
 
-def resolve_campaign_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_campaign_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Store the attributes of every rider, driver and order, merged over all names that claim it."""
     with scratch_scope(spark):
-        resolved = _resolve(Inputs.in_folder(spark, folder), *ID_COLUMNS)
-        return store(resolved, _sandbox_table(spark, folder, "working", job.RESOLVED_TABLE))
+        resolved = _resolve(Inputs.of(spark, source), *ID_COLUMNS)
+        return store(resolved, _sandbox_table(spark, source, "working", job.RESOLVED_TABLE))
 
 
-def resolve_campaigns_by_name(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_campaigns_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """The attributes of every touch from its own name alone, so that campaigns never mix."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return decoding.resolve_by_name(read_touches(inputs), *decoding_tables(inputs))
 
 
-def rider_campaigns(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+def rider_campaigns(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Publish each credited rider signup with its campaign's decoded attributes and ad metadata."""
-    return _publish_conversions(spark, folder, RIDER, "working", load_ts)
+    return _publish_conversions(spark, source, RIDER, "working", load_ts)
 
 
-def driver_campaigns(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+def driver_campaigns(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Publish each credited driver signup with its campaign's decoded attributes and ad metadata."""
-    return _publish_conversions(spark, folder, DRIVER, "working", load_ts)
+    return _publish_conversions(spark, source, DRIVER, "working", load_ts)
 
 
-def order_campaigns(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+def order_campaigns(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Publish each credited order with its campaign's decoded attributes and ad metadata."""
-    return _publish_conversions(spark, folder, ORDER, "publishing", load_ts)
+    return _publish_conversions(spark, source, ORDER, "publishing", load_ts)
 
 
-def campaign_dictionary(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Publish the dictionary of campaigns: what each name says, beside what its ads say."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
         rows = campaign_tables.campaign_dictionary(_resolve(inputs, *SIGNUP_ORIGINS), rollup, load_time(load_ts))
-        return publish(rows, _sandbox_table(spark, folder, "publishing", job.DICTIONARY_TABLE))
+        return publish(rows, _sandbox_table(spark, source, "publishing", job.DICTIONARY_TABLE))
 
 
-def campaign_refresh(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+def campaign_refresh(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Run the whole campaign job and return its four published tables, stacked under ``table_name``."""
-    databases = (sandbox_database(spark, f"campaign_job_{role}", folder) for role in ("working", "publishing"))
-    published = job.refresh_campaigns(Inputs.in_folder(spark, folder), *databases, load_ts)
+    databases = (sandbox_database(spark, f"campaign_job_{role}", source) for role in ("working", "publishing"))
+    published = job.refresh_campaigns(Inputs.of(spark, source), *databases, load_ts)
     common_id = dict.fromkeys(ID_COLUMNS.values(), "row_uuid")
     return stack(
         table.withColumnsRenamed(common_id).select(F.lit(name).alias("table_name"), "*")
@@ -132,15 +132,15 @@ def _resolve(inputs: Inputs, *origins: str) -> DataFrame:
 
 
 def _publish_conversions(
-    spark: SparkSession, folder: str, origin: str, role: str, load_ts: datetime | None
+    spark: SparkSession, source: Source, origin: str, role: str, load_ts: datetime | None
 ) -> DataFrame:
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
         rows = campaign_tables.conversion_campaigns(_resolve(inputs, origin), rollup, origin)
-        table = _sandbox_table(spark, folder, role, job.CONVERSION_TABLES[origin])
+        table = _sandbox_table(spark, source, role, job.CONVERSION_TABLES[origin])
         return publish(rows.select("*", load_time(load_ts)), table)
 
 
-def _sandbox_table(spark: SparkSession, folder: str, role: str, name: str) -> str:
-    return f"{sandbox_database(spark, f'campaign_steps_{role}', folder)}.{name}"
+def _sandbox_table(spark: SparkSession, source: Source, role: str, name: str) -> str:
+    return f"{sandbox_database(spark, f'campaign_steps_{role}', source)}.{name}"

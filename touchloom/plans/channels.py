@@ -1,4 +1,4 @@
-"""The channel job and each of its steps, run on a folder of input tables.
+"""The channel job and each of its steps.
 
 Steps that store their result do so in a sandbox database. To publish under names of your own, call
 ``touchloom.plans.channel_refresh.refresh_channels``.
@@ -13,118 +13,118 @@ from touchloom.functions.channel_keys import ad_key
 from touchloom.operators import channels, geography
 from touchloom.operators.touches import DRIVER, RIDER
 from touchloom.plans import channel_refresh as job
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.tables import sandbox_database, store
 
 
-def country_regions(spark: SparkSession, folder: str) -> DataFrame:
+def country_regions(spark: SparkSession, source: Source) -> DataFrame:
     """The one region that each country falls back to when a city has none."""
-    return geography.country_regions(Inputs.in_folder(spark, folder).read("cities"))
+    return geography.country_regions(Inputs.of(spark, source).read("cities"))
 
 
-def ad_regions(spark: SparkSession, folder: str) -> DataFrame:
+def ad_regions(spark: SparkSession, source: Source) -> DataFrame:
     """The region of every ad, found from its free-text city and country ids."""
-    return _located_ads(spark, folder).select("ad_id", "city_id", "country_id", "mega_region")
+    return _located_ads(spark, source).select("ad_id", "city_id", "country_id", "mega_region")
 
 
-def ad_key_sets(spark: SparkSession, folder: str) -> DataFrame:
+def ad_key_sets(spark: SparkSession, source: Source) -> DataFrame:
     """The key under which every ad appears in the channel dictionary."""
-    return _located_ads(spark, folder).select("ad_id", "mega_region", ad_key().alias("key_set"))
+    return _located_ads(spark, source).select("ad_id", "mega_region", ad_key().alias("key_set"))
 
 
-def ad_subchannels(spark: SparkSession, folder: str) -> DataFrame:
+def ad_subchannels(spark: SparkSession, source: Source) -> DataFrame:
     """The raw subchannel of every ad, from its network, publisher, feed and campaign name."""
-    ads = Inputs.in_folder(spark, folder).read("ads")
+    ads = Inputs.of(spark, source).read("ads")
     return ads.select("ad_id", "channel_name", ad_labels.ad_subchannel().alias("subchannel"))
 
 
-def ad_channels(spark: SparkSession, folder: str) -> DataFrame:
+def ad_channels(spark: SparkSession, source: Source) -> DataFrame:
     """The raw channel of every ad, from its network, group and sub-group."""
-    ads = Inputs.in_folder(spark, folder).read("ads")
+    ads = Inputs.of(spark, source).read("ads")
     channel = ad_labels.ad_channel().alias("channel")
     return ads.select("ad_id", "channel_name", "channel_group", "channel_sub_group", channel)
 
 
-def ad_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
+def ad_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Store the distinct paid labels that each region uses for each product."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     keys = channels.ad_channel_keys(inputs.read("ads"), inputs.read("cities"))
-    return store(keys, _sandbox_table(spark, folder, job.AD_KEYS_TABLE))
+    return store(keys, _sandbox_table(spark, source, job.AD_KEYS_TABLE))
 
 
-def rider_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
+def rider_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Store the distinct raw labels on the signups of known riders, per signup region."""
-    return _store_signup_keys(spark, folder, RIDER)
+    return _store_signup_keys(spark, source, RIDER)
 
 
-def driver_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
+def driver_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Store the distinct raw labels on the signups of known drivers, per signup region."""
-    return _store_signup_keys(spark, folder, DRIVER)
+    return _store_signup_keys(spark, source, DRIVER)
 
 
-def flag_channel_sources(spark: SparkSession, folder: str) -> DataFrame:
+def flag_channel_sources(spark: SparkSession, source: Source) -> DataFrame:
     """The raw labels of ads, rider signups and driver signups in one table, flagged by audience."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return channels.flag_sources(
         channels.ad_channel_keys(inputs.read("ads"), inputs.read("cities")),
         channels.signup_channel_keys(inputs.read("attribution"), job.read_located_accounts(inputs)),
     )
 
 
-def canonical_subchannels(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_subchannels(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw label combination beside the subchannel that the taxonomy gives it."""
-    return flag_channel_sources(spark, folder).withColumn("final_subchannel", taxonomy.canonical_subchannel())
+    return flag_channel_sources(spark, source).withColumn("final_subchannel", taxonomy.canonical_subchannel())
 
 
-def canonical_channels(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw label combination beside the channel that the taxonomy gives it."""
-    return flag_channel_sources(spark, folder).withColumn("final_channel", taxonomy.canonical_channel())
+    return flag_channel_sources(spark, source).withColumn("final_channel", taxonomy.canonical_channel())
 
 
-def canonical_channel_groups(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_channel_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw label combination beside the reporting group that the taxonomy gives it."""
-    flagged = flag_channel_sources(spark, folder)
+    flagged = flag_channel_sources(spark, source)
     return flagged.withColumn("final_channel_group", taxonomy.canonical_channel_group())
 
 
-def merge_audience_flags(spark: SparkSession, folder: str) -> DataFrame:
+def merge_audience_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Every normalised label combination, telling whether riders, drivers or both use it."""
-    return channels.merge_audiences(flag_channel_sources(spark, folder))
+    return channels.merge_audiences(flag_channel_sources(spark, source))
 
 
-def job_board_rows(spark: SparkSession, folder: str) -> DataFrame:
+def job_board_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The two job-board rows that the channel dictionary holds for every region."""
-    return channels.job_board_rows(Inputs.in_folder(spark, folder).read("warehouse_cities"))
+    return channels.job_board_rows(Inputs.of(spark, source).read("warehouse_cities"))
 
 
-def channel_dictionary(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
+def channel_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Run the whole channel job and return the published dictionary of raw keys and normalised labels."""
-    databases = (sandbox_database(spark, f"channel_job_{role}", folder) for role in ("working", "publishing"))
-    return job.refresh_channels(Inputs.in_folder(spark, folder), *databases, load_ts)
+    databases = (sandbox_database(spark, f"channel_job_{role}", source) for role in ("working", "publishing"))
+    return job.refresh_channels(Inputs.of(spark, source), *databases, load_ts)
 
 
-def label_ads(spark: SparkSession, folder: str) -> DataFrame:
+def label_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Every ad under the shared taxonomy, so that it can be reported beside signups."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return channels.label_ads(inputs.read("ads"), inputs.read("cities"))
 
 
-def label_signups(spark: SparkSession, folder: str) -> DataFrame:
+def label_signups(spark: SparkSession, source: Source) -> DataFrame:
     """Every signup of a known rider or driver under the shared taxonomy."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return channels.label_signups(inputs.read("attribution"), job.read_located_accounts(inputs))
 
 
-def _located_ads(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs.in_folder(spark, folder)
+def _located_ads(spark: SparkSession, source: Source) -> DataFrame:
+    inputs = Inputs.of(spark, source)
     return geography.locate_ads(inputs.read("ads"), inputs.read("cities"))
 
 
-def _store_signup_keys(spark: SparkSession, folder: str, origin: str) -> DataFrame:
-    inputs = Inputs.in_folder(spark, folder)
+def _store_signup_keys(spark: SparkSession, source: Source, origin: str) -> DataFrame:
+    inputs = Inputs.of(spark, source)
     keys = channels.signup_channel_keys(inputs.read("attribution"), job.read_located_accounts(inputs, (origin,)))
-    return store(keys.drop("origin"), _sandbox_table(spark, folder, job.SIGNUP_KEYS_TABLES[origin]))
+    return store(keys.drop("origin"), _sandbox_table(spark, source, job.SIGNUP_KEYS_TABLES[origin]))
 
 
-def _sandbox_table(spark: SparkSession, folder: str, name: str) -> str:
-    return f"{sandbox_database(spark, 'channel_steps_working', folder)}.{name}"
+def _sandbox_table(spark: SparkSession, source: Source, name: str) -> str:
+    return f"{sandbox_database(spark, 'channel_steps_working', source)}.{name}"

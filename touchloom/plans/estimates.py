@@ -1,32 +1,32 @@
-"""Approximate reports that never shuffle rows, only summaries; run on a folder of input tables."""
+"""Approximate reports that never shuffle rows, only summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.operators import sketches
 from touchloom.plans.campaigns import read_touches
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.tables import sandbox_database, store
 
 REACH_SUMMARIES_TABLE = "monthly_reach_summaries"
 
 
-def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different people each campaign converted, over signups and orders."""
-    return sketches.campaign_reach(read_touches(Inputs.in_folder(spark, folder)))
+    return sketches.campaign_reach(read_touches(Inputs.of(spark, source)))
 
 
-def approx_channel_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_channel_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Store a summary per channel group and month, and estimate monthly and cumulative reach from them."""
-    summaries = sketches.monthly_reach_summaries(Inputs.in_folder(spark, folder).read("attribution"))
-    table = f"{sandbox_database(spark, 'estimates', folder)}.{REACH_SUMMARIES_TABLE}"
+    summaries = sketches.monthly_reach_summaries(Inputs.of(spark, source).read("attribution"))
+    table = f"{sandbox_database(spark, 'estimates', source)}.{REACH_SUMMARIES_TABLE}"
     return sketches.reach_to_date(store(summaries, table))
 
 
-def approx_heavy_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The campaigns with at least half a percent of the rider, driver or order touches."""
-    return sketches.heavy_campaigns(read_touches(Inputs.in_folder(spark, folder)))
+    return sketches.heavy_campaigns(read_touches(Inputs.of(spark, source)))
 
 
-def approx_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+def approx_arrival_delays(spark: SparkSession, source: Source) -> DataFrame:
     """How late touches reach the warehouse, which tells when a day's figures are complete."""
-    return sketches.arrival_delays(read_touches(Inputs.in_folder(spark, folder)))
+    return sketches.arrival_delays(read_touches(Inputs.of(spark, source)))

@@ -1,4 +1,4 @@
-"""Jobs that learn from classified rows to fill in unclassified ones, run on a folder of input tables."""
+"""Jobs that learn from classified rows to fill in unclassified ones."""
 
 import logging
 from datetime import UTC, datetime
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchloom.operators import predictions
 from touchloom.operators.convention_discovery import Discovery, discover_conventions
 from touchloom.plans.campaigns import read_touches
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.scratch import materialize
 
 # Labelled rows that arrived from this moment on are held out to test a model.
@@ -17,21 +17,21 @@ TEST_FROM = datetime(2024, 6, 1, tzinfo=UTC)
 log = logging.getLogger(__name__)
 
 
-def predict_campaign_objective(spark: SparkSession, folder: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def predict_campaign_objective(spark: SparkSession, source: Source, test_from: datetime = TEST_FROM) -> DataFrame:
     """Suggest an objective for every campaign from the words of its name, and log the test accuracy."""
-    predicted = materialize(_predicted_objectives(spark, folder, test_from))
+    predicted = materialize(_predicted_objectives(spark, source, test_from))
     _log_accuracy("Campaign objective", predicted)
     return predicted.selectExpr("campaign_name", "split", "label", "prediction AS predicted_objective", "confidence")
 
 
-def campaign_objective_accuracy(spark: SparkSession, folder: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def campaign_objective_accuracy(spark: SparkSession, source: Source, test_from: datetime = TEST_FROM) -> DataFrame:
     """How often the suggested objective is right on held-out campaigns, beside the best constant guess."""
-    return predictions.accuracy_report(_predicted_objectives(spark, folder, test_from))
+    return predictions.accuracy_report(_predicted_objectives(spark, source, test_from))
 
 
-def predict_channel_group(spark: SparkSession, folder: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def predict_channel_group(spark: SparkSession, source: Source, test_from: datetime = TEST_FROM) -> DataFrame:
     """Suggest a channel group for every credited row from its finer labels, and log the test accuracy."""
-    cases = predictions.channel_group_cases(Inputs.in_folder(spark, folder).read("attribution"), test_from)
+    cases = predictions.channel_group_cases(Inputs.of(spark, source).read("attribution"), test_from)
     predicted = materialize(predictions.predict_channel_groups(cases))
     _log_accuracy("Channel group", predicted)
     return predictions.with_profile_predictions(cases, predicted).selectExpr(
@@ -39,29 +39,29 @@ def predict_channel_group(spark: SparkSession, folder: str, test_from: datetime
     )
 
 
-def channel_group_accuracy(spark: SparkSession, folder: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def channel_group_accuracy(spark: SparkSession, source: Source, test_from: datetime = TEST_FROM) -> DataFrame:
     """How often the suggested channel group is right on held-out rows, beside the best constant guess."""
-    cases = predictions.channel_group_cases(Inputs.in_folder(spark, folder).read("attribution"), test_from)
+    cases = predictions.channel_group_cases(Inputs.of(spark, source).read("attribution"), test_from)
     return predictions.accuracy_report(predictions.predict_channel_groups(cases))
 
 
-def discover_naming_conventions(spark: SparkSession, folder: str) -> DataFrame:
+def discover_naming_conventions(spark: SparkSession, source: Source) -> DataFrame:
     """Propose decoders for unknown conventions: which field of which layout tells which attribute."""
-    return _discover(spark, folder).proposals
+    return _discover(spark, source).proposals
 
 
-def decode_discovered_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def decode_discovered_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The attributes that the proposed decoders would give to the names that are unreadable today."""
-    return _discover(spark, folder).decoded
+    return _discover(spark, source).decoded
 
 
-def _predicted_objectives(spark: SparkSession, folder: str, test_from: datetime) -> DataFrame:
-    inputs = Inputs.in_folder(spark, folder)
+def _predicted_objectives(spark: SparkSession, source: Source, test_from: datetime) -> DataFrame:
+    inputs = Inputs.of(spark, source)
     return predictions.predict_objectives(read_touches(inputs), inputs.read("ads"), test_from)
 
 
-def _discover(spark: SparkSession, folder: str) -> Discovery:
-    inputs = Inputs.in_folder(spark, folder)
+def _discover(spark: SparkSession, source: Source) -> Discovery:
+    inputs = Inputs.of(spark, source)
     return discover_conventions(read_touches(inputs), inputs.read("ads"), inputs.read("managed_campaigns"))
 
 

@@ -1,24 +1,24 @@
-"""Jobs that relate campaign names to each other, run on a folder of input tables."""
+"""Jobs that relate campaign names to each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.operators import name_matching
 from touchloom.plans.campaigns import read_touches
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 
 
-def suggest_ad_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_ad_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The ad campaign that a mistyped, miscased or padded tracked name most likely meant."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return name_matching.suggest_campaigns(read_touches(inputs), inputs.read("ads"))
 
 
-def campaign_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_spelling_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The spelling variants of each campaign name, with the one spelling to standardise on."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return name_matching.spelling_clusters(read_touches(inputs), inputs.read("ads"))
 
 
-def campaign_overlap_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_overlap_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of campaigns that claim the same conversions, whose totals add up without double counting."""
-    return name_matching.overlap_clusters(read_touches(Inputs.in_folder(spark, folder)))
+    return name_matching.overlap_clusters(read_touches(Inputs.of(spark, source)))

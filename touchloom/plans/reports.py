@@ -1,4 +1,4 @@
-"""Performance reports on campaigns and channels, run on a folder of input tables."""
+"""Performance reports on campaigns and channels."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,43 +7,43 @@ from touchloom.operators.ad_metadata import campaign_rollup
 from touchloom.plans.campaigns import decoding_tables, read_touches
 from touchloom.plans.channel_refresh import read_accounts, read_located_accounts
 from touchloom.plans.channels import label_signups
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 
 
-def campaign_conversions(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_conversions(spark: SparkSession, source: Source) -> DataFrame:
     """A scorecard per campaign: the riders, drivers and orders it won, its active dates, and its ads."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_reports.campaign_scorecard(read_touches(inputs), campaign_rollup(inputs.read("ads")))
 
 
-def conversions_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
+def conversions_by_attribute(spark: SparkSession, source: Source) -> DataFrame:
     """Signups and orders by decoded publisher, country and objective, with all subtotals."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_reports.attribute_subtotals(read_touches(inputs), *decoding_tables(inputs))
 
 
-def top_campaigns_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def top_campaigns_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best campaigns for riders, and for drivers, in each signup region."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_reports.top_campaigns(read_touches(inputs), read_located_accounts(inputs))
 
 
-def campaign_geo_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_geo_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How well city campaigns aim: the share of their signups that happened in the targeted city."""
-    inputs = Inputs.in_folder(spark, folder)
+    inputs = Inputs.of(spark, source)
     return campaign_reports.geo_accuracy(read_touches(inputs), *decoding_tables(inputs), read_accounts(inputs))
 
 
-def signups_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+def signups_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly signups per region and normalised channel, with each channel's share."""
-    return channel_reports.weekly_signups(label_signups(spark, folder))
+    return channel_reports.weekly_signups(label_signups(spark, source))
 
 
-def attribution_type_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def attribution_type_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """How credit would move between channel groups under each other attribution model."""
-    return channel_reports.credit_shifts(Inputs.in_folder(spark, folder).read("attribution"))
+    return channel_reports.credit_shifts(Inputs.of(spark, source).read("attribution"))
 
 
-def orders_by_signup_channel(spark: SparkSession, folder: str) -> DataFrame:
+def orders_by_signup_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The worth of each channel group's riders: how much they order in their first 30 days."""
-    return channel_reports.early_orders(Inputs.in_folder(spark, folder).read("attribution"))
+    return channel_reports.early_orders(Inputs.of(spark, source).read("attribution"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchloom.functions.dates import instant
-from touchloom.sources.schemas import INPUT_COLUMNS, conform, declared_schema
+from touchloom.sources.schemas import INPUT_COLUMNS, InputError, conform, declared_schema
 
 Location = str | DataFrame
 
@@ -25,7 +25,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, locations: Mapping[str, Location], file_format: str = "parquet"):
         if unknown := sorted(set(locations) - set(INPUT_COLUMNS)):
-            raise ValueError(f"Unknown input tables {unknown}; expected some of {list(INPUT_COLUMNS)}")
+            raise InputError(f"Unknown input tables {unknown}; expected some of {list(INPUT_COLUMNS)}")
         self.spark = spark
         self._locations = dict(locations)
         self._file_format = file_format
@@ -36,6 +36,11 @@ class Inputs:
         root = str(folder).rstrip("/")
         return cls(spark, {table: f"{root}/{table}.{file_format}" for table in INPUT_COLUMNS}, file_format)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Inputs:
+        """``source`` itself, or the Parquet tables in the folder that it names."""
+        return source if isinstance(source, Inputs) else cls.in_folder(spark, source)
+
     def replace(self, **locations: Location) -> Inputs:
         """The same inputs, with some tables taken from elsewhere."""
         return Inputs(self.spark, {**self._locations, **locations}, self._file_format)
@@ -68,7 +73,7 @@ class Inputs:
 
     def _location(self, table: str) -> Location:
         if table not in self._locations:
-            raise ValueError(f"No location was given for input table {table}")
+            raise InputError(f"No location was given for input table {table}")
         return self._locations[table]
 
     def _stream_schema(self, table: str) -> StructType | str:
@@ -91,6 +96,9 @@ class Inputs:
         return self.spark.table(location)
 
 
+Source = str | Inputs
+
+
 def _is_path(location: str) -> bool:
     return "/" in location
 

@@ -72,8 +72,8 @@ INTENDED_KEYS = {
 _NARROW_INTEGERS = ("tinyint", "smallint", "int")
 
 
-class SchemaError(ValueError):
-    """An input lacks a required column, or holds it in a type that cannot be read without loss."""
+class InputError(ValueError):
+    """An input is not given, lacks a required column, or holds it in a type that cannot be read without loss."""
 
 
 def declared_schema(table: str) -> str:
@@ -98,7 +98,7 @@ def conform(frame: DataFrame, table: str, *, complete: bool = False) -> DataFram
         else:
             problems.append(f"column {name} has type {found[name]}, expected {declared}")
     if problems:
-        raise SchemaError(f"Input table {table}: {'; '.join(problems)}")
+        raise InputError(f"Input table {table}: {'; '.join(problems)}")
     return frame.selectExpr(*columns)
 
 

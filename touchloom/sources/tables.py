@@ -4,6 +4,7 @@ Tables are named ``database.table``.
 """
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ RETIRED_SUFFIX = "__retired"
 # Receives the name of a table and its staged rows; raising an error keeps them from going live.
 Audit = Callable[[str, DataFrame], None]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WriteOptions:
@@ -41,7 +44,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
 
-def sandbox_database(spark: SparkSession, label: str, subject: str) -> str:
+def sandbox_database(spark: SparkSession, label: str, subject: object) -> str:
     """A database in the shared scratch folder, for a job that is run without naming one.
 
     Within an application, the same label and subject, such as an input folder, give the same database. A rerun
@@ -116,6 +119,7 @@ def publish(
         _rename(spark, staging, table)
     finally:
         settle_swap(spark, table)
+    log.info("Published %s", table)
     return spark.table(quoted(table))
 
 

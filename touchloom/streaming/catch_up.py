@@ -1,4 +1,4 @@
-"""Each stream, run from the start over a folder of input tables until it has caught up.
+"""Each stream, run from the start over its input until it has caught up.
 
 Every call begins with an empty checkpoint and a new sandbox table, and returns that table. To keep a table
 current over many runs, start the functions of ``touchloom.streaming.jobs`` with a checkpoint of your own.
@@ -9,43 +9,43 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchloom.sources.inputs import Inputs
+from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.scratch import new_scratch_path, scratch_scope
 from touchloom.sources.tables import read_table, sandbox_database
 from touchloom.streaming import jobs
 from touchloom.streaming.runner import StreamSettings
 
 
-def stream_decoded_touches(spark: SparkSession, folder: str) -> DataFrame:
+def stream_decoded_touches(spark: SparkSession, source: Source) -> DataFrame:
     """The log of all touches, each decoded from its own name when it arrived."""
-    return _catch_up(spark, folder, jobs.log_decoded_touches, "decoded_touches")
+    return _catch_up(spark, source, jobs.log_decoded_touches, "decoded_touches")
 
 
-def stream_order_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The order campaign table, built from the stream of attributed orders."""
-    return _catch_up(spark, folder, jobs.maintain_order_campaigns, "order_campaigns")
+    return _catch_up(spark, source, jobs.maintain_order_campaigns, "order_campaigns")
 
 
-def stream_ad_campaign_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ad_campaign_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's ad metadata, built from the stream of ads."""
-    return _catch_up(spark, folder, jobs.maintain_ad_rollup, "ad_campaign_rollup")
+    return _catch_up(spark, source, jobs.maintain_ad_rollup, "ad_campaign_rollup")
 
 
-def stream_signup_channel_labels(spark: SparkSession, folder: str) -> DataFrame:
+def stream_signup_channel_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The channel labels seen on the stream of signups, with when each first and last arrived."""
-    return _catch_up(spark, folder, jobs.maintain_signup_labels, "signup_channel_labels")
+    return _catch_up(spark, source, jobs.maintain_signup_labels, "signup_channel_labels")
 
 
-def stream_daily_conversions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_conversions(spark: SparkSession, source: Source) -> DataFrame:
     """Daily signups and orders per campaign, unaffected by repeated and late rows."""
-    return _catch_up(spark, folder, jobs.maintain_daily_conversions, "daily_conversions")
+    return _catch_up(spark, source, jobs.maintain_daily_conversions, "daily_conversions")
 
 
 def _catch_up(
-    spark: SparkSession, folder: str, start: Callable[[Inputs, str, StreamSettings], StreamingQuery], name: str
+    spark: SparkSession, source: Source, start: Callable[[Inputs, str, StreamSettings], StreamingQuery], name: str
 ) -> DataFrame:
     checkpoint = new_scratch_path(spark)
     table = f"{sandbox_database(spark, 'stream', checkpoint)}.{name}"
     with scratch_scope(spark):
-        start(Inputs.in_folder(spark, folder), table, StreamSettings(checkpoint)).awaitTermination()
+        start(Inputs.of(spark, source), table, StreamSettings(checkpoint)).awaitTermination()
     return read_table(spark, table)
