@@ -75,9 +75,9 @@ def assert_matches_sql(result, folder, statement):
         result = result.drop(LOAD_TIME_COLUMN)
     expected = run_sql(folder, statement)
     columns = [(name, _SQL_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-    assert columns == [(name, str(kind)) for name, kind, *_ in expected.description]
+    assert columns == [(name, str(kind)) for name, kind, *_ in expected.description], columns
     found, wanted = rows(result), _multiset(expected.fetchall())
-    assert {"extra": list(found - wanted)[:5], "missing": list(wanted - found)[:5]} == {"extra": [], "missing": []}
+    assert found == wanted, f"extra: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
 
 
 def table_names(spark, database):

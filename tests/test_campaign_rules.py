@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, order, rows, signup
 from touchloom.functions.campaign_names import ATTRIBUTES
 from touchloom.operators.ad_metadata import campaign_rollup, objective_vocabulary
-from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns
+from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns, signup_campaigns
 from touchloom.operators.decoding import resolve_by_name
 from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import select_touches
@@ -133,7 +133,7 @@ def test_outputs_drop_empty_names_and_the_dictionary_ignores_orders(spark):
     assert ("",) in rows(resolved, "cleaned_campaign")
     riders = conversion_campaigns(resolved, rollup, "rider")
     assert rows(riders, "campaign_name", "dma_campaign") == bag(("A", "A"), ("C", None))
-    dictionary = campaign_dictionary(resolved, rollup, F.current_timestamp())
+    dictionary = campaign_dictionary(signup_campaigns(resolved), rollup, F.current_timestamp())
     assert rows(dictionary, "campaign_name", "origin", "parsed_objective") == bag(
         ("A", "rider", "OTHERS"), ("A", "driver", "OTHERS"), ("C", "rider", "OTHERS"), ("B", "dma", None)
     )

@@ -102,9 +102,10 @@ def caret_reading(name: Column) -> Column:
     )
 
 
-def merged_attributes(*readings: Column) -> list[Column]:
-    """The ten attributes, each from the first reading that has it. Empty text counts as a value."""
-    return [F.coalesce(*(reading[field] for reading in readings)).alias(field) for field in ATTRIBUTES]
+def merged_attributes(*readings: str) -> list[Column]:
+    """The ten attributes, each from the first of the named readings that has it. Empty text is a value."""
+    candidates = {field: ", ".join(f"{reading}.{field}" for reading in readings) for field in ATTRIBUTES}
+    return [F.expr(f"coalesce({values}) AS {field}") for field, values in candidates.items()]
 
 
 def _labelled_value(segment: Column) -> Column:

@@ -11,8 +11,10 @@ from touchloom.functions.text import folded, most_used, names_where
 from touchloom.operators import decoding, resolution
 from touchloom.operators.ad_metadata import ROLLUP_FIELDS, named_ads
 from touchloom.operators.campaign_tables import with_ad_metadata
+from touchloom.operators.claims import split_claims
 from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.touches import ORDER, TOUCH_COLUMNS, named, touch_counts
+from touchloom.sources.scratch import materialize
 
 # The decoded attributes that ads also state, and the rollup column that holds each.
 _AD_COUNTERPARTS = {
@@ -77,10 +79,11 @@ def managed_id_problems(touches: DataFrame, managed_campaigns: DataFrame) -> Dat
 
 def contested_conversions(touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per conversion with several names: its published rows, and how many pair a name with foreign values."""
-    contested = resolution.split_claims(touches).contested
-    readings = resolution.name_readings(contested, managed_campaigns, vocabulary)
-    pooled = resolution.pooled_attributes(contested, readings).withColumn("pooled", F.lit(1))
-    own = resolution.own_attributes(contested, readings).withColumn("own", F.lit(1))
+    claims = split_claims(touches)
+    claims = claims._replace(contested=materialize(claims.contested))
+    readings = resolution.name_readings(claims.shared(), managed_campaigns, vocabulary)
+    pooled = resolution.pooled_attributes(claims, readings).withColumn("pooled", F.lit(1))
+    own = resolution.own_attributes(claims.shared(), readings).withColumn("own", F.lit(1))
     return (
         stack([pooled, own])
         .groupBy(*TOUCH_COLUMNS, *ATTRIBUTES)
@@ -92,6 +95,7 @@ def contested_conversions(touches: DataFrame, managed_campaigns: DataFrame, voca
             F.sum("own").alias("own_rows"),
             F.count_if(F.col("own") == 0).alias("mixed_rows"),
         )
+        .where("names > 1")
     )
 
 

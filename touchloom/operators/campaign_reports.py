@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.functions.dates import utc_date
-from touchloom.functions.text import captured_integer
-from touchloom.operators.decoding import name_attributes
+from touchloom.functions.text import captured_integer, names_where
+from touchloom.operators import decoding
+from touchloom.operators.claims import split_claims
 from touchloom.operators.joins import skew_join, stack
-from touchloom.operators.resolution import split_claims
 from touchloom.operators.touches import DRIVER, ORDER, RIDER, SIGNUP_ORIGINS, named, of_origin
 
 _COUNT_COLUMNS = {RIDER: "rider_count", DRIVER: "driver_count", ORDER: "order_count"}
@@ -38,29 +38,37 @@ def campaign_scorecard(touches: DataFrame, rollup: DataFrame) -> DataFrame:
 def attribute_subtotals(touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Distinct conversions and campaigns per origin, for every subset of publisher, country and objective.
 
-    A cube with two distinct counts would shuffle each conversion sixteen times. But conversions with the same
-    single name fall in the same cells, so they travel as one weighted unit; only contested ones go alone.
+    A plain cube with two distinct counts would shuffle each conversion sixteen times. But most conversions have
+    one name and most names one set of values, and those simply add up. Only the others could reach a cell twice,
+    so only they carry their identity through the cube.
     """
     claims = split_claims(named(touches).dropna(subset="row_uuid"))
-    by_name = claims.sole.groupBy("origin", "cleaned_campaign").agg(F.count("*").alias("weight"))
-    units = stack([by_name, claims.contested.withColumn("weight", F.lit(1))])
-    attributes = name_attributes(units, managed_campaigns, vocabulary).selectExpr(
-        "cleaned_campaign", "lower(publisher) AS publisher", "country", "upper(objective) AS objective"
+    names = (
+        stack([claims.sole.withColumn("is_sole", F.lit(True)), claims.shared()])
+        .groupBy("origin", "cleaned_campaign")
+        .agg(F.count("is_sole").alias("conversions"), F.lit(1).alias("campaigns"))
     )
-    cells = _in_every_subtotal(skew_join(units, attributes, ["cleaned_campaign"]))
-
-    # Each unit enters a cell twice, once to be counted as conversions and once as a campaign.
-    entries = F.expr(
-        """inline(array(
-            struct(row_uuid AS id, if(row_uuid IS NULL, cleaned_campaign, NULL) AS name, weight AS weight),
-            struct(NULL AS id, cleaned_campaign AS name, NULL AS weight)))"""
+    values = (
+        decoding.name_attributes(touches, managed_campaigns, vocabulary)
+        .selectExpr("cleaned_campaign", "lower(publisher) AS publisher", "country", "upper(objective) AS objective")
+        .withColumn("versions", F.count("*").over(Window.partitionBy("cleaned_campaign")))
     )
-    cell = ("origin", "grouped_by", *_DIMENSIONS)
+    units = stack([names, claims.shared().selectExpr("*", "1 AS conversions", "0 AS campaigns")])
+
+    unit, measures = ("origin", "row_uuid", "ambiguous_name"), ("conversions", "campaigns")
+    subsets = [subset for size in range(len(_DIMENSIONS) + 1) for subset in combinations(_DIMENSIONS, size)]
+    adds_up = F.isnull("row_uuid") & F.isnull("ambiguous_name")
     return (
-        cells.select(*cell, entries)
-        .distinct()
-        .groupBy(*cell)
-        .agg(F.sum("weight").alias("conversions"), F.count_if(F.isnull("weight")).alias("campaigns"))
+        skew_join(units, values, ["cleaned_campaign"])
+        .withColumn("ambiguous_name", F.expr("if(versions > 1 AND row_uuid IS NULL, cleaned_campaign, NULL)"))
+        .groupingSets([[*unit, *subset] for subset in subsets], *unit, *_DIMENSIONS)
+        .agg(
+            names_where({name: F.grouping(name) == 0 for name in _DIMENSIONS}).alias("grouped_by"),
+            *(F.when(adds_up, F.sum(name)).otherwise(F.max(name)).alias(name) for name in measures),
+        )
+        .groupBy("origin", "grouped_by", *_DIMENSIONS)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .replace("", "total", "grouped_by")
     )
 
 
@@ -77,9 +85,7 @@ def top_campaigns(touches: DataFrame, located_accounts: DataFrame, places: int =
     )
 
 
-def geo_accuracy(
-    touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame, accounts: DataFrame
-) -> DataFrame:
+def geo_accuracy(touches: DataFrame, managed_campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
     """For campaigns that target a city: how many of the people they won signed up in such a city.
 
     Accounts are probed twice, by person and by person and city, so that a person with many names and many
@@ -88,11 +94,12 @@ def geo_accuracy(
     signup = ("origin", "cleaned_campaign", "entity_id")
     won = of_origin(touches, *SIGNUP_ORIGINS).select(*signup)
     target_city = captured_integer(F.col("city"), r"^([0-9]{1,9})\z", "bigint").alias("signup_city_id")
-    targets = name_attributes(won, managed_campaigns, vocabulary).select("cleaned_campaign", target_city)
+    decoded = decoding.merge_readings(decoding.distinct_readings(won, managed_campaigns))
+    targets = decoded.select("cleaned_campaign", target_city).distinct().dropna()
     homes = accounts.dropna(subset="signup_city_id")
     people = homes.select("entity_id", "origin")
 
-    targeted = skew_join(won, targets.dropna(), ["cleaned_campaign"])
+    targeted = skew_join(won, targets, ["cleaned_campaign"])
     known = skew_join(targeted, people.distinct(), people.columns, "left_semi")
     probed = skew_join(known, homes.distinct().withColumn("at_home", F.lit(True)), homes.columns, "left")
     return (
@@ -102,13 +109,3 @@ def geo_accuracy(
         .agg(F.count("*").alias("signups"), F.count("at_home").alias("on_target"))
         .withColumn("on_target_rate", F.expr("on_target / signups"))
     )
-
-
-def _in_every_subtotal(rows: DataFrame) -> DataFrame:
-    """Repeat each row per subset of the dimensions, named in ``grouped_by``, with the others made null."""
-    subsets = [subset for size in range(len(_DIMENSIONS) + 1) for subset in combinations(_DIMENSIONS, size)]
-    labels = F.lit([",".join(subset) or "total" for subset in subsets])
-    kept = F.split("grouped_by", ",")
-    return rows.withColumn("grouped_by", F.explode(labels)).withColumns(
-        {name: F.when(F.array_contains(kept, name), F.col(name)) for name in _DIMENSIONS}
-    )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.campaign_names import ATTRIBUTES
-from touchloom.operators.ad_metadata import AD_ORIGIN, ROLLUP_COLUMNS
-from touchloom.operators.joins import skew_join
+from touchloom.operators.ad_metadata import ROLLUP_COLUMNS
+from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.touches import ID_COLUMNS, SIGNUP_ORIGINS, named, of_origin
 
 _ID_ATTRIBUTES = ("country", "city")
@@ -28,16 +28,18 @@ def conversion_campaigns(resolved: DataFrame, rollup: DataFrame, origin: str) ->
     )
 
 
-def campaign_dictionary(resolved: DataFrame, rollup: DataFrame, stamp: Column) -> DataFrame:
-    """Every campaign that won a signup or has ads, once per origin and set of attributes.
+def signup_campaigns(resolved: DataFrame) -> DataFrame:
+    """The distinct names and attributes of the resolved signups, per origin. Orders play no part."""
+    return named(of_origin(resolved, *SIGNUP_ORIGINS)).drop("row_uuid").distinct()
 
-    Orders play no part. Campaigns known only from their ads have no decoded values.
+
+def campaign_dictionary(campaigns: DataFrame, rollup: DataFrame, stamp: Column) -> DataFrame:
+    """The ``signup_campaigns`` with their ad metadata, and the campaigns known from ads alone, undecoded.
+
+    This is a full outer join, written in two halves because Spark cannot split the hot keys of a whole one.
     """
-    decoded = named(of_origin(resolved, *SIGNUP_ORIGINS)).drop("row_uuid").distinct()
-    return with_ad_metadata(decoded, rollup, "full").select(
-        F.ifnull("cleaned_campaign", "dma_campaign").alias("campaign_name"),
-        *map(F.expr, _PARSED),
-        *ROLLUP_COLUMNS,
-        stamp,
-        F.ifnull("origin", F.lit(AD_ORIGIN)).alias("origin"),
-    )
+    advertised = rollup.selectExpr("origin", "dma_campaign AS cleaned_campaign", *ROLLUP_COLUMNS)
+    ads_only = advertised.join(campaigns.select("cleaned_campaign").distinct(), "cleaned_campaign", "left_anti")
+    entries = stack([with_ad_metadata(campaigns, rollup), ads_only.drop("cleaned_campaign")])
+    name = F.ifnull("cleaned_campaign", "dma_campaign").alias("campaign_name")
+    return entries.select(name, *map(F.expr, _PARSED), *ROLLUP_COLUMNS, stamp, "origin")

@@ -12,14 +12,19 @@ from touchloom.operators.touches import signups
 
 
 def unmapped_labels(labelled_signups: DataFrame, labelled_ads: DataFrame) -> DataFrame:
-    """The normalised label combinations that are blank or unclassified at some level, with their volume."""
-    gaps = {level: F.ifnull(level, F.lit("")) == "" for level in ("subchannel", "channel")}
-    gaps["channel_group"] = F.col("channel_group") == UNCLASSIFIED_GROUP
-    from_signups = labelled_signups.selectExpr("audience AS label_source", *LABEL_COLUMNS)
+    """The normalised labels that are blank or unclassified at some level, with their distinct signups or ads."""
+    has_gap = {level: F.ifnull(level, F.lit("")) == "" for level in ("subchannel", "channel")}
+    has_gap["channel_group"] = F.col("channel_group") == UNCLASSIFIED_GROUP
+    gaps = names_where(has_gap)
+    sources = [
+        labelled_signups.withColumnRenamed("audience", "label_source"),
+        labelled_ads.withColumn("label_source", F.lit("ad")),
+    ]
+    # Exploding a null drops the row. A filter would be pushed below the rules, and inline each of them many times.
     return (
-        from_signups.unionByName(labelled_ads.selectExpr("'ad' AS label_source", *LABEL_COLUMNS))
-        .withColumn("gaps", names_where(gaps))
-        .where("gaps != ''")
+        stack(sources)
+        .withColumn("gaps", F.explode(F.when(gaps != "", F.array(gaps))))
+        .distinct()
         .groupBy("label_source", *LABEL_COLUMNS, "gaps")
         .agg(F.count("*").alias("row_count"))
     )

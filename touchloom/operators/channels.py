@@ -95,18 +95,17 @@ def channel_dictionary(flagged: DataFrame, warehouse_cities: DataFrame, stamp: C
 
 
 def label_ads(ads: DataFrame, cities: DataFrame) -> DataFrame:
-    """The distinct ads with their normalised labels.
+    """Every ad, once per region, with its normalised labels.
 
     The rules are applied to each row rather than looked up in the dictionary, whose keys are not unique.
     """
-    return normalise(raw_ad_labels(ads, cities)).select("ad_id", "campaign_name", *LABEL_COLUMNS).distinct()
+    return normalise(raw_ad_labels(ads, cities)).select("ad_id", "campaign_name", *LABEL_COLUMNS)
 
 
 def label_signups(attribution: DataFrame, located_accounts: DataFrame) -> DataFrame:
-    """The distinct signups of known accounts, with their date and normalised labels."""
+    """Every signup of a known account, once per region, with its date and normalised labels."""
     return (
         normalise(raw_signup_labels(attribution, located_accounts))
         .withColumns({"audience": F.col("origin"), "signup_date": utc_date("event_ts")})
         .select("audience", "entity_id", "event_uuid", "signup_date", *LABEL_COLUMNS)
-        .distinct()
     )

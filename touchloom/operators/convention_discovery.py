@@ -37,7 +37,7 @@ TEXT_ATTRIBUTES = {
 }
 ID_ATTRIBUTES = {"country": "country_id", "city": "city_id"}
 
-# From the simplest to the most demanding; the simpler method wins a tie.
+# In order of preference: the earlier ones also work for values that no ad has shown yet.
 METHODS = ("copy", "managed_id", "lookup")
 
 # A field without its surrounding punctuation: from its first letter or digit to its last.
@@ -46,61 +46,89 @@ _TOKEN = r"(?s)[\p{L}\p{N}](?:.*[\p{L}\p{M}\p{N}])?"
 _SOURCE = ("layout", "field", "attribute")
 
 
-class Discovery(NamedTuple):
-    """The proposed decoders, and what they make of the names that are unreadable today."""
+class Evidence(NamedTuple):
+    """What is known about the unreadable names."""
 
-    proposals: DataFrame
-    decoded: DataFrame
+    names: DataFrame
+    """Each name with its touches, delimiter, layout and tokens, and as ``answers`` what its ads mostly say."""
 
+    votes: DataFrame
+    """How many names have a token in a field of a layout, and an answer for an attribute."""
 
-def discover_conventions(
-    touches: DataFrame,
-    ads: DataFrame,
-    managed_campaigns: DataFrame,
-    min_names: int = 5,
-    min_agreement: float = 0.7,
-    min_gain: float = 0.2,
-) -> Discovery:
-    """Propose, per layout and attribute, the field and method that agree best with the campaigns' ads.
+    listings: DataFrame
+    """The value of each attribute for each managed id."""
 
-    A proposal needs ``min_names`` campaigns on which it could be tested, must be right for ``min_agreement``
-    of them, and must beat always guessing the layout's commonest value by ``min_gain``.
-    """
-    names = materialize(_with_layout(undecoded(_names_with_answers(touches, ads), managed_campaigns)))
-    fields = names.selectExpr("cleaned_campaign", "layout", "answers", "posexplode(tokens) AS (place, token)")
-    fields = fields.where("token != ''").withColumn("field", F.expr("place + 1"))
-    answered = fields.selectExpr("*", "explode(answers) AS (attribute, answer)")
+
+def gather_evidence(touches: DataFrame, ads: DataFrame, managed_campaigns: DataFrame) -> Evidence:
+    """Cut the unreadable names of touches and ads into fields, and set those beside the values on their ads."""
+    unreadable_ads = undecoded(named_ads(ads).withColumnRenamed("campaign_name", "cleaned_campaign"), managed_campaigns)
+    names = (
+        undecoded(touch_counts(named(touches)), managed_campaigns)
+        .join(_answers(unreadable_ads), "cleaned_campaign", "full")
+        .fillna(0, "touches")
+    )
+    names = materialize(_with_layout(names))
+    answered = _fields(names).selectExpr("*", "explode(answers) AS (attribute, answer)")
     votes = materialize(answered.groupBy(*_SOURCE, "token", "answer").agg(F.count("*").alias("votes")))
-    settings = _managed_settings(managed_campaigns)
-
-    trials = stack(
-        [
-            _trial(_copied(votes), "copy"),
-            _trial(_looked_up_by_id(votes, settings), "managed_id"),
-            _lookup_trial(votes),
-        ]
+    return Evidence(names, votes, _listings(managed_campaigns))
+
+
+def propose_decoders(
+    evidence: Evidence, min_names: int = 5, min_coverage: float = 0.2, min_agreement: float = 0.7, min_gain: float = 0.2
+) -> DataFrame:
+    """Per layout and attribute: the field and method to decode it by, with the support for that.
+
+    A proposal must be testable on ``min_names`` names, and on ``min_coverage`` of those with an answer. It must be
+    right for ``min_agreement`` of them, and beat always guessing the commonest answer by ``min_gain``, even with
+    one more hit and one more miss.
+    """
+    trials = [
+        _trial(_copied(evidence.votes), "copy"),
+        _trial(_listed(evidence.votes, evidence.listings), "managed_id"),
+        _lookup_trial(evidence.votes),
+    ]
+    totals = (F.sum("votes").alias("tested_names"), F.sum("hits").alias("hits"))
+    scores = stack(trials).groupBy(*_SOURCE, "method").agg(*totals)
+    preference = Window.partitionBy("layout", "attribute").orderBy(
+        F.array_position(F.lit(list(METHODS)), F.col("method")), F.desc("hits"), "field"
     )
-    scored = (
-        trials.groupBy(*_SOURCE, "method")
-        .agg(F.sum("votes").alias("tested_names"), F.sum("hits").alias("hits"))
+    best = (
+        skew_join(scores, _baselines(evidence.names), ["layout", "attribute"])
         .withColumn("agreement", F.expr("hits / tested_names"))
-        .where((F.col("tested_names") >= min_names) & (F.col("agreement") >= min_agreement))
+        .where(F.col("tested_names") >= F.greatest(F.lit(min_names), F.col("answered_names") * min_coverage))
+        .where(F.col("agreement") >= min_agreement)
+        .where(F.expr("(hits + 1) / (tested_names + 2) - baseline") >= min_gain)
+        .withColumn("rank", F.row_number().over(preference))
+        .where("rank = 1")
     )
-    convincing = skew_join(scored, _baselines(names), ["layout", "attribute"]).where(
-        F.col("agreement") - F.col("baseline") >= min_gain
+    layouts = evidence.names.groupBy("layout").agg(
+        F.min("delimiter").alias("delimiter"),
+        F.count("*").alias("names"),
+        F.sum("touches").alias("touches"),
+        most_used("cleaned_campaign", "touches").alias("example"),
     )
-    rules = materialize(_best_per_attribute(convincing))
-    return Discovery(_described(rules, names), _applied(rules, fields, votes, settings))
+    support = ("tested_names", "agreement", "baseline", "names", "touches", "example")
+    return best.join(layouts, "layout").select("layout", "delimiter", "attribute", "field", "method", *support)
+
 
+def apply_decoders(proposals: DataFrame, evidence: Evidence) -> DataFrame:
+    """The ``value`` that the proposals give to each unreadable name, one row per attribute."""
+    sources = skew_join(_fields(evidence.names), proposals.select(*_SOURCE, "method"), ["layout", "field"])
+    learned = evidence.votes.groupBy(*_SOURCE, "token").agg(most_used("answer", "votes").alias("value"))
+    values = [
+        _copied(sources.where("method = 'copy'")),
+        _listed(sources.where("method = 'managed_id'"), evidence.listings),
+        skew_join(sources.where("method = 'lookup'"), learned, [*_SOURCE, "token"]),
+    ]
+    return stack(values).selectExpr("cleaned_campaign AS campaign_name", "layout", "attribute", "value", "method")
 
-def _names_with_answers(touches: DataFrame, ads: DataFrame) -> DataFrame:
-    """Every name with its ``touches``, and as ``answers`` its ads' commonest value of each attribute."""
+
+def _answers(ads: DataFrame) -> DataFrame:
+    """Per name, a map from each attribute to the commonest value on its ads."""
     stated = {attribute: folded(column) for attribute, column in TEXT_ATTRIBUTES.items()}
     stated |= {attribute: lenient_int(F.col(column)).cast("string") for attribute, column in ID_ATTRIBUTES.items()}
-    answers = (
-        named_ads(ads)
-        .select(F.col("campaign_name").alias("cleaned_campaign"), _each_attribute(stated))
-        .where("value != ''")
+    return (
+        _each_attribute(ads, "cleaned_campaign", stated)
         .groupBy("cleaned_campaign", "attribute", "value")
         .count()
         .groupBy("cleaned_campaign", "attribute")
@@ -108,12 +136,17 @@ def _names_with_answers(touches: DataFrame, ads: DataFrame) -> DataFrame:
         .groupBy("cleaned_campaign")
         .agg(F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("answers"))
     )
-    return touch_counts(named(touches)).join(answers, "cleaned_campaign", "full").fillna(0, "touches")
 
 
-def _each_attribute(values: dict[str, Column]) -> Column:
-    pairs = (part for attribute, value in values.items() for part in (F.lit(attribute), value))
-    return F.stack(F.lit(len(values)), *pairs).alias("attribute", "value")
+def _listings(managed_campaigns: DataFrame) -> DataFrame:
+    stated = {attribute: folded(f"listed.{attribute}") for attribute in (*TEXT_ATTRIBUTES, *ID_ATTRIBUTES)}
+    listed = managed_campaigns.select("id", managed_reading().alias("listed"))
+    return _each_attribute(listed, "id", stated).groupBy("id", "attribute").agg(F.min("value").alias("value"))
+
+
+def _each_attribute(rows: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    columns = [value.alias(attribute) for attribute, value in values.items()]
+    return rows.select(key, *columns).unpivot(key, None, "attribute", "value").where("value != ''")
 
 
 def _with_layout(names: DataFrame) -> DataFrame:
@@ -136,16 +169,10 @@ def _with_layout(names: DataFrame) -> DataFrame:
     )
 
 
-def _managed_settings(managed_campaigns: DataFrame) -> DataFrame:
-    """One ``value`` per managed ``id`` and ``attribute``; of conflicting listings, the least."""
-    stated = {attribute: folded(f"listed.{attribute}") for attribute in (*TEXT_ATTRIBUTES, *ID_ATTRIBUTES)}
-    return (
-        managed_campaigns.select("id", managed_reading().alias("listed"))
-        .select("id", _each_attribute(stated))
-        .where("value != ''")
-        .groupBy("id", "attribute")
-        .agg(F.min("value").alias("value"))
-    )
+def _fields(names: DataFrame) -> DataFrame:
+    """One row per non-empty ``token`` of each name, with its ``field`` number, counted from 1."""
+    tokens = names.selectExpr("*", "posexplode(tokens) AS (place, token)")
+    return tokens.where("token != ''").withColumn("field", F.col("place") + 1)
 
 
 def _copied(rows: DataFrame) -> DataFrame:
@@ -153,9 +180,9 @@ def _copied(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", F.coalesce(F.when(F.col("attribute").isin(*ID_ATTRIBUTES), number), "token"))
 
 
-def _looked_up_by_id(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def _listed(rows: DataFrame, listings: DataFrame) -> DataFrame:
     numbered = rows.withColumn("id", captured_integer(F.col("token"), "([0-9]+)", "bigint"))
-    return skew_join(numbered, settings, ["id", "attribute"])
+    return skew_join(numbered, listings, ["id", "attribute"])
 
 
 def _trial(guesses: DataFrame, method: str) -> DataFrame:
@@ -163,18 +190,12 @@ def _trial(guesses: DataFrame, method: str) -> DataFrame:
 
 
 def _lookup_trial(votes: DataFrame) -> DataFrame:
-    """A name is a hit if its answer still leads among the other names with its token. Lone tokens are untested."""
-    token = (*_SOURCE, "token")
-    ranking = Window.partitionBy(*token).orderBy(F.desc("votes"))
-    front = (
-        votes.withColumn("rank", F.row_number().over(ranking))
-        .where("rank <= 2")
-        .groupBy(*token)
-        .agg(F.max("votes").alias("leading"), F.expr("max(if(rank = 2, votes, 0))").alias("second"))
-    )
-    totals = votes.groupBy(*token).agg(F.sum("votes").alias("votes")).where("votes > 1")
-    return totals.join(front, list(token)).selectExpr(
-        *_SOURCE, "'lookup' AS method", "votes", "if(`leading` - 1 > `second`, `leading`, 0) AS hits"
+    """A name is a hit if its answer has the majority among the other names with its token, if there are any."""
+    return (
+        votes.groupBy(*_SOURCE, "token")
+        .agg(F.sum("votes").alias("votes"), F.max("votes").alias("most"))
+        .where("votes > 1")
+        .selectExpr(*_SOURCE, "'lookup' AS method", "votes", "if(most - 1 > votes - most, most, 0) AS hits")
     )
 
 
@@ -184,36 +205,5 @@ def _baselines(names: DataFrame) -> DataFrame:
         .groupBy("layout", "attribute", "answer")
         .count()
         .groupBy("layout", "attribute")
-        .agg(F.expr("max(count) / sum(count)").alias("baseline"))
+        .agg(F.sum("count").alias("answered_names"), F.expr("max(count) / sum(count)").alias("baseline"))
     )
-
-
-def _best_per_attribute(scored: DataFrame) -> DataFrame:
-    simplicity = F.array_position(F.lit(list(METHODS)), F.col("method"))
-    net_hits = F.expr("hits - (tested_names - hits)")
-    ranking = Window.partitionBy("layout", "attribute").orderBy(net_hits.desc(), simplicity, "field")
-    return scored.withColumn("rank", F.row_number().over(ranking)).where("rank = 1").drop("rank")
-
-
-def _described(rules: DataFrame, names: DataFrame) -> DataFrame:
-    layouts = names.groupBy("layout").agg(
-        F.min("delimiter").alias("delimiter"),
-        F.count("*").alias("names"),
-        F.sum("touches").alias("touches"),
-        most_used("cleaned_campaign", "touches").alias("example"),
-    )
-    evidence = ("tested_names", "agreement", "baseline", "names", "touches", "example")
-    return rules.join(layouts, "layout").select("layout", "delimiter", "attribute", "field", "method", *evidence)
-
-
-def _applied(rules: DataFrame, fields: DataFrame, votes: DataFrame, settings: DataFrame) -> DataFrame:
-    sources = skew_join(fields, rules.select(*_SOURCE, "method"), ["layout", "field"])
-    by_method = {method: sources.where(F.col("method") == method) for method in METHODS}
-    learned = votes.groupBy(*_SOURCE, "token").agg(most_used("answer", "votes").alias("value"))
-    values = [
-        _copied(by_method["copy"]),
-        _looked_up_by_id(by_method["managed_id"], settings),
-        skew_join(by_method["lookup"], learned, [*_SOURCE, "token"]),
-    ]
-    columns = ("cleaned_campaign AS campaign_name", "layout", "attribute", "value", "method")
-    return stack(frame.selectExpr(*columns) for frame in values)

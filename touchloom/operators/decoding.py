@@ -1,7 +1,7 @@
 """Decoding campaign names: by one convention, or by all three with validated objectives.
 
-Every function takes rows with a ``cleaned_campaign`` column and keeps their other columns. Apart from
-``name_attributes`` and ``resolve_by_name`` they hold no state, so they also work on streams.
+Every function takes rows with a ``cleaned_campaign`` column. Those that add columns to the rows hold no
+state, so they also work on streams; the others reduce the rows to distinct names first, and decode each once.
 """
 
 from pyspark.sql import DataFrame
@@ -43,6 +43,11 @@ def with_readings(rows: DataFrame, managed_campaigns: DataFrame) -> DataFrame:
     )
 
 
+def distinct_readings(rows: DataFrame, managed_campaigns: DataFrame) -> DataFrame:
+    """The distinct names with their readings; a name has several rows only if its listings conflict."""
+    return with_readings(rows.select("cleaned_campaign").distinct(), managed_campaigns.distinct())
+
+
 def drop_invalid_objectives(readings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Make null the objectives that are not in ``vocabulary``, ignoring case; the others keep their spelling."""
     valid = vocabulary.select("spend_type", F.lit(True).alias("is_valid"))
@@ -59,7 +64,7 @@ def drop_invalid_objectives(readings: DataFrame, vocabulary: DataFrame) -> DataF
 
 def merge_readings(readings: DataFrame) -> DataFrame:
     """Replace the three readings by ten attributes, each from the first convention that states it."""
-    merged = readings.select("*", *conventions.merged_attributes(*map(F.col, READINGS)))
+    merged = readings.select("*", *conventions.merged_attributes(*READINGS))
     return with_default_objective(merged.drop(*READINGS))
 
 
@@ -74,9 +79,8 @@ def decode(rows: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame)
 
 
 def name_attributes(rows: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The distinct names with their attributes; a name has several rows only if its listings conflict."""
-    names = rows.select("cleaned_campaign").distinct()
-    return decode(names, managed_campaigns.distinct(), vocabulary).distinct()
+    """The distinct names with each distinct set of attributes that they yield."""
+    return merge_readings(drop_invalid_objectives(distinct_readings(rows, managed_campaigns), vocabulary)).distinct()
 
 
 def resolve_by_name(touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -88,6 +92,13 @@ def resolve_by_name(touches: DataFrame, managed_campaigns: DataFrame, vocabulary
     return skew_join(touches.select(*TOUCH_COLUMNS).distinct(), attributes, ["cleaned_campaign"], "left")
 
 
+def names_stating(rows: DataFrame, managed_campaigns: DataFrame, objectives: DataFrame) -> DataFrame:
+    """The names that state one of ``objectives``, a part of the vocabulary, by any convention."""
+    stated = F.array(*(F.upper(f"{reading}.objective") for reading in READINGS_WITH_OBJECTIVE))
+    candidates = distinct_readings(rows, managed_campaigns).withColumn("spend_type", F.explode(stated))
+    return skew_join(candidates, objectives, ["spend_type"], "left_semi").select("cleaned_campaign")
+
+
 def with_convention_flags(rows: DataFrame, managed_campaigns: DataFrame) -> DataFrame:
     """Add ``is_managed``, ``is_underscore`` and ``is_caret``, without multiplying rows."""
     name = F.col("cleaned_campaign")

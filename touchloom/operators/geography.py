@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchloom.functions.channel_keys import NO_REGION
 from touchloom.functions.text import lenient_int
+from touchloom.operators.joins import skew_join
 from touchloom.operators.touches import ID_COLUMNS
 
 
@@ -30,10 +31,9 @@ def locate_ads(ads: DataFrame, cities: DataFrame) -> DataFrame:
     by_city = cities.selectExpr("city_id AS target_city", "mega_region AS city_region")
     by_country = country_regions(cities).toDF("target_country", "country_region")
     targets = {"target_city": lenient_int(F.col("city_id")), "target_country": lenient_int(F.col("country_id"))}
+    located = skew_join(ads.withColumns(targets), by_city, ["target_city"], "left")
     return (
-        ads.withColumns(targets)
-        .join(by_city, "target_city", "left")
-        .join(by_country, "target_country", "left")
+        skew_join(located, by_country, ["target_country"], "left")
         .withColumn("mega_region", F.ifnull("city_region", "country_region"))
         .drop(*targets, "city_region", "country_region")
     )

@@ -18,21 +18,21 @@ def skew_join(
     A null-safe comparison partitions by different expressions, which keeps the join apart and splittable.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matchable = lookup if nulls_match else lookup.dropna(subset=list(keys))
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matchable = lookup if nulls_match else lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(matchable.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def salted_join(spread: DataFrame, copied: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join for keys that are small on both sides but large in the result.
+def salted_join(spread: DataFrame, copied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that are small on both sides but large in the result.
 
     Adaptive execution judges skew by input size and would miss those. Here both sides carry a column
     ``salts``, equal within a key: the key's rows of ``spread`` are dealt over that many shuffle keys, and its
-    rows of ``copied`` go to each of them.
+    rows of ``copied`` go to each of them. The planner cannot foresee the copies, so it must not broadcast.
     """
-    dealt = spread.withColumn("_salt", F.expr("pmod(xxhash64(*), salts)"))
-    copies = copied.withColumn("_salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    dealt = spread.selectExpr("*", "pmod(xxhash64(*), salts) AS _salt")
+    copies = copied.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS _salt")
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ Rows describe themselves in a column ``features``, an array of distinct, non-emp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.operators.joins import skew_join
@@ -42,19 +42,16 @@ def fit(examples: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
 def predict(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
     """The likeliest label of each case, as ``prediction``, with its probability, as ``confidence``.
 
-    ``key`` identifies a case. Ties take the least label. An empty model gives no rows.
+    ``key`` identifies a case. Ties take the least label, and an empty model gives nulls.
     """
-    scores = (
-        skew_join(cases.selectExpr(*key, _EACH_FEATURE), model, ["feature"])
+    return (
+        skew_join(cases.selectExpr(*key, _EACH_FEATURE), model, ["feature"], "left")
         .groupBy(*key, "label")
         .agg(F.sum("score").alias("score"))
-    )
-    winners = scores.groupBy(*key).agg(F.max("score").alias("top_score"))
-    return (
-        skew_join(scores, winners, key, nulls_match=True)
+        .withColumn("lag", F.max("score").over(Window.partitionBy(*key)) - F.col("score"))
         .groupBy(*key)
         .agg(
-            F.expr("min(label) FILTER (WHERE score = top_score)").alias("prediction"),
-            F.expr(f"1 / sum(exp((score - top_score) / {_SCALE}))").alias("confidence"),
+            F.expr("min(if(lag = 0, label, NULL))").alias("prediction"),
+            F.expr(f"1 / sum(exp(-lag / {_SCALE}))").alias("confidence"),
         )
     )

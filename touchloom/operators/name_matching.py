@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.text import folded, most_used
+from touchloom.operators.claims import CONVERSION_KEY
 from touchloom.operators.components import with_components
 from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.nearest_text import nearest_known
-from touchloom.operators.resolution import CONVERSION_KEY, split_claims
 from touchloom.operators.single_edits import single_edit_links
-from touchloom.operators.touches import named, touch_counts
+from touchloom.operators.touches import TOUCH_COLUMNS, named, touch_counts
 from touchloom.sources.scratch import materialize
 
 
@@ -49,17 +49,14 @@ def spelling_clusters(touches: DataFrame, ads: DataFrame) -> DataFrame:
 def overlap_clusters(touches: DataFrame) -> DataFrame:
     """Cluster the names by chains of shared conversions, so that no conversion counts in two clusters.
 
-    The names of a contested conversion are linked to its least name only, which also gets to count it.
+    The names of a conversion are linked to its least name only, which also gets to count it.
     """
-    sole, contested = split_claims(named(touches).dropna(subset="row_uuid"))
-    anchors = contested.groupBy(*CONVERSION_KEY).agg(F.min("cleaned_campaign").alias("anchor"))
-    links = skew_join(contested, anchors, CONVERSION_KEY).select("cleaned_campaign", "anchor")
-    names = (
-        stack([sole.selectExpr("cleaned_campaign", "cleaned_campaign AS anchor"), links])
-        .groupBy("cleaned_campaign")
-        .agg(F.expr("count_if(cleaned_campaign = anchor)").alias("conversions"))
-    )
-    clustered = materialize(with_components(names, "cleaned_campaign", links))
+    claims = named(touches).select(*TOUCH_COLUMNS).where("row_uuid IS NOT NULL").distinct()
+    anchors = claims.groupBy(*CONVERSION_KEY).agg(F.min("cleaned_campaign").alias("anchor"))
+    anchored = skew_join(claims, anchors, CONVERSION_KEY, nulls_match=True)
+    links = materialize(anchored.groupBy("cleaned_campaign", "anchor").count())
+    names = links.groupBy("cleaned_campaign").agg(F.expr("sum(if(cleaned_campaign = anchor, count, 0)) AS conversions"))
+    clustered = with_components(names, "cleaned_campaign", links.drop("count"))
     clusters = clustered.groupBy("component").agg(
         F.min("cleaned_campaign").alias("cluster_name"),
         F.count("*").alias("cluster_size"),

@@ -122,8 +122,9 @@ def _telling_segments(known: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _pairs(members: DataFrame) -> DataFrame:
+    # The planner does not see that texts were multiplied into buckets, so it must not broadcast either side.
     known = _known(members).selectExpr("bucket", "label", "text AS known_text")
-    return _wanted(members).join(known, "bucket")
+    return _wanted(members).join(known.hint("merge"), "bucket")
 
 
 def _pairs_with_least_label(members: DataFrame) -> DataFrame:

@@ -41,10 +41,10 @@ def predict_objectives(touches: DataFrame, ads: DataFrame, test_from: datetime)
         .groupBy("campaign_name")
         .agg(most_used("objective", "votes").alias("label"), F.min("loaded_ts").alias("loaded_ts"))
         .select("campaign_name", _split(test_from), "label", F.array_distinct(words).alias("features"))
-        .withColumn("weight", F.lit(1))
+        .withColumns({"weight": F.lit(1), "number": F.monotonically_increasing_id()})
     )
-    predictions = naive_bayes.predict(names, naive_bayes.fit(names.where("split = 'train'")), ["campaign_name"])
-    return names.drop("features").join(predictions, "campaign_name", "left")
+    predictions = naive_bayes.predict(names, naive_bayes.fit(names.where("split = 'train'")), ["number"])
+    return names.join(predictions, "number", "left").drop("number", "features")
 
 
 def channel_group_cases(attribution: DataFrame, test_from: datetime) -> DataFrame:

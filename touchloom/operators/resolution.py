@@ -1,93 +1,89 @@
 """Resolving the attributes of each rider, driver and order from all campaigns that claim it.
 
 Attributes belong to the conversion, not to the name: a conversion with several names gets every name with
-every merge of one managed, one underscore and one caret reading of those names. Nearly all conversions have
-a single name, so the two kinds are separated first, and only the contested few pay for the combinations.
+every merge of one managed, one underscore and one caret reading of those names. How that is computed depends
+on the conversion: a sole claim looks up its name, a contested conversion is expanded within one row, and a hot
+one is spread over many tasks.
 """
 
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchloom.functions.campaign_names import ATTRIBUTES
-from touchloom.functions.text import null_text
+from touchloom.functions.campaign_names import ATTRIBUTES, merged_attributes
 from touchloom.operators import decoding
+from touchloom.operators.claims import CONVERSION_KEY, Claims, split_claims
 from touchloom.operators.joins import salted_join, skew_join, stack
 from touchloom.operators.touches import TOUCH_COLUMNS
 from touchloom.sources.scratch import materialize
 
-CONVERSION_KEY = ("row_uuid", "origin")
-
-# A conversion's combinations are spread over one shuffle key for every so many of its names.
+# The combinations of a hot conversion get one shuffle key for every so many of its names.
 NAMES_PER_SALT = 16
 
 
-class Claims(NamedTuple):
-    """Distinct touches, split by whether their conversion has one name or several.
-
-    Touches without an id cannot be told apart, so each of their names counts as ``sole``.
-    """
-
-    sole: DataFrame
-    contested: DataFrame
-
-
-def split_claims(touches: DataFrame) -> Claims:
-    """Remove repeated touches and separate the conversions that several campaigns claim.
-
-    A conversion is contested if its least and greatest name differ. Both are aggregated before the shuffle,
-    so an id with any number of rows or names costs one row per task.
-    """
-    name = F.col("cleaned_campaign")
-    spans = materialize(
-        touches.groupBy(*CONVERSION_KEY, F.when(F.col("row_uuid").isNull(), name).alias("name_without_id"))
-        .agg(F.min(name).alias("cleaned_campaign"), (F.min(name) != F.max(name)).alias("is_contested"))
-        .drop("name_without_id")
-    )
-    contested_ids = spans.where("is_contested").select(*CONVERSION_KEY)
-    contested = skew_join(touches.select(*TOUCH_COLUMNS), contested_ids, CONVERSION_KEY, "left_semi")
-    return Claims(spans.where("NOT is_contested").select(*TOUCH_COLUMNS), materialize(contested.distinct()))
+def resolve_attributes(touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The distinct rows of origin, id, name and ten attributes. Touches without an id stay undecoded."""
+    claims, readings = split_claims(touches), name_readings(touches, managed_campaigns, vocabulary)
+    return stack([own_attributes(claims.sole, readings), pooled_attributes(claims, readings)])
 
 
 def name_readings(rows: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The validated readings of each distinct name, computed once."""
-    readings = decoding.with_readings(rows.select("cleaned_campaign").distinct(), managed_campaigns.distinct())
+    readings = decoding.distinct_readings(rows, managed_campaigns)
     return materialize(decoding.drop_invalid_objectives(readings, vocabulary))
 
 
-def resolve_attributes(touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The distinct rows of origin, id, name and ten attributes. Touches without an id stay undecoded."""
-    claims = split_claims(touches)
-    readings = name_readings(stack(claims), managed_campaigns, vocabulary)
-    return stack([own_attributes(claims.sole, readings), pooled_attributes(claims.contested, readings)])
-
-
 def own_attributes(claims: DataFrame, readings: DataFrame) -> DataFrame:
     """Give each claim that has an id the attributes of its own name."""
-    attributes = decoding.merge_readings(readings).distinct().withColumn("has_id", F.lit(True))
-    keyed = claims.withColumn("has_id", F.col("row_uuid").isNotNull())
+    attributes = decoding.merge_readings(readings).distinct().selectExpr("*", "true AS has_id")
+    keyed = claims.selectExpr("*", "row_uuid IS NOT NULL AS has_id")
     decoded = skew_join(keyed, attributes, ["cleaned_campaign", "has_id"], "left")
     return decoding.with_default_objective(decoded.drop("has_id"))
 
 
-def pooled_attributes(contested: DataFrame, readings: DataFrame) -> DataFrame:
-    """Give each contested claim every set of attributes that the names of its conversion yield together.
+def pooled_attributes(claims: Claims, readings: DataFrame) -> DataFrame:
+    """Give each shared claim every set of attributes that the names of its conversion yield together."""
+    pooled = _pool_within_rows(skew_join(claims.contested, readings, ["cleaned_campaign"], "left"))
+    if claims.hot.isEmpty():
+        return pooled
+    return stack([pooled, _pool_across_tasks(skew_join(claims.hot, readings, ["cleaned_campaign"], "left"))])
 
-    Conventions are folded in one at a time, and equal merges collapse after each, so the work follows the
-    size of the result instead of the product of all readings.
-    """
-    salts = contested.groupBy(*CONVERSION_KEY).agg(F.ceil(F.count("*") / NAMES_PER_SALT).alias("salts"))
-    claims = skew_join(contested, salts, CONVERSION_KEY)
-    offers = materialize(skew_join(claims, readings, ["cleaned_campaign"]))
-    merges = salts.withColumns(dict.fromkeys(ATTRIBUTES, null_text()))
+
+def _pool_within_rows(offers: DataFrame) -> DataFrame:
+    """Gather the few names and readings of each conversion, and expand them one set after the other."""
+    pools = offers.groupBy(*CONVERSION_KEY).agg(
+        F.collect_set("cleaned_campaign").alias("names"),
+        *(F.expr(f"collect_set(if({name}.applies, {name}, NULL)) AS {name}") for name in decoding.READINGS),
+    )
     for convention in decoding.READINGS:
-        reading = F.col(convention)
-        choices = offers.where(reading["applies"]).select(*CONVERSION_KEY, "salts", convention).distinct()
-        merges = (
-            salted_join(merges.distinct(), choices, CONVERSION_KEY, "left")
-            .withColumns({field: F.ifnull(field, reading[field]) for field in ATTRIBUTES})
-            .drop(convention)
-        )
-    merges = decoding.with_default_objective(merges).distinct()
-    return salted_join(claims, merges, CONVERSION_KEY).select(*TOUCH_COLUMNS, *ATTRIBUTES)
+        pools = pools.withColumn(convention, F.explode_outer(convention))
+    merges = decoding.merge_readings(pools).distinct()
+    return merges.selectExpr("origin", "row_uuid", "explode(names) AS cleaned_campaign", *ATTRIBUTES)
+
+
+def _pool_across_tasks(offers: DataFrame) -> DataFrame:
+    """The same result from salted joins, which never hold a conversion in one place.
+
+    Equal merges collapse after each join, so the work follows the size of the result.
+    """
+    conversions = offers.groupBy(*CONVERSION_KEY).agg(
+        F.ceil(F.count("*") / NAMES_PER_SALT).alias("salts"),
+        *(F.expr(f"count_if({name}.applies) > 0 AS any_{name}") for name in decoding.READINGS),
+    )
+    offers = materialize(skew_join(offers, conversions, CONVERSION_KEY))
+    key = (*CONVERSION_KEY, "salts")
+
+    def choices(convention: str) -> DataFrame:
+        # Where the convention applies to no name, the one choice is a reading that says nothing.
+        relevant = offers.where(f"{convention}.applies OR NOT any_{convention}")
+        return relevant.select(*key, F.col(convention).alias("reading"))
+
+    def merge(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
+        fallback = fallback.withColumnRenamed("reading", "fallback")
+        pairs = salted_join(preferred.distinct(), fallback.distinct(), CONVERSION_KEY)
+        return pairs.select(*key, F.struct(*merged_attributes("reading", "fallback")).alias("reading"))
+
+    merges = reduce(merge, map(choices, decoding.READINGS)).select(*key, "reading.*")
+    names = offers.select(*TOUCH_COLUMNS, "salts").distinct()
+    return salted_join(names, decoding.with_default_objective(merges).distinct(), CONVERSION_KEY).drop("salts")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from touchloom.operators import campaign_audits, channel_audits
 from touchloom.operators.ad_metadata import campaign_rollup
+from touchloom.operators.channels import label_ads, label_signups
 from touchloom.operators.decoding import name_attributes
 from touchloom.operators.input_quality import key_health
 from touchloom.operators.joins import stack
 from touchloom.plans import channels
 from touchloom.plans.campaigns import decoding_tables, read_touches
-from touchloom.plans.channel_refresh import read_accounts
+from touchloom.plans.channel_refresh import read_accounts, read_located_accounts
 from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.schemas import INTENDED_KEYS
 
@@ -82,7 +83,9 @@ def ad_campaign_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def unmapped_channel_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The labels that the taxonomy leaves blank or unclassified: a work list for new rules."""
-    return channel_audits.unmapped_labels(channels.label_signups(spark, source), channels.label_ads(spark, source))
+    inputs = Inputs.of(spark, source)
+    signups = label_signups(inputs.read("attribution"), read_located_accounts(inputs))
+    return channel_audits.unmapped_labels(signups, label_ads(inputs.read("ads"), inputs.read("cities")))
 
 
 def signup_user_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchloom.functions.dates import load_time
 from touchloom.operators.ad_metadata import campaign_rollup, objective_vocabulary
-from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns
+from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns, signup_campaigns
 from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import DRIVER, ORDER, RIDER, select_touches
 from touchloom.sources.inputs import Inputs
@@ -61,7 +61,7 @@ def refresh_campaigns(
         name: conversion_campaigns(resolved, rollup, origin).select("*", stamp)
         for origin, name in CONVERSION_TABLES.items()
     }
-    outputs[DICTIONARY_TABLE] = campaign_dictionary(resolved, rollup, stamp)
+    outputs[DICTIONARY_TABLE] = campaign_dictionary(signup_campaigns(resolved), rollup, stamp)
     return {
         name: publish(outputs[name], table, options, audit=audit)
         for name, table in published_tables(working_db, publishing_db).items()

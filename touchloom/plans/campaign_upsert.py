@@ -1,12 +1,10 @@
-"""Keeping the rider, driver and order tables current between full refreshes.
+"""Keeping the rider, driver and order tables current without a full refresh.
 
 A published row holds its conversion's id and name, which is all that resolving needs. The tables are thus
 their own history: a conversion is rebuilt from its stored rows and its new touches, never from old input.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchloom.operators import decoding
@@ -14,43 +12,32 @@ from touchloom.operators.ad_metadata import campaign_rollup, combine_rollups, ob
 from touchloom.operators.campaign_tables import conversion_campaigns
 from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.resolution import resolve_attributes
-from touchloom.operators.touches import ID_COLUMNS, SIGNUP_ORIGINS, named, of_origin, select_touches
+from touchloom.operators.touches import ID_COLUMNS, SIGNUP_ORIGINS, TOUCH_COLUMNS, named, of_origin, select_touches
 from touchloom.plans.campaign_refresh import CONVERSION_TABLES, ROLLUP_TABLE, VOCABULARY_TABLE
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.merged_table import MergedTable
 from touchloom.sources.scratch import materialize, scratch_scope
 from touchloom.sources.tables import ensure_database
 
-Rebuild = Callable[[DataFrame], DataFrame]
-
 
 def conversion_table(spark: SparkSession, name: str, origin: str) -> MergedTable:
-    """A table with the rows of one origin, without the load time."""
-    return MergedTable(spark, name, [ID_COLUMNS[origin], "campaign_name"])
-
-
-def conversion_group(origin: str) -> Column:
-    """The rows that are rebuilt together: all of one id, or those of one name if there is no id."""
+    """A table for the rows of one origin. All rows of an id are rebuilt together; without an id, those of a name."""
     identity = F.col(ID_COLUMNS[origin])
-    return F.struct(identity, F.when(identity.isNull(), F.col("campaign_name")))
+    group = [identity, F.when(identity.isNull(), F.col("campaign_name"))]
+    return MergedTable(spark, name, [ID_COLUMNS[origin], "campaign_name"], group)
 
 
-def new_claims(touches: DataFrame, origin: str) -> DataFrame:
-    """The distinct ids and names of one origin's touches, under the column names of its table."""
+def as_table_keys(touches: DataFrame, origin: str) -> DataFrame:
+    """The ids and names of one origin's touches, under the column names of its table."""
     rows = named(of_origin(touches, origin))
-    return rows.selectExpr(f"row_uuid AS {ID_COLUMNS[origin]}", "cleaned_campaign AS campaign_name").distinct()
+    return rows.selectExpr(f"row_uuid AS {ID_COLUMNS[origin]}", "cleaned_campaign AS campaign_name")
 
 
-def resolver(origin: str, managed_campaigns: DataFrame, vocabulary: DataFrame, rollup: DataFrame) -> Rebuild:
-    """A function from all claims on some conversions to the rows that their table should hold."""
-
-    def rebuild(claims: DataFrame) -> DataFrame:
-        touches = claims.selectExpr(
-            f"'{origin}' AS origin", f"{ID_COLUMNS[origin]} AS row_uuid", "campaign_name AS cleaned_campaign"
-        )
-        return conversion_campaigns(resolve_attributes(touches, managed_campaigns, vocabulary), rollup, origin)
-
-    return rebuild
+def as_touches(rows: DataFrame, origin: str) -> DataFrame:
+    """The touches behind rows of one origin's table."""
+    return rows.selectExpr(
+        f"'{origin}' AS origin", f"{ID_COLUMNS[origin]} AS row_uuid", "campaign_name AS cleaned_campaign"
+    )
 
 
 class SignupCampaignTables:
@@ -78,21 +65,20 @@ class SignupCampaignTables:
         again changes nothing, so after a failure, repeat the batch before going on to the next.
         """
         ads, attribution, managed = map(inputs.read, ("ads", "attribution", "managed_campaigns"))
-        touches = select_touches(attribution)
+        touches = of_origin(select_touches(attribution), *SIGNUP_ORIGINS).select(*TOUCH_COLUMNS)
         with scratch_scope(self._spark):
-            self._vocabulary.merge(objective_vocabulary(ads), _dated(lambda rows: rows.distinct(), batch))
-            self._rollup.merge(campaign_rollup(ads), _dated(combine_rollups, batch))
-            vocabulary, rollup = self._vocabulary.read(), self._rollup.read()
-            changed_now = F.col("since_batch") == batch
+            self._merge_ads(batch, ads)
+            outdated = {
+                origin: self._affected_rows(origin, batch, touches, managed)
+                for origin, table in self._signups.items()
+                if table.exists()
+            }
+            claims = stack([touches, *(as_touches(rows, origin) for origin, rows in outdated.items())])
+            resolved = materialize(resolve_attributes(materialize(claims.distinct()), managed, self._vocabulary.read()))
+            rollup = self._rollup.read()
             for origin, table in self._signups.items():
-                claims = new_claims(touches, origin)
-                table.recover()
-                if table.exists():
-                    stored = table.read().select(*claims.columns)
-                    names = _affected_names(stored, managed, vocabulary.where(changed_now), rollup.where(changed_now))
-                    claims = stack([claims, skew_join(stored, names, ["campaign_name"], "left_semi")])
-                rebuild = _dated(resolver(origin, managed, vocabulary, rollup), batch)
-                table.merge(claims, rebuild, conversion_group(origin))
+                stored = outdated.get(origin)
+                table.replace(stored, _dated(conversion_campaigns(resolved, rollup, origin), stored, batch))
 
     def read(self) -> DataFrame:
         """Both tables stacked, with ``origin``, and the person as ``row_uuid``."""
@@ -101,31 +87,28 @@ class SignupCampaignTables:
             for origin, table in self._signups.items()
         )
 
-
-def _affected_names(
-    stored: DataFrame, managed_campaigns: DataFrame, new_objectives: DataFrame, changed_rollup: DataFrame
-) -> DataFrame:
-    """The names whose ad metadata changed, or that state an objective which has just become valid."""
-    names = changed_rollup.selectExpr("dma_campaign AS campaign_name")
-    if new_objectives.isEmpty():
-        return names
-    stored_names = stored.selectExpr("campaign_name AS cleaned_campaign").distinct()
-    stated = F.array(*(F.upper(f"{reading}.objective") for reading in decoding.READINGS_WITH_OBJECTIVE))
-    candidates = decoding.with_readings(stored_names, managed_campaigns.distinct()).select(
-        F.col("cleaned_campaign").alias("campaign_name"), F.explode(stated).alias("spend_type")
-    )
-    newly_valid = skew_join(candidates, new_objectives, ["spend_type"], "left_semi").drop("spend_type")
-    return stack([names, newly_valid])
-
-
-def _dated(rebuild: Rebuild, batch: int) -> Rebuild:
-    """Extend ``rebuild`` with ``since_batch``: kept for rows that come out as stored, else set to ``batch``."""
-
-    def rebuild_dated(rows: DataFrame) -> DataFrame:
-        rebuilt = rebuild(rows.drop("since_batch"))
-        if "since_batch" not in rows.columns:
-            return rebuilt.withColumn("since_batch", F.lit(batch))
-        stored = rows.dropna(subset="since_batch")
-        return skew_join(rebuilt, stored, rebuilt.columns, "left", nulls_match=True).fillna(batch, "since_batch")
-
-    return rebuild_dated
+    def _merge_ads(self, batch: int, ads: DataFrame) -> None:
+        objectives = objective_vocabulary(ads)
+        if self._vocabulary.exists():
+            objectives = materialize(objectives.join(self._vocabulary.read(), "spend_type", "left_anti"))
+        self._vocabulary.replace(None, _dated(objectives, None, batch))
+        self._rollup.merge(campaign_rollup(ads), lambda rows: _dated(combine_rollups(rows), rows, batch))
+
+    def _affected_rows(self, origin: str, batch: int, touches: DataFrame, managed_campaigns: DataFrame) -> DataFrame:
+        """All stored rows of the people with a new touch, changed ad metadata, or a newly valid objective."""
+        table, is_new = self._signups[origin], F.col("since_batch") == batch
+        stored = as_touches(table.read(), origin)
+        names = self._rollup.read().where(is_new).selectExpr("dma_campaign AS cleaned_campaign")
+        objectives = self._vocabulary.read().where(is_new)
+        if not objectives.isEmpty():
+            names = stack([names, decoding.names_stating(stored, managed_campaigns, objectives)])
+        affected = stack([touches, skew_join(stored, names, ["cleaned_campaign"], "left_semi")])
+        return table.rows_for(as_table_keys(affected, origin))
+
+
+def _dated(rows: DataFrame, stored: DataFrame | None, batch: int) -> DataFrame:
+    """Add ``since_batch``: that of the equal row in ``stored`` if there is one, else ``batch``."""
+    if stored is None or "since_batch" not in stored.columns:
+        return rows.withColumn("since_batch", F.lit(batch))
+    dated = stored.dropna(subset="since_batch")
+    return skew_join(rows, dated, rows.columns, "left", nulls_match=True).fillna(batch, "since_batch")

@@ -25,7 +25,7 @@ from touchloom.operators.touches import (
 )
 from touchloom.plans import campaign_refresh as job
 from touchloom.sources.inputs import Inputs, Source
-from touchloom.sources.scratch import scratch_scope
+from touchloom.sources.scratch import materialize, scratch_scope
 from touchloom.sources.tables import publish, sandbox_database, store
 
 
@@ -112,7 +112,8 @@ def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime |
     inputs = Inputs.of(spark, source)
     rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
-        rows = campaign_tables.campaign_dictionary(_resolve(inputs, *SIGNUP_ORIGINS), rollup, load_time(load_ts))
+        campaigns = materialize(campaign_tables.signup_campaigns(_resolve(inputs, *SIGNUP_ORIGINS)))
+        rows = campaign_tables.campaign_dictionary(campaigns, rollup, load_time(load_ts))
         return publish(rows, _sandbox_table(spark, source, "publishing", job.DICTIONARY_TABLE))
 
 

@@ -106,13 +106,13 @@ def channel_dictionary(spark: SparkSession, source: Source, load_ts: datetime |
 def label_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Every ad under the shared taxonomy, so that it can be reported beside signups."""
     inputs = Inputs.of(spark, source)
-    return channels.label_ads(inputs.read("ads"), inputs.read("cities"))
+    return channels.label_ads(inputs.read("ads"), inputs.read("cities")).distinct()
 
 
 def label_signups(spark: SparkSession, source: Source) -> DataFrame:
     """Every signup of a known rider or driver under the shared taxonomy."""
     inputs = Inputs.of(spark, source)
-    return channels.label_signups(inputs.read("attribution"), job.read_located_accounts(inputs))
+    return channels.label_signups(inputs.read("attribution"), job.read_located_accounts(inputs)).distinct()
 
 
 def _located_ads(spark: SparkSession, source: Source) -> DataFrame:

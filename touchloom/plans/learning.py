@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.operators import predictions
-from touchloom.operators.convention_discovery import Discovery, discover_conventions
+from touchloom.operators.convention_discovery import Evidence, apply_decoders, gather_evidence, propose_decoders
 from touchloom.plans.campaigns import read_touches
 from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.scratch import materialize
@@ -47,12 +47,13 @@ def channel_group_accuracy(spark: SparkSession, source: Source, test_from: datet
 
 def discover_naming_conventions(spark: SparkSession, source: Source) -> DataFrame:
     """Propose decoders for unknown conventions: which field of which layout tells which attribute."""
-    return _discover(spark, source).proposals
+    return propose_decoders(_naming_evidence(spark, source))
 
 
 def decode_discovered_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The attributes that the proposed decoders would give to the names that are unreadable today."""
-    return _discover(spark, source).decoded
+    evidence = _naming_evidence(spark, source)
+    return apply_decoders(materialize(propose_decoders(evidence)), evidence)
 
 
 def _predicted_objectives(spark: SparkSession, source: Source, test_from: datetime) -> DataFrame:
@@ -60,9 +61,9 @@ def _predicted_objectives(spark: SparkSession, source: Source, test_from: dateti
     return predictions.predict_objectives(read_touches(inputs), inputs.read("ads"), test_from)
 
 
-def _discover(spark: SparkSession, source: Source) -> Discovery:
+def _naming_evidence(spark: SparkSession, source: Source) -> Evidence:
     inputs = Inputs.of(spark, source)
-    return discover_conventions(read_touches(inputs), inputs.read("ads"), inputs.read("managed_campaigns"))
+    return gather_evidence(read_touches(inputs), inputs.read("ads"), inputs.read("managed_campaigns"))
 
 
 def _log_accuracy(model: str, predicted: DataFrame) -> None:

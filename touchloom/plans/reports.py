@@ -31,7 +31,7 @@ def top_campaigns_by_region(spark: SparkSession, source: Source) -> DataFrame:
 def campaign_geo_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How well city campaigns aim: the share of their signups that happened in the targeted city."""
     inputs = Inputs.of(spark, source)
-    return campaign_reports.geo_accuracy(read_touches(inputs), *decoding_tables(inputs), read_accounts(inputs))
+    return campaign_reports.geo_accuracy(read_touches(inputs), inputs.read("managed_campaigns"), read_accounts(inputs))
 
 
 def signups_by_channel(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,9 +1,9 @@
 """A stored table that takes merges without being rewritten.
 
 Plain ORC tables cannot update rows, and ids are random, so a batch of any size touches every file. Instead,
-each merge adds one partition to ``<table>_revisions``, with its new rows and the keys whose older rows it
-retracts. ``<table>`` is a view that hides the retracted rows. Readers see a partition only once it is complete
-and registered in the catalog, so a merge that fails leaves the previous state in place.
+each merge adds one revision to ``<table>_revisions``, with its new rows and the keys whose older rows it
+retracts. ``<table>`` is a view that hides the retracted rows. Readers see a revision only once its partitions
+are complete and registered in the catalog, so a merge that fails leaves the previous state in place.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
 from touchloom.sources.tables import create_table, publish, quoted, read_table, settle_swap
 
@@ -18,17 +19,27 @@ _PARTITIONS = ("revision", "retraction")
 
 
 class MergedTable:
-    """The table ``name``, in which ``key`` tells which rows a merge replaces. It must have a single writer.
+    """The table ``name``, whose rows are replaced by ``key``. It must have a single writer.
 
-    Once ``max_revisions`` have piled up, they are folded into one, which keeps files and retractions few.
+    Keys whose rows depend on each other form a ``group``, given as expressions of the key; by default each key
+    is its own. Once ``max_revisions`` have piled up they are folded into one, which keeps reads cheap.
     """
 
-    def __init__(self, spark: SparkSession, name: str, key: Sequence[str], max_revisions: int = 100):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        key: Sequence[str],
+        group: Sequence[Column] = (),
+        max_revisions: int = 100,
+    ):
         self._spark = spark
         self._name = name
         self._revisions_table = f"{name}_revisions"
-        self._key = tuple(key)
+        self._key = key
+        self._group_hash = F.xxhash64(*(group or key)).alias("_group")
         self._max_revisions = max_revisions
+        settle_swap(spark, self._revisions_table)
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
@@ -37,62 +48,71 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         self._spark.catalog.refreshTable(quoted(self._revisions_table))
-        return read_table(self._spark, self._name)
+        return self._spark.table(quoted(self._name))
 
-    def merge(
-        self, arrivals: DataFrame, rebuild: Callable[[DataFrame], DataFrame], group: Column | None = None
-    ) -> None:
+    def merge(self, arrivals: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of every group that occurs in ``arrivals``, and leave the other groups alone.
 
-        ``rebuild`` receives the stored rows of these groups stacked with the arrivals, and returns their new
-        rows. A group is one key, unless ``group`` says how several keys depend on each other.
+        ``rebuild`` receives the stored rows of these groups stacked with the arrivals, and returns their new rows.
         """
-        self.recover()
         if not self.exists():
-            rows = rebuild(arrivals)
-            self._create(rows)
-            self._append(rows.withColumn("retraction", F.lit(False)))
+            self.replace(None, rebuild(arrivals))
             return
-        group = (F.struct(*self._key) if group is None else group).alias("_group")
         arrivals = materialize(arrivals)
-        stored = self.read().select("*", group).join(arrivals.select(group), "_group", "left_semi")
-        stored = materialize(stored.drop("_group"))
-        rows = rebuild(stored.unionByName(arrivals, allowMissingColumns=True)).select(*stored.columns)
-        retractions = stored.select(*self._key, F.lit(True).alias("retraction")).distinct()
-        self._append(rows.withColumn("retraction", F.lit(False)).unionByName(retractions, allowMissingColumns=True))
-        if len(self._revisions()) >= self._max_revisions:
+        stored = self.rows_for(arrivals)
+        self.replace(stored, rebuild(stack([stored, arrivals])))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the groups that ``keys`` belong to.
+
+        Groups are matched by hash, so that even a large batch is small enough to broadcast and the table is
+        scanned but not shuffled. A collision merely brings along one more whole group.
+        """
+        revisions = read_table(self._spark, self._revisions_table).select("*", self._group_hash)
+        groups = keys.select(self._group_hash).distinct()
+        history = materialize(skew_join(revisions, groups, ["_group"], "left_semi").drop("_group"))
+        return self._spark.sql(self._current_rows("{history}"), history=history)
+
+    def replace(self, stored: DataFrame | None, rows: DataFrame) -> None:
+        """In one step, retract the keys of ``stored``, if given, and add ``rows``. Neither may use ``read``."""
+        if not self.exists():
+            self._create(rows)
+        changes = rows.withColumn("retraction", F.lit(False))
+        if stored is not None:
+            retractions = stored.select(*self._key).distinct().withColumn("retraction", F.lit(True))
+            changes = stack([changes, retractions])
+        # Overwriting clears whatever a failed attempt at this revision left in its unregistered partitions.
+        revisions = self._revisions()
+        target = f"{quoted(self._revisions_table)} PARTITION (revision = {max(revisions, default=-1) + 1}, retraction)"
+        columns = ", ".join(changes.columns)
+        changes.sparkSession.sql(f"INSERT OVERWRITE {target} ({columns}) TABLE {{changes}}", changes=changes)
+        if len(revisions) + 1 >= self._max_revisions:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as a single revision."""
-        rows = self.read().withColumns({"revision": F.lit(0), "retraction": F.lit(False)})
-        publish(rows, self._revisions_table, partition_by=_PARTITIONS)
-
-    def recover(self) -> None:
-        """Make the table readable again if a compaction died halfway through its swap."""
-        settle_swap(self._spark, self._revisions_table)
+        publish(_as_first_revision(self.read()), self._revisions_table, partition_by=_PARTITIONS)
 
     def _create(self, like: DataFrame) -> None:
         revisions = quoted(self._revisions_table)
         if not self._spark.catalog.tableExists(revisions):
-            partitioned = like.withColumns({"revision": F.lit(0), "retraction": F.lit(False)})
-            create_table(partitioned, self._revisions_table, partition_by=_PARTITIONS)
+            create_table(_as_first_revision(like), self._revisions_table, partition_by=_PARTITIONS)
+        self._spark.sql(f"CREATE VIEW {quoted(self._name)} AS {self._current_rows(revisions)}")
+
+    def _current_rows(self, revisions: str) -> str:
         same_key = " AND ".join(f"added.{column} <=> retracted.{column}" for column in self._key)
-        self._spark.sql(
-            f"""CREATE VIEW {quoted(self._name)} AS
-            SELECT {", ".join(like.columns)}
+        return f"""
+            SELECT * EXCEPT (revision, retraction)
             FROM {revisions} AS added
             LEFT ANTI JOIN {revisions} AS retracted
                 ON retracted.retraction AND {same_key} AND retracted.revision > added.revision
-            WHERE NOT added.retraction"""
-        )
-
-    def _append(self, changes: DataFrame) -> None:
-        # Overwriting clears whatever a failed attempt at this revision left in its unregistered partition.
-        revision = max(self._revisions(), default=-1) + 1
-        target = f"{quoted(self._revisions_table)} PARTITION (revision = {revision}, retraction)"
-        changes.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{changes}}", changes=changes)
+            WHERE NOT added.retraction
+        """
 
     def _revisions(self) -> set[int]:
         partitions = self._spark.sql(f"SHOW PARTITIONS {quoted(self._revisions_table)}").collect()
         return {int(row.partition.split("/")[0].removeprefix("revision=")) for row in partitions}
+
+
+def _as_first_revision(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"revision": F.lit(0), "retraction": F.lit(False)})

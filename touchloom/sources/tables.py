@@ -53,7 +53,7 @@ def sandbox_database(spark: SparkSession, label: str, subject: object) -> str:
     owner = f"{spark.conf.get('spark.app.id')} {subject}"
     database = f"{label}_{hashlib.sha256(owner.encode()).hexdigest()[:12]}"
     if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE {quoted(database)} LOCATION :path", {"path": new_scratch_path(spark)})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": new_scratch_path(spark)})
     return database
 
 

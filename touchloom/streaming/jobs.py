@@ -13,10 +13,12 @@ from touchloom.functions.campaign_names import ATTRIBUTES
 from touchloom.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from touchloom.operators import channels
 from touchloom.operators.ad_metadata import campaign_rollup, combine_rollups, objective_vocabulary
+from touchloom.operators.campaign_tables import conversion_campaigns
 from touchloom.operators.decoding import decode
 from touchloom.operators.joins import skew_join
+from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import ORDER, TOUCH_COLUMNS, named, select_touches
-from touchloom.plans import campaign_upsert
+from touchloom.plans.campaign_upsert import as_table_keys, as_touches, conversion_table
 from touchloom.plans.channel_refresh import read_located_accounts
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.merged_table import MergedTable
@@ -37,16 +39,16 @@ def log_decoded_touches(inputs: Inputs, table: str, settings: StreamSettings) ->
 
 def maintain_order_campaigns(inputs: Inputs, table: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the order campaign table current. An order that is credited again has all its rows rebuilt."""
-    ads = inputs.read("ads")
+    ads, managed = inputs.read("ads"), inputs.read("managed_campaigns")
     vocabulary, rollup = materialize(objective_vocabulary(ads)), materialize(campaign_rollup(ads))
-    rebuild = campaign_upsert.resolver(ORDER, inputs.read("managed_campaigns"), vocabulary, rollup)
-    orders = campaign_upsert.conversion_table(inputs.spark, table, ORDER)
+    orders = conversion_table(inputs.spark, table, ORDER)
 
-    def merge(batch: DataFrame) -> None:
-        orders.merge(campaign_upsert.new_claims(batch, ORDER), rebuild, campaign_upsert.conversion_group(ORDER))
+    def rebuild(rows: DataFrame) -> DataFrame:
+        claims = materialize(as_touches(rows, ORDER).distinct())
+        return conversion_campaigns(resolve_attributes(claims, managed, vocabulary), rollup, ORDER)
 
-    touches = select_touches(settings.read(inputs, "attribution"))
-    return settings.merge_batches(touches.select(*TOUCH_COLUMNS), merge)
+    arrivals = as_table_keys(select_touches(settings.read(inputs, "attribution")), ORDER)
+    return settings.merge_batches(arrivals, lambda batch: orders.merge(batch, rebuild))
 
 
 def maintain_ad_rollup(inputs: Inputs, table: str, settings: StreamSettings) -> StreamingQuery:
