@@ -10,7 +10,8 @@ from datetime import timedelta
 from tests.support import NEW_YEAR
 
 NAMES = [
-    *("", " ", "x||", "campaign_", "plain", "Plain", "plain ", "plaín", "xNARAx", "春の街", "😀 sale", "two\nlines"),
+    *("", " ", "x||", "campaign_", "plain", "Plain", "plain ", "plaín", "xNARAx"),
+    *("春の街", "😀 sale", "two\nlines"),
     *("cm7-a", "CM007-b", "cm8-z_9_30_G_meals_vid_Ret_cpm_fr_t", "cm9-c", "cm0-d", "cm000-e", "cm55-unlisted"),
     *("cm6000000001-big", "cm99999999999999999999-huge", "cm-7", " cm7-padded", "cm٧-digit", "cm9-q_1_2_g_p_a_acq"),
     *("g_1_20_US-X_rider_vid_ret_cpc_en_t1_more", "g_1_-1", "g_1_2x", "g_US_2", "_1_2________", "g_1_002"),
@@ -19,13 +20,13 @@ NAMES = [
     "p_3_4_g>b>meals>nat>x>country-8>city-9",
 ]
 WRAPPERS = ["{}"] * 6 + ["a||{}", "a||{}||z", "a|||{}", "utm_campaign_{}", "a||campaign_{}campaign_z", "Campaign_{}"]
-TEXT_IDS = ["1", "2", "3", "9", "10", " 2 ", "002", "+3", "3.7", "3.", ".3", "1e0", "1,2", "-1", "", "\t1", "4294967297"]
+TEXT_IDS = [*"1239", "10", " 2 ", "002", "+3", "3.7", "3.", ".3", "1e0", "1,2", "-1", "", "\t1", "4294967297"]
 OBJECTIVES = ["Acq", "ACQ", "ret", " ret", "", "Others", "Reactivación"]
 NETWORKS = """AdWords bing Facebook facebook fetchme FETCHME initiativeradio initiativetv initiativeooh inmobi
     inmobi-additional mytarget yahoogemini yandex twitter jobcasedigital mailru latamoffline omddigital apple
     doubleclickbidmanager impactradius clickcast ClickCast yahoojp naver forward3d the_trade_desk admarketplace
     omdcinema omdprint press mediamath Jampp""".split() + ["bing ", ""]
-PUBLISHERS = ["twitter", "Twitter", "youtube", "Yahoo Ad Manager", "Smartly.io", "LocalTV", "missing_publisher", "g", ""]
+PUBLISHERS = "twitter,Twitter,youtube,Yahoo Ad Manager,Smartly.io,LocalTV,missing_publisher,g,".split(",")
 FEEDS = ["ZipRecruiter-a", "jobs2careers", "forward3d-brand", "Forward3d-nonbrand", "forward3d-display", "tsp", ""]
 AD_GROUPS = ["Search", "search", "Display", "JobBoards", "MASS-MEDIA", ""]
 SUB_GROUPS = ["brand", "DRIVER", "NON-BRAND", "été  LOCAL", " ", ""]

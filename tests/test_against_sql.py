@@ -31,7 +31,7 @@ STATEMENTS = {
 
 
 def test_no_statement_has_lost_its_job():
-    assert len(STATEMENTS) == 55
+    assert len(STATEMENTS) == 56
 
 
 @pytest.mark.parametrize("job", STATEMENTS)

@@ -43,7 +43,9 @@ def test_validation_names_the_table_and_column(spark, empty_folder, table, damag
         validate_inputs(spark, inputs.replace(**{table: damage(inputs.read(table))}))
 
 
-def test_unknown_and_absent_inputs_are_reported(spark):
+def test_unknown_and_absent_inputs_are_reported(spark, tmp_path):
+    with pytest.raises(InputError, match="ads cannot be read"):
+        Inputs.in_folder(spark, tmp_path).read("ads")
     with pytest.raises(InputError, match="adds"):
         Inputs(spark, {"adds": "some/path"})
     with pytest.raises(InputError, match="input table ads"):

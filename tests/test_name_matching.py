@@ -124,7 +124,8 @@ def test_crowded_buckets_are_split_without_losing_a_candidate(spark, limit):
         spark.createDataFrame([(text,) for text in wanted], "text string"),
         spark.createDataFrame(list(known.items()), "text string, label string"),
         limit,
-        crowd=2,
+        pairs_per_member=1,
+        cheap_pairs=0,
     )
     expected = [(text, *nearest(text, known.items(), limit)) for text in wanted]
     assert rows(found) == bag(*(match for match in expected if match[1]))

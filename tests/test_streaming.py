@@ -69,3 +69,11 @@ def test_a_catalog_table_can_be_streamed(spark, database, tmp_path):
     inputs, table = Inputs(spark, {"ads": f"{database}.ads"}), f"{database}.rollup"
     jobs.maintain_ad_rollup(inputs, table, StreamSettings(str(tmp_path))).awaitTermination()
     assert rows(read_table(spark, table), "dma_campaign") == bag(("c",))
+
+
+def test_partition_columns_of_a_streamed_folder_are_read(spark, database, tmp_path):
+    ads = frame(spark, "ads", [{"campaign_name": "c", "country_id": "north"}])
+    ads.write.partitionBy("country_id").parquet(str(tmp_path / "ads.parquet"))
+    settings, table = StreamSettings(str(tmp_path / "checkpoint")), f"{database}.rollup"
+    jobs.maintain_ad_rollup(Inputs.in_folder(spark, tmp_path), table, settings).awaitTermination()
+    assert rows(read_table(spark, table), "dma_country_id") == bag(("north",))

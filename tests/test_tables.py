@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, rows, table_names
 from touchloom.sources import tables
 from touchloom.sources.merged_table import MergedTable
-from touchloom.sources.tables import WriteOptions, publish, read_table, store
+from touchloom.sources.tables import PublishError, WriteOptions, publish, read_table, shrinks_at_most, store
 
 
 def files(stored):
@@ -39,6 +39,23 @@ def test_a_rerun_replaces_the_compressed_orc_table(spark, database, write):
     assert table_names(spark, database) == {"t"}
 
 
+@pytest.mark.parametrize("write", [store, publish])
+def test_a_table_of_somebody_else_is_never_replaced(spark, database, write):
+    spark.range(1).write.saveAsTable(f"{database}.t")
+    with pytest.raises(PublishError, match="not written by touchloom"):
+        write(spark.range(9), f"{database}.t")
+    assert rows(read_table(spark, f"{database}.t")) == bag((0,))
+
+
+def test_a_version_that_shrinks_too_much_does_not_go_live(spark, database):
+    table, audit = f"{database}.t", shrinks_at_most(0.5)
+    for size in (10, 5):
+        publish(spark.range(size), table, audit=audit)
+    with pytest.raises(PublishError, match="from 5 to 2 rows"):
+        publish(spark.range(2), table, audit=audit)
+    assert read_table(spark, table).count() == 5
+
+
 def test_write_options(spark, database):
     options = WriteOptions("snappy", merge_small_files=True, gather_statistics=True)
     stored = publish(spark.range(0, 80, 1, 8), f"{database}.t", options)

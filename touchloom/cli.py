@@ -15,7 +15,14 @@ from touchloom.plans.channel_refresh import refresh_channels
 from touchloom.session import build_session
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.schemas import InputError
-from touchloom.sources.tables import DEFAULT_OPTIONS, WriteOptions, ensure_database, publish
+from touchloom.sources.tables import (
+    DEFAULT_OPTIONS,
+    PublishError,
+    WriteOptions,
+    ensure_database,
+    publish,
+    shrinks_at_most,
+)
 from touchloom.streaming import jobs
 from touchloom.streaming.runner import StreamSettings
 
@@ -38,20 +45,21 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Unusable inputs end it with a message and a non-zero status."""
+    """Run one command. An unusable input or a refused table ends it with a message and a non-zero status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchloom").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except InputError as error:
+    except (InputError, PublishError) as error:
         raise SystemExit(str(error)) from error
 
 
 def _refresh(arguments: Namespace) -> None:
     options = WriteOptions(arguments.compression, arguments.merge_small_files, arguments.gather_statistics)
-    refresh = REFRESHES[arguments.job]
-    refresh(_inputs(arguments), arguments.working_db, arguments.publishing_db, arguments.load_time, options=options)
+    audit = None if arguments.max_shrink is None else shrinks_at_most(arguments.max_shrink)
+    databases = (arguments.working_db, arguments.publishing_db)
+    REFRESHES[arguments.job](_inputs(arguments), *databases, arguments.load_time, options=options, audit=audit)
 
 
 def _upsert(arguments: Namespace) -> None:
@@ -113,6 +121,7 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--working-db", required=True)
     refresh.add_argument("--publishing-db", required=True)
     refresh.add_argument("--load-time", type=datetime.fromisoformat, help="ISO time, UTC by default; else now")
+    refresh.add_argument("--max-shrink", type=float, help="keep a live table rather than lose this share of its rows")
     refresh.add_argument("--compression", default=DEFAULT_OPTIONS.compression)
     refresh.add_argument("--merge-small-files", action="store_true")
     refresh.add_argument("--gather-statistics", action="store_true")

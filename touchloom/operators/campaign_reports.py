@@ -10,7 +10,7 @@ from touchloom.functions.text import captured_integer, names_where
 from touchloom.operators import decoding
 from touchloom.operators.claims import split_claims
 from touchloom.operators.joins import skew_join, stack
-from touchloom.operators.touches import DRIVER, ORDER, RIDER, SIGNUP_ORIGINS, named, of_origin
+from touchloom.operators.touches import DRIVER, ORDER, RIDER, named
 
 _COUNT_COLUMNS = {RIDER: "rider_count", DRIVER: "driver_count", ORDER: "order_count"}
 _DIMENSIONS = ("publisher", "country", "objective")
@@ -29,9 +29,7 @@ def campaign_scorecard(touches: DataFrame, rollup: DataFrame) -> DataFrame:
         utc_date(F.min("first_ts")).alias("first_date"),
         utc_date(F.max("last_ts")).alias("last_date"),
     )
-    metadata = rollup.selectExpr(
-        "dma_campaign AS campaign_name", "dma_publisher_name", "dma_product", "dma_objective"
-    )
+    metadata = rollup.selectExpr("dma_campaign AS campaign_name", "dma_publisher_name", "dma_product", "dma_objective")
     return per_campaign.join(metadata, "campaign_name", "full").fillna(0, list(_COUNT_COLUMNS.values()))
 
 
@@ -72,27 +70,28 @@ def attribute_subtotals(touches: DataFrame, managed_campaigns: DataFrame, vocabu
     )
 
 
-def top_campaigns(touches: DataFrame, located_accounts: DataFrame, places: int = 10) -> DataFrame:
+def top_campaigns(signup_touches: DataFrame, located_accounts: DataFrame, places: int = 10) -> DataFrame:
     """The campaigns that won the most known riders, and drivers, in each region. Ties go by name."""
-    won = skew_join(named(of_origin(touches, *SIGNUP_ORIGINS)), located_accounts, ["entity_id", "origin"])
+    won = named(signup_touches).select("entity_id", "origin", "cleaned_campaign").distinct()
     ranking = Window.partitionBy("origin", "mega_region").orderBy(F.desc("signups"), "cleaned_campaign")
     return (
-        won.groupBy("origin", "mega_region", "cleaned_campaign")
-        .agg(F.count_distinct("entity_id").alias("signups"))
+        skew_join(won, located_accounts, ["entity_id", "origin"])
+        .groupBy("origin", "mega_region", "cleaned_campaign")
+        .agg(F.count("*").alias("signups"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("origin", "mega_region", "place", "cleaned_campaign", "signups")
     )
 
 
-def geo_accuracy(touches: DataFrame, managed_campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
+def geo_accuracy(signup_touches: DataFrame, managed_campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
     """For campaigns that target a city: how many of the people they won signed up in such a city.
 
     Accounts are probed twice, by person and by person and city, so that a person with many names and many
     cities never yields their product.
     """
     signup = ("origin", "cleaned_campaign", "entity_id")
-    won = of_origin(touches, *SIGNUP_ORIGINS).select(*signup)
+    won = signup_touches.select(*signup)
     target_city = captured_integer(F.col("city"), r"^([0-9]{1,9})\z", "bigint").alias("signup_city_id")
     decoded = decoding.merge_readings(decoding.distinct_readings(won, managed_campaigns))
     targets = decoded.select("cleaned_campaign", target_city).distinct().dropna()

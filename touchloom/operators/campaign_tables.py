@@ -1,5 +1,7 @@
 """The published campaign tables: decoded attributes beside the metadata of the campaign's ads."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,11 @@ def campaign_dictionary(campaigns: DataFrame, rollup: DataFrame, stamp: Column)
     entries = stack([with_ad_metadata(campaigns, rollup), ads_only.drop("cleaned_campaign")])
     name = F.ifnull("cleaned_campaign", "dma_campaign").alias("campaign_name")
     return entries.select(name, *map(F.expr, _PARSED), *ROLLUP_COLUMNS, stamp, "origin")
+
+
+def stack_published(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several campaign tables in one, with their ``table_name``, and their ids as ``row_uuid``."""
+    common_id = dict.fromkeys(ID_COLUMNS.values(), "row_uuid")
+    return stack(
+        rows.withColumnsRenamed(common_id).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )

@@ -1,12 +1,12 @@
 """What the channel job cannot classify, cannot place, or leaves out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.functions.taxonomy import UNCLASSIFIED_GROUP
-from touchloom.functions.text import names_where
+from touchloom.functions.text import lenient_int, names_where
 from touchloom.operators.channels import LABEL_COLUMNS
-from touchloom.operators.geography import city_regions
+from touchloom.operators.geography import city_regions, locate_ads
 from touchloom.operators.joins import stack
 from touchloom.operators.touches import signups
 
@@ -54,6 +54,31 @@ def account_reconciliation(attribution: DataFrame, accounts: DataFrame, cities:
     )
 
 
+def unplaced_targets(ads: DataFrame, cities: DataFrame) -> DataFrame:
+    """The pairs of targeted ids that leave ads without any region, with what is wrong with each id.
+
+    An id is ``missing`` if null or blank, ``unreadable`` if it is no number, and ``unmapped`` if the city list
+    has no region for it.
+    """
+
+    def problem(column: str) -> Column:
+        return (
+            F.when(F.ifnull(F.trim(column), F.lit("")) == "", "missing")
+            .when(lenient_int(F.col(column)).isNull(), "unreadable")
+            .otherwise("unmapped")
+        )
+
+    targets = ads.groupBy("city_id", "country_id").agg(F.count("*").alias("ad_rows"))
+    return (
+        locate_ads(targets, cities)
+        .groupBy(*targets.columns)
+        .agg(F.count("mega_region").alias("regions"))
+        .where("regions = 0")
+        .withColumns({"city_problem": problem("city_id"), "country_problem": problem("country_id")})
+        .drop("regions")
+    )
+
+
 def ambiguous_keys(dictionary: DataFrame) -> DataFrame:
     """The keys that have several rows in the channel dictionary, and the columns in which those differ.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchloom.functions.dates import MICROS_PER_HOUR, micros_between, utc_month
 from touchloom.functions.taxonomy import REPORTING_GROUPS, canonical_channel_group
 from touchloom.operators.joins import skew_join
-from touchloom.operators.touches import HOUSE_MODEL, ORDER, RIDER, conversions, credited, of_origin
+from touchloom.operators.touches import HOUSE_MODEL, ORDER, RIDER, conversions, credited
 
 
 def weekly_signups(labelled_signups: DataFrame) -> DataFrame:
@@ -49,16 +49,16 @@ def credit_shifts(attribution: DataFrame) -> DataFrame:
 
 def early_orders(attribution: DataFrame, hours: int = 720) -> DataFrame:
     """Per signup month and channel group: new riders, and their orders within ``hours`` of signing up."""
-    events = conversions(credited(attribution)).dropna(subset=["entity_id", "event_ts"])
+    events = credited(attribution).dropna(subset=["entity_id", "event_ts"])
     cohort = ("signup_month", "channel_group")
     riders = (
-        of_origin(events, RIDER)
+        conversions(events, [RIDER])
         .groupBy("entity_id")
         .agg(F.min(F.struct("event_ts", canonical_channel_group().alias("channel_group"))).alias("first"))
         .selectExpr("entity_id", "first.event_ts AS signup_ts", "first.channel_group")
         .withColumn("signup_month", utc_month("signup_ts"))
     )
-    orders = of_origin(events, ORDER).select("entity_id", "event_uuid", "event_ts").dropna()
+    orders = conversions(events, [ORDER]).select("entity_id", "event_uuid", "event_ts").dropna()
     ordering = (
         skew_join(orders, riders, ["entity_id"])
         .where(micros_between("signup_ts", "event_ts").between(0, hours * MICROS_PER_HOUR - 1))

@@ -43,15 +43,19 @@ def split_claims(touches: DataFrame) -> Claims:
     only add an ordinary conversion to them, which changes no result.
     """
     keyed = touches.selectExpr(*TOUCH_COLUMNS, "if(row_uuid IS NULL, NULL, xxhash64(row_uuid, origin)) AS hash")
-    hot_hashes = materialize(keyed.groupBy("hash").count().where(f"count > {MAX_GATHERED_TOUCHES}").select("hash"))
-    gathered = (
-        skew_join(keyed, hot_hashes, ["hash"], "left_anti")
-        .groupBy(*CONVERSION_KEY, F.expr("if(row_uuid IS NULL, cleaned_campaign, NULL)"))
-        .agg(F.collect_set("cleaned_campaign").alias("names"))
-    )
+    counts = keyed.groupBy("hash").count()
+    hot_hashes = materialize(counts.where(f"hash IS NOT NULL AND count > {MAX_GATHERED_TOUCHES}").select("hash"))
+    if hot_hashes.isEmpty():
+        ordinary, hot = keyed, keyed.limit(0)
+    else:
+        ordinary = skew_join(keyed, hot_hashes, ["hash"], "left_anti")
+        hot = materialize(skew_join(keyed, hot_hashes, ["hash"], "left_semi").distinct())
+
+    name_without_id = F.expr("if(row_uuid IS NULL, cleaned_campaign, NULL)")
+    gathered = ordinary.groupBy(*CONVERSION_KEY, name_without_id).agg(F.collect_set("cleaned_campaign").alias("names"))
     claim = ("origin", "row_uuid", "explode(names) AS cleaned_campaign")
     return Claims(
         sole=gathered.where("size(names) = 1").selectExpr(*claim),
         contested=gathered.where("size(names) > 1").selectExpr(*claim),
-        hot=skew_join(keyed, hot_hashes, ["hash"], "left_semi").drop("hash").distinct(),
+        hot=hot.drop("hash"),
     )

@@ -4,35 +4,48 @@ If two texts are within ``k`` edits, then of any ``k + 1`` disjoint segments of
 intact in the other, shifted by at most ``k`` (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Known texts
 are filed in one bucket per segment, and wanted texts visit the buckets of their possible segments.
 
-Campaign names come from templates, so thousands can share a segment. A bucket that is crowded on both sides
-is therefore not joined, but split by the same principle, along the positions where its known texts differ.
+Campaign names come from templates, so thousands can share a segment. A crowded bucket is therefore not
+joined, but split by the same principle, along the positions where its known texts differ.
 No candidate is lost, and the comparisons grow with the number of bucket members rather than with its square.
 
 Members of both sides travel in one table with the columns ``text``, ``label`` (null for wanted texts),
 ``size`` (the length of the known texts in question) and ``bucket``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
 
-# A bucket is split if it has more than this many members on each side.
-CROWD = 64
+# A bucket is crowded if joining it takes more comparisons per member than this.
+PAIRS_PER_MEMBER = 8
 
+# Crowded buckets are joined after all once their comparisons, together, cost less than another split.
+CHEAP_PAIRS = 300_000
 
-def nearest_known(wanted: DataFrame, known: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
+
+def nearest_known(
+    wanted: DataFrame,
+    known: DataFrame,
+    max_distance: int,
+    pairs_per_member: int = PAIRS_PER_MEMBER,
+    cheap_pairs: int = CHEAP_PAIRS,
+) -> DataFrame:
     """For each wanted ``text``: the ``label`` and ``distance`` of the nearest known text, if any is in range.
 
-    ``wanted`` has distinct texts, and ``known`` distinct texts with a label each. No text is empty.
-    Distances count code points, and ties take the least label.
+    ``wanted`` has distinct texts, and ``known`` distinct texts with a label each. No text is empty. Distances
+    count code points, and ties take the least label. The last two arguments affect only the speed.
     """
     members = _enter_buckets(_with_even_segments(wanted, known, max_distance))
     candidates = []
-    while not (crowded := materialize(_crowded_buckets(members, crowd))).isEmpty():
+    while True:
+        crowded = materialize(_crowded_buckets(members, pairs_per_member))
+        if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= cheap_pairs:
+            break
         candidates.append(_pairs(skew_join(members, crowded, ["bucket"], "left_anti")))
-        members = materialize(skew_join(members, crowded, ["bucket"], "left_semi").distinct())
+        regrouped = skew_join(members, crowded, ["bucket"]).selectExpr("text", "label", "size", "contents AS bucket")
+        members = materialize(regrouped.distinct())
         candidates.append(_pairs_with_least_label(members))
         segments = materialize(_telling_segments(_known(members), max_distance))
         members = _enter_buckets(skew_join(members, segments, ["bucket"]))
@@ -40,7 +53,7 @@ def nearest_known(wanted: DataFrame, known: DataFrame, max_distance: int, crowd:
 
     return (
         stack(candidates)
-        .withColumn("distance", F.levenshtein("text", "known_text", max_distance))
+        .withColumn("distance", _distance(max_distance))
         .where("distance >= 0")
         .groupBy("text")
         .agg(F.min(F.struct("distance", "label")).alias("best"))
@@ -90,9 +103,17 @@ def _enter_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_buckets(members: DataFrame, crowd: int) -> DataFrame:
-    smaller_side = F.least(F.count("label"), F.count_if(F.isnull("label"))).alias("smaller_side")
-    return members.groupBy("bucket").agg(smaller_side).where(F.col("smaller_side") > crowd).select("bucket")
+def _crowded_buckets(members: DataFrame, pairs_per_member: int) -> DataFrame:
+    """The crowded buckets with their ``pairs``. Those with the same known texts have the same ``contents``."""
+    return (
+        members.groupBy("bucket")
+        .agg(
+            F.expr("double(count(label)) * count_if(label IS NULL) AS pairs"),
+            F.expr("bit_xor(if(label IS NULL, 0, xxhash64(text))) AS contents"),
+            F.count("*").alias("members"),
+        )
+        .where(F.col("pairs") > F.col("members") * pairs_per_member)
+    )
 
 
 def _telling_segments(known: DataFrame, max_distance: int) -> DataFrame:
@@ -138,6 +159,17 @@ def _pairs_with_least_label(members: DataFrame) -> DataFrame:
     )
 
 
+def _distance(max_distance: int) -> Column:
+    """The distance of ``text`` and ``known_text``, or -1 if it is out of range.
+
+    Spark's function is quadratic in the length that it gets through, so the eighths that both start with are cut off.
+    """
+    eighth = "int(length(text) DIV 8)"
+    steps = (f"WHEN NOT startswith(known_text, left(text, {done + 1} * {eighth})) THEN {done}" for done in range(8))
+    start = F.expr(f"CASE {' '.join(steps)} ELSE 8 END * {eighth} + 1")
+    return F.levenshtein(F.substr("text", start), F.substr("known_text", start), max_distance)
+
+
 def _known(members: DataFrame) -> DataFrame:
     return members.where("label IS NOT NULL")
 

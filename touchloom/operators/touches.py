@@ -2,26 +2,43 @@
 
 A *conversion* is a rider signup, a driver signup or an order; ``origin`` tells which. A *touch* is a
 conversion that the house attribution model credits to a named campaign. The functions keep the columns of
-``attribution`` for later steps; Spark reads only those that are used.
+``attribution`` for later steps; Spark reads only those that are used. Asking for fewer origins narrows the scan.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.campaign_names import without_tracking
 
-RIDER, DRIVER, ORDER = "rider", "driver", "eats_order"
+
+class Tracking(NamedTuple):
+    """How the conversions of one origin appear in the attribution table. Only the entity type ignores case."""
+
+    entity_type: str
+    event_types: tuple[str, ...]
+    id_column: str
+    name_column: str
+
+
+RIDER, DRIVER, ORDER = ORIGINS = ("rider", "driver", "eats_order")
 SIGNUP_ORIGINS = (RIDER, DRIVER)
 
+# The attribution model that counts, and how each origin is tracked.
+HOUSE_MODEL = "lca"
+TRACKING = {
+    RIDER: Tracking("rider", ("Signup",), "entity_id", "campaign_name"),
+    DRIVER: Tracking("driver", ("Signup",), "entity_id", "campaign_tag"),
+    ORDER: Tracking("eater", ("Order", "FirstOrder"), "event_uuid", "campaign_name"),
+}
+
 # The column that holds the id of each origin in the account tables and the published tables.
 ID_COLUMNS = {RIDER: "user_uuid", DRIVER: "driver_uuid", ORDER: "workflow_uuid"}
 
-# The attribution model that counts, the event types of conversions, and the entity type of people who order.
-HOUSE_MODEL = "lca"
-SIGNUP_EVENT = "Signup"
-ORDER_EVENTS = ("Order", "FirstOrder")
-ORDERING_ENTITY = "eater"
-
 TOUCH_COLUMNS = ("origin", "row_uuid", "cleaned_campaign")
 
 
@@ -30,34 +47,36 @@ def credited(attribution: DataFrame) -> DataFrame:
     return attribution.where(F.col("attribution_type") == HOUSE_MODEL)
 
 
-def conversions(attribution: DataFrame) -> DataFrame:
+def conversions(attribution: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
     """The signups and orders under any attribution model, with their ``origin``."""
     entity, event = F.lower("entity_type"), F.col("event_type")
-    is_signup = event == SIGNUP_EVENT
-    return attribution.where(
-        (is_signup & entity.isin(*SIGNUP_ORIGINS)) | (event.isin(*ORDER_EVENTS) & (entity == ORDERING_ENTITY))
-    ).withColumn("origin", F.when(is_signup, entity).otherwise(ORDER))
+    wanted = [TRACKING[origin] for origin in origins]
+    fits = reduce(or_, (event.isin(*kind.event_types) & (entity == kind.entity_type) for kind in wanted))
+    # The scan cannot evaluate a condition that folds case, so it is given the event types on their own.
+    scanned = event.isin(*sorted({name for kind in wanted for name in kind.event_types}))
+    origin = _by_origin({origin: origin for origin in origins}, F.lit)
+    return attribution.where(scanned & fits).withColumn("origin", origin)
 
 
 def signups(attribution: DataFrame) -> DataFrame:
     """The credited rider and driver signups, with or without a campaign."""
-    return conversions(credited(attribution)).where(F.col("event_type") == SIGNUP_EVENT)
+    return conversions(credited(attribution), SIGNUP_ORIGINS)
 
 
-def tracked_name() -> Column:
-    """The campaign of an attribution row: ``campaign_tag`` for drivers, ``campaign_name`` for all others."""
-    return F.when(F.lower("entity_type") == DRIVER, F.col("campaign_tag")).otherwise(F.col("campaign_name"))
+def tracked_name(origins: Sequence[str] = ORIGINS) -> Column:
+    """The campaign of an attribution row, from the column that is reliable for its entity type."""
+    return _by_origin({origin: TRACKING[origin].name_column for origin in origins}, F.col)
 
 
-def select_touches(attribution: DataFrame) -> DataFrame:
+def select_touches(attribution: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
     """The touches, repeats included, with ``row_uuid``, ``raw_campaign`` and ``cleaned_campaign``.
 
     A signup is identified by the person and an order by the event. A name may be empty once it is cleaned.
     """
-    identity = F.when(F.col("event_type") == SIGNUP_EVENT, F.col("entity_id")).otherwise(F.col("event_uuid"))
+    identity = _by_origin({origin: TRACKING[origin].id_column for origin in origins}, F.col)
     return (
-        conversions(credited(attribution))
-        .withColumns({"row_uuid": identity, "raw_campaign": tracked_name()})
+        conversions(credited(attribution), origins)
+        .withColumns({"row_uuid": identity, "raw_campaign": tracked_name(origins)})
         .where("raw_campaign != ''")
         .withColumn("cleaned_campaign", without_tracking(F.col("raw_campaign")))
     )
@@ -65,7 +84,7 @@ def select_touches(attribution: DataFrame) -> DataFrame:
 
 def named(rows: DataFrame) -> DataFrame:
     """Leave out the rows whose campaign name was nothing but tracking text."""
-    return rows.where(F.col("cleaned_campaign") != "")
+    return rows.where("cleaned_campaign != ''")
 
 
 def of_origin(rows: DataFrame, *origins: str) -> DataFrame:
@@ -76,3 +95,13 @@ def of_origin(rows: DataFrame, *origins: str) -> DataFrame:
 def touch_counts(touches: DataFrame, *within: str) -> DataFrame:
     """The number of ``touches`` per cleaned name, optionally within further columns."""
     return touches.groupBy(*within, "cleaned_campaign").agg(F.count("*").alias("touches"))
+
+
+def _by_origin(choices: Mapping[str, str], as_column: Callable[[str], Column]) -> Column:
+    """The choice for the origin that a row's entity type belongs to; the last choice for any other row."""
+    *_, default = choices.values()
+    chosen = as_column(default)
+    for origin, choice in choices.items():
+        if choice != default:
+            chosen = F.when(F.lower("entity_type") == TRACKING[origin].entity_type, as_column(choice)).otherwise(chosen)
+    return chosen

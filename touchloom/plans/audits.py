@@ -95,6 +95,12 @@ def signup_user_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     return channel_audits.account_reconciliation(attribution, read_accounts(inputs), cities)
 
 
+def unplaced_ad_targets(spark: SparkSession, source: Source) -> DataFrame:
+    """The city and country ids that leave ads without a region, and why: a work list for the ad feeds."""
+    inputs = Inputs.of(spark, source)
+    return channel_audits.unplaced_targets(inputs.read("ads"), inputs.read("cities"))
+
+
 def ambiguous_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys of the channel dictionary that are not unique, and so multiply whatever is joined on them."""
     dictionary = stack([channels.merge_audience_flags(spark, source), channels.job_board_rows(spark, source)])

@@ -12,10 +12,12 @@ from touchloom.plans.campaigns_sql import (
 )
 from touchloom.plans.channels_sql import (
     ACCOUNTS_SQL,
+    AD_REGIONS_SQL,
     CHANNEL_DICTIONARY_SQL,
     LABEL_ADS_SQL,
     LABEL_SIGNUPS_SQL,
     LABELS,
+    as_integer,
 )
 
 
@@ -68,7 +70,8 @@ FROM (SELECT origin, is_managed, is_underscore, is_caret, count(*) AS touches,
 """
 
 UNDECODED_NAME_SHAPES_SQL = rf"""
-SELECT cleaned_campaign.regexp_replace('[0-9]+', '9', 'g').regexp_replace('([A-Za-z]|[^\x00-\x7F])+', 'a', 'g') AS shape,
+SELECT cleaned_campaign.regexp_replace('[0-9]+', '9', 'g')
+                       .regexp_replace('([A-Za-z]|[^\x00-\x7F])+', 'a', 'g') AS shape,
        sum(uses)::BIGINT AS touches, count(*) AS names,
        first(cleaned_campaign ORDER BY uses DESC, cleaned_campaign) AS example
 FROM (SELECT cleaned_campaign, count(*) AS uses FROM ({_FLAGGED_TOUCHES})
@@ -160,6 +163,19 @@ SELECT audience, status, count(*) AS id_count, count(*) / sum(count(*)) OVER (PA
 FROM people GROUP BY audience, status
 """
 
+_PROBLEMS = ", ".join(
+    f"""if(regexp_matches({place}_id, '[^ ]'), if({as_integer(f"{place}_id")} ISNULL, 'unreadable', 'unmapped'),
+           'missing') AS {place}_problem"""
+    for place in ("city", "country")
+)
+
+UNPLACED_AD_TARGETS_SQL = f"""
+SELECT city_id, country_id, count(*) AS ad_rows, {_PROBLEMS}
+FROM ads ANTI JOIN (SELECT DISTINCT [city_id, country_id] AS placed FROM ({AD_REGIONS_SQL}) WHERE mega_region NOTNULL)
+  ON [city_id, country_id] IS NOT DISTINCT FROM placed
+GROUP BY city_id, country_id
+"""
+
 _DIFFERING = ", ".join(
     f"if(count(DISTINCT [{label}]) > 1, '{label}', NULL)"
     for label in ("mega_region", "subchannel", "channel", "channel_group")

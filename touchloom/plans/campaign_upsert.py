@@ -65,7 +65,7 @@ class SignupCampaignTables:
         again changes nothing, so after a failure, repeat the batch before going on to the next.
         """
         ads, attribution, managed = map(inputs.read, ("ads", "attribution", "managed_campaigns"))
-        touches = of_origin(select_touches(attribution), *SIGNUP_ORIGINS).select(*TOUCH_COLUMNS)
+        touches = select_touches(attribution, SIGNUP_ORIGINS).select(*TOUCH_COLUMNS)
         with scratch_scope(self._spark):
             self._merge_ads(batch, ads)
             outdated = {

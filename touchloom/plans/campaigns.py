@@ -4,6 +4,7 @@ Steps that store their result do so in a sandbox database. To publish under name
 ``touchloom.plans.campaign_refresh.refresh_campaigns``.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,17 @@ from pyspark.sql import functions as F
 
 from touchloom.functions.dates import load_time
 from touchloom.operators import ad_metadata, campaign_tables, decoding
-from touchloom.operators.joins import stack
 from touchloom.operators.resolution import resolve_attributes
-from touchloom.operators.touches import (
-    DRIVER,
-    ID_COLUMNS,
-    ORDER,
-    RIDER,
-    SIGNUP_ORIGINS,
-    TOUCH_COLUMNS,
-    of_origin,
-    select_touches,
-)
+from touchloom.operators.touches import DRIVER, ORDER, ORIGINS, RIDER, SIGNUP_ORIGINS, TOUCH_COLUMNS, select_touches
 from touchloom.plans import campaign_refresh as job
 from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.scratch import materialize, scratch_scope
 from touchloom.sources.tables import publish, sandbox_database, store
 
 
-def read_touches(inputs: Inputs) -> DataFrame:
+def read_touches(inputs: Inputs, origins: Sequence[str] = ORIGINS) -> DataFrame:
     """The touches of the attribution table, with cleaned names."""
-    return select_touches(inputs.read("attribution"))
+    return select_touches(inputs.read("attribution"), origins)
 
 
 def decoding_tables(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +73,7 @@ def decode_caret_campaigns(spark: SparkSession, source: Source) -> DataFrame:
 def resolve_campaign_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Store the attributes of every rider, driver and order, merged over all names that claim it."""
     with scratch_scope(spark):
-        resolved = _resolve(Inputs.of(spark, source), *ID_COLUMNS)
+        resolved = _resolve(Inputs.of(spark, source), ORIGINS)
         return store(resolved, _sandbox_table(spark, source, "working", job.RESOLVED_TABLE))
 
 
@@ -112,7 +103,7 @@ def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime |
     inputs = Inputs.of(spark, source)
     rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
-        campaigns = materialize(campaign_tables.signup_campaigns(_resolve(inputs, *SIGNUP_ORIGINS)))
+        campaigns = materialize(campaign_tables.signup_campaigns(_resolve(inputs, SIGNUP_ORIGINS)))
         rows = campaign_tables.campaign_dictionary(campaigns, rollup, load_time(load_ts))
         return publish(rows, _sandbox_table(spark, source, "publishing", job.DICTIONARY_TABLE))
 
@@ -120,16 +111,11 @@ def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime |
 def campaign_refresh(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Run the whole campaign job and return its four published tables, stacked under ``table_name``."""
     databases = (sandbox_database(spark, f"campaign_job_{role}", source) for role in ("working", "publishing"))
-    published = job.refresh_campaigns(Inputs.of(spark, source), *databases, load_ts)
-    common_id = dict.fromkeys(ID_COLUMNS.values(), "row_uuid")
-    return stack(
-        table.withColumnsRenamed(common_id).select(F.lit(name).alias("table_name"), "*")
-        for name, table in published.items()
-    )
+    return campaign_tables.stack_published(job.refresh_campaigns(Inputs.of(spark, source), *databases, load_ts))
 
 
-def _resolve(inputs: Inputs, *origins: str) -> DataFrame:
-    return resolve_attributes(of_origin(read_touches(inputs), *origins), *decoding_tables(inputs))
+def _resolve(inputs: Inputs, origins: Sequence[str]) -> DataFrame:
+    return resolve_attributes(read_touches(inputs, origins), *decoding_tables(inputs))
 
 
 def _publish_conversions(
@@ -138,7 +124,7 @@ def _publish_conversions(
     inputs = Inputs.of(spark, source)
     rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
-        rows = campaign_tables.conversion_campaigns(_resolve(inputs, origin), rollup, origin)
+        rows = campaign_tables.conversion_campaigns(_resolve(inputs, [origin]), rollup, origin)
         table = _sandbox_table(spark, source, role, job.CONVERSION_TABLES[origin])
         return publish(rows.select("*", load_time(load_ts)), table)
 

@@ -1,5 +1,6 @@
 """The channel job: collect the labels on ads and signups, and publish them under one taxonomy."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,12 +21,12 @@ SIGNUP_KEYS_TABLES = {RIDER: "rider_channel_keys", DRIVER: "driver_channel_keys"
 DICTIONARY_TABLE = "channel_mapping"
 
 
-def read_accounts(inputs: Inputs, origins: tuple[str, ...] = SIGNUP_ORIGINS) -> DataFrame:
+def read_accounts(inputs: Inputs, origins: Sequence[str] = SIGNUP_ORIGINS) -> DataFrame:
     """The accounts of the given origins in one table."""
     return stack(as_accounts(inputs.read(ACCOUNT_INPUTS[origin]), origin) for origin in origins)
 
 
-def read_located_accounts(inputs: Inputs, origins: tuple[str, ...] = SIGNUP_ORIGINS) -> DataFrame:
+def read_located_accounts(inputs: Inputs, origins: Sequence[str] = SIGNUP_ORIGINS) -> DataFrame:
     """The accounts of the given origins with their signup regions."""
     return locate_accounts(read_accounts(inputs, origins), inputs.read("cities"))
 

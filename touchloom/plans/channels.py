@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchloom.functions import ad_labels, taxonomy
 from touchloom.functions.channel_keys import ad_key
 from touchloom.operators import channels, geography
-from touchloom.operators.touches import DRIVER, RIDER
+from touchloom.operators.touches import DRIVER, RIDER, conversions
 from touchloom.plans import channel_refresh as job
 from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.tables import sandbox_database, store
@@ -122,7 +122,8 @@ def _located_ads(spark: SparkSession, source: Source) -> DataFrame:
 
 def _store_signup_keys(spark: SparkSession, source: Source, origin: str) -> DataFrame:
     inputs = Inputs.of(spark, source)
-    keys = channels.signup_channel_keys(inputs.read("attribution"), job.read_located_accounts(inputs, (origin,)))
+    attribution = conversions(inputs.read("attribution"), [origin])
+    keys = channels.signup_channel_keys(attribution, job.read_located_accounts(inputs, [origin]))
     return store(keys.drop("origin"), _sandbox_table(spark, source, job.SIGNUP_KEYS_TABLES[origin]))
 
 

@@ -15,7 +15,8 @@ SELECT DISTINCT ON (country_id) country_id, mega_region FROM cities ORDER BY meg
 """
 
 
-def _as_integer(column: str) -> str:
+def as_integer(column: str) -> str:
+    """The text id in ``column`` as a 32-bit integer, or null."""
     return rf"""
     if(regexp_full_match({column}, ' *[+-]?[0-9]+(\.[0-9]*)? *'), try_cast(split_part({column}, '.', 1) AS INT), NULL)
     """
@@ -25,8 +26,8 @@ def _located(ads: str) -> str:
     return f"""
     SELECT ad.*, ifnull(town.mega_region, land.mega_region) AS mega_region
     FROM {ads} AS ad
-    LEFT JOIN cities AS town ON town.city_id = {_as_integer("ad.city_id")}
-    LEFT JOIN ({COUNTRY_REGIONS_SQL}) AS land ON land.country_id = {_as_integer("ad.country_id")}
+    LEFT JOIN cities AS town ON town.city_id = {as_integer("ad.city_id")}
+    LEFT JOIN ({COUNTRY_REGIONS_SQL}) AS land ON land.country_id = {as_integer("ad.country_id")}
     """
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.operators import campaign_reports, channel_reports
 from touchloom.operators.ad_metadata import campaign_rollup
+from touchloom.operators.touches import SIGNUP_ORIGINS
 from touchloom.plans.campaigns import decoding_tables, read_touches
 from touchloom.plans.channel_refresh import read_accounts, read_located_accounts
 from touchloom.plans.channels import label_signups
@@ -25,13 +26,14 @@ def conversions_by_attribute(spark: SparkSession, source: Source) -> DataFrame:
 def top_campaigns_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best campaigns for riders, and for drivers, in each signup region."""
     inputs = Inputs.of(spark, source)
-    return campaign_reports.top_campaigns(read_touches(inputs), read_located_accounts(inputs))
+    return campaign_reports.top_campaigns(read_touches(inputs, SIGNUP_ORIGINS), read_located_accounts(inputs))
 
 
 def campaign_geo_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How well city campaigns aim: the share of their signups that happened in the targeted city."""
     inputs = Inputs.of(spark, source)
-    return campaign_reports.geo_accuracy(read_touches(inputs), inputs.read("managed_campaigns"), read_accounts(inputs))
+    touches = read_touches(inputs, SIGNUP_ORIGINS)
+    return campaign_reports.geo_accuracy(touches, inputs.read("managed_campaigns"), read_accounts(inputs))
 
 
 def signups_by_channel(spark: SparkSession, source: Source) -> DataFrame:

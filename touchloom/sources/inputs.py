@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchloom.functions.dates import instant
+from touchloom.sources.file_system import locate
 from touchloom.sources.schemas import INPUT_COLUMNS, InputError, conform, declared_schema
 
 Location = str | DataFrame
@@ -57,7 +58,10 @@ class Inputs:
 
     def read(self, table: str, *, complete: bool = False) -> DataFrame:
         """The whole table. With ``complete``, its bookkeeping columns are required too."""
-        return conform(self._open(table), table, complete=complete)
+        try:
+            return conform(self._open(table), table, complete=complete)
+        except AnalysisException as error:
+            raise InputError(f"Input table {table} cannot be read: {error}") from error
 
     def stream(self, table: str, **options: str) -> DataFrame:
         """The table as a stream of the files added to it. ``options`` go to Spark's file source."""
@@ -66,7 +70,7 @@ class Inputs:
             return conform(location, table, complete=True)
         reader = self.spark.readStream.options(**options)
         if _is_path(location):
-            arriving = reader.load(_as_glob(location), self._file_format, self._stream_schema(table))
+            arriving = reader.load(_streamable(self.spark, location), self._file_format, self._stream_schema(table))
         else:
             arriving = reader.table(location)
         return conform(arriving, table, complete=True)
@@ -103,7 +107,8 @@ def _is_path(location: str) -> bool:
     return "/" in location
 
 
-def _as_glob(path: str) -> str:
+def _streamable(spark: SparkSession, path: str) -> str:
     """A file stream rejects the path of a single file, but accepts a pattern that matches it."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/{{{name}}}" if "." in name else path
+    file_system, hadoop_path = locate(spark, path)
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}" if file_system.isFile(hadoop_path) else path

@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchloom.sources.file_system import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
@@ -47,8 +49,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for own_path in written:
-            path = spark._jvm.org.apache.hadoop.fs.Path(own_path)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            file_system, path = locate(spark, own_path)
+            file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

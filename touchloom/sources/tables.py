@@ -1,6 +1,6 @@
 """Storing and publishing results as compressed ORC tables in the catalog.
 
-Tables are named ``database.table``.
+Tables are named ``database.table``. Each is marked when it is created, and only marked tables are ever replaced.
 """
 
 import hashlib
@@ -14,6 +14,7 @@ from touchloom.sources.scratch import new_scratch_path
 
 STAGING_SUFFIX = "__staging"
 RETIRED_SUFFIX = "__retired"
+OWNERSHIP_PROPERTY = "touchloom.replaceable"
 
 # Receives the name of a table and its staged rows; raising an error keeps them from going live.
 Audit = Callable[[str, DataFrame], None]
@@ -21,6 +22,10 @@ Audit = Callable[[str, DataFrame], None]
 log = logging.getLogger(__name__)
 
 
+class PublishError(RuntimeError):
+    """A new version of a table was refused, and the existing one is untouched."""
+
+
 @dataclass(frozen=True)
 class WriteOptions:
     """How tables are written. Merging small files costs a shuffle; statistics help other readers plan."""
@@ -70,7 +75,8 @@ def create_table(
     columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     like.sparkSession.sql(
-        f"CREATE TABLE {quoted(table)} ({columns}) USING ORC OPTIONS (compression :codec) {partitioning}",
+        f"""CREATE TABLE {quoted(table)} ({columns}) USING ORC OPTIONS (compression :codec) {partitioning}
+        TBLPROPERTIES ('{OWNERSHIP_PROPERTY}' = 'true')""",
         {"codec": options.compression},
     )
 
@@ -110,11 +116,12 @@ def publish(
     spark = frame.sparkSession
     staging, retired = table + STAGING_SUFFIX, table + RETIRED_SUFFIX
     settle_swap(spark, table)
+    is_live = _exists_as_own(spark, table)
     staged = store(frame, staging, options, partition_by)
     if audit:
         audit(table, staged)
     try:
-        if spark.catalog.tableExists(quoted(table)):
+        if is_live:
             _rename(spark, table, retired)
         _rename(spark, staging, table)
     finally:
@@ -123,10 +130,22 @@ def publish(
     return spark.table(quoted(table))
 
 
+def shrinks_at_most(fraction: float) -> Audit:
+    """An audit against incomplete input: it refuses a version that lost over ``fraction`` of the live rows."""
+
+    def audit(table: str, staged: DataFrame) -> None:
+        spark = staged.sparkSession
+        live_rows = read_table(spark, table).count() if spark.catalog.tableExists(quoted(table)) else 0
+        if (staged_rows := staged.count()) < live_rows * (1 - fraction):
+            raise PublishError(f"Table {table} would shrink from {live_rows} to {staged_rows} rows")
+
+    return audit
+
+
 def settle_swap(spark: SparkSession, table: str) -> None:
     """Drop the retired version of ``table`` if a newer one went live, and restore it if none did."""
     retired = table + RETIRED_SUFFIX
-    if not spark.catalog.tableExists(quoted(retired)):
+    if not _exists_as_own(spark, retired):
         return
     if spark.catalog.tableExists(quoted(table)):
         _drop(spark, retired)
@@ -134,8 +153,18 @@ def settle_swap(spark: SparkSession, table: str) -> None:
         _rename(spark, retired, table)
 
 
+def _exists_as_own(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` exists. It is an error if it does but was created by somebody else."""
+    if not spark.catalog.tableExists(quoted(table)):
+        return False
+    if spark.sql(f"SHOW TBLPROPERTIES {quoted(table)} ('{OWNERSHIP_PROPERTY}')").first().value != "true":
+        raise PublishError(f"Table {table} was not written by touchloom; drop it yourself or choose another name")
+    return True
+
+
 def _drop(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)} PURGE")
+    if _exists_as_own(spark, table):
+        spark.sql(f"DROP TABLE {quoted(table)} PURGE")
 
 
 def _rename(spark: SparkSession, table: str, new_name: str) -> None:

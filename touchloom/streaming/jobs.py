@@ -47,7 +47,7 @@ def maintain_order_campaigns(inputs: Inputs, table: str, settings: StreamSetting
         claims = materialize(as_touches(rows, ORDER).distinct())
         return conversion_campaigns(resolve_attributes(claims, managed, vocabulary), rollup, ORDER)
 
-    arrivals = as_table_keys(select_touches(settings.read(inputs, "attribution")), ORDER)
+    arrivals = as_table_keys(select_touches(settings.read(inputs, "attribution"), [ORDER]), ORDER)
     return settings.merge_batches(arrivals, lambda batch: orders.merge(batch, rebuild))
 
 
