@@ -42,6 +42,20 @@ def test_an_unusable_input_ends_the_command_with_a_message(run, tmp_path):
         run(f"report validate_inputs --table riders={tmp_path}/inputs/drivers.parquet")
 
 
+def test_a_percentage_is_not_taken_for_a_fraction(run, capsys):
+    with pytest.raises(SystemExit):
+        run("refresh channels --working-db a --publishing-db b --max-shrink 10")
+    assert "between 0 and 1" in capsys.readouterr().err
+
+
+def test_folders_that_the_catalog_forgot_are_explained_and_kept(spark, run, database):
+    forgotten = f"{spark.catalog.getDatabase(database).locationUri}/touches"
+    spark.range(1).write.orc(forgotten)
+    with pytest.raises(SystemExit, match="persistent catalog"):
+        run(f"report campaign_touches --target {database}.touches")
+    assert rows(spark.read.orc(forgotten)) == bag((0,))
+
+
 def test_list_describes_every_report(capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.REPORTS) > 60

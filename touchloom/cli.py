@@ -6,6 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from touchloom.plans import audits, campaigns, channels, estimates, learning, matching, reports
@@ -17,6 +18,7 @@ from touchloom.sources.inputs import Inputs
 from touchloom.sources.schemas import InputError
 from touchloom.sources.tables import (
     DEFAULT_OPTIONS,
+    ORC_CODECS,
     PublishError,
     WriteOptions,
     ensure_database,
@@ -43,6 +45,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     if not name.startswith("_") and "source" in inspect.signature(job).parameters
 }
 
+_FORGETFUL_CATALOG = (
+    "If an earlier run wrote that folder, the catalog has forgotten its table. "
+    "To run a job repeatedly, use a persistent catalog: spark.sql.catalogImplementation=hive."
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An unusable input or a refused table ends it with a message and a non-zero status."""
@@ -53,6 +60,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.run(arguments)
     except (InputError, PublishError) as error:
         raise SystemExit(str(error)) from error
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        raise SystemExit(f"{error}\n{_FORGETFUL_CATALOG}") from error
 
 
 def _refresh(arguments: Namespace) -> None:
@@ -121,8 +132,8 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--working-db", required=True)
     refresh.add_argument("--publishing-db", required=True)
     refresh.add_argument("--load-time", type=datetime.fromisoformat, help="ISO time, UTC by default; else now")
-    refresh.add_argument("--max-shrink", type=float, help="keep a live table rather than lose this share of its rows")
-    refresh.add_argument("--compression", default=DEFAULT_OPTIONS.compression)
+    refresh.add_argument("--max-shrink", type=_fraction, help="refuse a table that loses more of its rows than this")
+    refresh.add_argument("--compression", default=DEFAULT_OPTIONS.compression, choices=ORC_CODECS)
     refresh.add_argument("--merge-small-files", action="store_true")
     refresh.add_argument("--gather-statistics", action="store_true")
 
@@ -155,6 +166,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, location
 
 
+def _fraction(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise ArgumentTypeError("expected a fraction between 0 and 1")
+    return float(text)
+
+
 def _table_name(text: str) -> str:
     if "." not in text:
         raise ArgumentTypeError("expected DATABASE.TABLE")

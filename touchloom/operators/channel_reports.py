@@ -49,7 +49,7 @@ def credit_shifts(attribution: DataFrame) -> DataFrame:
 
 def early_orders(attribution: DataFrame, hours: int = 720) -> DataFrame:
     """Per signup month and channel group: new riders, and their orders within ``hours`` of signing up."""
-    events = credited(attribution).dropna(subset=["entity_id", "event_ts"])
+    events = credited(attribution).where("entity_id IS NOT NULL AND event_ts IS NOT NULL")
     cohort = ("signup_month", "channel_group")
     riders = (
         conversions(events, [RIDER])

@@ -7,6 +7,7 @@ their own history: a conversion is rebuilt from its stored rows and its new touc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchloom.functions.campaign_names import managed_id
 from touchloom.operators import decoding
 from touchloom.operators.ad_metadata import campaign_rollup, combine_rollups, objective_vocabulary
 from touchloom.operators.campaign_tables import conversion_campaigns
@@ -40,6 +41,20 @@ def as_touches(rows: DataFrame, origin: str) -> DataFrame:
     )
 
 
+def resolve_batch(
+    touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame, rollup: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Resolve all touches of some conversions; return the result and the part of ``rollup`` that it needs.
+
+    The lookup tables are first cut down to the campaigns at hand, so a small batch does not shuffle them whole.
+    """
+    claims = materialize(touches.distinct())
+    names = claims.selectExpr("cleaned_campaign AS dma_campaign").distinct()
+    ids = names.select(managed_id(F.col("dma_campaign")).alias("id"))
+    listings = skew_join(managed_campaigns, ids, ["id"], "left_semi")
+    return resolve_attributes(claims, listings, vocabulary), rollup.join(names, "dma_campaign", "left_semi")
+
+
 class SignupCampaignTables:
     """The rider and driver campaign tables in ``database``, built up from numbered batches of input.
 
@@ -74,8 +89,8 @@ class SignupCampaignTables:
                 if table.exists()
             }
             claims = stack([touches, *(as_touches(rows, origin) for origin, rows in outdated.items())])
-            resolved = materialize(resolve_attributes(materialize(claims.distinct()), managed, self._vocabulary.read()))
-            rollup = self._rollup.read()
+            resolved, rollup = resolve_batch(claims, managed, self._vocabulary.read(), self._rollup.read())
+            resolved = materialize(resolved)
             for origin, table in self._signups.items():
                 stored = outdated.get(origin)
                 table.replace(stored, _dated(conversion_campaigns(resolved, rollup, origin), stored, batch))

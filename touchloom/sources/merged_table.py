@@ -15,6 +15,8 @@ from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
 from touchloom.sources.tables import create_table, publish, quoted, read_table, settle_swap
 
+Rebuild = Callable[[DataFrame], DataFrame]
+
 _PARTITIONS = ("revision", "retraction")
 
 
@@ -50,7 +52,7 @@ class MergedTable:
         self._spark.catalog.refreshTable(quoted(self._revisions_table))
         return self._spark.table(quoted(self._name))
 
-    def merge(self, arrivals: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, arrivals: DataFrame, rebuild: Rebuild, within: Column | None = None) -> None:
         """Replace the rows of every group that occurs in ``arrivals``, and leave the other groups alone.
 
         ``rebuild`` receives the stored rows of these groups stacked with the arrivals, and returns their new rows.
@@ -59,16 +61,19 @@ class MergedTable:
             self.replace(None, rebuild(arrivals))
             return
         arrivals = materialize(arrivals)
-        stored = self.rows_for(arrivals)
+        stored = self.rows_for(arrivals, within)
         self.replace(stored, rebuild(stack([stored, arrivals])))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
+    def rows_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows of the groups that ``keys`` belong to.
 
         Groups are matched by hash, so that even a large batch is small enough to broadcast and the table is
-        scanned but not shuffled. A collision merely brings along one more whole group.
+        scanned but not shuffled. A collision merely brings along one more whole group. Files are sorted by key,
+        so a condition on the first key column that these groups are known to lie ``within`` skips most of the scan.
         """
         revisions = read_table(self._spark, self._revisions_table).select("*", self._group_hash)
+        if within is not None:
+            revisions = revisions.where(within)
         groups = keys.select(self._group_hash).distinct()
         history = materialize(skew_join(revisions, groups, ["_group"], "left_semi").drop("_group"))
         return self._spark.sql(self._current_rows("{history}"), history=history)
@@ -85,13 +90,13 @@ class MergedTable:
         revisions = self._revisions()
         target = f"{quoted(self._revisions_table)} PARTITION (revision = {max(revisions, default=-1) + 1}, retraction)"
         columns = ", ".join(changes.columns)
-        changes.sparkSession.sql(f"INSERT OVERWRITE {target} ({columns}) TABLE {{changes}}", changes=changes)
+        changes.sparkSession.sql(f"INSERT OVERWRITE {target} ({columns}) TABLE {{rows}}", rows=self._sorted(changes))
         if len(revisions) + 1 >= self._max_revisions:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as a single revision."""
-        publish(_as_first_revision(self.read()), self._revisions_table, partition_by=_PARTITIONS)
+        publish(self._sorted(_as_first_revision(self.read())), self._revisions_table, partition_by=_PARTITIONS)
 
     def _create(self, like: DataFrame) -> None:
         revisions = quoted(self._revisions_table)
@@ -99,6 +104,9 @@ class MergedTable:
             create_table(_as_first_revision(like), self._revisions_table, partition_by=_PARTITIONS)
         self._spark.sql(f"CREATE VIEW {quoted(self._name)} AS {self._current_rows(revisions)}")
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*(column for column in _PARTITIONS if column in rows.columns), *self._key)
+
     def _current_rows(self, revisions: str) -> str:
         same_key = " AND ".join(f"added.{column} <=> retracted.{column}" for column in self._key)
         return f"""

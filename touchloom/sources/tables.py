@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.sources.scratch import new_scratch_path
 
+ORC_CODECS = ("zstd", "zlib", "snappy", "lz4", "none")
+
 STAGING_SUFFIX = "__staging"
 RETIRED_SUFFIX = "__retired"
 OWNERSHIP_PROPERTY = "touchloom.replaceable"

@@ -5,7 +5,7 @@ therefore keep no state in Spark: the stored tables are the state, and every mer
 and sets, so that repeated rows, arrival order and replayed batches make no difference.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +16,8 @@ from touchloom.operators.ad_metadata import campaign_rollup, combine_rollups, ob
 from touchloom.operators.campaign_tables import conversion_campaigns
 from touchloom.operators.decoding import decode
 from touchloom.operators.joins import skew_join
-from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import ORDER, TOUCH_COLUMNS, named, select_touches
-from touchloom.plans.campaign_upsert import as_table_keys, as_touches, conversion_table
+from touchloom.plans.campaign_upsert import as_table_keys, as_touches, conversion_table, resolve_batch
 from touchloom.plans.channel_refresh import read_located_accounts
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.merged_table import MergedTable
@@ -44,8 +43,7 @@ def maintain_order_campaigns(inputs: Inputs, table: str, settings: StreamSetting
     orders = conversion_table(inputs.spark, table, ORDER)
 
     def rebuild(rows: DataFrame) -> DataFrame:
-        claims = materialize(as_touches(rows, ORDER).distinct())
-        return conversion_campaigns(resolve_attributes(claims, managed, vocabulary), rollup, ORDER)
+        return conversion_campaigns(*resolve_batch(as_touches(rows, ORDER), managed, vocabulary, rollup), ORDER)
 
     arrivals = as_table_keys(select_touches(settings.read(inputs, "attribution"), [ORDER]), ORDER)
     return settings.merge_batches(arrivals, lambda batch: orders.merge(batch, rebuild))
@@ -87,7 +85,7 @@ def maintain_daily_conversions(inputs: Inputs, table: str, settings: StreamSetti
     """Keep the distinct conversions per day, origin and campaign current, and how many only came late.
 
     Distinct counts cannot be added up, so ``<table>_ledger`` remembers each counted conversion. The groups that
-    a batch touches are recounted from it, which also corrects earlier days.
+    a batch touches are recounted from it, which also corrects earlier days. Days before the batch are not read.
     """
     group = ("event_date", "origin", "cleaned_campaign")
     ledger = MergedTable(inputs.spark, f"{table}_ledger", [*group, "row_uuid"])
@@ -96,15 +94,18 @@ def maintain_daily_conversions(inputs: Inputs, table: str, settings: StreamSetti
     def combine(entries: DataFrame) -> DataFrame:
         return entries.groupBy(*group, "row_uuid").agg(F.bool_and("is_late").alias("is_late"))
 
-    def recount(groups: DataFrame) -> DataFrame:
-        entries = skew_join(ledger.read(), groups.select(*group), group, "left_semi", nulls_match=True)
+    def recount(groups: DataFrame, days: Column) -> DataFrame:
+        entries = skew_join(ledger.read().where(days), groups.select(*group), group, "left_semi", nulls_match=True)
         return entries.groupBy(*group).agg(
             F.count("*").alias("conversions"), F.count_if("is_late").alias("late_conversions")
         )
 
     def merge(batch: DataFrame) -> None:
-        ledger.merge(combine(batch), combine)
-        counts.merge(batch.select(*group).distinct(), recount)
+        groups = materialize(batch.select(*group).distinct())
+        first_day = groups.agg(F.min(F.unix_date("event_date"))).first()[0]
+        days = F.isnull("event_date") | (F.col("event_date") >= F.date_from_unix_date(F.lit(first_day)))
+        ledger.merge(combine(batch), combine, within=days)
+        counts.merge(groups, lambda touched: recount(touched, days), within=days)
 
     is_late = micros_between("event_ts", "loaded_ts") > LATE_AFTER_HOURS * MICROS_PER_HOUR
     touches = named(select_touches(settings.read(inputs, "attribution"))).dropna(subset="row_uuid")
