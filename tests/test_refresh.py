@@ -63,6 +63,12 @@ def test_a_stopped_campaign_refresh_keeps_all_tables_readable_and_restarts(spark
     }
 
 
+def test_a_refresh_by_name_does_not_mix_campaigns(spark, database):
+    inputs = delivery(spark, [signup("p", "a_1_1"), signup("p", "b_2_2")])
+    riders = refresh_campaigns(inputs, database, database, by_name=True)["rider_campaigns"]
+    assert rows(riders, "campaign_name", "parsed_publisher") == bag(("a_1_1", "a"), ("b_2_2", "b"))
+
+
 def test_the_channel_refresh_stores_its_steps_and_publishes_elsewhere(spark, database, awkward_folder):
     inputs = without_bookkeeping(Inputs.in_folder(spark, awkward_folder))
     refresh_channels(inputs, database, f"{database}_published")

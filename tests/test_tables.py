@@ -108,6 +108,12 @@ def test_a_merge_replaces_its_keys_without_rewriting_the_others(spark, database)
     assert all(path.exists() for path in first_files)
 
 
+def test_a_published_table_cannot_be_merged_into(spark, database):
+    publish(scores(spark, ("a", 1)), f"{database}.t")
+    with pytest.raises(PublishError, match="not built by merges"):
+        MergedTable(spark, f"{database}.t", ["name"])
+
+
 def test_a_failed_merge_is_invisible_and_its_files_are_never_read(spark, database):
     table = MergedTable(spark, f"{database}.t", ["name"])
     table.merge(scores(spark, ("a", 1)), best_scores)

@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -28,7 +29,11 @@ from touchloom.sources.tables import (
 from touchloom.streaming import jobs
 from touchloom.streaming.runner import StreamSettings
 
-REFRESHES = {"campaigns": refresh_campaigns, "channels": refresh_channels}
+REFRESHES = {
+    "campaigns": refresh_campaigns,
+    "campaigns-by-name": partial(refresh_campaigns, by_name=True),
+    "channels": refresh_channels,
+}
 
 STREAMS = {
     "decoded-touches": jobs.log_decoded_touches,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from touchloom.functions.dates import load_time
 from touchloom.operators.ad_metadata import campaign_rollup, objective_vocabulary
 from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns, signup_campaigns
+from touchloom.operators.decoding import resolve_by_name
 from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import DRIVER, ORDER, RIDER, select_touches
 from touchloom.sources.inputs import Inputs
@@ -37,6 +38,7 @@ def refresh_campaigns(
     publishing_db: str,
     load_ts: datetime | None = None,
     *,
+    by_name: bool = False,
     options: WriteOptions = DEFAULT_OPTIONS,
     audit: Audit | None = None,
 ) -> dict[str, DataFrame]:
@@ -45,6 +47,8 @@ def refresh_campaigns(
     The working database receives three intermediate tables and the rider and driver tables; the publishing
     database receives the order table and the campaign dictionary. The four are published one by one, each
     only when complete, and are returned by name. A run that stopped anywhere can simply be started again.
+
+    With ``by_name``, each touch is decoded from its own name alone, so an id with many names multiplies nothing.
     """
     attribution, ads, managed = map(inputs.read, ("attribution", "ads", "managed_campaigns"))
     stamp = load_time(load_ts)
@@ -54,7 +58,8 @@ def refresh_campaigns(
     vocabulary = store(objective_vocabulary(ads), f"{working_db}.{VOCABULARY_TABLE}", options)
     rollup = store(campaign_rollup(ads), f"{working_db}.{ROLLUP_TABLE}", options)
     with scratch_scope(inputs.spark):
-        resolved = resolve_attributes(select_touches(attribution), managed, vocabulary)
+        resolve = resolve_by_name if by_name else resolve_attributes
+        resolved = resolve(select_touches(attribution), managed, vocabulary)
         resolved = store(resolved, f"{working_db}.{RESOLVED_TABLE}", options, partition_by=["origin"])
 
     outputs = {

@@ -83,11 +83,7 @@ class SignupCampaignTables:
         touches = select_touches(attribution, SIGNUP_ORIGINS).select(*TOUCH_COLUMNS)
         with scratch_scope(self._spark):
             self._merge_ads(batch, ads)
-            outdated = {
-                origin: self._affected_rows(origin, batch, touches, managed)
-                for origin, table in self._signups.items()
-                if table.exists()
-            }
+            outdated = self._affected_rows(batch, touches, managed)
             claims = stack([touches, *(as_touches(rows, origin) for origin, rows in outdated.items())])
             resolved, rollup = resolve_batch(claims, managed, self._vocabulary.read(), self._rollup.read())
             resolved = materialize(resolved)
@@ -109,16 +105,20 @@ class SignupCampaignTables:
         self._vocabulary.replace(None, _dated(objectives, None, batch))
         self._rollup.merge(campaign_rollup(ads), lambda rows: _dated(combine_rollups(rows), rows, batch))
 
-    def _affected_rows(self, origin: str, batch: int, touches: DataFrame, managed_campaigns: DataFrame) -> DataFrame:
-        """All stored rows of the people with a new touch, changed ad metadata, or a newly valid objective."""
-        table, is_new = self._signups[origin], F.col("since_batch") == batch
-        stored = as_touches(table.read(), origin)
+    def _affected_rows(self, batch: int, touches: DataFrame, managed_campaigns: DataFrame) -> dict[str, DataFrame]:
+        """Per origin: all stored rows of the people with a new touch, changed ads, or a newly valid objective."""
+        tables = {origin: table for origin, table in self._signups.items() if table.exists()}
+        if not tables:
+            return {}
+        stored = stack(as_touches(table.read(), origin) for origin, table in tables.items())
+        is_new = F.col("since_batch") == batch
         names = self._rollup.read().where(is_new).selectExpr("dma_campaign AS cleaned_campaign")
         objectives = self._vocabulary.read().where(is_new)
         if not objectives.isEmpty():
             names = stack([names, decoding.names_stating(stored, managed_campaigns, objectives)])
-        affected = stack([touches, skew_join(stored, names, ["cleaned_campaign"], "left_semi")])
-        return table.rows_for(as_table_keys(affected, origin))
+        through_ads = skew_join(stored, materialize(names), ["cleaned_campaign"], "left_semi")
+        affected = materialize(stack([touches, through_ads]))
+        return {origin: table.rows_for(as_table_keys(affected, origin)) for origin, table in tables.items()}
 
 
 def _dated(rows: DataFrame, stored: DataFrame | None, batch: int) -> DataFrame:

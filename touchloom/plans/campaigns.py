@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchloom.functions.dates import load_time
 from touchloom.operators import ad_metadata, campaign_tables, decoding
@@ -99,7 +98,7 @@ def order_campaigns(spark: SparkSession, source: Source, load_ts: datetime | Non
 
 
 def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
-    """Publish the dictionary of campaigns: what each name says, beside what its ads say."""
+    """Publish the campaign dictionary, ``campaign_mapping``: what each name says, beside what its ads say."""
     inputs = Inputs.of(spark, source)
     rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):

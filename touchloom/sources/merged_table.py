@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
-from touchloom.sources.tables import create_table, publish, quoted, read_table, settle_swap
+from touchloom.sources.tables import PublishError, create_table, publish, quoted, read_table, settle_swap
 
 Rebuild = Callable[[DataFrame], DataFrame]
 
@@ -42,6 +42,8 @@ class MergedTable:
         self._group_hash = F.xxhash64(*(group or key)).alias("_group")
         self._max_revisions = max_revisions
         settle_swap(spark, self._revisions_table)
+        if self.exists() and not spark.catalog.tableExists(quoted(self._revisions_table)):
+            raise PublishError(f"Table {name} exists but was not built by merges; choose another name or database")
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
@@ -67,9 +69,9 @@ class MergedTable:
     def rows_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows of the groups that ``keys`` belong to.
 
-        Groups are matched by hash, so that even a large batch is small enough to broadcast and the table is
-        scanned but not shuffled. A collision merely brings along one more whole group. Files are sorted by key,
-        so a condition on the first key column that these groups are known to lie ``within`` skips most of the scan.
+        Groups are matched by an 8-byte hash, which lets Spark broadcast far larger batches before it has to shuffle
+        the table. A collision merely brings along one more whole group. Files are sorted by key, so a condition on
+        the first key column that these groups are known to lie ``within`` skips most of the scan.
         """
         revisions = read_table(self._spark, self._revisions_table).select("*", self._group_hash)
         if within is not None:
