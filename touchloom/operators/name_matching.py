@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.text import folded, most_used
-from touchloom.operators.claims import CONVERSION_KEY, split_claims
+from touchloom.operators.claims import CONVERSION_KEY
 from touchloom.operators.components import with_components
 from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.nearest_text import nearest_known
 from touchloom.operators.single_edits import single_edit_links
-from touchloom.operators.touches import named, touch_counts
+from touchloom.operators.touches import TOUCH_COLUMNS, named, touch_counts
 from touchloom.sources.scratch import materialize
 
 
@@ -51,11 +51,9 @@ def overlap_clusters(touches: DataFrame) -> DataFrame:
 
     The names of a conversion are linked to its least name only, which also gets to count it.
     """
-    claims = split_claims(named(touches).dropna(subset="row_uuid"))
-    anchors = claims.shared().groupBy(*CONVERSION_KEY).agg(F.min("cleaned_campaign").alias("anchor"))
-    self_anchored = claims.sole.withColumn("anchor", F.col("cleaned_campaign"))
-    anchored = stack([self_anchored, skew_join(claims.shared(), anchors, CONVERSION_KEY)])
-    links = materialize(anchored.groupBy("cleaned_campaign", "anchor").count())
+    claims = named(touches).select(*TOUCH_COLUMNS).where("row_uuid IS NOT NULL").distinct()
+    anchors = claims.groupBy(*CONVERSION_KEY).agg(F.min("cleaned_campaign").alias("anchor"))
+    links = materialize(skew_join(claims, anchors, CONVERSION_KEY).groupBy("cleaned_campaign", "anchor").count())
     names = links.groupBy("cleaned_campaign").agg(F.expr("sum(if(cleaned_campaign = anchor, count, 0)) AS conversions"))
     clustered = with_components(names, "cleaned_campaign", links.drop("count"))
     clusters = clustered.groupBy("component").agg(

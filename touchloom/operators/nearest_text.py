@@ -5,8 +5,8 @@ intact in the other, shifted by at most ``k`` (Li, Deng, Wang and Feng, "Pass-Jo
 are filed in one bucket per segment, and wanted texts visit the buckets of their possible segments.
 
 Campaign names come from templates, so thousands can share a segment. A crowded bucket is therefore not
-joined, but split by the same principle, along the positions where its known texts differ.
-No candidate is lost, and the comparisons grow with the number of bucket members rather than with its square.
+joined, but split by the same principle, along the positions where its known texts differ. No candidate is
+lost, and the comparisons grow with the number of bucket members rather than with its square.
 
 Members of both sides travel in one table with the columns ``text``, ``label`` (null for wanted texts),
 ``size`` (the length of the known texts in question) and ``bucket``.
@@ -37,28 +37,27 @@ def nearest_known(
     ``wanted`` has distinct texts, and ``known`` distinct texts with a label each. No text is empty. Distances
     count code points, and ties take the least label. The last two arguments affect only the speed.
     """
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        return _best(pairs.withColumn("distance", _distance(max_distance)).where("distance >= 0"))
+
     members = _enter_buckets(_with_even_segments(wanted, known, max_distance))
-    candidates = []
+    matches = []
     while True:
         crowded = materialize(_crowded_buckets(members, pairs_per_member))
         if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= cheap_pairs:
-            break
-        candidates.append(_pairs(skew_join(members, crowded, ["bucket"], "left_anti")))
+            return _best(stack([*matches, measured(_pairs(members))]))
+        matches.append(materialize(measured(_pairs(skew_join(members, crowded, ["bucket"], "left_anti")))))
         regrouped = skew_join(members, crowded, ["bucket"]).selectExpr("text", "label", "size", "contents AS bucket")
         members = materialize(regrouped.distinct())
-        candidates.append(_pairs_with_least_label(members))
+        matches.append(measured(_pairs_with_least_label(members)))
         segments = materialize(_telling_segments(_known(members), max_distance))
         members = _enter_buckets(skew_join(members, segments, ["bucket"]))
-    candidates.append(_pairs(members))
 
-    return (
-        stack(candidates)
-        .withColumn("distance", _distance(max_distance))
-        .where("distance >= 0")
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "label")).alias("best"))
-        .select("text", "best.label", "best.distance")
-    )
+
+def _best(matches: DataFrame) -> DataFrame:
+    best = matches.groupBy("text").agg(F.min(F.struct("distance", "label")).alias("best"))
+    return best.select("text", "best.label", "best.distance")
 
 
 def _with_even_segments(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
@@ -89,9 +88,7 @@ def _enter_buckets(members: DataFrame) -> DataFrame:
     """Move each member to the bucket of its segment: a known text as it is, a wanted one at every shift."""
     shift_after = "abs(length(text) - size - shift)"
     return (
-        members.selectExpr(
-            "*", "explode(if(label IS NULL, sequence(-edits_before, edits_before), array(0))) AS shift"
-        )
+        members.selectExpr("*", "explode(if(label IS NULL, sequence(-edits_before, edits_before), array(0))) AS shift")
         .where(f"{shift_after} <= least(edits_after, edits - abs(shift))")
         .where("start + shift >= 0 AND stop + shift <= length(text)")
         .selectExpr(

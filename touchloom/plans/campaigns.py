@@ -72,7 +72,7 @@ def decode_caret_campaigns(spark: SparkSession, source: Source) -> DataFrame:
 def resolve_campaign_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Store the attributes of every rider, driver and order, merged over all names that claim it."""
     with scratch_scope(spark):
-        resolved = _resolve(Inputs.of(spark, source), ORIGINS)
+        resolved, _ = _resolved_and_rollup(Inputs.of(spark, source), ORIGINS)
         return store(resolved, _sandbox_table(spark, source, "working", job.RESOLVED_TABLE))
 
 
@@ -99,10 +99,9 @@ def order_campaigns(spark: SparkSession, source: Source, load_ts: datetime | Non
 
 def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
     """Publish the campaign dictionary, ``campaign_mapping``: what each name says, beside what its ads say."""
-    inputs = Inputs.of(spark, source)
-    rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
-        campaigns = materialize(campaign_tables.signup_campaigns(_resolve(inputs, SIGNUP_ORIGINS)))
+        resolved, rollup = _resolved_and_rollup(Inputs.of(spark, source), SIGNUP_ORIGINS)
+        campaigns = materialize(campaign_tables.signup_campaigns(resolved))
         rows = campaign_tables.campaign_dictionary(campaigns, rollup, load_time(load_ts))
         return publish(rows, _sandbox_table(spark, source, "publishing", job.DICTIONARY_TABLE))
 
@@ -113,17 +112,18 @@ def campaign_refresh(spark: SparkSession, source: Source, load_ts: datetime | No
     return campaign_tables.stack_published(job.refresh_campaigns(Inputs.of(spark, source), *databases, load_ts))
 
 
-def _resolve(inputs: Inputs, origins: Sequence[str]) -> DataFrame:
-    return resolve_attributes(read_touches(inputs, origins), *decoding_tables(inputs))
+def _resolved_and_rollup(inputs: Inputs, origins: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    ads, managed = inputs.read("ads"), inputs.read("managed_campaigns")
+    resolved = resolve_attributes(read_touches(inputs, origins), managed, ad_metadata.objective_vocabulary(ads))
+    return resolved, ad_metadata.campaign_rollup(ads)
 
 
 def _publish_conversions(
     spark: SparkSession, source: Source, origin: str, role: str, load_ts: datetime | None
 ) -> DataFrame:
-    inputs = Inputs.of(spark, source)
-    rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
-        rows = campaign_tables.conversion_campaigns(_resolve(inputs, [origin]), rollup, origin)
+        resolved, rollup = _resolved_and_rollup(Inputs.of(spark, source), [origin])
+        rows = campaign_tables.conversion_campaigns(resolved, rollup, origin)
         table = _sandbox_table(spark, source, role, job.CONVERSION_TABLES[origin])
         return publish(rows.select("*", load_time(load_ts)), table)
 
