@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-Any session gives the same results: no job changes a setting, or depends on the time zone or on ANSI mode.
+Any session gives the same results: no job leaves a setting changed, or depends on the time zone or on ANSI mode.
 """
 
 from collections.abc import Mapping

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -14,6 +14,8 @@ from touchloom.sources.file_system import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
 
 
@@ -28,24 +30,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells the planner the real size of
     the result, so that Spark broadcasts it only if it is small, and shuffles it otherwise.
     """
-    spark = frame.sparkSession
-    path = new_scratch_path(spark)
-    if (written := _written_in_scope.get()) is not None:
-        written.append(path)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, _written_in_scope.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that ``materialize`` writes inside the block, once the block ends.
 
-    For jobs that store their result: a DataFrame built inside the block is unusable after it.
+    A DataFrame built inside the block is unusable after it. The block is given a function that materializes
+    a result which has to outlive it.
     """
-    written: list[str] = []
+    enclosing, written = _written_in_scope.get(), []
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield lambda result: _write(result, enclosing)
     finally:
         _written_in_scope.reset(token)
         for own_path in written:
@@ -53,6 +51,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _write(frame: DataFrame, scope: list[str] | None) -> DataFrame:
+    spark = frame.sparkSession
+    path = new_scratch_path(spark)
+    if scope is not None:
+        scope.append(path)
+    with _releasing_shuffles(spark):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffle files behind a stored table again, so they need not wait for a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
