@@ -53,7 +53,7 @@ def test_a_stopped_campaign_refresh_keeps_all_tables_readable_and_restarts(spark
     published = refresh("new")
     assert live_names() == [new, new, new, new * 2]
     assert all(set(rows(table, "_etl_load_timestamp")) == {(load_time,)} for table in published.values())
-    assert table_names(spark, databases[1]) == {"order_campaigns", "campaign_mapping"}
+    assert table_names(spark, databases[1]) == {"order_campaigns", "campaign_dictionary"}
     assert table_names(spark, database) == {
         "objective_vocabulary",
         "ad_campaign_rollup",
@@ -74,7 +74,7 @@ def test_the_channel_refresh_stores_its_steps_and_publishes_elsewhere(spark, dat
     refresh_channels(inputs, database, f"{database}_published")
     assert table_names(spark, database) == {"ad_channel_keys", "rider_channel_keys", "driver_channel_keys"}
     assert_matches_sql(spark.table(f"{database}.driver_channel_keys"), awkward_folder, DRIVER_CHANNEL_KEYS_SQL)
-    assert_matches_sql(spark.table(f"{database}_published.channel_mapping"), awkward_folder, CHANNEL_DICTIONARY_SQL)
+    assert_matches_sql(spark.table(f"{database}_published.channel_dictionary"), awkward_folder, CHANNEL_DICTIONARY_SQL)
 
 
 def test_late_names_and_new_ads_change_old_signups(spark, database):

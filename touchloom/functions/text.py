@@ -1,7 +1,5 @@
 """Expressions for dirty text. None of them fails on malformed input, in ANSI mode or outside it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,12 +27,12 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def translated(text: Column, table: Mapping[str, str]) -> Column:
+def translated(text: Column, table: dict[str, str]) -> Column:
     """The entry of a small fixed table for ``text``; null if it has none."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), text)
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
+def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 

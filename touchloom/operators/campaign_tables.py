@@ -1,7 +1,5 @@
 """The published campaign tables: decoded attributes beside the metadata of the campaign's ads."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +45,7 @@ def campaign_dictionary(campaigns: DataFrame, rollup: DataFrame, stamp: Column)
     return entries.select(name, *map(F.expr, _PARSED), *ROLLUP_COLUMNS, stamp, "origin")
 
 
-def stack_published(tables: Mapping[str, DataFrame]) -> DataFrame:
+def stack_published(tables: dict[str, DataFrame]) -> DataFrame:
     """The rows of several campaign tables in one, with their ``table_name``, and their ids as ``row_uuid``."""
     common_id = dict.fromkeys(ID_COLUMNS.values(), "row_uuid")
     return stack(

@@ -5,7 +5,7 @@ conversion that the house attribution model credits to a named campaign. The fun
 ``attribution`` for later steps; Spark reads only those that are used. Asking for fewer origins narrows the scan.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -97,7 +97,7 @@ def touch_counts(touches: DataFrame, *within: str) -> DataFrame:
     return touches.groupBy(*within, "cleaned_campaign").agg(F.count("*").alias("touches"))
 
 
-def _by_origin(choices: Mapping[str, str], as_column: Callable[[str], Column]) -> Column:
+def _by_origin(choices: dict[str, str], as_column: Callable[[str], Column]) -> Column:
     """The choice for the origin that a row's entity type belongs to; the last choice for any other row."""
     *_, default = choices.values()
     chosen = as_column(default)

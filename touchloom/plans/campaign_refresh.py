@@ -18,7 +18,7 @@ VOCABULARY_TABLE = "objective_vocabulary"
 ROLLUP_TABLE = "ad_campaign_rollup"
 RESOLVED_TABLE = "resolve_campaign_attributes"
 CONVERSION_TABLES = {RIDER: "rider_campaigns", DRIVER: "driver_campaigns", ORDER: "order_campaigns"}
-DICTIONARY_TABLE = "campaign_mapping"
+DICTIONARY_TABLE = "campaign_dictionary"
 
 
 def published_tables(working_db: str, publishing_db: str) -> dict[str, str]:

@@ -98,7 +98,7 @@ def order_campaigns(spark: SparkSession, source: Source, load_ts: datetime | Non
 
 
 def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
-    """Publish the campaign dictionary, ``campaign_mapping``: what each name says, beside what its ads say."""
+    """Publish the campaign dictionary: what each name says, beside what its ads say."""
     with scratch_scope(spark):
         resolved, rollup = _resolved_and_rollup(Inputs.of(spark, source), SIGNUP_ORIGINS)
         campaigns = materialize(campaign_tables.signup_campaigns(resolved))

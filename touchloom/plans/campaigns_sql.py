@@ -145,5 +145,5 @@ SELECT origin || '_campaigns' AS table_name, * EXCLUDE (origin) FROM ({SIGNUP_CA
 UNION ALL BY NAME
 SELECT 'order_campaigns' AS table_name, * RENAME (workflow_uuid AS row_uuid) FROM ({ORDER_CAMPAIGNS_SQL})
 UNION ALL BY NAME
-SELECT 'campaign_mapping' AS table_name, * FROM ({CAMPAIGN_DICTIONARY_SQL})
+SELECT 'campaign_dictionary' AS table_name, * FROM ({CAMPAIGN_DICTIONARY_SQL})
 """

@@ -18,7 +18,7 @@ ACCOUNT_INPUTS = {RIDER: "riders", DRIVER: "drivers"}
 
 AD_KEYS_TABLE = "ad_channel_keys"
 SIGNUP_KEYS_TABLES = {RIDER: "rider_channel_keys", DRIVER: "driver_channel_keys"}
-DICTIONARY_TABLE = "channel_mapping"
+DICTIONARY_TABLE = "channel_dictionary"
 
 
 def read_accounts(inputs: Inputs, origins: Sequence[str] = SIGNUP_ORIGINS) -> DataFrame:

@@ -98,7 +98,7 @@ def job_board_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def channel_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
-    """Run the whole channel job and publish ``channel_mapping``, the dictionary from raw keys to shared labels."""
+    """Run the whole channel job and publish the dictionary from raw keys to shared labels."""
     databases = (sandbox_database(spark, f"channel_job_{role}", source) for role in ("working", "publishing"))
     return job.refresh_channels(Inputs.of(spark, source), *databases, load_ts)
 

@@ -3,8 +3,6 @@
 Any session gives the same results: no job leaves a setting changed, or depends on the time zone or on ANSI mode.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,6 +18,6 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "touchloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "touchloom", overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Master, memory and catalog come from the deployment."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()

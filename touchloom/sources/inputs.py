@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -24,7 +23,7 @@ class Inputs:
     Only the tables that a job reads need one.
     """
 
-    def __init__(self, spark: SparkSession, locations: Mapping[str, Location], file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, locations: dict[str, Location], file_format: str = "parquet"):
         if unknown := sorted(set(locations) - set(INPUT_COLUMNS)):
             raise InputError(f"Unknown input tables {unknown}; expected some of {list(INPUT_COLUMNS)}")
         self.spark = spark
