@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -46,10 +45,10 @@ def wrapped(docs: DataFrame, *working_columns: Column | str) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join wide or hot ``rows`` to a narrow, stored ``lookup``. Null keys match each other.
 
-    The lookup is measured first. Up to ``BROADCAST_BYTES`` it is broadcast, and ``rows`` stay where they are.
+    If the lookup's files take at most ``BROADCAST_BYTES`` it is broadcast, and ``rows`` stay where they are.
     Beyond that both sides are shuffled, and adaptive execution splits the hot keys.
     """
-    size = lookup.agg(F.sum(_size_in_memory(F.struct("*"), lookup.schema))).first()[0] or 0
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     strategy = "broadcast" if size <= BROADCAST_BYTES else "merge"
     return skew_join(rows, lookup.hint(strategy), keys, how, nulls_match=True)
 
@@ -66,15 +65,3 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not thinned.where("once").isEmpty():
         kept.append(rows.where("once").dropDuplicates(list(DOCUMENT_KEY)))
     return stack(part.select("row") for part in kept).select("row.*")
-
-
-def _size_in_memory(value: Column, kind: DataType) -> Column:
-    """The bytes that ``value`` takes in one of Spark's rows, near enough."""
-    if isinstance(kind, StructType):
-        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, ArrayType):
-        sizes = F.transform(value, lambda element: _size_in_memory(element, kind.elementType))
-        return F.zeroifnull(F.aggregate(sizes, F.lit(0), lambda total, size: total + size)) + 24
-    if isinstance(kind, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(value)) + 16
-    return F.lit(8)

@@ -129,12 +129,12 @@ def _link_cell(entries: pa.Table, radius: int) -> pa.Table:
     order = np.lexsort((values & masks, masks))
     values, masks = values[order], masks[order]
     bounds = np.append(run_starts(masks, values & masks), len(values))
-    roots = _roots(len(values), *_close_pairs(values, np.repeat(bounds[1:], np.diff(bounds)), radius))
+    roots = _roots(len(values), *close_pairs(values, np.repeat(bounds[1:], np.diff(bounds)), radius))
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return pa.table({"one": values[linked].view(np.int64), "other": values[roots[linked]].view(np.int64)})
 
 
-def _close_pairs(values: np.ndarray, bucket_ends: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(values: np.ndarray, bucket_ends: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare each of ``values`` with those after it in its bucket, a block of 64 at a time."""
     padded = np.pad(values, (0, -len(values) % _BITS))
     planes = np.ascontiguousarray(np.packbits(_bits(padded).T, axis=1, bitorder="little")).view("<u8")

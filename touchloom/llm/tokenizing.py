@@ -50,7 +50,7 @@ def cut_into_pieces(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _CachingEncoder(Tokenizer.from_str(definition.value))
+        encoder = CachingEncoder(Tokenizer.from_str(definition.value))
         for batch in text_slices(batches):
             encoded = encoder.encode(batch["text"].to_pylist())
             pieces = [(row, *piece) for row, ids in enumerate(encoded) for piece in _pieces(ids + end, sequence_tokens)]
@@ -67,7 +67,7 @@ def _pieces(ids: bytes, sequence_tokens: int) -> Iterator[tuple[int, int, int, b
         yield number, start, end - start, ids[start * ID_TYPE.itemsize : end * ID_TYPE.itemsize]
 
 
-class _CachingEncoder:
+class CachingEncoder:
     """Gives the tokenizer's own ids, but has it encode each distinct word only once.
 
     No byte-level token reaches from a word into the white space after it. So a text's ids are those of its *chunks*,
