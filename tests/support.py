@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -84,6 +85,22 @@ def table_names(spark, database):
     return {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect() if not row.isTemporary}
 
 
+def rows_read(spark, action):
+    """How many rows the scans of ``action`` take from files, by Spark's own record of its stages."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in newest_first()), -1)
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last_before, newest_first()))
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""

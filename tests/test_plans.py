@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows, settings
+from touchloom.operators.channels import ACCOUNT_KEY
 from touchloom.operators.joins import salted_join, skew_join
 from touchloom.plans import audits, campaigns, channels, estimates, reports
+from touchloom.plans.channel_refresh import read_located_accounts
 from touchloom.sources.inputs import Inputs
+from touchloom.streaming.jobs import label_sightings
+from touchloom.streaming.runner import StreamSettings
 
 SPLIT_EARLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
@@ -96,3 +101,23 @@ def test_a_salted_join_spreads_the_product_of_one_key(spark):
         assert set(rows(pairs, "a", "b").values()) == {1}
         per_task = rows(pairs, F.spark_partition_id())
     assert per_task.total() == 90_000 and max(per_task.values()) < 90_000 / 3
+
+
+def test_names_without_a_managed_id_are_dropped_before_the_shuffle(spark, sample_folder, plan):
+    with settings(spark, SPLIT_EARLY):
+        text = plan(campaigns.decode_managed_campaigns(spark, sample_folder))
+    assert re.search(r"\(\d+\) Filter.*\n.*campaign_tag.*\nCondition : .*isnotnull\(.*regexp_extract", text)
+
+
+def test_names_are_not_shuffled_by_objective_when_the_ads_are_large(spark, sample_folder, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        text = plan(campaigns.resolve_campaigns_by_name(spark, sample_folder))
+    assert not re.search(r"hashpartitioning\(.*spend_type", text)
+
+
+def test_a_batch_of_signups_moves_to_the_accounts(spark, sample_folder, tmp_path, plan):
+    inputs = Inputs.in_folder(spark, sample_folder)
+    accounts = StreamSettings(str(tmp_path)).lookup(read_located_accounts(inputs), "accounts", ACCOUNT_KEY)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(label_sightings(inputs.read("attribution"), accounts))
+    assert "Bucketed: true" in text and not re.search(r"Exchange\nInput.*mega_region", text)

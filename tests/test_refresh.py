@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, bag, frame, order, rows, signup, table_names, write_tables
+from tests.support import assert_matches_sql, bag, frame, order, rows, rows_read, signup, table_names, write_tables
 from touchloom.plans import campaign_upsert
 from touchloom.plans.campaign_refresh import published_tables, refresh_campaigns
 from touchloom.plans.campaign_upsert import SignupCampaignTables
@@ -14,7 +14,7 @@ from touchloom.plans.channel_refresh import refresh_channels
 from touchloom.plans.channels_sql import CHANNEL_DICTIONARY_SQL, DRIVER_CHANNEL_KEYS_SQL
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.schemas import BOOKKEEPING_COLUMNS
-from touchloom.sources.tables import read_table
+from touchloom.sources.tables import PublishError, read_table
 
 
 def delivery(spark, attribution=(), ads=()):
@@ -116,3 +116,36 @@ def test_merged_batches_equal_a_full_rebuild_even_after_a_failure(spark, databas
     tables.merge(1, inputs.loaded_between(cut, None))
     assert_matches_sql(tables.read().drop("since_batch"), folder, SIGNUP_CAMPAIGNS_SQL)
     assert {(row[-1], (*row[:-1], 0) in before) for row in rows(tables.read())} == {(0, True), (1, False)}
+
+
+def test_a_failed_driver_write_changes_neither_table_and_blocks_later_batches(spark, database, monkeypatch):
+    def batch(number, ads=()):
+        return number, delivery(spark, [signup(f"r{number}", f"c{number}"), signup(f"d{number}", "c0", "driver")], ads)
+
+    def riders_only(resolved, rollup, origin):
+        if origin == "driver":
+            raise OSError("disk full")
+        return conversion_campaigns(resolved, rollup, origin)
+
+    tables, conversion_campaigns = SignupCampaignTables(spark, database), campaign_upsert.conversion_campaigns
+    tables.merge(*batch(0))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(campaign_upsert, "conversion_campaigns", riders_only)
+        tables.merge(*batch(1))
+    assert rows(tables.read(), "row_uuid", "since_batch") == bag(("r0", 0), ("d0", 0))
+    assert rows(read_table(spark, f"{database}.rider_campaigns"), "user_uuid") == bag(("r0",))
+
+    restarted = SignupCampaignTables(spark, database)
+    with pytest.raises(PublishError, match="Batch 1 did not finish"):
+        restarted.merge(*batch(2))
+    restarted.merge(*batch(1))
+    restarted.merge(*batch(2, ads=[{"campaign_name": "c1"}]))
+    since = bag(("r0", 0), ("d0", 0), ("r1", 2), ("d1", 1), ("r2", 2), ("d2", 2))
+    assert rows(restarted.read(), "row_uuid", "since_batch") == since
+
+
+def test_a_campaign_refresh_scans_attribution_once(spark, database, tmp_path):
+    # The scan cannot skip these rows, because entity types are compared in lower case.
+    couriers = [signup(str(person), "c", "courier") for person in range(10_000)]
+    inputs = Inputs.in_folder(spark, write_tables(tmp_path, attribution=[*couriers, signup("r", "c")]))
+    assert 10_000 < rows_read(spark, lambda: refresh_campaigns(inputs, database, database)) < 11_000

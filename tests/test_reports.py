@@ -36,3 +36,83 @@ def test_hyphens_let_different_labels_share_a_key(spark, tmp_path):
     assert rows(audits.ambiguous_channel_keys(spark, write_tables(tmp_path, ads=ads))) == bag(
         ("missing_mega_region-a-b-c-bing-missing_group-missing_sub_group", 2, "subchannel")
     )
+
+
+def test_a_scorecard_counts_ids_once_and_dates_all_touches(spark, tmp_path):
+    attribution = [
+        *[signup("p", "c", event_ts=NEW_YEAR), signup("p", "c", "driver"), signup("p", "other"), order("e", "x||")] * 2,
+        order(None, "x||c", event_ts=NEW_YEAR + timedelta(days=2, hours=23)),
+    ]
+    ads = [{"campaign_name": "c", "product_name": "rider"}, {"campaign_name": "idle", "publisher_name": "bing"}]
+    assert rows(reports.campaign_conversions(spark, write_tables(tmp_path, attribution=attribution, ads=ads))) == bag(
+        ("c", 1, 1, 0, date(2024, 1, 1), date(2024, 1, 3), None, "rider", None),
+        ("other", 1, 0, 0, None, None, None, None, None),
+        ("idle", 0, 0, 0, None, None, "bing", None, None),
+    )
+
+
+def test_a_tie_at_place_ten_goes_to_the_lower_code_point(spark, tmp_path):
+    attribution = [*(signup("p", name) for name in "ABCDEFGHZaz"), signup("q", "z"), signup("unknown", "a")] * 2
+    folder = write_tables(tmp_path, attribution=attribution, riders=[{"user_uuid": "p"}, {"user_uuid": "q"}])
+    places = rows(reports.top_campaigns_by_region(spark, folder), "place", "cleaned_campaign", "signups")
+    assert places == bag((1, "z", 2), *((place, name, 1) for place, name in enumerate("ABCDEFGHZ", 2)))
+
+
+def test_a_signup_is_on_target_if_any_of_its_cities_is(spark, tmp_path):
+    accounts = [("moved", 7), ("moved", 8), ("away", 8), ("unplaced", None)]
+    folder = write_tables(
+        tmp_path,
+        attribution=[signup(person, name) for person, _ in accounts for name in ("a_1_007", "a_1_-1", "a_1_7x")],
+        riders=[{"user_uuid": person, "signup_city_id": city} for person, city in accounts],
+    )
+    assert rows(reports.campaign_geo_accuracy(spark, folder)) == bag(("rider", "a_1_007", 2, 1, 0.5))
+
+
+def test_weeks_start_on_monday_in_utc(spark, tmp_path):
+    sunday = NEW_YEAR - timedelta(microseconds=1)
+    credits = [("p", "Organic", sunday), ("p", "DSR", None), *((person, "DSR", NEW_YEAR) for person in "ppqr")]
+    folder = write_tables(
+        tmp_path,
+        attribution=[
+            signup(person, None, channel_group=group, event_ts=time)
+            for person, group, time in [*credits, ("p", "Organic", sunday + timedelta(days=7))]
+        ],
+        riders=[{"user_uuid": person} for person in "pqr"],
+    )
+    assert rows(reports.signups_by_channel(spark, folder), "week_start", "channel_group", "signups", "share") == bag(
+        (date(2023, 12, 25), "Organic", 1, 1.0),
+        (date(2024, 1, 1), "Organic", 1, 0.25),
+        (date(2024, 1, 1), "Promo", 3, 0.75),
+        (None, "Promo", 1, 1.0),
+    )
+
+
+def test_a_miscased_house_model_counts_as_another(spark, tmp_path):
+    credits = [("e", "lca", "Paid"), ("e", "lca", "DSR"), ("e", "LCA", "Organic"), ("f", "fca", "Paid")] * 2
+    attribution = [order(event, None, attribution_type=model, channel_group=group) for event, model, group in credits]
+    assert rows(reports.attribution_type_comparison(spark, write_tables(tmp_path, attribution=attribution))) == bag(
+        ("eats_order", "LCA", "Paid_Other", "Organic", 1), ("eats_order", "LCA", "Promo", "Organic", 1)
+    )
+
+
+def test_the_earliest_then_the_freshest_then_the_least_signup_wins_a_person(spark, database, tmp_path):
+    later = NEW_YEAR + timedelta(hours=1)
+    attribution = [
+        *(signup("early", name, event_ts=time) for name, time in (("z_1_2", NEW_YEAR), ("a", later), ("b", None))),
+        *(signup("fresh", name, loaded_ts=time) for name, time in (("a", NEW_YEAR), ("x||", NEW_YEAR), (None, later))),
+        *(signup("tied", name, channel_group="DSR") for name in ("cm1-", None)),
+        signup("unknown", "a"),
+    ]
+    folder = write_tables(
+        tmp_path,
+        attribution=attribution * 2,
+        riders=[{"user_uuid": person} for person in ("early", "fresh", "tied")],
+        managed_campaigns=[{"id": 1, "objective": "acq"}, {"id": 1, "sub_channel": "fb", "objective": "bogus"}],
+        ads=[{"objective_name": "ACQ"}],
+    )
+    columns = ("entity_id", "campaign_name", "channel_group", "publisher", "objective", "candidates")
+    assert rows(reports.signup_acquisitions(spark, folder, database), *columns) == bag(
+        ("early", "z_1_2", "Others", "z", "OTHERS", 3),
+        ("fresh", None, "Others", None, None, 2),
+        ("tied", "cm1-", "Promo", "fb", "OTHERS", 3),
+    )

@@ -1,12 +1,13 @@
 """Streams reach the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, bag, frame, rows, write_tables
+from tests.support import NEW_YEAR, arrow_table, assert_matches_sql, bag, frame, order, rows, rows_read, write_tables
 from touchloom.plans import campaigns_sql
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.tables import read_table
@@ -77,3 +78,29 @@ def test_partition_columns_of_a_streamed_folder_are_read(spark, database, tmp_pa
     settings, table = StreamSettings(str(tmp_path / "checkpoint")), f"{database}.rollup"
     jobs.maintain_ad_rollup(Inputs.in_folder(spark, tmp_path), table, settings).awaitTermination()
     assert rows(read_table(spark, table), "dma_country_id") == bag(("north",))
+
+
+def test_lookups_lie_under_the_checkpoint_and_are_replaced_on_each_start(spark, database, tmp_path):
+    inputs = Inputs.in_folder(spark, write_tables(tmp_path / "input", riders=[{"user_uuid": "r"}]))
+    stored = []
+    for _ in range(2):
+        settings = StreamSettings(str(tmp_path / "checkpoint"))
+        jobs.maintain_signup_labels(inputs, f"{database}.labels", settings).awaitTermination()
+        stored.append(set((tmp_path / "checkpoint" / "lookups").rglob("*.orc")))
+    assert len(stored[0]) == len(stored[1]) > 0 and stored[0].isdisjoint(stored[1])
+
+
+def test_a_late_row_makes_the_daily_counts_read_only_its_own_day(spark, database, tmp_path):
+    arriving, table = tmp_path / "arriving", f"{database}.daily"
+    arriving.mkdir()
+
+    def deliver_and_run(name, days, per_day):
+        times = [NEW_YEAR + timedelta(days=day) for day in days]
+        orders = [order(f"{name}{number}", "c", event_ts=time) for time in times for number in range(per_day)]
+        pq.write_table(arrow_table("attribution", orders), arriving / f"{name}.parquet")
+        inputs, settings = Inputs(spark, {"attribution": str(arriving)}), StreamSettings(str(tmp_path / "checkpoint"))
+        jobs.maintain_daily_conversions(inputs, table, settings).awaitTermination()
+
+    deliver_and_run("history", range(61), 100)
+    assert rows_read(spark, lambda: deliver_and_run("late", [0, 60], 1)) < 5 * 100
+    assert rows(read_table(spark, table).groupBy("conversions").count()) == bag((100, 59), (101, 2))

@@ -8,8 +8,10 @@ from pyarrow import orc
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows, table_names
-from touchloom.sources import tables
+from tests.support import bag, frame, rows, rows_read, table_names, write_tables
+from touchloom.plans import campaigns
+from touchloom.sources import merged_table, tables
+from touchloom.sources.inputs import Inputs
 from touchloom.sources.merged_table import MergedTable
 from touchloom.sources.tables import PublishError, WriteOptions, publish, read_table, shrinks_at_most, store
 
@@ -119,17 +121,49 @@ def test_a_failed_merge_is_invisible_and_its_files_are_never_read(spark, databas
     table.merge(scores(spark, ("a", 1)), best_scores)
     with pytest.raises(PySparkException, match="broken build"):
         table.merge(scores(spark, ("a", 2)), lambda entries: exploding(entries, "score"))
-    root = files(spark.table(f"{database}.t_revisions"))[0].parents[2]
-    scores(spark, ("left over", 9)).write.orc(str(root / "revision=1" / "retraction=false"))
+    first_file = files(spark.table(f"{database}.t_revisions"))[0]
+    scores(spark, ("left over", 9)).write.orc(str(first_file.parent).replace("revision=0", "revision=1"))
     assert rows(table.read()) == bag(("a", 1))
     table.merge(scores(spark, ("a", 2)), best_scores)
     assert rows(table.read()) == bag(("a", 2))
 
 
 def test_revisions_are_compacted_and_merging_goes_on(spark, database):
-    table = MergedTable(spark, f"{database}.t", ["name"], max_revisions=3)
+    table = MergedTable(spark, f"{database}.t", ["name"], part=F.lit(7), max_revisions=3)
     for score in range(4):
         table.merge(scores(spark, ("a", score), (f"only {score}", score)), best_scores)
     assert rows(table.read()) == bag(("a", 3), *((f"only {score}", score) for score in range(4)))
-    assert set(rows(spark.table(f"{database}.t_revisions"), "revision")) == {(0,), (1,)}
-    assert table_names(spark, database) == {"t", "t_revisions"}
+    assert set(rows(spark.table(f"{database}.t_revisions"), "revision")) == {(3,), (4,)}
+    assert table_names(spark, database) == {"t", "t_revisions", "t_head"}
+
+
+def test_compaction_takes_one_part_at_a_time(spark, database):
+    table = MergedTable(spark, f"{database}.t", ["name"], part=F.length("name"), max_revisions=2)
+    for score in range(2):
+        table.merge(scores(spark, ("a", score), ("bb", score)), best_scores)
+    assert rows(table.read()) == bag(("a", 1), ("bb", 1))
+    assert sorted(rows(spark.table(f"{database}.t_revisions"), "part").values()) == [1, 3]
+
+
+@pytest.mark.parametrize("pushed_hashes", [0, merged_table.MAX_PUSHED_HASHES])
+def test_a_batch_of_one_key_reads_a_small_share_of_the_table(spark, database, monkeypatch, pushed_hashes):
+    monkeypatch.setattr(merged_table, "MAX_PUSHED_HASHES", pushed_hashes)
+    table = MergedTable(spark, f"{database}.t", ["name"])
+    table.merge(spark.range(20_000).selectExpr("string(id) AS name", "0L AS score"), best_scores)
+    assert rows_read(spark, lambda: table.merge(scores(spark, ("77", 5)), best_scores)) < 20_000 / 6
+    assert rows(table.read().groupBy("score").count()) == bag((0, 19_999), (5, 1))
+
+
+def test_short_lived_inputs_never_share_a_sandbox(spark, tmp_path):
+    folders = {name: write_tables(tmp_path / name, ads=[{"objective_name": name}]) for name in "AB"}
+    results = {name: campaigns.objective_vocabulary(spark, Inputs.in_folder(spark, at)) for name, at in folders.items()}
+    for name in "CD":
+        ads = frame(spark, "ads", [{"objective_name": name}])
+        results[name] = campaigns.objective_vocabulary(spark, Inputs(spark, {"ads": ads}))
+    assert {name: rows(result) for name, result in results.items()} == {name: bag((name,)) for name in "ABCD"}
+    assert Inputs.in_folder(spark, folders["A"]).identity == Inputs.of(spark, folders["A"]).identity
+
+
+def test_a_step_publishes_in_the_database_that_its_caller_names(spark, database, empty_folder):
+    campaigns.rider_campaigns(spark, empty_folder, database=f"{database}_own")
+    assert table_names(spark, f"{database}_own") == {"rider_campaigns"}

@@ -1,25 +1,17 @@
 """How an ad's network, feed and publisher translate into channel labels.
 
 The expressions read the columns of ``ads``, where ``channel_name`` is the ad network and ``source`` its data
-feed. To support a new network, add it to the tables below.
+feed. To support a new network, add it to the tables below or give it a rule.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchloom.functions.text import translated
-
-# Networks, in lower case, whose subchannel is the ad's publisher, a fixed label, or the ad's data feed.
-PUBLISHER_NETWORKS = ("adwords", "bing", "facebook", "yahoogemini")
-NETWORK_SUBCHANNELS = {
-    "initiativeradio": "radio",
-    "initiativetv": "tv",
-    "initiativeooh": "ooh",
-    "inmobi": "inmobi",
-    "inmobi-additional": "inmobi",
-    "mytarget": "mytarget-ok",
-    "doubleclickbidmanager": "doubleclick",
-}
+from touchloom.functions.rules import Rule, first_label, rule_of_cases
+
+# Networks, in lower case, whose subchannel is the ad's publisher, an offline medium, or the ad's data feed.
+PUBLISHER_NETWORKS = ("adwords", "bing")
+OFFLINE_SUBCHANNELS = {"initiativeradio": "radio", "initiativetv": "tv", "initiativeooh": "ooh"}
 FEED_NETWORKS = (
     "yandex",
     "twitter",
@@ -46,15 +38,9 @@ NAVER_SUBCHANNELS = {
 
 # Search networks, whose channel spells out the sub-group, and networks with a fixed channel.
 SEARCH_NETWORKS = ("adwords", "bing", "admarketplace", "yandex", "apple")
-NETWORK_CHANNELS = {
-    "initiativeooh": "Mass-Media",
-    "initiativeradio": "Mass-Media",
-    "initiativetv": "Mass-Media",
-    "omdcinema": "Mass-Media",
-    "omdprint": "Mass-Media",
-    "press": "Mass-Media",
-    "latamoffline": "Mass-Media",
-    "mediamath": "Programmatic Display",
+CHANNEL_NETWORKS = {
+    "Mass-Media": ("initiativeooh", "initiativeradio", "initiativetv", "omdcinema", "omdprint", "press", "latamoffline"),
+    "Programmatic Display": ("mediamath",),
 }
 
 # Facebook campaigns with this word in their name are reported under it, apart from their publisher.
@@ -72,42 +58,48 @@ def facebook_placement() -> Column:
     return F.when(in_programme, FACEBOOK_PROGRAMME).otherwise(F.col("publisher_name"))
 
 
-def ad_subchannel() -> Column:
-    """The finest label of an ad: a special case if one fits, else what its network usually reports."""
-    network = F.lower("channel_name")
-    usual = (
-        F.when(network.isin(*PUBLISHER_NETWORKS), F.col("publisher_name"))
-        .when(network.isin(*FEED_NETWORKS), F.col("source"))
-        .otherwise(F.coalesce(translated(network, NETWORK_SUBCHANNELS), network))
+def subchannel_rules() -> list[Rule]:
+    """One rule per network or family of networks. They never overlap, so their order only numbers them."""
+    network, feed, group = F.lower("channel_name"), F.lower("source"), F.lower("channel_group")
+    publisher = F.col("publisher_name")
+    resold = F.when(F.lower(publisher) == "twitter", "twitter").otherwise("fetch")
+    boards = (F.when((network == "clickcast") & feed.startswith(board), board) for board in CLICKCAST_BOARDS)
+    naver_products = (
+        F.when(network.isin(*NAVER_NETWORKS) & (feed == its_feed) & (group == its_group), subchannel)
+        for (its_feed, its_group), subchannel in NAVER_SUBCHANNELS.items()
     )
-    return F.coalesce(*_special_subchannels(network), usual)
+    return [
+        Rule(network.isin(*PUBLISHER_NETWORKS), publisher),
+        Rule(is_facebook_ad(), facebook_placement()),
+        Rule((network == "fetchme") & publisher.isNotNull(), resold),
+        *(Rule(network == name, medium) for name, medium in OFFLINE_SUBCHANNELS.items()),
+        Rule(network.isin("inmobi", "inmobi-additional"), "inmobi"),
+        Rule(network == "mytarget", "mytarget-ok"),
+        Rule(network == "yahoogemini", F.ifnull(publisher, F.lit("ynative"))),
+        Rule(network == "doubleclickbidmanager", "doubleclick"),
+        Rule(network.isin(*FEED_NETWORKS), F.col("source")),
+        rule_of_cases(*boards),
+        rule_of_cases(*naver_products),
+    ]
 
 
-def ad_channel() -> Column:
-    """The middle label of an ad: its channel group, refined for search and overridden for some networks."""
+def channel_rules() -> list[Rule]:
+    """Search refined by its sub-group, then networks that override the ad's own group."""
     network, group, sub_group = F.lower("channel_name"), F.col("channel_group"), F.col("channel_sub_group")
     hyphen = F.lit("-")
-    return F.coalesce(
-        F.when((group == "Search") & (sub_group != ""), F.concat(group, hyphen, F.initcap(sub_group))),
-        F.when(network.isin(*SEARCH_NETWORKS), F.concat(group, hyphen, sub_group)),
-        F.when((network == "fetchme") & (F.col("publisher_name") == "twitter"), "Social"),
-        translated(network, NETWORK_CHANNELS),
-        group,
-    )
-
-
-def _special_subchannels(network: Column) -> list[Column]:
-    """Subchannels that depend on more than the network. Each is null for the ads that it does not cover."""
-    publisher, feed, group = F.lower("publisher_name"), F.lower("source"), F.lower("channel_group")
-    sells_naver = network.isin(*NAVER_NETWORKS)
-    resold = F.when(publisher == "twitter", publisher).when(publisher.isNotNull(), "fetch")
     return [
-        F.when(is_facebook_ad(), facebook_placement()),
-        F.when(network == "fetchme", resold),
-        F.when((network == "yahoogemini") & publisher.isNull(), "ynative"),
-        *(F.when((network == "clickcast") & feed.startswith(board), board) for board in CLICKCAST_BOARDS),
-        *(
-            F.when(sells_naver & (feed == its_feed) & (group == its_group), subchannel)
-            for (its_feed, its_group), subchannel in NAVER_SUBCHANNELS.items()
-        ),
+        Rule((group == "Search") & (sub_group != ""), F.concat(group, hyphen, F.initcap(sub_group))),
+        Rule(network.isin(*SEARCH_NETWORKS), F.ifnull(F.concat(group, hyphen, sub_group), group)),
+        Rule((network == "fetchme") & (F.col("publisher_name") == "twitter"), "Social"),
+        *(Rule(network.isin(*networks), channel) for channel, networks in CHANNEL_NETWORKS.items()),
     ]
+
+
+def ad_subchannel() -> Column:
+    """The finest label of an ad: what the rule of its network says, else the network itself."""
+    return first_label(subchannel_rules(), F.lower("channel_name"))
+
+
+def ad_channel() -> Column:
+    """The middle label of an ad: its channel group, refined for search and overridden for some networks."""
+    return first_label(channel_rules(), F.col("channel_group"))

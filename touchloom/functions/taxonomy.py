@@ -7,7 +7,7 @@ signup. None of them may see the result of another, so apply them together, as `
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchloom.functions.text import translated
+from touchloom.functions.rules import Rule, first_label, table_rule
 
 # The raw channel group of every ad, and the channel of job boards.
 PAID = "Paid"
@@ -32,12 +32,8 @@ FILL_LABELS = {
 
 # Subchannels that decide the channel: in one region, anywhere in any case, and anywhere in exact case.
 REGIONAL_CHANNELS = {
-    "APACX": {
-        "ynative": "Programmatic Display",
-        "jampp": "Programmatic Display",
-        "yahoo ad manager": "Programmatic Display",
-        "smartly.io": "Social",
-    },
+    ("APACX", "Programmatic Display"): ("ynative", "jampp", "yahoo ad manager"),
+    ("APACX", "Social"): ("smartly.io",),
 }
 SUBCHANNEL_CHANNELS_ANY_CASE = {"jampp": "Programmatic Display", "liftoff": "Programmatic Display"}
 SUBCHANNEL_CHANNELS = {"tv": "TV", "radio": "Radio", "youtube": "Video"}
@@ -50,7 +46,6 @@ PAID_BRAND = "Paid_Brand"
 PAID_OTHER = "Paid_Other"
 BRAND_CHANNELS = ("Search-Brand", "Search-Driver")
 GROUPS_BY_RAW_GROUP = {
-    PAID: PAID_OTHER,
     "Referral": "Referral",
     "Other_Promo": "Promo",
     "HQ_Marketing_Promo": "Promo",
@@ -72,51 +67,60 @@ GROUPS_BY_CHANNEL = {
 UNCLASSIFIED_GROUP = "Others"
 
 REPORTING_GROUPS = tuple(
-    sorted({PAID_BRAND, UNCLASSIFIED_GROUP, *GROUPS_BY_RAW_GROUP.values(), *GROUPS_BY_CHANNEL.values()})
+    sorted({PAID_BRAND, PAID_OTHER, UNCLASSIFIED_GROUP, *GROUPS_BY_RAW_GROUP.values(), *GROUPS_BY_CHANNEL.values()})
 )
 
 
+def subchannel_rules() -> list[Rule]:
+    """Aliases, then broadcast media, then a fill for nulls."""
+    subchannel = F.col("subchannel")
+    return [
+        table_rule(F.lower(subchannel), SUBCHANNEL_ALIASES_ANY_CASE),
+        *(Rule(subchannel == alias, label) for alias, label in SUBCHANNEL_ALIASES.items()),
+        *(Rule(subchannel.contains(medium), medium) for medium in BROADCAST_MEDIA),
+        _fill_rule("subchannel"),
+    ]
+
+
+def channel_rules() -> list[Rule]:
+    """What the subchannel implies, in one region or anywhere, then spellings, then a fill for nulls."""
+    any_case = F.lower("subchannel")
+    return [
+        *(
+            Rule((F.col("mega_region") == region) & any_case.isin(*subchannels), channel)
+            for (region, channel), subchannels in REGIONAL_CHANNELS.items()
+        ),
+        table_rule(any_case, SUBCHANNEL_CHANNELS_ANY_CASE),
+        table_rule(F.col("subchannel"), SUBCHANNEL_CHANNELS),
+        table_rule(F.lower("channel"), CHANNEL_SPELLINGS),
+        _fill_rule("channel"),
+    ]
+
+
+def channel_group_rules() -> list[Rule]:
+    """Job boards, whatever their raw group says, then paid channels, then by raw group, then by raw channel."""
+    channel, group = F.col("channel"), F.col("channel_group")
+    return [
+        Rule(channel == JOB_BOARDS, PAID_OTHER),
+        Rule(group == PAID, F.when(channel.isin(*BRAND_CHANNELS), PAID_BRAND).otherwise(PAID_OTHER)),
+        table_rule(group, GROUPS_BY_RAW_GROUP),
+        table_rule(channel, GROUPS_BY_CHANNEL),
+    ]
+
+
 def canonical_subchannel() -> Column:
     """One lower-case spelling per subchannel; a null is filled from the channel group where possible."""
-    subchannel = F.col("subchannel")
-    return F.lower(
-        F.coalesce(
-            translated(F.lower(subchannel), SUBCHANNEL_ALIASES_ANY_CASE),
-            translated(subchannel, SUBCHANNEL_ALIASES),
-            *(F.when(subchannel.contains(medium), medium) for medium in BROADCAST_MEDIA),
-            subchannel,
-            _fill_label(),
-        )
-    )
+    return F.lower(first_label(subchannel_rules(), F.col("subchannel")))
 
 
 def canonical_channel() -> Column:
     """The channel that the subchannel implies, else the stated one, else a fill from the channel group."""
-    subchannel, channel = F.col("subchannel"), F.col("channel")
-    any_case = F.lower(subchannel)
-    return F.coalesce(
-        *(
-            F.when(F.col("mega_region") == region, translated(any_case, overrides))
-            for region, overrides in REGIONAL_CHANNELS.items()
-        ),
-        translated(any_case, SUBCHANNEL_CHANNELS_ANY_CASE),
-        translated(subchannel, SUBCHANNEL_CHANNELS),
-        translated(F.lower(channel), CHANNEL_SPELLINGS),
-        channel,
-        _fill_label(),
-    )
+    return first_label(channel_rules(), F.col("channel"))
 
 
 def canonical_channel_group() -> Column:
-    """One of ``REPORTING_GROUPS``, never null. Job boards count as paid whatever their raw group says."""
-    channel, group = F.col("channel"), F.col("channel_group")
-    return F.coalesce(
-        F.when(channel == JOB_BOARDS, PAID_OTHER),
-        F.when((group == PAID) & channel.isin(*BRAND_CHANNELS), PAID_BRAND),
-        translated(group, GROUPS_BY_RAW_GROUP),
-        translated(channel, GROUPS_BY_CHANNEL),
-        F.lit(UNCLASSIFIED_GROUP),
-    )
+    """One of ``REPORTING_GROUPS``, never null."""
+    return first_label(channel_group_rules(), UNCLASSIFIED_GROUP)
 
 
 def canonical_labels() -> dict[str, Column]:
@@ -128,5 +132,5 @@ def canonical_labels() -> dict[str, Column]:
     }
 
 
-def _fill_label() -> Column:
-    return translated(F.col("channel_group"), FILL_LABELS)
+def _fill_rule(label: str) -> Rule:
+    return table_rule(F.col("channel_group"), FILL_LABELS, only_if=F.isnull(label))

@@ -41,8 +41,13 @@ def campaign_dictionary(campaigns: DataFrame, rollup: DataFrame, stamp: Column)
     advertised = rollup.selectExpr("origin", "dma_campaign AS cleaned_campaign", *ROLLUP_COLUMNS)
     ads_only = advertised.join(campaigns.select("cleaned_campaign").distinct(), "cleaned_campaign", "left_anti")
     entries = stack([with_ad_metadata(campaigns, rollup), ads_only.drop("cleaned_campaign")])
+    return entries.select(*dictionary_columns(), stamp, "origin")
+
+
+def dictionary_columns() -> list[Column]:
+    """A dictionary entry's name, what the name says, and what its ads say."""
     name = F.ifnull("cleaned_campaign", "dma_campaign").alias("campaign_name")
-    return entries.select(name, *map(F.expr, _PARSED), *ROLLUP_COLUMNS, stamp, "origin")
+    return [name, *map(F.expr, _PARSED), *map(F.col, ROLLUP_COLUMNS)]
 
 
 def stack_published(tables: dict[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchloom.functions.rules import Rule, matching_rules
 from touchloom.functions.taxonomy import UNCLASSIFIED_GROUP
 from touchloom.functions.text import lenient_int, names_where
 from touchloom.operators.channels import LABEL_COLUMNS
@@ -91,3 +92,20 @@ def ambiguous_keys(dictionary: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("entries"), names_where(differing).alias("differing_columns"))
         .where("entries > 1")
     )
+
+
+def rule_coverage(rows: DataFrame, rule_sets: dict[str, list[Rule]]) -> DataFrame:
+    """For each rule of each named set: how many ``rows`` it matches, and for how many it is the first to.
+
+    Rows are counted once, by their pattern of matches. Only those few counts are then spread over the rules.
+    """
+    patterns = rows.groupBy(*(matching_rules(rules).alias(name) for name, rules in rule_sets.items())).count()
+    every_rule = (F.lit(list(range(len(rules) + 1))).alias(name) for name, rules in rule_sets.items())
+    unused = rows.sparkSession.range(1).select(*every_rule, F.lit(0).alias("count"))
+    return (
+        patterns.unionByName(unused)
+        .unpivot("count", list(rule_sets), "rule_set", "numbers")
+        .select("rule_set", "count", F.posexplode("numbers").alias("earlier_matches", "rule_number"))
+        .groupBy("rule_set", "rule_number")
+        .agg(F.sum("count").alias("matched_rows"), F.expr("sum(if(earlier_matches = 0, count, 0)) AS decided_rows"))
+    )

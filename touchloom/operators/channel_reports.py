@@ -7,6 +7,7 @@ from touchloom.functions.dates import MICROS_PER_HOUR, micros_between, utc_month
 from touchloom.functions.taxonomy import REPORTING_GROUPS, canonical_channel_group
 from touchloom.operators.joins import skew_join
 from touchloom.operators.touches import HOUSE_MODEL, ORDER, RIDER, conversions, credited
+from touchloom.sources.scratch import materialize
 
 
 def weekly_signups(labelled_signups: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def early_orders(attribution: DataFrame, hours: int = 720) -> DataFrame:
     """Per signup month and channel group: new riders, and their orders within ``hours`` of signing up."""
     events = credited(attribution).where("entity_id IS NOT NULL AND event_ts IS NOT NULL")
     cohort = ("signup_month", "channel_group")
-    riders = (
+    riders = materialize(
         conversions(events, [RIDER])
         .groupBy("entity_id")
         .agg(F.min(F.struct("event_ts", canonical_channel_group().alias("channel_group"))).alias("first"))

@@ -12,6 +12,7 @@ from touchloom.operators.joins import skew_join
 from touchloom.operators.touches import DRIVER, RIDER, signups
 
 LABEL_COLUMNS = ("mega_region", "key_set", "subchannel", "channel", "channel_group")
+ACCOUNT_KEY = ("entity_id", "origin")
 AUDIENCE_FLAGS = {"is_rider": RIDER, "is_driver": DRIVER}
 
 # Job-board postings are in no ad feed. Their key takes a region and a period; each period has its subchannel.
@@ -33,11 +34,12 @@ def raw_ad_labels(ads: DataFrame, cities: DataFrame) -> DataFrame:
 
 def raw_signup_labels(attribution: DataFrame, located_accounts: DataFrame) -> DataFrame:
     """Every signup of a known account, once per region, with its ``LABEL_COLUMNS`` before normalisation."""
-    return (
-        skew_join(signups(attribution), located_accounts, ["entity_id", "origin"])
-        .withColumn("subchannel", F.lower("sub_channel"))
-        .withColumn("key_set", signup_key())
-    )
+    return with_signup_labels(skew_join(signups(attribution), located_accounts, ACCOUNT_KEY))
+
+
+def with_signup_labels(located_signups: DataFrame) -> DataFrame:
+    """Complete the raw ``LABEL_COLUMNS`` of signups that have their ``mega_region``."""
+    return located_signups.withColumn("subchannel", F.lower("sub_channel")).withColumn("key_set", signup_key())
 
 
 def ad_channel_keys(ads: DataFrame, cities: DataFrame) -> DataFrame:

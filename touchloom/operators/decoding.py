@@ -103,16 +103,12 @@ def with_convention_flags(rows: DataFrame, managed_campaigns: DataFrame) -> Data
     """Add ``is_managed``, ``is_underscore`` and ``is_caret``, without multiplying rows."""
     name = F.col("cleaned_campaign")
     listed = managed_campaigns.select("id", F.lit(True).alias("is_managed")).distinct()
-    return (
-        skew_join(rows.withColumn("id", conventions.managed_id(name)), listed, ["id"], "left")
-        .drop("id")
-        .withColumns(
-            {
-                "is_managed": F.col("is_managed").isNotNull(),
-                "is_underscore": conventions.is_underscore_name(name),
-                "is_caret": conventions.is_caret_name(name),
-            }
-        )
+    return _join_on_managed_id(rows, listed, "left").withColumns(
+        {
+            "is_managed": F.col("is_managed").isNotNull(),
+            "is_underscore": conventions.is_underscore_name(name),
+            "is_caret": conventions.is_caret_name(name),
+        }
     )
 
 
@@ -124,8 +120,16 @@ def undecoded(rows: DataFrame, managed_campaigns: DataFrame) -> DataFrame:
 
 def _with_managed_reading(rows: DataFrame, managed_campaigns: DataFrame, how: str) -> DataFrame:
     listings = managed_campaigns.select("id", conventions.managed_reading().alias("managed"))
-    keyed = rows.withColumn("id", conventions.managed_id(F.col("cleaned_campaign")))
-    return skew_join(keyed, listings, ["id"], how).drop("id")
+    return _join_on_managed_id(rows, listings, how)
+
+
+def _join_on_managed_id(rows: DataFrame, listings: DataFrame, how: str) -> DataFrame:
+    """Most names have no id. An inner join drops them before it shuffles, and a left join spreads them by name."""
+    key = conventions.managed_id(F.col("cleaned_campaign"))
+    if how == "left":
+        # No name states a negative id, so these stand-ins match nothing.
+        key = F.coalesce(key, -1 - F.shiftrightunsigned(F.xxhash64("cleaned_campaign"), 1))
+    return skew_join(rows.withColumn("id", key), listings.where("id >= 0"), ["id"], how).drop("id")
 
 
 def _flatten(rows: DataFrame, reading: str) -> DataFrame:

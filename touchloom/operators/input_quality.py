@@ -2,9 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchloom.functions.campaign_names import without_tracking
+from touchloom.functions.dates import utc_date
+from touchloom.functions.text import folded
+from touchloom.operators.touches import HOUSE_MODEL, is_conversion, tracked_id, tracked_name
+
+# The statuses of attribution rows that are in order. Every other status points to a fault in tracking.
+SOUND_STATUSES = ("used", "no_name", "out_of_scope")
+
 
 def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts all rows, the repeats, the rows with a null in the key, and the conflicting keys.
@@ -24,3 +32,41 @@ def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         "zeroifnull(sum(copies) FILTER (WHERE has_null)) AS null_key_rows",
         "count_if(versions > 1 AND NOT has_null) AS conflicting_keys",
     )
+
+
+def attribution_status() -> Column:
+    """Whether the campaign job uses an attribution row, and if not, why."""
+    name = tracked_name()
+    if_credited = (
+        F.when(name != "", F.when(without_tracking(name) == "", "cleaned_to_empty").otherwise(_used_or_no_id()))
+        .when((F.col("campaign_name") != "") | (F.col("campaign_tag") != ""), "name_in_other_column")
+        .otherwise("no_name")
+    )
+    model, entity, event = (F.col(f"{subject}_type") for subject in ("attribution", "entity", "event"))
+    nearly_credited = (folded(model) == HOUSE_MODEL) & is_conversion(folded(entity), folded(event), spelling=str.lower)
+    return (
+        F.when((model == HOUSE_MODEL) & is_conversion(F.lower(entity), event), if_credited)
+        .when(model.isNull() | entity.isNull() | event.isNull(), "missing_type")
+        .when(nearly_credited, "misspelt_type")
+        .otherwise("out_of_scope")
+    )
+
+
+def faulty_rows(attribution: DataFrame) -> DataFrame:
+    """The rows that tracking got wrong, unchanged and with repeats, beside their ``status``."""
+    return attribution.withColumn("status", attribution_status()).where(_is_faulty())
+
+
+def daily_statuses(attribution: DataFrame) -> DataFrame:
+    """All rows, counted by UTC load day and ``status``."""
+    days = attribution.groupBy(utc_date("loaded_ts").alias("load_date"), attribution_status().alias("status"))
+    counted = days.agg(F.count("*").alias("row_count"))
+    return counted.select("load_date", "status", _is_faulty().alias("quarantined"), "row_count")
+
+
+def _used_or_no_id() -> Column:
+    return F.when(tracked_id().isNull(), "no_id").otherwise("used")
+
+
+def _is_faulty() -> Column:
+    return ~F.col("status").isin(*SOUND_STATUSES)

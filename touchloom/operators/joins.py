@@ -18,9 +18,13 @@ def skew_join(
     A null-safe comparison partitions by different expressions, which keeps the join apart and splittable.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matchable = lookup if nulls_match else lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    if not nulls_match:
+        # Spark infers these filters from a plain comparison, but not from a null-safe one.
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        lookup = lookup.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(matchable.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def salted_join(spread: DataFrame, copied: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -49,15 +49,21 @@ def credited(attribution: DataFrame) -> DataFrame:
 
 def conversions(attribution: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
     """The signups and orders under any attribution model, with their ``origin``."""
-    entity, event = F.lower("entity_type"), F.col("event_type")
-    wanted = [TRACKING[origin] for origin in origins]
-    fits = reduce(or_, (event.isin(*kind.event_types) & (entity == kind.entity_type) for kind in wanted))
+    fits = is_conversion(F.lower("entity_type"), F.col("event_type"), origins)
     # The scan cannot evaluate a condition that folds case, so it is given the event types on their own.
-    scanned = event.isin(*sorted({name for kind in wanted for name in kind.event_types}))
+    scanned = F.col("event_type").isin(*sorted({name for origin in origins for name in TRACKING[origin].event_types}))
     origin = _by_origin({origin: origin for origin in origins}, F.lit)
     return attribution.where(scanned & fits).withColumn("origin", origin)
 
 
+def is_conversion(
+    entity: Column, event: Column, origins: Sequence[str] = ORIGINS, spelling: Callable[[str], str] = str
+) -> Column:
+    """Whether a lower-case ``entity`` type and an ``event`` type in the given ``spelling`` make a conversion."""
+    kinds = (TRACKING[origin] for origin in origins)
+    return reduce(or_, (event.isin(*map(spelling, kind.event_types)) & (entity == kind.entity_type) for kind in kinds))
+
+
 def signups(attribution: DataFrame) -> DataFrame:
     """The credited rider and driver signups, with or without a campaign."""
     return conversions(credited(attribution), SIGNUP_ORIGINS)
@@ -68,15 +74,19 @@ def tracked_name(origins: Sequence[str] = ORIGINS) -> Column:
     return _by_origin({origin: TRACKING[origin].name_column for origin in origins}, F.col)
 
 
+def tracked_id(origins: Sequence[str] = ORIGINS) -> Column:
+    """What identifies the conversion of an attribution row."""
+    return _by_origin({origin: TRACKING[origin].id_column for origin in origins}, F.col)
+
+
 def select_touches(attribution: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
     """The touches, repeats included, with ``row_uuid``, ``raw_campaign`` and ``cleaned_campaign``.
 
     A signup is identified by the person and an order by the event. A name may be empty once it is cleaned.
     """
-    identity = _by_origin({origin: TRACKING[origin].id_column for origin in origins}, F.col)
     return (
         conversions(credited(attribution), origins)
-        .withColumns({"row_uuid": identity, "raw_campaign": tracked_name(origins)})
+        .withColumns({"row_uuid": tracked_id(origins), "raw_campaign": tracked_name(origins)})
         .where("raw_campaign != ''")
         .withColumn("cleaned_campaign", without_tracking(F.col("raw_campaign")))
     )

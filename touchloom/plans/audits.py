@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchloom.functions import ad_labels, taxonomy
 from touchloom.operators import campaign_audits, channel_audits
 from touchloom.operators.ad_metadata import campaign_rollup
 from touchloom.operators.channels import label_ads, label_signups
 from touchloom.operators.decoding import name_attributes
-from touchloom.operators.input_quality import key_health
+from touchloom.operators.input_quality import daily_statuses, faulty_rows, key_health
 from touchloom.operators.joins import stack
 from touchloom.plans import channels
 from touchloom.plans.campaigns import decoding_tables, read_touches
 from touchloom.plans.channel_refresh import read_accounts, read_located_accounts
 from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.schemas import INTENDED_KEYS
+from touchloom.sources.tables import publish, target_database
+
+QUARANTINE_TABLE = "attribution_quarantine"
 
 
 def input_health(inputs: Inputs) -> DataFrame:
@@ -105,3 +109,23 @@ def ambiguous_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys of the channel dictionary that are not unique, and so multiply whatever is joined on them."""
     dictionary = stack([channels.merge_audience_flags(spark, source), channels.job_board_rows(spark, source)])
     return channel_audits.ambiguous_keys(dictionary)
+
+
+def attribution_quarantine(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
+    """Count the attribution rows that the campaign job uses or drops each day, and publish the faulty ones."""
+    inputs = Inputs.of(spark, source)
+    attribution = inputs.read("attribution", complete=True)
+    publish(faulty_rows(attribution), f"{target_database(inputs, 'audits', database)}.{QUARANTINE_TABLE}")
+    return daily_statuses(attribution)
+
+
+def taxonomy_rule_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """How many rows each channel rule matches and decides, which shows the rules that are dead or overridden."""
+    ad_rules = {"ad_subchannels": ad_labels.subchannel_rules(), "ad_channels": ad_labels.channel_rules()}
+    shared_rules = {
+        "canonical_subchannels": taxonomy.subchannel_rules(),
+        "canonical_channels": taxonomy.channel_rules(),
+        "canonical_channel_groups": taxonomy.channel_group_rules(),
+    }
+    on_ads = channel_audits.rule_coverage(Inputs.of(spark, source).read("ads"), ad_rules)
+    return stack([on_ads, channel_audits.rule_coverage(channels.flag_channel_sources(spark, source), shared_rules)])

@@ -1,5 +1,6 @@
 """The campaign job: decode attributed signups and orders, add ad metadata, and publish four tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from touchloom.operators.ad_metadata import campaign_rollup, objective_vocabular
 from touchloom.operators.campaign_tables import campaign_dictionary, conversion_campaigns, signup_campaigns
 from touchloom.operators.decoding import resolve_by_name
 from touchloom.operators.resolution import resolve_attributes
-from touchloom.operators.touches import DRIVER, ORDER, RIDER, select_touches
+from touchloom.operators.touches import DRIVER, ORDER, ORIGINS, RIDER, TOUCH_COLUMNS, select_touches
 from touchloom.sources.inputs import Inputs
-from touchloom.sources.scratch import scratch_scope
+from touchloom.sources.scratch import materialize, scratch_scope
 from touchloom.sources.tables import DEFAULT_OPTIONS, Audit, WriteOptions, ensure_database, publish, store
 
 VOCABULARY_TABLE = "objective_vocabulary"
@@ -32,6 +33,11 @@ def published_tables(working_db: str, publishing_db: str) -> dict[str, str]:
     return {name: f"{database}.{name}" for name, database in databases.items()}
 
 
+def stored_touches(attribution: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
+    """The three columns that resolving passes over, from a single scan. All passes thus see the same rows."""
+    return materialize(select_touches(attribution, origins).select(*TOUCH_COLUMNS))
+
+
 def refresh_campaigns(
     inputs: Inputs,
     working_db: str,
@@ -59,7 +65,7 @@ def refresh_campaigns(
     rollup = store(campaign_rollup(ads), f"{working_db}.{ROLLUP_TABLE}", options)
     with scratch_scope(inputs.spark):
         resolve = resolve_by_name if by_name else resolve_attributes
-        resolved = resolve(select_touches(attribution), managed, vocabulary)
+        resolved = resolve(stored_touches(attribution), managed, vocabulary)
         resolved = store(resolved, f"{working_db}.{RESOLVED_TABLE}", options, partition_by=["origin"])
 
     outputs = {

@@ -16,16 +16,18 @@ from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import ID_COLUMNS, SIGNUP_ORIGINS, TOUCH_COLUMNS, named, of_origin, select_touches
 from touchloom.plans.campaign_refresh import CONVERSION_TABLES, ROLLUP_TABLE, VOCABULARY_TABLE
 from touchloom.sources.inputs import Inputs
-from touchloom.sources.merged_table import MergedTable
+from touchloom.sources.merged_table import Head, MergedTable
 from touchloom.sources.scratch import materialize, scratch_scope
-from touchloom.sources.tables import ensure_database
+from touchloom.sources.tables import PublishError, ensure_database
 
+HEAD_VIEW = "signup_campaigns_head"
 
-def conversion_table(spark: SparkSession, name: str, origin: str) -> MergedTable:
+
+def conversion_table(spark: SparkSession, name: str, origin: str, head: Head | None = None) -> MergedTable:
     """A table for the rows of one origin. All rows of an id are rebuilt together; without an id, those of a name."""
     identity = F.col(ID_COLUMNS[origin])
     group = [identity, F.when(identity.isNull(), F.col("campaign_name"))]
-    return MergedTable(spark, name, [ID_COLUMNS[origin], "campaign_name"], group)
+    return MergedTable(spark, name, [ID_COLUMNS[origin], "campaign_name"], group, head=head)
 
 
 def as_table_keys(touches: DataFrame, origin: str) -> DataFrame:
@@ -66,21 +68,27 @@ class SignupCampaignTables:
     def __init__(self, spark: SparkSession, database: str):
         ensure_database(spark, database)
         self._spark = spark
-        self._vocabulary = MergedTable(spark, f"{database}.{VOCABULARY_TABLE}", ["spend_type"])
+        self._vocabulary = MergedTable(spark, f"{database}.{VOCABULARY_TABLE}", ["spend_type"], part=F.lit(0))
         self._rollup = MergedTable(spark, f"{database}.{ROLLUP_TABLE}", ["dma_campaign"])
+        self._head = Head(spark, f"{database}.{HEAD_VIEW}")
         self._signups = {
-            origin: conversion_table(spark, f"{database}.{CONVERSION_TABLES[origin]}", origin)
+            origin: conversion_table(spark, f"{database}.{CONVERSION_TABLES[origin]}", origin, self._head)
             for origin in SIGNUP_ORIGINS
         }
 
     def merge(self, batch: int, inputs: Inputs) -> None:
         """Merge in the new ``ads`` and ``attribution`` rows of ``inputs``; ``managed_campaigns`` is whole.
 
-        Only people with a new touch, or with a campaign that the new ads affect, are rebuilt. Merging a batch
-        again changes nothing, so after a failure, repeat the batch before going on to the next.
+        Only people with a new touch, or with a campaign that the new ads affect, are rebuilt. Both tables change
+        at one moment, once both are written. Merging a batch again changes nothing. After a failure that batch
+        must be repeated: any other raises ``PublishError``, because it would lose the failed one's rows.
         """
         ads, attribution, managed = map(inputs.read, ("ads", "attribution", "managed_campaigns"))
         touches = select_touches(attribution, SIGNUP_ORIGINS).select(*TOUCH_COLUMNS)
+        head = self._head.read()
+        if head.get("unfinished_batch", batch) != batch:
+            raise PublishError(f"Batch {head['unfinished_batch']} did not finish; repeat it before batch {batch}")
+        self._head.move(revision=head["revision"], unfinished_batch=batch)
         with scratch_scope(self._spark):
             self._merge_ads(batch, ads)
             outdated = self._affected_rows(batch, touches, managed)
@@ -89,7 +97,11 @@ class SignupCampaignTables:
             resolved = materialize(resolved)
             for origin, table in self._signups.items():
                 stored = outdated.get(origin)
-                table.replace(stored, _dated(conversion_campaigns(resolved, rollup, origin), stored, batch))
+                rows = _dated(conversion_campaigns(resolved, rollup, origin), stored, batch)
+                table.stage(stored, rows, head["revision"] + 1)
+            self._head.move(revision=head["revision"] + 1, finished_batch=batch)
+            for table in self._signups.values():
+                table.compact()
 
     def read(self) -> DataFrame:
         """Both tables stacked, with ``origin``, and the person as ``row_uuid``."""

@@ -1,7 +1,6 @@
 """The campaign job and each of its steps.
 
-Steps that store their result do so in a sandbox database. To publish under names of your own, call
-``touchloom.plans.campaign_refresh.refresh_campaigns``.
+Steps that store their result take a ``database`` for it. Without one they use a sandbox in the scratch folder.
 """
 
 from collections.abc import Sequence
@@ -11,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.functions.dates import load_time
 from touchloom.operators import ad_metadata, campaign_tables, decoding
+from touchloom.operators.history import dictionary_history
 from touchloom.operators.resolution import resolve_attributes
 from touchloom.operators.touches import DRIVER, ORDER, ORIGINS, RIDER, SIGNUP_ORIGINS, TOUCH_COLUMNS, select_touches
 from touchloom.plans import campaign_refresh as job
 from touchloom.sources.inputs import Inputs, Source
 from touchloom.sources.scratch import materialize, scratch_scope
-from touchloom.sources.tables import publish, sandbox_database, store
+from touchloom.sources.tables import publish, store, target_database
+
+HISTORY_TABLE = "campaign_history"
 
 
 def read_touches(inputs: Inputs, origins: Sequence[str] = ORIGINS) -> DataFrame:
@@ -25,20 +27,24 @@ def read_touches(inputs: Inputs, origins: Sequence[str] = ORIGINS) -> DataFrame:
 
 
 def decoding_tables(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """What decoding needs besides the names: the managed campaigns and the valid objectives."""
-    return inputs.read("managed_campaigns"), ad_metadata.objective_vocabulary(inputs.read("ads"))
+    """What decoding needs besides the names: the managed campaigns and the valid objectives.
+
+    The objectives are stored, so that the planner sees how few they are, however many ads there are.
+    """
+    return inputs.read("managed_campaigns"), materialize(ad_metadata.objective_vocabulary(inputs.read("ads")))
 
 
-def objective_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
+def objective_vocabulary(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store the valid campaign objectives: those that occur on any ad, in upper case."""
-    vocabulary = ad_metadata.objective_vocabulary(Inputs.of(spark, source).read("ads"))
-    return store(vocabulary, _sandbox_table(spark, source, "working", job.VOCABULARY_TABLE))
+    inputs = Inputs.of(spark, source)
+    vocabulary = ad_metadata.objective_vocabulary(inputs.read("ads"))
+    return store(vocabulary, _table(inputs, "working", database, job.VOCABULARY_TABLE))
 
 
-def ad_campaign_rollup(spark: SparkSession, source: Source) -> DataFrame:
+def ad_campaign_rollup(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store one row of ad metadata per campaign name."""
-    rollup = ad_metadata.campaign_rollup(Inputs.of(spark, source).read("ads"))
-    return store(rollup, _sandbox_table(spark, source, "working", job.ROLLUP_TABLE))
+    inputs = Inputs.of(spark, source)
+    return store(ad_metadata.campaign_rollup(inputs.read("ads")), _table(inputs, "working", database, job.ROLLUP_TABLE))
 
 
 def campaign_touches(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,11 +75,11 @@ def decode_caret_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     return decoding.decode_caret(read_touches(Inputs.of(spark, source)).select(*TOUCH_COLUMNS))
 
 
-def resolve_campaign_attributes(spark: SparkSession, source: Source) -> DataFrame:
+def resolve_campaign_attributes(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store the attributes of every rider, driver and order, merged over all names that claim it."""
+    inputs = Inputs.of(spark, source)
     with scratch_scope(spark):
-        resolved, _ = _resolved_and_rollup(Inputs.of(spark, source), ORIGINS)
-        return store(resolved, _sandbox_table(spark, source, "working", job.RESOLVED_TABLE))
+        return store(_resolved(inputs, ORIGINS), _table(inputs, "working", database, job.RESOLVED_TABLE))
 
 
 def resolve_campaigns_by_name(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,51 +88,75 @@ def resolve_campaigns_by_name(spark: SparkSession, source: Source) -> DataFrame:
     return decoding.resolve_by_name(read_touches(inputs), *decoding_tables(inputs))
 
 
-def rider_campaigns(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
+def rider_campaigns(
+    spark: SparkSession, source: Source, load_ts: datetime | None = None, database: str | None = None
+) -> DataFrame:
     """Publish each credited rider signup with its campaign's decoded attributes and ad metadata."""
-    return _publish_conversions(spark, source, RIDER, "working", load_ts)
+    return _publish_conversions(Inputs.of(spark, source), RIDER, load_ts, "working", database)
 
 
-def driver_campaigns(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
+def driver_campaigns(
+    spark: SparkSession, source: Source, load_ts: datetime | None = None, database: str | None = None
+) -> DataFrame:
     """Publish each credited driver signup with its campaign's decoded attributes and ad metadata."""
-    return _publish_conversions(spark, source, DRIVER, "working", load_ts)
+    return _publish_conversions(Inputs.of(spark, source), DRIVER, load_ts, "working", database)
 
 
-def order_campaigns(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
+def order_campaigns(
+    spark: SparkSession, source: Source, load_ts: datetime | None = None, database: str | None = None
+) -> DataFrame:
     """Publish each credited order with its campaign's decoded attributes and ad metadata."""
-    return _publish_conversions(spark, source, ORDER, "publishing", load_ts)
+    return _publish_conversions(Inputs.of(spark, source), ORDER, load_ts, "publishing", database)
 
 
-def campaign_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
+def campaign_dictionary(
+    spark: SparkSession, source: Source, load_ts: datetime | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the campaign dictionary: what each name says, beside what its ads say."""
+    inputs = Inputs.of(spark, source)
+    rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
     with scratch_scope(spark):
-        resolved, rollup = _resolved_and_rollup(Inputs.of(spark, source), SIGNUP_ORIGINS)
-        campaigns = materialize(campaign_tables.signup_campaigns(resolved))
+        campaigns = materialize(campaign_tables.signup_campaigns(_resolved(inputs, SIGNUP_ORIGINS)))
         rows = campaign_tables.campaign_dictionary(campaigns, rollup, load_time(load_ts))
-        return publish(rows, _sandbox_table(spark, source, "publishing", job.DICTIONARY_TABLE))
+        return publish(rows, _table(inputs, "publishing", database, job.DICTIONARY_TABLE))
+
+
+def campaign_history(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
+    """Publish every past and present row of the campaign dictionary with the days on which it held."""
+    inputs = Inputs.of(spark, source)
+    attribution, ads = (inputs.read(table, complete=True) for table in ("attribution", "ads"))
+    with scratch_scope(spark):
+        rows = dictionary_history(select_touches(attribution, SIGNUP_ORIGINS), ads, inputs.read("managed_campaigns"))
+        return publish(rows, _table(inputs, "publishing", database, HISTORY_TABLE))
 
 
-def campaign_refresh(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
+def campaign_refresh(
+    spark: SparkSession,
+    source: Source,
+    load_ts: datetime | None = None,
+    working_db: str | None = None,
+    publishing_db: str | None = None,
+) -> DataFrame:
     """Run the whole campaign job and return its four published tables, stacked under ``table_name``."""
-    databases = (sandbox_database(spark, f"campaign_job_{role}", source) for role in ("working", "publishing"))
-    return campaign_tables.stack_published(job.refresh_campaigns(Inputs.of(spark, source), *databases, load_ts))
+    inputs = Inputs.of(spark, source)
+    working_db = target_database(inputs, "campaign_job_working", working_db)
+    publishing_db = target_database(inputs, "campaign_job_publishing", publishing_db)
+    return campaign_tables.stack_published(job.refresh_campaigns(inputs, working_db, publishing_db, load_ts))
 
 
-def _resolved_and_rollup(inputs: Inputs, origins: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    ads, managed = inputs.read("ads"), inputs.read("managed_campaigns")
-    resolved = resolve_attributes(read_touches(inputs, origins), managed, ad_metadata.objective_vocabulary(ads))
-    return resolved, ad_metadata.campaign_rollup(ads)
+def _resolved(inputs: Inputs, origins: Sequence[str]) -> DataFrame:
+    return resolve_attributes(job.stored_touches(inputs.read("attribution"), origins), *decoding_tables(inputs))
 
 
 def _publish_conversions(
-    spark: SparkSession, source: Source, origin: str, role: str, load_ts: datetime | None
+    inputs: Inputs, origin: str, load_ts: datetime | None, role: str, database: str | None
 ) -> DataFrame:
-    with scratch_scope(spark):
-        resolved, rollup = _resolved_and_rollup(Inputs.of(spark, source), [origin])
-        rows = campaign_tables.conversion_campaigns(resolved, rollup, origin)
-        table = _sandbox_table(spark, source, role, job.CONVERSION_TABLES[origin])
+    rollup = ad_metadata.campaign_rollup(inputs.read("ads"))
+    with scratch_scope(inputs.spark):
+        rows = campaign_tables.conversion_campaigns(_resolved(inputs, [origin]), rollup, origin)
+        table = _table(inputs, role, database, job.CONVERSION_TABLES[origin])
         return publish(rows.select("*", load_time(load_ts)), table)
 
 
-def _sandbox_table(spark: SparkSession, source: Source, role: str, name: str) -> str:
-    return f"{sandbox_database(spark, f'campaign_steps_{role}', source)}.{name}"
+def _table(inputs: Inputs, role: str, database: str | None, name: str) -> str:
+    return f"{target_database(inputs, f'campaign_steps_{role}', database)}.{name}"

@@ -1,7 +1,6 @@
 """The channel job and each of its steps.
 
-Steps that store their result do so in a sandbox database. To publish under names of your own, call
-``touchloom.plans.channel_refresh.refresh_channels``.
+Steps that store their result take a ``database`` for it. Without one they use a sandbox in the scratch folder.
 """
 
 from datetime import datetime
@@ -14,7 +13,7 @@ from touchloom.operators import channels, geography
 from touchloom.operators.touches import DRIVER, RIDER, conversions
 from touchloom.plans import channel_refresh as job
 from touchloom.sources.inputs import Inputs, Source
-from touchloom.sources.tables import sandbox_database, store
+from touchloom.sources.tables import store, target_database
 
 
 def country_regions(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,21 +44,21 @@ def ad_channels(spark: SparkSession, source: Source) -> DataFrame:
     return ads.select("ad_id", "channel_name", "channel_group", "channel_sub_group", channel)
 
 
-def ad_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
+def ad_channel_keys(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store the distinct paid labels that each region uses for each product."""
     inputs = Inputs.of(spark, source)
     keys = channels.ad_channel_keys(inputs.read("ads"), inputs.read("cities"))
-    return store(keys, _sandbox_table(spark, source, job.AD_KEYS_TABLE))
+    return store(keys, _table(inputs, database, job.AD_KEYS_TABLE))
 
 
-def rider_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
+def rider_channel_keys(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store the distinct raw labels on the signups of known riders, per signup region."""
-    return _store_signup_keys(spark, source, RIDER)
+    return _store_signup_keys(Inputs.of(spark, source), RIDER, database)
 
 
-def driver_channel_keys(spark: SparkSession, source: Source) -> DataFrame:
+def driver_channel_keys(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store the distinct raw labels on the signups of known drivers, per signup region."""
-    return _store_signup_keys(spark, source, DRIVER)
+    return _store_signup_keys(Inputs.of(spark, source), DRIVER, database)
 
 
 def flag_channel_sources(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,10 +96,18 @@ def job_board_rows(spark: SparkSession, source: Source) -> DataFrame:
     return channels.job_board_rows(Inputs.of(spark, source).read("warehouse_cities"))
 
 
-def channel_dictionary(spark: SparkSession, source: Source, load_ts: datetime | None = None) -> DataFrame:
+def channel_dictionary(
+    spark: SparkSession,
+    source: Source,
+    load_ts: datetime | None = None,
+    working_db: str | None = None,
+    publishing_db: str | None = None,
+) -> DataFrame:
     """Run the whole channel job and publish the dictionary from raw keys to shared labels."""
-    databases = (sandbox_database(spark, f"channel_job_{role}", source) for role in ("working", "publishing"))
-    return job.refresh_channels(Inputs.of(spark, source), *databases, load_ts)
+    inputs = Inputs.of(spark, source)
+    working_db = target_database(inputs, "channel_job_working", working_db)
+    publishing_db = target_database(inputs, "channel_job_publishing", publishing_db)
+    return job.refresh_channels(inputs, working_db, publishing_db, load_ts)
 
 
 def label_ads(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,12 +127,11 @@ def _located_ads(spark: SparkSession, source: Source) -> DataFrame:
     return geography.locate_ads(inputs.read("ads"), inputs.read("cities"))
 
 
-def _store_signup_keys(spark: SparkSession, source: Source, origin: str) -> DataFrame:
-    inputs = Inputs.of(spark, source)
+def _store_signup_keys(inputs: Inputs, origin: str, database: str | None) -> DataFrame:
     attribution = conversions(inputs.read("attribution"), [origin])
     keys = channels.signup_channel_keys(attribution, job.read_located_accounts(inputs, [origin]))
-    return store(keys.drop("origin"), _sandbox_table(spark, source, job.SIGNUP_KEYS_TABLES[origin]))
+    return store(keys.drop("origin"), _table(inputs, database, job.SIGNUP_KEYS_TABLES[origin]))
 
 
-def _sandbox_table(spark: SparkSession, source: Source, name: str) -> str:
-    return f"{sandbox_database(spark, 'channel_steps_working', source)}.{name}"
+def _table(inputs: Inputs, database: str | None, name: str) -> str:
+    return f"{target_database(inputs, 'channel_steps_working', database)}.{name}"

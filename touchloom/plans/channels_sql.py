@@ -41,7 +41,9 @@ SELECT *,
            (['adwords', 'bing'], true, publisher_name),
            (['facebook'], true, placement),
            (['fetchme'], publisher_name NOTNULL, if(lower(publisher_name) = 'twitter', 'twitter', 'fetch')),
-           (['initiativeradio', 'initiativetv', 'initiativeooh'], true, replace(network, 'initiative', '')),
+           (['initiativeradio'], true, 'radio'),
+           (['initiativetv'], true, 'tv'),
+           (['initiativeooh'], true, 'ooh'),
            (['inmobi', 'inmobi-additional'], true, 'inmobi'),
            (['mytarget'], true, 'mytarget-ok'),
            (['yahoogemini'], true, ifnull(publisher_name, 'ynative')),
@@ -50,10 +52,9 @@ SELECT *,
              'yahoojp', 'the_trade_desk'], true, source),
            (['clickcast'], starts_with(feed, 'ziprecruiter'), 'ziprecruiter'),
            (['clickcast'], starts_with(feed, 'jobs2careers'), 'jobs2careers'),
-           (['naver', 'forward3d'],
-            list_contains(['forward3d-brand/search', 'forward3d-nonbrand/search', 'forward3d-display/display'],
-                          feed || '/' || lower(channel_group)),
-            replace(feed, 'forward3d', 'naver')),
+           (['naver', 'forward3d'], feed = 'forward3d-brand' AND channel_group ILIKE 'search', 'naver-brand'),
+           (['naver', 'forward3d'], feed = 'forward3d-nonbrand' AND channel_group ILIKE 'search', 'naver-nonbrand'),
+           (['naver', 'forward3d'], feed = 'forward3d-display' AND channel_group ILIKE 'display', 'naver-display'),
            ([], true, network)
        ] IF (rule[1] = [] OR list_contains(rule[1], network)) AND rule[2]][1] AS subchannel,
        [rule[3] FOR rule IN [

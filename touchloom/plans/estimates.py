@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchloom.operators import sketches
 from touchloom.plans.campaigns import read_touches
 from touchloom.sources.inputs import Inputs, Source
-from touchloom.sources.tables import sandbox_database, store
+from touchloom.sources.tables import store, target_database
 
 REACH_SUMMARIES_TABLE = "monthly_reach_summaries"
 
@@ -15,10 +15,11 @@ def approx_campaign_reach(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.campaign_reach(read_touches(Inputs.of(spark, source)))
 
 
-def approx_channel_reach(spark: SparkSession, source: Source) -> DataFrame:
+def approx_channel_reach(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
     """Store a summary per channel group and month, and estimate monthly and cumulative reach from them."""
-    summaries = sketches.monthly_reach_summaries(Inputs.of(spark, source).read("attribution"))
-    table = f"{sandbox_database(spark, 'estimates', source)}.{REACH_SUMMARIES_TABLE}"
+    inputs = Inputs.of(spark, source)
+    summaries = sketches.monthly_reach_summaries(inputs.read("attribution"))
+    table = f"{target_database(inputs, 'estimates', database)}.{REACH_SUMMARIES_TABLE}"
     return sketches.reach_to_date(store(summaries, table))
 
 

@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchloom.operators import campaign_reports, channel_reports
+from touchloom.operators.acquisitions import first_signups
 from touchloom.operators.ad_metadata import campaign_rollup
 from touchloom.operators.touches import SIGNUP_ORIGINS
 from touchloom.plans.campaigns import decoding_tables, read_touches
 from touchloom.plans.channel_refresh import read_accounts, read_located_accounts
 from touchloom.plans.channels import label_signups
 from touchloom.sources.inputs import Inputs, Source
+from touchloom.sources.scratch import scratch_scope
+from touchloom.sources.tables import publish, target_database
+
+ACQUISITIONS_TABLE = "signup_acquisitions"
+
+
+def signup_acquisitions(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
+    """Publish one row per acquired rider and driver, with the campaign and the channel that won them."""
+    inputs = Inputs.of(spark, source)
+    attribution, accounts = inputs.read("attribution", complete=True), read_located_accounts(inputs)
+    with scratch_scope(spark):
+        rows = first_signups(attribution, accounts, *decoding_tables(inputs))
+        return publish(rows, f"{target_database(inputs, 'reports', database)}.{ACQUISITIONS_TABLE}")
 
 
 def campaign_conversions(spark: SparkSession, source: Source) -> DataFrame:

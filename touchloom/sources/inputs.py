@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,12 @@ class Inputs:
         """``source`` itself, or the Parquet tables in the folder that it names."""
         return source if isinstance(source, Inputs) else cls.in_folder(spark, source)
 
+    @cached_property
+    def identity(self) -> str:
+        """A text that is equal only for inputs that read the same tables. Inputs with a DataFrame equal no others."""
+        places = {table: at if isinstance(at, str) else uuid.uuid4().hex for table, at in self._locations.items()}
+        return repr((self._file_format, sorted(places.items())))
+
     def replace(self, **locations: Location) -> Inputs:
         """The same inputs, with some tables taken from elsewhere."""
         return Inputs(self.spark, {**self._locations, **locations}, self._file_format)

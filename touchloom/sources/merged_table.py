@@ -1,30 +1,59 @@
-"""A stored table that takes merges without being rewritten.
+"""A stored table that takes merges without being rewritten or read whole.
 
-Plain ORC tables cannot update rows, and ids are random, so a batch of any size touches every file. Instead,
-each merge adds one revision to ``<table>_revisions``, with its new rows and the keys whose older rows it
-retracts. ``<table>`` is a view that hides the retracted rows. Readers see a revision only once its partitions
-are complete and registered in the catalog, so a merge that fails leaves the previous state in place.
+Plain ORC tables cannot update rows. Instead, each merge adds one revision to ``<table>_revisions``, with its new
+rows and the keys whose older rows it retracts. ``<table>`` is a view that hides the retracted rows, and every
+revision after the one that a *head* names. Moving the head is one catalog call, so a merge that fails at any point
+leaves the previous state in place, also in several tables that share a head.
+
+Rows are partitioned into *parts*, and sorted within them by a hash of their key. A merge looks its keys up in that
+one narrow column of its own parts, and reads whole rows only where it finds some.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
-from touchloom.sources.tables import PublishError, create_table, publish, quoted, read_table, settle_swap
+from touchloom.sources.tables import PublishError, create_table, quoted, read_table
 
 Rebuild = Callable[[DataFrame], DataFrame]
 
-_PARTITIONS = ("revision", "retraction")
+HASH_RANGES = 16
+
+# Up to so many hashes are handed to the scan, which then skips the stretches of each file that lack them.
+MAX_PUSHED_HASHES = 1000
+
+_PARTITIONS = ("revision", "part", "retraction")
+
+
+class Head:
+    """A view of one row with the last finished ``revision`` of some merged tables, and any other whole numbers."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self.view = quoted(name)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view} AS SELECT -1 AS revision")
+
+    def read(self) -> dict[str, int]:
+        """The current values."""
+        return self._spark.table(self.view).first().asDict()
+
+    def move(self, **values: int) -> None:
+        """Replace all values at once."""
+        row = ", ".join(f"{value:d} AS {name}" for name, value in values.items())
+        self._spark.sql(f"ALTER VIEW {self.view} AS SELECT {row}")
 
 
 class MergedTable:
     """The table ``name``, whose rows are replaced by ``key``. It must have a single writer.
 
-    Keys whose rows depend on each other form a ``group``, given as expressions of the key; by default each key
-    is its own. Once ``max_revisions`` have piled up they are folded into one, which keeps reads cheap.
+    Keys whose rows depend on each other form a ``group``, given as expressions of the key; by default each key is
+    its own. ``part`` is a non-null integer expression of the group, by default one of ``HASH_RANGES`` ranges of its
+    hash. Neither may change during a table's life. A part that ``max_revisions`` have touched is folded into one.
     """
 
     def __init__(
@@ -33,20 +62,25 @@ class MergedTable:
         name: str,
         key: Sequence[str],
         group: Sequence[Column] = (),
-        max_revisions: int = 100,
+        *,
+        part: Column | None = None,
+        head: Head | None = None,
+        max_revisions: int = 32,
     ):
         self._spark = spark
         self._name = name
         self._revisions_table = f"{name}_revisions"
         self._key = key
-        self._group_hash = F.xxhash64(*(group or key)).alias("_group")
         self._max_revisions = max_revisions
-        settle_swap(spark, self._revisions_table)
+        group_hash = F.xxhash64(*(group or key))
+        hash_range = F.shiftright(F.shiftrightunsigned(group_hash, 32) * HASH_RANGES, 32)
+        self._address = {"group_hash": group_hash, "part": (hash_range if part is None else part).cast("int")}
         if self.exists() and not spark.catalog.tableExists(quoted(self._revisions_table)):
             raise PublishError(f"Table {name} exists but was not built by merges; choose another name or database")
+        self._head = head or Head(spark, f"{name}_head")
 
     def exists(self) -> bool:
-        """Whether anything has been merged yet."""
+        """Whether a first merge has begun."""
         return self._spark.catalog.tableExists(quoted(self._name))
 
     def read(self) -> DataFrame:
@@ -54,7 +88,17 @@ class MergedTable:
         self._spark.catalog.refreshTable(quoted(self._revisions_table))
         return self._spark.table(quoted(self._name))
 
-    def merge(self, arrivals: DataFrame, rebuild: Rebuild, within: Column | None = None) -> None:
+    def read_parts(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the parts that ``keys`` fall into. No other part is opened."""
+        return self._current(self._history_of_parts(keys.select(self._address["part"].alias("part"))))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the groups that ``keys`` belong to. A collision of hashes brings one more whole group."""
+        wanted = self._addresses(keys)
+        found = materialize(self._history_of_groups(wanted).select(*self._address).distinct())
+        return self._current(materialize(self._history_of_groups(found)))
+
+    def merge(self, arrivals: DataFrame, rebuild: Rebuild) -> None:
         """Replace the rows of every group that occurs in ``arrivals``, and leave the other groups alone.
 
         ``rebuild`` receives the stored rows of these groups stacked with the arrivals, and returns their new rows.
@@ -63,66 +107,98 @@ class MergedTable:
             self.replace(None, rebuild(arrivals))
             return
         arrivals = materialize(arrivals)
-        stored = self.rows_for(arrivals, within)
+        stored = self.rows_for(arrivals)
         self.replace(stored, rebuild(stack([stored, arrivals])))
 
-    def rows_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows of the groups that ``keys`` belong to.
-
-        Groups are matched by an 8-byte hash, which lets Spark broadcast far larger batches before it has to shuffle
-        the table. A collision merely brings along one more whole group. Files are sorted by key, so a condition on
-        the first key column that these groups are known to lie ``within`` skips most of the scan.
-        """
-        revisions = read_table(self._spark, self._revisions_table).select("*", self._group_hash)
-        if within is not None:
-            revisions = revisions.where(within)
-        groups = keys.select(self._group_hash).distinct()
-        history = materialize(skew_join(revisions, groups, ["_group"], "left_semi").drop("_group"))
-        return self._spark.sql(self._current_rows("{history}"), history=history)
-
     def replace(self, stored: DataFrame | None, rows: DataFrame) -> None:
         """In one step, retract the keys of ``stored``, if given, and add ``rows``. Neither may use ``read``."""
-        if not self.exists():
-            self._create(rows)
+        self._commit(stored, rows)
+        self.compact()
+
+    def stage(self, stored: DataFrame | None, rows: DataFrame, revision: int) -> None:
+        """Write what ``replace`` would, as the ``revision`` after the head. It is unseen until the head moves there."""
         changes = rows.withColumn("retraction", F.lit(False))
         if stored is not None:
-            retractions = stored.select(*self._key).distinct().withColumn("retraction", F.lit(True))
-            changes = stack([changes, retractions])
-        # Overwriting clears whatever a failed attempt at this revision left in its unregistered partitions.
-        revisions = self._revisions()
-        target = f"{quoted(self._revisions_table)} PARTITION (revision = {max(revisions, default=-1) + 1}, retraction)"
+            changes = stack([changes, stored.select(*self._key).distinct().withColumn("retraction", F.lit(True))])
+        changes = changes.withColumns(self._address)
+        if not self.exists():
+            self._create(changes.withColumn("revision", F.lit(revision)))
+        arranged = changes.hint("rebalance", "part").sortWithinPartitions("part", "retraction", "group_hash")
+        # Overwriting clears whatever a failed attempt at this revision has left.
+        target = f"{quoted(self._revisions_table)} PARTITION (revision = {revision:d}, part, retraction)"
         columns = ", ".join(changes.columns)
-        changes.sparkSession.sql(f"INSERT OVERWRITE {target} ({columns}) TABLE {{rows}}", rows=self._sorted(changes))
-        if len(revisions) + 1 >= self._max_revisions:
-            self.compact()
+        changes.sparkSession.sql(f"INSERT OVERWRITE {target} ({columns}) TABLE {{rows}}", rows=arranged)
 
     def compact(self) -> None:
-        """Rewrite the current rows as a single revision."""
-        publish(self._sorted(_as_first_revision(self.read())), self._revisions_table, partition_by=_PARTITIONS)
+        """Fold the revisions of the most fragmented parts, of just so many that compaction keeps up with merging."""
+        partitions = self._partitions()
+        revisions = {part: len({revision for _, revision in own}) for part, own in partitions.items()}
+        worst = sorted(revisions, key=revisions.get, reverse=True)[: ceil(len(revisions) / self._max_revisions)]
+        if not (parts := [part for part in worst if revisions[part] >= self._max_revisions]):
+            return
+        rows = materialize(self._current(self._history().where(F.col("part").isin(parts))))
+        newest = self._commit(rows, rows)
+        # Every older row of these parts is now retracted. Dropping rows before retractions never brings one back.
+        partitions = self._partitions()
+        obsolete = sorted((*partition, part) for part in parts for partition in partitions[part] - {("false", newest)})
+        for retraction, revision, part in obsolete:
+            partition = f"revision = {revision}, part = {part}, retraction = {retraction}"
+            self._spark.sql(f"ALTER TABLE {quoted(self._revisions_table)} DROP PARTITION ({partition})")
+
+    def _commit(self, stored: DataFrame | None, rows: DataFrame) -> int:
+        head = self._head.read()
+        head["revision"] += 1
+        self.stage(stored, rows, head["revision"])
+        self._head.move(**head)
+        return head["revision"]
 
     def _create(self, like: DataFrame) -> None:
         revisions = quoted(self._revisions_table)
         if not self._spark.catalog.tableExists(revisions):
-            create_table(_as_first_revision(like), self._revisions_table, partition_by=_PARTITIONS)
-        self._spark.sql(f"CREATE VIEW {quoted(self._name)} AS {self._current_rows(revisions)}")
+            create_table(like, self._revisions_table, partition_by=_PARTITIONS)
+        finished = f"(SELECT * FROM {revisions} WHERE {self._is_finished()})"
+        self._spark.sql(f"CREATE VIEW {quoted(self._name)} AS {self._unretracted(finished)}")
+
+    def _addresses(self, keys: DataFrame) -> DataFrame:
+        return keys.withColumns(self._address).select(*self._address)
+
+    def _history(self) -> DataFrame:
+        return read_table(self._spark, self._revisions_table).where(self._is_finished())
+
+    def _history_of_parts(self, addresses: DataFrame) -> DataFrame:
+        return self._history().where(_is_among("part", addresses.agg(F.collect_set("part")).first()[0]))
+
+    def _history_of_groups(self, addresses: DataFrame) -> DataFrame:
+        few = addresses.take(MAX_PUSHED_HASHES + 1)
+        if len(few) > MAX_PUSHED_HASHES:
+            hashes = addresses.select("group_hash").distinct()
+            return skew_join(self._history_of_parts(addresses), hashes, ["group_hash"], "left_semi")
+        return self._history().where(" AND ".join(_is_among(name, [row[name] for row in few]) for name in self._address))
+
+    def _current(self, history: DataFrame) -> DataFrame:
+        return self._spark.sql(self._unretracted("{history}"), history=history)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*(column for column in _PARTITIONS if column in rows.columns), *self._key)
+    def _is_finished(self) -> str:
+        return f"revision <= (SELECT head.revision FROM {self._head.view} AS head)"
 
-    def _current_rows(self, revisions: str) -> str:
+    def _unretracted(self, history: str) -> str:
         same_key = " AND ".join(f"added.{column} <=> retracted.{column}" for column in self._key)
         return f"""
-            SELECT * EXCEPT (revision, retraction)
-            FROM {revisions} AS added
-            LEFT ANTI JOIN {revisions} AS retracted
+            SELECT * EXCEPT (group_hash, {", ".join(_PARTITIONS)})
+            FROM {history} AS added
+            LEFT ANTI JOIN {history} AS retracted
                 ON retracted.retraction AND {same_key} AND retracted.revision > added.revision
             WHERE NOT added.retraction
         """
 
-    def _revisions(self) -> set[int]:
-        partitions = self._spark.sql(f"SHOW PARTITIONS {quoted(self._revisions_table)}").collect()
-        return {int(row.partition.split("/")[0].removeprefix("revision=")) for row in partitions}
+    def _partitions(self) -> dict[int, set[tuple[str, int]]]:
+        """For each part, the retraction flag and revision of its partitions."""
+        partitions = defaultdict(set)
+        for row in self._spark.sql(f"SHOW PARTITIONS {quoted(self._revisions_table)}").collect():
+            revision, part, retraction = (setting.partition("=")[2] for setting in row.partition.split("/"))
+            partitions[int(part)].add((retraction, int(revision)))
+        return partitions
 
 
-def _as_first_revision(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"revision": F.lit(0), "retraction": F.lit(False)})
+def _is_among(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, set(numbers)))})" if numbers else "false"

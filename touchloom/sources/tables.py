@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchloom.sources.file_system import qualified
+from touchloom.sources.inputs import Inputs
 from touchloom.sources.scratch import new_scratch_path
 
 ORC_CODECS = ("zstd", "zlib", "snappy", "lz4", "none")
@@ -40,6 +42,14 @@ class WriteOptions:
 DEFAULT_OPTIONS = WriteOptions()
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in ``count`` files by the hash of ``keys``. A join on exactly these keys does not shuffle the table."""
+
+    keys: Sequence[str]
+    count: int
+
+
 def quoted(name: str) -> str:
     """A database or table name in a form that is safe inside a SQL statement."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -51,17 +61,26 @@ def ensure_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
 
-def sandbox_database(spark: SparkSession, label: str, subject: object) -> str:
-    """A database in the shared scratch folder, for a job that is run without naming one.
+def target_database(inputs: Inputs, label: str, database: str | None) -> str:
+    """Where a job stores its result: in the ``database`` that its caller names, or else in a sandbox for its inputs."""
+    if database is None:
+        return sandbox_database(inputs.spark, label, inputs.identity)
+    ensure_database(inputs.spark, database)
+    return database
+
+
+def sandbox_database(spark: SparkSession, label: str, subject: str) -> str:
+    """A database in the shared scratch folder, for results that need not outlive the application.
 
-    Within an application, the same label and subject, such as an input folder, give the same database. A rerun
-    thus replaces its own tables and nobody else's.
+    Within an application, the same label and subject give the same database. A rerun thus replaces its own tables
+    and nobody else's.
     """
-    owner = f"{spark.conf.get('spark.app.id')} {subject}"
-    database = f"{label}_{hashlib.sha256(owner.encode()).hexdigest()[:12]}"
-    if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": new_scratch_path(spark)})
-    return database
+    return _database_at(spark, label, f"{spark.conf.get('spark.app.id')} {subject}", new_scratch_path(spark))
+
+
+def database_in_folder(spark: SparkSession, label: str, folder: str) -> str:
+    """The database whose tables lie in ``folder``. It is created on first use."""
+    return _database_at(spark, label, folder, folder)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -71,20 +90,32 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def create_table(
-    like: DataFrame, table: str, options: WriteOptions = DEFAULT_OPTIONS, partition_by: Sequence[str] = ()
+    like: DataFrame,
+    table: str,
+    options: WriteOptions = DEFAULT_OPTIONS,
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> None:
     """Create an empty ORC table with the columns of ``like``."""
     columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if buckets:
+        keys = ", ".join(buckets.keys)
+        layout += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets.count:d} BUCKETS"
     like.sparkSession.sql(
-        f"""CREATE TABLE {quoted(table)} ({columns}) USING ORC OPTIONS (compression :codec) {partitioning}
+        f"""CREATE TABLE {quoted(table)} ({columns}) USING ORC
+        OPTIONS (compression :codec, partitionOverwriteMode 'static') {layout}
         TBLPROPERTIES ('{OWNERSHIP_PROPERTY}' = 'true')""",
         {"codec": options.compression},
     )
 
 
 def store(
-    frame: DataFrame, table: str, options: WriteOptions = DEFAULT_OPTIONS, partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    table: str,
+    options: WriteOptions = DEFAULT_OPTIONS,
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Rebuild a working table from ``frame``, replacing any earlier one, and return the stored rows.
 
@@ -93,8 +124,10 @@ def store(
     """
     spark = frame.sparkSession
     _drop(spark, table)
-    create_table(frame, table, options, partition_by)
+    create_table(frame, table, options, partition_by, buckets)
     rows = frame.hint("rebalance", *partition_by) if options.merge_small_files else frame
+    if buckets:
+        rows = frame.repartition(buckets.count, *buckets.keys)
     stored_order = [*(name for name in frame.columns if name not in partition_by), *partition_by]
     rows.selectExpr(*stored_order).write.insertInto(quoted(table))
     if options.gather_statistics:
@@ -155,6 +188,13 @@ def settle_swap(spark: SparkSession, table: str) -> None:
         _rename(spark, retired, table)
 
 
+def _database_at(spark: SparkSession, label: str, owner: str, folder: str) -> str:
+    database = f"{label}_{hashlib.sha256(owner.encode()).hexdigest()[:12]}"
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": qualified(spark, folder)})
+    return database
+
+
 def _exists_as_own(spark: SparkSession, table: str) -> bool:
     """Whether ``table`` exists. It is an error if it does but was created by somebody else."""
     if not spark.catalog.tableExists(quoted(table)):

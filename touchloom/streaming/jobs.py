@@ -5,7 +5,7 @@ therefore keep no state in Spark: the stored tables are the state, and every mer
 and sets, so that repeated rows, arrival order and replayed batches make no difference.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from touchloom.operators.ad_metadata import campaign_rollup, combine_rollups, ob
 from touchloom.operators.campaign_tables import conversion_campaigns
 from touchloom.operators.decoding import decode
 from touchloom.operators.joins import skew_join
-from touchloom.operators.touches import ORDER, TOUCH_COLUMNS, named, select_touches
+from touchloom.operators.touches import ORDER, TOUCH_COLUMNS, named, select_touches, signups
 from touchloom.plans.campaign_upsert import as_table_keys, as_touches, conversion_table, resolve_batch
 from touchloom.plans.channel_refresh import read_located_accounts
 from touchloom.sources.inputs import Inputs
@@ -26,10 +26,12 @@ from touchloom.streaming.runner import StreamSettings
 
 LATE_AFTER_HOURS = 24
 
+_UNDATED_PART = 0
+
 
 def log_decoded_touches(inputs: Inputs, table: str, settings: StreamSettings) -> StreamingQuery:
     """Append every arriving touch to ``table``, decoded from its own name. The file sink commits each once."""
-    vocabulary = materialize(objective_vocabulary(inputs.read("ads")))
+    vocabulary = settings.lookup(objective_vocabulary(inputs.read("ads")), "objectives")
     touches = select_touches(settings.read(inputs, "attribution")).select(*TOUCH_COLUMNS, "event_ts")
     decoded = decode(touches, inputs.read("managed_campaigns"), vocabulary)
     rows = decoded.select(*TOUCH_COLUMNS, *ATTRIBUTES, utc_date("event_ts").alias("event_date"))
@@ -39,7 +41,8 @@ def log_decoded_touches(inputs: Inputs, table: str, settings: StreamSettings) ->
 def maintain_order_campaigns(inputs: Inputs, table: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the order campaign table current. An order that is credited again has all its rows rebuilt."""
     ads, managed = inputs.read("ads"), inputs.read("managed_campaigns")
-    vocabulary, rollup = materialize(objective_vocabulary(ads)), materialize(campaign_rollup(ads))
+    vocabulary = settings.lookup(objective_vocabulary(ads), "objectives")
+    rollup = settings.lookup(campaign_rollup(ads), "campaigns")
     orders = conversion_table(inputs.spark, table, ORDER)
 
     def rebuild(rows: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def maintain_ad_rollup(inputs: Inputs, table: str, settings: StreamSettings) ->
 
 def maintain_signup_labels(inputs: Inputs, table: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the normalised label combinations of signups, with their audiences and first and last arrival."""
-    accounts = materialize(read_located_accounts(inputs))
+    accounts = settings.lookup(read_located_accounts(inputs), "accounts", bucket_by=channels.ACCOUNT_KEY)
     labels = MergedTable(inputs.spark, table, channels.LABEL_COLUMNS)
 
     def combine(sightings: DataFrame) -> DataFrame:
@@ -70,42 +73,48 @@ def maintain_signup_labels(inputs: Inputs, table: str, settings: StreamSettings)
         )
 
     def merge(batch: DataFrame) -> None:
-        sightings = channels.normalise(channels.raw_signup_labels(batch, accounts)).select(
-            *channels.LABEL_COLUMNS,
-            *channels.audience_flags("origin"),
-            F.col("loaded_ts").alias("first_loaded_ts"),
-            F.col("loaded_ts").alias("last_loaded_ts"),
-        )
+        sightings = channels.normalise(label_sightings(batch, accounts)).select("*", *channels.audience_flags("origin"))
         labels.merge(combine(sightings), combine)
 
     return settings.merge_batches(settings.read(inputs, "attribution"), merge)
 
 
+def label_sightings(attribution: DataFrame, bucketed_accounts: DataFrame) -> DataFrame:
+    """The raw labels on each known account's signups, with their first and last arrival.
+
+    Only the signups move, to the buckets of the accounts. That join cannot split a hot id, so each id's signups are
+    reduced to its few distinct labels beforehand.
+    """
+    labels = signups(attribution).groupBy(*channels.ACCOUNT_KEY, "sub_channel", "channel", "channel_group")
+    sightings = labels.agg(F.min("loaded_ts").alias("first_loaded_ts"), F.max("loaded_ts").alias("last_loaded_ts"))
+    return channels.with_signup_labels(sightings.join(bucketed_accounts, list(channels.ACCOUNT_KEY)))
+
+
 def maintain_daily_conversions(inputs: Inputs, table: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the distinct conversions per day, origin and campaign current, and how many only came late.
 
     Distinct counts cannot be added up, so ``<table>_ledger`` remembers each counted conversion. The groups that
-    a batch touches are recounted from it, which also corrects earlier days. Days before the batch are not read.
+    a batch touches are recounted from it, which also corrects earlier days. Both tables are partitioned by day, and
+    only the days that occur in the batch are read.
     """
     group = ("event_date", "origin", "cleaned_campaign")
-    ledger = MergedTable(inputs.spark, f"{table}_ledger", [*group, "row_uuid"])
-    counts = MergedTable(inputs.spark, table, group)
+    day = F.ifnull(F.unix_date("event_date"), F.lit(_UNDATED_PART))
+    ledger = MergedTable(inputs.spark, f"{table}_ledger", [*group, "row_uuid"], part=day)
+    counts = MergedTable(inputs.spark, table, group, part=day)
 
     def combine(entries: DataFrame) -> DataFrame:
         return entries.groupBy(*group, "row_uuid").agg(F.bool_and("is_late").alias("is_late"))
 
-    def recount(groups: DataFrame, days: Column) -> DataFrame:
-        entries = skew_join(ledger.read().where(days), groups.select(*group), group, "left_semi", nulls_match=True)
+    def recount(groups: DataFrame) -> DataFrame:
+        entries = skew_join(ledger.read_parts(groups), groups.select(*group), group, "left_semi", nulls_match=True)
         return entries.groupBy(*group).agg(
             F.count("*").alias("conversions"), F.count_if("is_late").alias("late_conversions")
         )
 
     def merge(batch: DataFrame) -> None:
-        groups = materialize(batch.select(*group).distinct())
-        first_day = groups.agg(F.min(F.unix_date("event_date"))).first()[0]
-        days = F.isnull("event_date") | (F.col("event_date") >= F.date_from_unix_date(F.lit(first_day)))
-        ledger.merge(combine(batch), combine, within=days)
-        counts.merge(groups, lambda touched: recount(touched, days), within=days)
+        entries = materialize(combine(batch))
+        ledger.merge(entries, combine)
+        counts.merge(entries.select(*group).distinct(), recount)
 
     is_late = micros_between("event_ts", "loaded_ts") > LATE_AFTER_HOURS * MICROS_PER_HOUR
     touches = named(select_touches(settings.read(inputs, "attribution"))).dropna(subset="row_uuid")

@@ -1,6 +1,6 @@
 """Starting streams so that they resume after a stop without losing or doubling rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchloom.sources.inputs import Inputs
 from touchloom.sources.scratch import scratch_scope
+from touchloom.sources.tables import Buckets, database_in_folder, store
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,16 @@ class StreamSettings:
         limits = {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
         return inputs.stream(table, **limits)
 
+    def lookup(self, rows: DataFrame, name: str, bucket_by: Sequence[str] = ()) -> DataFrame:
+        """Store a table that every batch reads, under the checkpoint. Each start replaces the previous one's.
+
+        With ``bucket_by``, it is stored in as many buckets as the session has shuffle partitions.
+        """
+        spark = rows.sparkSession
+        database = database_in_folder(spark, "stream_lookups", f"{self.checkpoint.rstrip('/')}/lookups")
+        buckets = Buckets(bucket_by, int(spark.conf.get("spark.sql.shuffle.partitions"))) if bucket_by else None
+        return store(rows, f"{database}.{name}", buckets=buckets)
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer for ``rows`` that lacks only its sink."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
