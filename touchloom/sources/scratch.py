@@ -14,7 +14,12 @@ from touchloom.sources.file_system import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffle files behind a stored table again, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the heap, which adds up when rows are whole texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
 
@@ -56,21 +61,21 @@ def _write(frame: DataFrame, scope: list[str] | None) -> DataFrame:
     path = new_scratch_path(spark)
     if scope is not None:
         scope.append(path)
-    with _releasing_shuffles(spark):
+    with _write_settings(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffle files behind a stored table again, so they need not wait for a garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: own for key, wanted in _WRITE_SETTINGS.items() if (own := spark.conf.get(key)) != wanted}
     try:
+        for key in before:
+            spark.conf.set(key, _WRITE_SETTINGS[key])
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _shared_folder(spark: SparkSession) -> str:
