@@ -50,10 +50,11 @@ def test_the_cache_never_changes_an_id(name):
     tokenizer = load(name)
     encoder = CachingEncoder(tokenizer)
 
-    @settings(max_examples=300, deadline=None, database=None)
+    @settings(max_examples=1000, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
     def check(texts):
-        assert encoder.encode(texts) == [ids_of(tokenizer, text)[:-1].tobytes() for text in texts]
+        expected = [ids_of(tokenizer, text)[:-1].tobytes() for text in texts]
+        assert encoder.encode([text.encode() for text in texts]) == expected
 
     check()
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchloom.llm.text import or_empty
 from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize
 
@@ -29,6 +30,11 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def utf8_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, the latter as bytes and empty instead of null."""
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
+
+
 def corpus_order(*tie_breaks: Column | str) -> Column:
     """A value that orders rows by ``doc_id``, with null ids last, and then by ``tie_breaks``."""
     return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", *tie_breaks)

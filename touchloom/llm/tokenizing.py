@@ -2,18 +2,19 @@
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from touchloom.llm.batches import text_slices
-from touchloom.llm.text import or_empty
+from touchloom.llm.corpus import utf8_texts
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
@@ -21,11 +22,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+_SLICE_BYTES = 8 << 20
 _CACHED_CHUNKS = 1_000_000
-_CHUNKS_PER_CALL = 512
-# Python counts the four separator controls as white space, but Unicode and the tokenizer do not.
-_SPACE, _NOT_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_CHUNK = re.compile(f"{_SPACE}*+{_NOT_SPACE}++|{_SPACE}++")
+_CHUNKS_PER_CALL = 256
 
 
 def cut_into_pieces(
@@ -51,14 +50,14 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = CachingEncoder(Tokenizer.from_str(definition.value))
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             encoded = encoder.encode(batch["text"].to_pylist())
             pieces = [(row, *piece) for row, ids in enumerate(encoded) for piece in _pieces(ids + end, sequence_tokens)]
             rows, numbers, starts, lengths, ids = map(list, zip(*pieces, strict=True))
             doc_ids, numbers = batch["doc_id"].take(rows), pa.array(numbers, pa.int32())
             yield pa.record_batch({"doc_id": doc_ids, "piece": numbers, "start": starts, "length": lengths, "ids": ids})
 
-    return docs.select(docs["doc_id"].cast("long"), or_empty("text").alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
+    return utf8_texts(docs).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def _pieces(ids: bytes, sequence_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -78,44 +77,72 @@ class CachingEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
         vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._chunks = self._chunk_ids = pa.array([], pa.large_binary())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each UTF-8 text."""
         if not self._keeps_words_apart():
             return [self._ids(text).tobytes() for text in texts]
-        if len(self._known) > _CACHED_CHUNKS:
-            self._known.clear()
-        chunked = [_CHUNK.findall(text) for text in texts]
-        joinable = []
-        for chunk in set().union(*chunked).difference(self._known):
-            if chunk[0] in " \n" and not chunk[-1].isspace():
-                joinable.append(chunk)
-            else:
-                self._known[chunk] = self._ids(chunk).tobytes()
-        for start in range(0, len(joinable), _CHUNKS_PER_CALL):
-            self._learn_together(joinable[start : start + _CHUNKS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
-
-    def _learn_together(self, chunks: list[str]) -> None:
-        """Encode many chunks as one text, and take its ids apart again by their lengths in bytes."""
-        ids = self._ids("".join(chunks))
-        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), chunk_ends, side="right") * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(chunks, [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])], strict=True))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        data, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        chunk_bounds = _chunk_bounds(data, text_bounds)
+        # The chunks that were met first include all frequent ones. Those known keep their numbers, and new ones follow.
+        known = min(len(self._chunks), _CACHED_CHUNKS)
+        numbered = pa.concat_arrays([self._chunks[:known], _cut(data, chunk_bounds)]).dictionary_encode()
+        self._chunks = numbered.dictionary
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids[:known], self._encode_chunks(self._chunks[known:])])
+
+        ids, id_bounds = _joined(self._chunk_ids.take(numbered.indices[known:]))
+        return _cut(ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)]).to_pylist()
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Encode runs of chunks as one text each, and take the ids apart again by their lengths in bytes."""
+        data, bounds = _joined(chunks)
+        ends_a_run = ~np.isin(bounds, _chunk_bounds(data, []), kind="table")
+        ends_a_run[::_CHUNKS_PER_CALL] = True
+        # A lone space only seems to start a word here, because of the chunk that happens to follow it.
+        ends_a_run[:-1] |= np.diff(bounds) == 1
+        ids = np.concatenate([self._ids(run) for run in [b"", *_cut(data, bounds[ends_a_run]).to_pylist()]])
+        bytes_before = np.append(0, np.cumsum(self._token_bytes[ids]))
+        return _cut(ids.tobytes(), np.searchsorted(bytes_before, bounds) * ID_TYPE.itemsize)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
 
     def _keeps_words_apart(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
         plain_added_tokens = all(
-            re.fullmatch(r"[!-~]+", token.content) and not (token.lstrip or token.rstrip)
+            re.fullmatch(r"<[!-~]+", token.content) and not (token.lstrip or token.rstrip)
             for token in self._tokenizer.get_added_tokens_decoder().values()
         )
         by_bytes = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         return by_bytes and plain_added_tokens and self._tokenizer.normalizer is None
+
+
+def _chunk_bounds(data: bytes, text_bounds: Sequence[int]) -> np.ndarray:
+    """The ``text_bounds``, and the places where ASCII neighbours make it certain that a token ends."""
+    codes = np.frombuffer(data, np.uint8)
+    visible, letter = codes - ord("!") <= ord("~") - ord("!"), (codes | 0x20) - ord("a") < 26
+    space, line_feed = codes == ord(" "), codes == ord("\n")
+    visible[np.array(text_bounds, int)[np.greater(text_bounds, 0)] - 1] = False
+    letter[np.array(text_bounds, int)[np.less(text_bounds, len(data))]] = False
+
+    is_bound = np.zeros(len(data) + 1, dtype=bool)
+    is_bound[1:-1] = visible[:-1] & (space | line_feed)[1:]
+    is_bound[:-2] |= space[:-1] & letter[1:]
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
+def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between its ``bounds``, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _joined(stretches: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The reverse of ``_cut``."""
+    as_one_list = pa.LargeListArray.from_arrays([0, len(stretches)], stretches)
+    data = pc.binary_join(as_one_list, pa.scalar(b"", pa.large_binary()))[0].as_py()
+    return data, np.append(0, np.cumsum(pc.binary_length(stretches).to_numpy()))
