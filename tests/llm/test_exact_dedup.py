@@ -4,7 +4,7 @@ from collections import Counter
 
 from tests.llm.corpora import ODD_DOCUMENTS, by_sql, corpus, numbered, prose, stored_rows, with_clashing
 from tests.support import bag, rows
-from touchloom.llm.exact_dedup import Directory, build_index, drop_exact_copies, find_exact_copies
+from touchloom.llm.exact_dedup import Directory, drop_exact_copies, fill_buckets, find_exact_copies
 from touchloom.llm.queries import exact_copies
 from touchloom.llm.queries_sql import EXACT_COPIES_SQL
 
@@ -23,15 +23,14 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark, without_broadcasts)
 def test_only_overfull_buckets_split(spark):
     entries = spark.createDataFrame([(key, "") for key in (0b0000, 0b0001, 0b0010, 0b1000)], "key long, bytes string")
     directory = Directory.fitting(entries, bucket_bytes=256, key_bits=4)
-    buckets = [(0, 3), (1, 3), (2, 2), (2, 2), (4, 1), (4, 1), (4, 1), (4, 1)]
     assert directory.depth == 3
-    assert rows(directory.slots) == bag(*((slot, *bucket) for slot, bucket in enumerate(buckets)))
+    assert rows(directory.slots) == bag(*enumerate([0b1000, 0b1001, 0b101, 0b101, 0b11, 0b11, 0b11, 0b11]))
 
 
 def test_different_texts_under_one_key_form_a_chain(spark):
-    texts = spark.createDataFrame(list(enumerate("bab")), "doc_id long, bytes string")
-    index = build_index(texts.selectExpr("*", "5L AS key", "0L AS text_hash", "doc_id AS row_no"), 1000, 4)
-    assert rows(index, "link", "bytes", "first.doc_id", "group_size") == bag((0, "a", 1, 1), (1, "b", 0, 2))
+    texts = spark.createDataFrame(list(enumerate("bab")), "first long, bytes string")
+    index = fill_buckets(texts.selectExpr("*", "1 AS bucket", "5 AS key", "1 AS group_size"))
+    assert rows(index, "link", "bytes", "first", "group_size") == bag((0, "a", 1, 1), (1, "b", 0, 2))
 
 
 def test_odd_rows_and_no_rows(odd, empty):

@@ -6,9 +6,10 @@ doubles whenever it has no bit left to tell the halves apart. Different texts wi
 bucket, and a document finds its entry by comparing bytes along the chain. No verdict rests on a hash alone.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.llm.corpus import DOCUMENT_KEY, corpus_order, document_key, lookup_join, survivors
@@ -17,10 +18,11 @@ from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize, scratch_scope
 
 BUCKET_BYTES = 16 << 20
-KEY_BITS = 63
+KEY_BITS = 62
+HOT_KEY_ROWS = 32
 
 _ENTRY_BYTES = 128
-# Loads are summed this many bits deeper than evenly filled buckets would need, for the ones that are fuller.
+# Buckets may split this many bits deeper than evenly filled ones would need, which bounds the directory.
 _SPARE_DEPTH = 4
 
 
@@ -43,70 +45,81 @@ def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bit
     digest = F.sha2("bytes", 256).alias("text_sha256")
     with scratch_scope(docs.sparkSession) as keep:
         probes = materialize(keyed.select(*DOCUMENT_KEY, "key", digest))
-        shared_keys = materialize(probes.groupBy("key").count().where("count > 1").select("key"))
+        shared_keys = materialize(probes.groupBy("key").agg(F.count("*").alias("key_rows")).where("key_rows > 1"))
         # A row that is alone under its key has nothing to be compared with, so its bytes stay behind.
-        alone = lookup_join(probes, shared_keys, ["key"], "left_anti")
+        alone = lookup_join(probes, shared_keys, ["key"], "left_anti").withColumn("key_rows", F.lit(1))
         contested = lookup_join(keyed, shared_keys, ["key"]).select("*", digest)
         rows = materialize(stack([contested, alone]).withColumn("row_no", F.monotonically_increasing_id()))
 
-        index = build_index(rows, bucket_bytes, key_bits)
-        found = skew_join(rows, index, ["key", "bytes"], nulls_match=True)
-        kept = (F.col("row_no") == F.col("first.row_no")).alias("kept")
-        return keep(found.select(*DOCUMENT_KEY, F.col("first.doc_id").alias("keep_id"), "group_size", kept, "text_sha256"))
+        insertions = _insertions(rows)
+        directory = Directory.fitting(insertions, bucket_bytes, key_bits)
+        index = fill_buckets(directory.route(insertions))
+        found = skew_join(directory.route(rows), index, ["bucket", "key", "bytes"], nulls_match=True)
+        verdict = ("first.doc_id AS keep_id", "group_size", "row_no = first.row_no AS kept")
+        return keep(found.selectExpr(*DOCUMENT_KEY, *verdict, "text_sha256"))
 
 
-def build_index(rows: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
-    """Store one entry per distinct ``key`` and ``bytes`` of ``rows``, in files sorted by bucket and key.
+def fill_buckets(insertions: DataFrame) -> DataFrame:
+    """Store the index: one entry per distinct text, in files sorted by ``bucket`` and ``key``.
 
-    An entry has its ``bucket``, its ``link`` in the key's chain, the ``first`` row with its text and their
-    ``group_size``. Copies are combined before any shuffle, so a huge group reaches its owner as a single entry.
+    All work after the one shuffle happens in the bucket's owner. It merges the insertions of a key whose ``bytes``
+    are equal into one entry, with their ``first`` row and ``group_size``, and numbers each key's entries as ``link``.
     """
-    summary = F.min(corpus_order("text_hash", "row_no")).alias("first"), F.count("*").alias("group_size")
-    entries = materialize(rows.groupBy("key", "bytes").agg(*summary))
-    owned = Directory.fitting(entries, bucket_bytes, key_bits).route(entries).repartition("bucket")
+    same_text = insertions.repartition("bucket").groupBy("bucket", "key", "bytes")
+    entries = same_text.agg(F.min("first").alias("first"), F.sum("group_size").alias("group_size"))
     chain = Window.partitionBy("bucket", "key").orderBy("bytes")
-    return materialize(owned.withColumn("link", F.row_number().over(chain) - 1))
+    return materialize(entries.withColumn("link", F.row_number().over(chain) - 1))
 
 
 @dataclass(frozen=True)
 class Directory:
-    """A table of ``2 ** depth`` slots. Each names its ``bucket``, by the bucket's first slot, and its ``local_depth``."""
+    """A table with a ``slot`` for each value of a key's first ``depth`` bits, and the ``bucket`` that it points to.
+
+    A bucket is named by the leading bits that all its keys share, behind a 1. Their number is its local depth.
+    """
 
     slots: DataFrame
     depth: int
     key_bits: int
 
     @classmethod
-    def fitting(cls, entries: DataFrame, bucket_bytes: int, key_bits: int) -> "Directory":
-        """The directory that results from splitting each bucket of ``entries`` for as long as it is overfull.
-
-        The load of every key prefix is summed at once, so all doublings are decided in one job: the bucket of a
-        key is its shortest prefix that fits. A prefix with a single entry always fits, however long that text is.
-        """
-        load = F.sum(F.zeroifnull(F.octet_length("bytes")) + _ENTRY_BYTES).alias("load")
-        even_depth = ((entries.agg(load).first().load or 0) // bucket_bytes).bit_length()
-        deepest = min(even_depth + _SPARE_DEPTH, key_bits)
-        cells = entries.groupBy(F.shiftright("key", key_bits - deepest).alias("cell")).agg(load, F.count("*").alias("n"))
-        prefixes = _prefixes(cells, "cell", deepest).groupBy("bits", "prefix")
-        loads = prefixes.agg(F.sum("load").alias("load"), F.sum("n").alias("n"))
-        splits = materialize(loads.where((F.col("load") > bucket_bytes) & (F.col("n") > 1)).select("bits", "prefix"))
-
-        depth = splits.agg(F.max("bits") + 1).first()[0] or 0
-        slots = entries.sparkSession.range(1 << depth).toDF("slot")
-        passed = lookup_join(_prefixes(slots, "slot", depth), splits.withColumn("split", F.lit(1)), splits.columns, "left")
-        depths = passed.groupBy("slot").agg(F.count("split").cast("int").alias("local_depth"))
-        bucket = f"shiftleft(shiftright(slot, {depth} - local_depth), {depth} - local_depth) AS bucket"
-        return cls(materialize(depths.selectExpr("slot", bucket, "local_depth")), depth, key_bits)
+    def fitting(cls, insertions: DataFrame, bucket_bytes: int, key_bits: int) -> Self:
+        """The directory that grows from a single bucket until no bucket of ``insertions`` is overfull."""
+        overfull = _overfull_buckets(insertions, bucket_bytes, key_bits)
+        directory = cls(insertions.sparkSession.sql("SELECT 0L AS slot, 1L AS bucket"), 0, key_bits)
+        for _ in range((overfull.agg(F.max("bucket")).first()[0] or 0).bit_length()):
+            directory = directory.doubled(overfull)
+        return cls(materialize(directory.slots), directory.depth, key_bits)
+
+    def doubled(self, overfull: DataFrame) -> Self:
+        """One bit deeper. The two halves of a slot share their bucket, unless it is ``overfull`` and splits."""
+        marked = lookup_join(self.slots, overfull.withColumn("splits", F.lit(True)), ["bucket"], "left")
+        halves = marked.withColumn("bit", F.explode(F.lit([0, 1])))
+        slots = halves.selectExpr("2 * slot + bit AS slot", "if(splits, 2 * bucket + bit, bucket) AS bucket")
+        return replace(self, slots=slots, depth=self.depth + 1)
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the ``bucket`` that owns each row's ``key``."""
         slotted = rows.withColumn("slot", F.shiftright("key", self.key_bits - self.depth))
-        return lookup_join(slotted, self.slots.select("slot", "bucket"), ["slot"]).drop("slot")
-
-
-def _prefixes(rows: DataFrame, column: str, width: int) -> DataFrame:
-    """Each row once for every proper ``prefix`` of a ``column`` that is ``width`` bits wide, with its ``bits``."""
-    lengths: Column = F.lit(list(range(width))).cast("array<int>")
-    return rows.withColumn("bits", F.explode_outer(lengths)).withColumn(
-        "prefix", F.expr(f"shiftright({column}, {width} - bits)")
-    )
+        return lookup_join(slotted, self.slots, ["slot"]).drop("slot")
+
+
+def _insertions(rows: DataFrame) -> DataFrame:
+    """What goes into the index: each row on its own, but the copies under a hot key already combined."""
+    first = corpus_order("text_hash", "row_no")
+    is_hot = F.col("key_rows") > HOT_KEY_ROWS
+    combined = rows.where(is_hot).groupBy("key", "bytes").agg(F.min(first), F.count("*"))
+    single = rows.where(~is_hot).select("key", "bytes", first, F.lit(1))
+    return combined.union(single).toDF("key", "bytes", "first", "group_size")
+
+
+def _overfull_buckets(insertions: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
+    """The buckets of every local depth that would hold over ``bucket_bytes``, and more than one key to split by."""
+    load = F.sum(F.zeroifnull(F.octet_length("bytes")) + _ENTRY_BYTES).alias("load")
+    even_depth = ((insertions.agg(load).first().load or 0) // bucket_bytes).bit_length()
+    deepest = min(even_depth + _SPARE_DEPTH, key_bits)
+    cell = (F.shiftright("key", key_bits - deepest) + (1 << deepest)).alias("cell")
+    cells = insertions.groupBy(cell).agg(load, F.min("key").alias("least"), F.max("key").alias("greatest"))
+    enclosing = cells.selectExpr("*", f"explode(transform(sequence(1, {deepest}), up -> cell >> up)) AS bucket")
+    is_overfull = F.expr(f"sum(load) > {bucket_bytes} AND min(least) < max(greatest) AS is_overfull")
+    return materialize(enclosing.groupBy("bucket").agg(is_overfull).where("is_overfull").select("bucket"))
