@@ -43,7 +43,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_folder):
 
 
 def test_a_switch_is_found_and_shared_words_follow_their_neighbours(spark, model):
-    aa, bb = (f"{prose(98, size, ALPHABETS[lang])} so {prose(99, 5, ALPHABETS[lang])}" for lang, size in (("aa", 4), ("bb", 24)))
+    aa = f"{prose(98, 4, ALPHABETS['aa'])} so {prose(99, 5, ALPHABETS['aa'])}"
+    bb = f"{prose(98, 24, ALPHABETS['bb'])} so {prose(99, 5, ALPHABETS['bb'])}"
     (found,) = identify_languages(corpus(spark, numbered([f"{aa} {bb}"])), model).collect()
     assert found.spans == [(0, 10, "aa"), (10, 30, "bb")]
     assert found.lang_pred == "bb" and 0.6 < found.score < 0.9

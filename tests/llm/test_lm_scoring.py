@@ -61,7 +61,7 @@ def test_a_roomy_filter_gives_the_scores_of_plain_counters(spark, broadcast_byte
 
     def grams(text):
         padded = (None, *tokens_of(text))
-        return [[padded[start : end + 1] for start in range(end, max(end - 3, -1), -1)] for end in range(1, len(padded))]
+        return [[padded[end - size : end] for size in (1, 2, 3) if size <= end] for end in range(2, len(padded) + 1)]
 
     counts = Counter(gram for text in texts[:50] for endings in grams(text) for gram in endings)
 

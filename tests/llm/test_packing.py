@@ -76,9 +76,9 @@ def test_odd_rows_survive_the_round_trip_through_many_pools(odd, tokenizer, with
     pieces, sequences = packed.collect(), dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     assert assert_gapless(pieces, 100) == len(sequences)
     found = Counter(
-        (piece.doc_id, *entry)
+        (piece.doc_id, piece.start + place, np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset + place])
         for piece in pieces
-        for entry in enumerate(np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset), piece.start)
+        for place in range(piece.length)
     )
     assert found == Counter((row[0], *entry) for row in ODD_DOCUMENTS for entry in enumerate(ids_of(tokenizer, row[1])))
 
@@ -86,8 +86,9 @@ def test_odd_rows_survive_the_round_trip_through_many_pools(odd, tokenizer, with
 def test_islands_beat_best_fit_and_agree_between_runs(spark):
     # Best-fit decreasing needs 11 bins for these, and 9 is possible.
     lengths = [51] * 6 + [27] * 6 + [26] * 6 + [23] * 12
-    pieces = spark.createDataFrame([(n, 0, size, "old") for n, size in enumerate(lengths)], "doc_id piece length offset".split())
-    first, second = (pack_pieces(rows, 100, Evolution(generations=60)).collect() for rows in (pieces, pieces.repartition(5)))
+    sized = spark.createDataFrame(list(enumerate(lengths)), ["doc_id", "length"])
+    pieces, patient = sized.selectExpr("*", "0 AS piece", "'replaced' AS offset"), Evolution(generations=60)
+    first, second = (pack_pieces(dealt, 100, patient).collect() for dealt in (pieces, pieces.repartition(5)))
     assert assert_gapless(first, 100) < 11
     assert sorted(first) == sorted(second)
 

@@ -24,7 +24,8 @@ def labels(spark, *entries):
 def test_the_sample_keeps_its_clean_documents_and_loses_its_junk(spark, sample_folder):
     verdicts, quality = quality_verdicts(spark, sample_folder).collect(), quality_of(sample_folder)
     assert bag(*(row[: len(COUNTS)] for row in verdicts)) == by_sql(stored_rows(sample_folder), TEXT_COUNTS_SQL)
-    junk, clean = ([row.kept for row in verdicts if quality.get(row.doc_id) == label and not row.base_failed] for label in (0, 1))
+    judged = [row for row in verdicts if not row.base_failed]
+    junk, clean = ([row.kept for row in judged if quality.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(clean) > 0.98 and np.mean(junk) < 0.1
 
 
@@ -58,11 +59,12 @@ def test_held_out_accuracy_and_calibration_on_the_sample(spark, sample_folder):
 
 
 def test_the_kernel_learns_a_band_that_no_line_separates(spark):
-    lengths = [2, 5, 12] * 30
-    described = describe_documents(corpus(spark, numbered(prose(n, 40, lengths=(size, size)) for n, size in enumerate(lengths))))
-    known = labels(spark, *((number, int(size == 5)) for number, size in enumerate(lengths[:60])))
+    lengths = [6, 10, 18] * 30
+    texts = (prose(seed, 40, lengths=(size, size)) for seed, size in enumerate(lengths))
+    described = describe_documents(corpus(spark, numbered(texts)))
+    known = labels(spark, *((number, int(size == 10)) for number, size in enumerate(lengths[:60])))
     predicted = rows(score_quality(described, train_quality_model(described, known)), "doc_id", "predicted")
-    assert predicted == bag(*((number, int(size == 5)) for number, size in enumerate(lengths)))
+    assert predicted == bag(*((number, int(size == 10)) for number, size in enumerate(lengths)))
 
 
 def test_adjacent_violators_are_pooled():

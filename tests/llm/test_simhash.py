@@ -56,7 +56,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark, without_broadcasts):
     values = clustered_fingerprints(1, 2, 250, range(3, 64, 3)) + clustered_fingerprints(2, 100, 4)
     signed = spark.createDataFrame([(value - (value >> 63 << 64),) for value in values], "fingerprint long")
     links = [(one % 2**64, other % 2**64) for one, other in rows(link_fingerprints(signed, 3, bucket_fingerprints=80))]
-    assert groups(values, links) == groups(values, ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() < 4))
+    all_links = ((one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= 3)
+    assert groups(values, links) == groups(values, all_links)
 
 
 def test_odd_rows_and_no_rows(odd, empty):

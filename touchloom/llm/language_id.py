@@ -28,7 +28,8 @@ SAMPLE_WORDS = 256
 LEXICON_ENTRIES = 4096
 MAX_LANGUAGES = 256
 
-_PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double, spans array<struct<start: int, words: int, lang: string>>"
+_SPAN_TYPE = "struct<start: int, words: int, lang: string>"
+_PREDICTION_SCHEMA = f"doc_id long, lang_pred string, score double, spans array<{_SPAN_TYPE}>"
 _FEATURE_BITS = 17
 _LONGEST_GRAM = 3
 _LONGEST_AFFIX = 4
@@ -103,7 +104,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in text_slices(batches, (8 << 20) // max(len(shared.value.languages), 4)):
             yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(shared.value, batch["text"])})
 
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(predict, _PREDICTION_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return texts.mapInArrow(predict, _PREDICTION_SCHEMA)
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +146,8 @@ def _balanced_sample(labelled: DataFrame, sizes: DataFrame, documents: int, run_
     """A language's rows draw turns from 0 to their number, so the lowest turns are spread evenly over languages."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
     drawn = lookup_join(labelled, sizes, ["lang"]).withColumn("turn", draw / 2**53 * F.col("documents"))
-    early = drawn.where(F.col("turn") < documents).select("turn", "lang", draw.alias("draw"), words("text").alias("words"))
-    start = (F.col("draw") % F.greatest(F.size("words") - run_words + 1, F.lit(1))).cast("int")
+    early = drawn.where(F.col("turn") < documents).withColumn("words", words("text"))
+    start = (draw % F.greatest(F.size("words") - run_words + 1, F.lit(1))).cast("int")
     runs = early.select("turn", "lang", F.slice("words", start + 1, run_words).alias("words"))
     return runs.distinct().orderBy("turn", "lang").limit(documents)
 
@@ -160,7 +162,8 @@ def _fit(model: LanguageModel, sample: pa.Array, labels: np.ndarray, random: np.
         jumps = (random.random(_BATCH_WORDS) < 1 / _MEAN_RUN_WORDS) * random.integers(len(labels), size=_BATCH_WORDS)
         places = (random.integers(len(labels)) + np.cumsum(jumps + 1)) % len(labels)
         owners, features = _features(model, sample.take(places))
-        marginals, expected = forward_backward(_scores(model, owners, features, len(places)), lengths, model.transitions)
+        scores = _scores(model, owners, features, len(places))
+        marginals, expected = forward_backward(scores, lengths, model.transitions)
 
         truth = np.eye(len(model.languages))[labels[places]]
         touched, feature_no = np.unique(features, return_inverse=True)
@@ -222,11 +225,8 @@ def _predict(model: LanguageModel, texts: pa.Array) -> dict[str, pa.Array]:
 
     label = marginals.argmax(axis=1)
     firsts = run_starts(document, label)
-    place = places_in_runs(np.bincount(document))
-    spans = pa.StructArray.from_arrays(
-        [place[firsts].astype(np.int32), np.diff(firsts, append=len(label)).astype(np.int32), names.take(label[firsts])],
-        ["start", "words", "lang"],
-    )
+    extents = np.array([places_in_runs(np.bincount(document))[firsts], np.diff(firsts, append=len(label))], np.int32)
+    spans = pa.StructArray.from_arrays([*extents, names.take(label[firsts])], ["start", "words", "lang"])
     span_known = known[document[firsts]]
     return {
         "lang_pred": names.take(np.where(known, tally.argmax(axis=1), len(model.languages))),

@@ -96,7 +96,8 @@ def _best_bins(items: DataFrame, capacity: int, evolution: Evolution) -> DataFra
     for epoch in range(evolution.epochs):
         individuals = _after_epoch(individuals, epoch, capacity, evolution)
     fittest = F.min(F.struct("n_bins", -F.col("fill"), "bins"))["bins"]
-    return individuals.groupBy("pool").agg(fittest.alias("bins")).select("pool", F.posexplode("bins").alias("item", "bin"))
+    winners = individuals.groupBy("pool").agg(fittest.alias("bins"))
+    return winners.select("pool", F.posexplode("bins").alias("item", "bin"))
 
 
 def _after_epoch(individuals: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
@@ -127,7 +128,7 @@ class Island:
         return [self._best_fit(nowhere, np.argsort(-self._lengths * noise, kind="stable")) for noise in noises]
 
     def evolve(self, parents: list[np.ndarray], size: int, generations: int) -> list[np.ndarray]:
-        """The ``size`` fittest packings after ``generations`` children, best first. A proven optimum ends the search."""
+        """The ``size`` fittest packings after ``generations`` children, best first. It stops at a proven optimum."""
         ranked = sorted(map(self._ranked, parents))[:size]
         for _ in range(generations):
             if ranked[0][0] == self._fewest_bins:
@@ -139,7 +140,7 @@ class Island:
         return [np.frombuffer(genes, np.int32) for *_, genes in ranked]
 
     def cross(self, mother: np.ndarray, father: np.ndarray) -> np.ndarray:
-        """Inject some of the father's well-filled bins whole, and dissolve the mother's bins that repeat their items."""
+        """Inject well-filled bins of the father whole, and dissolve the mother's bins that repeat their items."""
         loads = self._loads(father)
         injected = np.isin(father, self._random.choice(np.flatnonzero(loads >= loads.mean()), _INJECTED_BINS))
         child = np.where(np.isin(mother, mother[injected]), -1, mother)

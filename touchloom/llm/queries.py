@@ -25,7 +25,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix takes from each document, with sources weighted 1, 2, 3 and repeated at most thrice."""
     docs = read_documents(spark, folder)
     planned = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
-    return planned.selectExpr("row.doc_id", "size", "source_size", "target", "size * copies AS taken", "row.source", "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return planned.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +48,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document and of its runs of words, learned from three quarters of the documents."""
-    docs, held_out = read_documents(spark, folder), _in_fold(2, folds=4)
+    docs, held_out = read_documents(spark, folder), _held_out(2, folds=4)
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+    return predicted.select("doc_id", held_out, "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,16 +63,16 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality, learned from two thirds of the labels."""
-    described, held_out = describe_documents(read_documents(spark, folder)), _in_fold(1, folds=3)
+    described, held_out = describe_documents(read_documents(spark, folder)), _held_out(1, folds=3)
     scored = score_quality(described, train_quality_model(described, read_labels(spark, folder).where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", held_out, "score", "predicted")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document under an n-gram model of four fifths of the documents."""
-    docs, held_out = read_documents(spark, folder), _in_fold(1, folds=5)
+    docs, held_out = read_documents(spark, folder), _held_out(1, folds=5)
     scored = score_texts(docs, train_ngram_model(docs.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +91,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _in_fold(fold: int, folds: int) -> Column:
-    """Whether a row's id falls into this fold. A null id falls into none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+def _held_out(fold: int, folds: int) -> Column:
+    """Whether a row's id falls into the fold that is kept from training. A null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")

@@ -1,7 +1,5 @@
 """DuckDB statements for the corpus queries whose results SQL can state. The tests compare the queries with them."""
 
-_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-
 EXACT_COPIES_SQL = r"""
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
     doc_id = min(doc_id) OVER copies AS kept, sha256(normal) AS text_sha256
@@ -9,11 +7,11 @@ FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ',
 WINDOW copies AS (PARTITION BY normal)
 """
 
-TEXT_COUNTS_SQL = rf"""
+TEXT_COUNTS_SQL = r"""
 WITH parts AS (
-    SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
-    FROM documents
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
 ), phrases AS (

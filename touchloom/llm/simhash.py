@@ -65,11 +65,12 @@ def find_near_copies(
 
     fingerprint = simhash(or_empty("text").cast("binary")).alias("fingerprint")
     with scratch_scope(docs.sparkSession) as keep:
-        rows = materialize(docs.select(*document_key(), fingerprint).withColumn("row_no", F.monotonically_increasing_id()))
+        rows = materialize(docs.select(*document_key(), fingerprint, F.monotonically_increasing_id().alias("row_no")))
         links = link_fingerprints(rows.select("fingerprint").distinct(), radius, bucket_fingerprints)
         grouped = materialize(with_components(rows, "fingerprint", links))
-        firsts = grouped.groupBy("component").agg(F.min(corpus_order("text_hash", "row_no")).alias("first"), F.count("*").alias("n"))
-        led = lookup_join(grouped, materialize(firsts.where("n > 1").drop("n")), ["component"], "left")
+        first = F.min(corpus_order("text_hash", "row_no")).alias("first")
+        groups = grouped.groupBy("component").agg(first, F.count("*").alias("members")).where("members > 1")
+        led = lookup_join(grouped, materialize(groups.drop("members")), ["component"], "left")
         return keep(
             led.selectExpr(
                 *DOCUMENT_KEY,
