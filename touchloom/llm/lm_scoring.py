@@ -8,7 +8,6 @@ large stays in its segments, and the probes travel to it instead, with the same
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from touchloom.llm.batches import SLICE_BYTES, as_lists, places_in_runs, run_starts, scrambled, starts_of, text_slices
+from touchloom.llm.batches import as_lists, places_in_runs, run_starts, scrambled, starts_of, text_slices
+from touchloom.llm.corpus import utf8_texts
 from touchloom.llm.count_filter import BITS_PER_ENTRY, build_segment, probe_counts, segment_of
-from touchloom.llm.text import or_empty
 from touchloom.sources.scratch import materialize
 
 ORDER = 2
@@ -32,7 +31,8 @@ MAX_CONTEXT_WEIGHT = 0.5
 HALF_TRUST_COUNT = 50
 
 _END = b" "
-_COUNTS_SCHEMA = "segment int, keys array<long>, counts array<long>"
+_SLICE_BYTES = 2 << 20
+_COUNTS_SCHEMA = "segment int, keys array<long>, counts array<int>"
 _SEGMENT_SCHEMA = "segment int, filter binary, tokens binary, token_counts binary, n_tokens long, n_distinct long"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -72,14 +72,14 @@ def train_ngram_model(
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, not {order}")
-    texts = _texts(docs).drop("doc_id")
+    texts = utf8_texts(docs).drop("doc_id")
     segments = _bytes_in(texts) * max(order - 1, 1) // segment_text_bytes + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             grams = _Grams(batch["text"], order)
             keys, counts = np.unique(np.concatenate([grams.whole(size) for size in range(order)]), return_counts=True)
-            yield _by_segment(keys, segments, counts=counts)
+            yield _by_segment(keys, segments, counts=counts.astype(np.int32))
 
     def build(segment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _merged_counts(batches)
@@ -111,7 +111,7 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROAD
     are ignored, and no rows give no rows.
     """
     scorer = _score_in_place if model.shape.size_in_bytes <= broadcast_bytes else _score_by_routing
-    return scorer(_texts(docs), model).withColumn("train_tokens", F.lit(model.shape.tokens).cast("long"))
+    return scorer(utf8_texts(docs), model).withColumn("train_tokens", F.lit(model.shape.tokens).cast("long"))
 
 
 def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -128,15 +128,19 @@ def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
         return found[0], found[1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_scores(batch, shape, lookup) for batch in text_slices(batches))
+        return (_scores(batch, shape, lookup) for batch in text_slices(batches, _SLICE_BYTES))
 
-    return texts.mapInArrow(score, _SCORE_SCHEMA)
+    try:
+        return materialize(texts.mapInArrow(score, _SCORE_SCHEMA))
+    finally:
+        for segment in shared.values():
+            segment.destroy()
 
 
 def _score_by_routing(texts: DataFrame, model: NgramModel) -> DataFrame:
     """Send the distinct keys of each chunk of texts to their segments, and score the chunk with the answers."""
     shape = model.shape
-    chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_bytes_in(texts) // SLICE_BYTES + 1))
+    chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_bytes_in(texts) // _SLICE_BYTES + 1))
     chunks = materialize(texts.withColumn("chunk", chunk))
 
     def ask(batch: pa.Table) -> pa.Table:
@@ -169,7 +173,8 @@ class _Segment:
         self._filter = np.frombuffer(row["filter"], np.uint64)
         # The added key is beyond all others and has no count, so every search lands on something.
         self._tokens = np.append(np.frombuffer(row["tokens"], np.uint64), np.uint64(2**64 - 1))
-        self._token_counts = np.append(np.frombuffer(row["token_counts"], np.int64), 0)
+        counts = np.append(np.frombuffer(row["token_counts"], np.int64), 0)
+        self._token_counts = counts.astype(np.min_scalar_type(counts.max()))
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of ``keys`` by the filter, and the exact counts of those that are single tokens."""
@@ -186,10 +191,11 @@ class _Grams:
     """
 
     def __init__(self, texts: pa.Array, order: int):
-        tokenized = [[*text.lower().split(), _END] for text in texts.to_pylist()]
-        self.lengths = np.array([len(tokens) for tokens in tokenized])
+        tokenized = ([*text.as_py().lower().split(), _END] for text in texts)
+        hashed = [np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens)) for tokens in tokenized]
+        self.lengths = np.array([len(hashes) for hashes in hashed])
         self._place = places_in_runs(self.lengths)
-        tokens = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(tokenized)), np.uint64, len(self._place))
+        tokens = np.concatenate(hashed)
         self.keys = [tokens | 1]
         for _ in range(1, order):
             self.keys.append(scrambled(scrambled(np.roll(self.keys[-1], 1)) + tokens) >> 1 << 1)
@@ -251,9 +257,5 @@ def _merged_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.nd
     return keys, counts
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
-
-
 def _bytes_in(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + len(_END))).first()[0] or 0
