@@ -8,15 +8,16 @@ Campaign names come from templates, so thousands can share a segment. A crowded
 joined, but split by the same principle, along the positions where its known texts differ. No candidate is
 lost, and the comparisons grow with the number of bucket members rather than with its square.
 
-Members of both sides travel in one table with the columns ``text``, ``label`` (null for wanted texts),
-``size`` (the length of the known texts in question) and ``bucket``.
+Only numbers travel through the buckets: a member has the ``id`` of its text, ``is_known``, the ``size`` of the known
+texts in question, its ``bucket``, and the span of positions outside which the bucket's known texts all agree. Texts
+are fetched to split a crowded bucket, and once for each distinct pair of candidates.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.operators.joins import skew_join, stack
-from touchloom.sources.scratch import materialize
+from touchloom.sources.scratch import materialize, scratch_scope
 
 # A bucket is crowded if joining it takes more comparisons per member than this.
 PAIRS_PER_MEMBER = 8
@@ -37,45 +38,58 @@ def nearest_known(
     ``wanted`` has distinct texts, and ``known`` distinct texts with a label each. No text is empty. Distances
     count code points, and ties take the least label. The last two arguments affect only the speed.
     """
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return _best(pairs.withColumn("distance", _distance(max_distance)).where("distance >= 0"))
-
-    members = _enter_buckets(_with_even_segments(wanted, known, max_distance))
-    matches = []
+    with scratch_scope(wanted.sparkSession) as keep:
+        texts = materialize(stack([known, wanted]).withColumn("id", F.monotonically_increasing_id()))
+        texts = texts.withColumn("is_known", F.isnotnull("label"))
+        unsettled, known = texts.where("NOT is_known"), texts.where("is_known")
+        equal = unsettled.select("id", "text").join(known.select("text", "label"), "text")
+        matches = [materialize(equal.withColumn("distance", F.lit(0)))]
+        # A smaller distance has far fewer candidates, and the texts that it settles need no wider search.
+        for distance in range(1, max_distance + 1):
+            unsettled = unsettled.join(matches[-1], "id", "left_anti")
+            pairs = _candidates(stack([known, unsettled]), distance, pairs_per_member, cheap_pairs)
+            matches.append(materialize(_least_labels_within(distance, pairs, texts)))
+        return keep(stack(matches).select("text", "label", "distance"))
+
+
+def _candidates(texts: DataFrame, max_distance: int, pairs_per_member: int, cheap_pairs: int) -> DataFrame:
+    """Pairs of a wanted ``id`` and a ``known_id``, among them every text's best match within ``max_distance``."""
+    members = _enter_buckets(_with_even_segments(texts, max_distance))
+    pairs = []
     while True:
         crowded = materialize(_crowded_buckets(members, pairs_per_member))
         if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= cheap_pairs:
-            return _best(stack([*matches, measured(_pairs(members))]))
-        matches.append(materialize(measured(_pairs(skew_join(members, crowded, ["bucket"], "left_anti")))))
-        regrouped = skew_join(members, crowded, ["bucket"]).selectExpr("text", "label", "size", "contents AS bucket")
-        members = materialize(regrouped.distinct())
-        matches.append(measured(_pairs_with_least_label(members)))
-        segments = materialize(_telling_segments(_known(members), max_distance))
-        members = _enter_buckets(skew_join(members, segments, ["bucket"]))
+            return stack([*pairs, _pairs(members)]).distinct()
+        pairs.append(_pairs(skew_join(members, crowded, ["bucket"], "left_anti")))
+        regrouped = skew_join(members, crowded, ["bucket"]).selectExpr("id", "size", "contents AS bucket").distinct()
+        spelt_out = materialize(skew_join(regrouped, texts, ["id"]))
+        pairs.append(_pairs_with_least_label(spelt_out))
+        spans = crowded.groupBy(F.col("contents").alias("bucket")).agg(*_common_span())
+        segments = _telling_segments(skew_join(spelt_out.where("is_known"), spans, ["bucket"]), max_distance)
+        members = _enter_buckets(skew_join(spelt_out, materialize(segments), ["bucket"]))
 
 
-def _best(matches: DataFrame) -> DataFrame:
-    best = matches.groupBy("text").agg(F.min(F.struct("distance", "label")).alias("best"))
-    return best.select("text", "best.label", "best.distance")
+def _least_labels_within(distance: int, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    known = texts.where("is_known").selectExpr("id AS known_id", "text AS known_text", "label")
+    wanted = texts.where("NOT is_known").select("id", "text")
+    near = skew_join(skew_join(pairs, known, ["known_id"]), wanted, ["id"]).where(_distance(distance) >= 0)
+    return near.groupBy("id", "text").agg(F.min("label").alias("label"), F.lit(distance).alias("distance"))
 
 
-def _with_even_segments(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
+def _with_even_segments(texts: DataFrame, max_distance: int) -> DataFrame:
     """Group the texts by the length of the known side, and cut that length into equal segments.
 
     Because these segments cover the whole text, it suffices to look for one that has no more edits before it
     than segments, and likewise after it.
     """
-    sizes = f"sequence(greatest(length(text) - {max_distance}, 1), length(text) + {max_distance})"
-    members = stack(
-        [
-            known.selectExpr("text", "label", "length(text) AS size"),
-            wanted.selectExpr("text", f"explode({sizes}) AS size"),
-        ]
-    )
+    reach = f"if(is_known, 0, {max_distance})"
+    sizes = f"sequence(greatest(length(text) - {reach}, 1), length(text) + {reach})"
+    members = texts.selectExpr("*", f"explode({sizes}) AS size")
     return members.selectExpr("*", f"explode(sequence(0, {max_distance})) AS segment").selectExpr(
         "*",
         "size AS bucket",
+        "0 AS span_start",
+        "size AS span_stop",
         f"int(size * segment DIV {max_distance + 1}) AS start",
         f"int(size * (segment + 1) DIV {max_distance + 1}) AS stop",
         f"{max_distance} AS edits",
@@ -85,18 +99,14 @@ def _with_even_segments(wanted: DataFrame, known: DataFrame, max_distance: int)
 
 
 def _enter_buckets(members: DataFrame) -> DataFrame:
-    """Move each member to the bucket of its segment: a known text as it is, a wanted one at every shift."""
+    """Store each member in the bucket of its segment: a known text as it is, a wanted one at every shift."""
     shift_after = "abs(length(text) - size - shift)"
-    return (
-        members.selectExpr("*", "explode(if(label IS NULL, sequence(-edits_before, edits_before), array(0))) AS shift")
+    bucket = "xxhash64(bucket, segment, substr(text, start + shift + 1, stop - start)) AS bucket"
+    return materialize(
+        members.selectExpr("*", "explode(if(is_known, array(0), sequence(-edits_before, edits_before))) AS shift")
         .where(f"{shift_after} <= least(edits_after, edits - abs(shift))")
         .where("start + shift >= 0 AND stop + shift <= length(text)")
-        .selectExpr(
-            "text",
-            "label",
-            "size",
-            "xxhash64(bucket, segment, substr(text, start + shift + 1, stop - start)) AS bucket",
-        )
+        .selectExpr("id", "is_known", "size", bucket, "span_start", "span_stop")
     )
 
 
@@ -105,14 +115,19 @@ def _crowded_buckets(members: DataFrame, pairs_per_member: int) -> DataFrame:
     return (
         members.groupBy("bucket")
         .agg(
-            F.expr("double(count(label)) * count_if(label IS NULL) AS pairs"),
-            F.expr("bit_xor(if(label IS NULL, 0, xxhash64(text))) AS contents"),
+            F.expr("double(count_if(is_known)) * count_if(NOT is_known) AS pairs"),
+            F.expr("bit_xor(if(is_known, xxhash64(id), 0)) AS contents"),
             F.count("*").alias("members"),
+            *_common_span(),
         )
         .where(F.col("pairs") > F.col("members") * pairs_per_member)
     )
 
 
+def _common_span() -> list[Column]:
+    return [F.max("span_start").alias("span_start"), F.min("span_stop").alias("span_stop")]
+
+
 def _telling_segments(known: DataFrame, max_distance: int) -> DataFrame:
     """Per bucket: disjoint segments that share out the positions at which its known texts differ.
 
@@ -123,9 +138,10 @@ def _telling_segments(known: DataFrame, max_distance: int) -> DataFrame:
     segments = max_distance + 1
     whole = Window.partitionBy("bucket")
     weight = F.greatest(F.ceil(F.col("deviating") * F.count("*").over(whole)), F.lit(segments))
+    symbols = "posexplode(split(substr(text, span_start + 1, span_stop - span_start), '')) AS (place, symbol)"
     return (
-        known.selectExpr("bucket", "posexplode(split(text, '')) AS (position, symbol)")
-        .groupBy("bucket", "position", "symbol")
+        known.selectExpr("bucket", "span_start", symbols)
+        .groupBy("bucket", F.expr("span_start + place AS position"), "symbol")
         .count()
         .groupBy("bucket", "position")
         .agg(F.expr("1 - max(count) / sum(count)").alias("deviating"))
@@ -136,13 +152,13 @@ def _telling_segments(known: DataFrame, max_distance: int) -> DataFrame:
         .groupBy("bucket", F.expr(f"before * {segments} DIV total").alias("segment"))
         .agg(F.min("position").alias("start"), (F.max("position") + 1).alias("stop"))
         .withColumns(dict.fromkeys(("edits", "edits_before", "edits_after"), F.lit(max_distance)))
+        .withColumns({"span_start": F.min("start").over(whole), "span_stop": F.max("stop").over(whole)})
     )
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    # The planner does not see that texts were multiplied into buckets, so it must not broadcast either side.
-    known = _known(members).selectExpr("bucket", "label", "text AS known_text")
-    return _wanted(members).join(known.hint("merge"), "bucket")
+    known = members.where("is_known").selectExpr("bucket", "id AS known_id")
+    return _wanted(members).join(known.hint("merge"), "bucket").drop("bucket")
 
 
 def _pairs_with_least_label(members: DataFrame) -> DataFrame:
@@ -150,10 +166,8 @@ def _pairs_with_least_label(members: DataFrame) -> DataFrame:
 
     The same edits then reach every known text of the bucket, so only the least label can win.
     """
-    least = F.min(F.struct("label", F.col("text").alias("known_text"))).alias("least")
-    return skew_join(
-        _wanted(members), _known(members).groupBy("bucket").agg(least).select("bucket", "least.*"), ["bucket"]
-    )
+    least = members.where("is_known").groupBy("bucket").agg(F.min_by("id", "label").alias("known_id"))
+    return skew_join(_wanted(members), least, ["bucket"]).drop("bucket")
 
 
 def _distance(max_distance: int) -> Column:
@@ -167,9 +181,5 @@ def _distance(max_distance: int) -> Column:
     return F.levenshtein(F.substr("text", start), F.substr("known_text", start), max_distance)
 
 
-def _known(members: DataFrame) -> DataFrame:
-    return members.where("label IS NOT NULL")
-
-
 def _wanted(members: DataFrame) -> DataFrame:
-    return members.where("label IS NULL").select("bucket", "text")
+    return members.where("NOT is_known").select("bucket", "id")
