@@ -46,7 +46,8 @@ def test_a_name_is_managed_only_if_its_id_is_listed(audit):
 
 def test_unreadable_names_are_grouped_by_shape(audit):
     names = orders("Net_US_204", "é春_x_7", "é春_x_7", "b 1", "a 22", "a_1_2", "x||")
-    assert audit(audits.undecoded_name_shapes, attribution=names) == bag(("a_a_9", 3, 2, "é春_x_7"), ("a 9", 2, 2, "a 22"))
+    shapes = audit(audits.undecoded_name_shapes, attribution=names)
+    assert shapes == bag(("a_a_9", 3, 2, "é春_x_7"), ("a 9", 2, 2, "a 22"))
 
 
 def test_managed_ids_are_unknown_unused_or_ambiguous(audit):
@@ -153,7 +154,8 @@ def test_every_attribution_row_gets_a_status_and_faulty_ones_are_quarantined(spa
 
 def test_rules_count_their_matches_and_what_earlier_rules_leave_them(audit):
     bing = {"channel_name": "Bing", "publisher_name": "radiotv", "channel_group": "Search", "channel_sub_group": "x"}
-    found = audit(audits.taxonomy_rule_coverage, ads=[bing, bing, {"channel_name": "fetchme"}, {"channel_name": "apple"}])
+    ads = [bing, bing, {"channel_name": "fetchme"}, {"channel_name": "apple"}]
+    found = audit(audits.taxonomy_rule_coverage, ads=ads)
     assert found.total() == 39
     assert {row for row in found if row[2]} == {
         *(("ad_subchannels", *counts) for counts in [(0, 1, 1), (1, 2, 2), (11, 1, 1)]),

@@ -17,7 +17,8 @@ def run(spark, tmp_path, monkeypatch):
 
 def test_refresh(spark, run, database):
     run(f"refresh channels --working-db {database} --publishing-db {database}_out --load-time 2024-07-01T02:00+02:00")
-    assert rows(spark.table(f"{database}_out.channel_dictionary"), "_etl_load_timestamp") == bag((datetime(2024, 7, 1),))
+    dictionary = spark.table(f"{database}_out.channel_dictionary")
+    assert rows(dictionary, "_etl_load_timestamp") == bag((datetime(2024, 7, 1),))
 
 
 def test_upsert(spark, run, database):

@@ -17,13 +17,14 @@ def january(day):
 
 
 def test_rows_end_change_and_return_as_signups_and_ads_arrive(spark, tmp_path):
-    stated = "g_1_1____acq"
+    stated, ad = "g_1_1____acq", {"campaign_name": "x"}
     folder = write_tables(
         tmp_path,
         attribution=[on_day(3, signup("p", "x")), on_day(5, signup("p", stated)), on_day(9, signup("q", "x"))],
-        ads=[on_day(1, {"campaign_name": "x"}), on_day(4, {"campaign_name": "x"}), on_day(7, {"objective_name": "ACQ"})],
+        ads=[on_day(1, ad), on_day(4, ad), on_day(7, {"objective_name": "ACQ"})],
     )
-    assert rows(campaign_history(spark, folder), "campaign_name", "parsed_publisher", "parsed_objective", "valid_from", "valid_to") == bag(
+    columns = ("campaign_name", "parsed_publisher", "parsed_objective", "valid_from", "valid_to")
+    assert rows(campaign_history(spark, folder), *columns) == bag(
         ("x", None, None, january(1), january(3)),
         ("x", None, "OTHERS", january(3), january(5)),
         ("x", "g", "OTHERS", january(5), january(7)),
@@ -38,7 +39,9 @@ def test_every_load_day_equals_a_refresh_of_that_day(spark, tmp_path):
     tables = awkward_tables(seed=5)
     history = campaign_history(spark, write_tables(tmp_path / "whole", **tables))
     for day in sorted({row["loaded_ts"].date() for row in tables["ads"] + tables["attribution"]}):
-        so_far = {name: [row for row in tables[name] if row["loaded_ts"].date() <= day] for name in ("ads", "attribution")}
+        so_far = {
+            name: [row for row in tables[name] if row["loaded_ts"].date() <= day] for name in ("ads", "attribution")
+        }
         state = history.where(f"valid_from <= '{day}' AND (valid_to IS NULL OR valid_to > '{day}')")
         folder = write_tables(tmp_path / str(day), **(tables | so_far))
         assert_matches_sql(state.drop("valid_from", "valid_to"), folder, CAMPAIGN_DICTIONARY_SQL)

@@ -39,7 +39,15 @@ NAVER_SUBCHANNELS = {
 # Search networks, whose channel spells out the sub-group, and networks with a fixed channel.
 SEARCH_NETWORKS = ("adwords", "bing", "admarketplace", "yandex", "apple")
 CHANNEL_NETWORKS = {
-    "Mass-Media": ("initiativeooh", "initiativeradio", "initiativetv", "omdcinema", "omdprint", "press", "latamoffline"),
+    "Mass-Media": (
+        "initiativeooh",
+        "initiativeradio",
+        "initiativetv",
+        "omdcinema",
+        "omdprint",
+        "press",
+        "latamoffline",
+    ),
     "Programmatic Display": ("mediamath",),
 }
 

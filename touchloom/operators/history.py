@@ -112,7 +112,8 @@ def _pools(claims: DataFrame) -> DataFrame:
 
 def _before_any(facts: DataFrame, subjects: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key of ``subjects`` or ``facts``, the days before its first fact."""
-    firsts = stack([facts.select(*key, "since"), subjects.select(*key)]).groupBy(*key).agg(F.min("since").alias("first"))
+    starts = stack([facts.select(*key, "since"), subjects.select(*key)])
+    firsts = starts.groupBy(*key).agg(F.min("since").alias("first"))
     return firsts.select(*key, *_days(_ALWAYS, F.ifnull("first", F.lit(_NEVER))))
 
 

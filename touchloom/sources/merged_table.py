@@ -173,7 +173,8 @@ class MergedTable:
         if len(few) > MAX_PUSHED_HASHES:
             hashes = addresses.select("group_hash").distinct()
             return skew_join(self._history_of_parts(addresses), hashes, ["group_hash"], "left_semi")
-        return self._history().where(" AND ".join(_is_among(name, [row[name] for row in few]) for name in self._address))
+        conditions = (_is_among(column, [row[column] for row in few]) for column in self._address)
+        return self._history().where(" AND ".join(conditions))
 
     def _current(self, history: DataFrame) -> DataFrame:
         return self._spark.sql(self._unretracted("{history}"), history=history)

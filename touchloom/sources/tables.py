@@ -191,7 +191,8 @@ def settle_swap(spark: SparkSession, table: str) -> None:
 def _database_at(spark: SparkSession, label: str, owner: str, folder: str) -> str:
     database = f"{label}_{hashlib.sha256(owner.encode()).hexdigest()[:12]}"
     if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": qualified(spark, folder)})
+        location = {"path": qualified(spark, folder)}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", location)
     return database
 
 
