@@ -1,46 +1,67 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the columns of their input. What a stage does with null, blank, repeated or no rows is stated by
-the operator that it calls.
+but the last return the columns of their input, whatever their names. Texts of any length are read whole, and no rows
+give no rows.
+
+As a script, it takes a folder with ``documents.parquet`` and a new folder for the packed sequences.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchloom.llm.corpus import read_documents
 from touchloom.llm.line_dedup import remove_repeated_lines
 from touchloom.llm.mixing import cycling_weights, mix_sources
-from touchloom.llm.packing import pack_pieces
+from touchloom.llm.packing import assemble_sequences, pack_pieces
 from touchloom.llm.quality_rules import filter_by_rules
 from touchloom.llm.queries import SOURCE_WEIGHT_CYCLE
 from touchloom.llm.simhash import drop_near_copies
 from touchloom.llm.tokenizing import cut_into_pieces
+from touchloom.session import build_session
 from touchloom.sources.scratch import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive, or far from the norm of their language and source."""
+    """Drop the documents that are too short, repetitive, or far from the norm of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and repeated rows share their verdict.
+    """
     return filter_by_rules(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one. Every row stays, even if its text ends up empty."""
+    """Remove the lines that nearly repeat an earlier one. Every row stays, even if its text ends up empty.
+
+    Null texts and blank lines are left alone. Null ids come last, and rows with one id and text are one document.
+    """
     return remove_repeated_lines(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. The empty texts are one such group."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and blank texts are one such group. Of repeated rows one stays, and a null id only if there is no other.
+    """
     return drop_near_copies(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh 1, 2, 3 in turn. A repeat has the id of its original."""
+    """Repeat or leave out documents until the sources weigh 1, 2, 3 in turn. A repeat has the id of its original.
+
+    The null source comes last, a null text has no words, and repeated rows each count and are taken equally often.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, repeats included, with its token ``ids``, ``sequence_id`` and ``offset``."""
+    """One row per piece of each row, repeats included, with its token ``ids``, ``sequence_id`` and ``offset``.
+
+    A null or empty text is the end id alone. Null ids are packed like any other, and equal lengths go by id.
+    """
     return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -66,3 +87,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope(spark) as keep:
                 docs = keep(stage(spark, docs, sf_dir))
         return keep_result(packing(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("input", help="folder with documents.parquet")
+    parser.add_argument("output", help="folder for the sequences; it must not exist yet")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, arguments.input)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, numbered, prose, stored_rows
-from tests.support import rows
+from tests.support import rows, settings
+from touchloom.llm import lm_scoring
 from touchloom.llm.count_filter import build_segment, probe_counts
 from touchloom.llm.lm_scoring import HALF_TRUST_COUNT, MAX_CONTEXT_WEIGHT, score_texts, train_ngram_model
 from touchloom.llm.queries import language_model_scores
@@ -55,9 +56,12 @@ def test_base_scores_of_the_sample_are_exact(spark, sample_folder):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_a_roomy_filter_gives_the_scores_of_plain_counters(spark, broadcast_bytes):
+def test_a_roomy_filter_gives_the_scores_of_plain_counters(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lm_scoring, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(lm_scoring, "_KEYS_PER_ANSWER", 100)
     texts = [prose(seed, seed, "ab", (1, 3)) for seed in range(60)]
-    model = train_ngram_model(corpus(spark, numbered(texts[:50])), 3, bits_per_entry=1000, segment_text_bytes=1000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model = train_ngram_model(corpus(spark, numbered(texts[:50])), 3, bits_per_entry=1000, segment_text_bytes=1000)
 
     def grams(text):
         padded = (None, *tokens_of(text))

@@ -108,3 +108,9 @@ def test_no_rows_and_oversized_pieces(spark, empty):
     assert not rows(pack_pieces(cut_into_pieces(empty)))
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id long, piece int, length long"), 10)
+
+
+def test_broken_characters_are_replaced(spark, tokenizer):
+    # A deliberately invalid byte between two letters.
+    pieces = cut_into_pieces(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text"))
+    assert rows(pieces, "ids") == bag((ids_of(tokenizer, "a\ufffdb").tobytes(),))

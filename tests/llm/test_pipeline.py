@@ -1,6 +1,7 @@
 """Each stage acts on what the stage before it kept. The documents are made up, with planted faults."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_DOCUMENTS, SCHEMA, arrow_corpus, document, prose
@@ -25,7 +26,7 @@ def test_planted_faults_go_and_clean_documents_are_packed(spark, tmp_path, monke
         return name, record
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [recorded(*stage) for stage in corpus_pipeline.STAGES])
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
     (filtered, deduplicated, distinct, mixed, _), columns = zip(*results.values(), strict=True)
 
     without_footer = [clean[0], *(document(n, prose(n, 80), source=source) for n, _, _, source, _ in clean[1:])]
@@ -34,4 +35,13 @@ def test_planted_faults_go_and_clean_documents_are_packed(spark, tmp_path, monke
     assert deduplicated == bag(*without_footer, *(document(n, "") for n in (201, 202, 203)))
     assert distinct == bag(*without_footer, document(201, ""))
     assert set(mixed) < set(distinct) and max(mixed.values()) == 2
-    assert rows(packed, "doc_id") == bag(*(row[:1] for row in mixed.elements()))
+    packed = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("explode(doc_ids)")
+    assert rows(packed) == bag(*(row[:1] for row in mixed.elements()))
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_no_rows(spark, odd, empty, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, odd, "")
+    assert rows(result) and (result.dtypes == odd.dtypes or stage is corpus_pipeline.best_fit_packing)
+    assert not rows(stage(spark, empty, ""))

@@ -31,8 +31,8 @@ def document_key() -> list[Column]:
 
 
 def utf8_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, the latter as bytes and empty instead of null."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
+    """Just ``doc_id`` and ``text``, the latter as bytes. Null is empty, and broken characters become U+FFFD."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).cast("binary").alias("text"))
 
 
 def corpus_order(*tie_breaks: Column | str) -> Column:

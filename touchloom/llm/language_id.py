@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.batches import as_lists, places_in_runs, run_starts, starts_of, text_slices
-from touchloom.llm.corpus import lookup_join
-from touchloom.llm.text import or_empty, words
+from touchloom.llm.corpus import lookup_join, utf8_texts
+from touchloom.llm.text import words
 from touchloom.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -65,7 +65,8 @@ def train_language_model(
     bounded sample: at most ``sample_documents`` rows, equally many per language, and ``sample_words`` consecutive
     words from a random place in each. Without any usable row, the model knows no language.
     """
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("lang", F.make_valid_utf8("text").alias("text"))
     with scratch_scope(docs.sparkSession):
         sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("documents")))
         languages = sorted(row.lang for row in sizes.take(MAX_LANGUAGES + 1))
@@ -102,10 +103,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Forward-backward keeps several numbers per word and language, so many languages mean smaller slices.
         for batch in text_slices(batches, (8 << 20) // max(len(shared.value.languages), 4)):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(shared.value, batch["text"])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(shared.value, batch["text"].cast("string"))})
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(predict, _PREDICTION_SCHEMA)
+    return utf8_texts(docs).mapInArrow(predict, _PREDICTION_SCHEMA)
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

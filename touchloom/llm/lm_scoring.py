@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from touchloom.llm.batches import as_lists, places_in_runs, run_starts, scrambled, starts_of, text_slices
-from touchloom.llm.corpus import utf8_texts
+from touchloom.llm.corpus import lookup_join, utf8_texts
 from touchloom.llm.count_filter import BITS_PER_ENTRY, build_segment, probe_counts, segment_of
-from touchloom.sources.scratch import materialize
+from touchloom.sources.scratch import materialize, scratch_scope
 
 ORDER = 2
 BROADCAST_MODEL_BYTES = 256 << 20
@@ -32,12 +32,14 @@ HALF_TRUST_COUNT = 50
 
 _END = b" "
 _SLICE_BYTES = 2 << 20
+_KEYS_PER_ANSWER = 2_000_000
 _COUNTS_SCHEMA = "segment int, keys array<long>, counts array<int>"
 _SEGMENT_SCHEMA = "segment int, filter binary, tokens binary, token_counts binary, n_tokens long, n_distinct long"
+_ANSWER_SCHEMA = "chunk long, keys array<long>, approximate array<double>, exact array<double>"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-# For sorted, distinct keys: their counts by the filter, and the exact counts of those that are single tokens.
-Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# For sorted, distinct keys: a row of their counts by the filter, and one with the exact counts of single tokens.
+Lookup = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,12 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROAD
     A null text is empty and has only its end token. Each row is scored on its own, whatever its id. Other columns
     are ignored, and no rows give no rows.
     """
-    scorer = _score_in_place if model.shape.size_in_bytes <= broadcast_bytes else _score_by_routing
-    return scorer(utf8_texts(docs), model).withColumn("train_tokens", F.lit(model.shape.tokens).cast("long"))
+    if model.shape.size_in_bytes <= broadcast_bytes:
+        scores = _score_in_place(utf8_texts(docs), model)
+    else:
+        with scratch_scope(docs.sparkSession) as keep:
+            scores = keep(_score_by_routing(utf8_texts(docs), model))
+    return scores.withColumn("train_tokens", F.lit(model.shape.tokens).cast("long"))
 
 
 def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -119,13 +125,13 @@ def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
     # One broadcast per segment, so that no process ever holds the model twice.
     shared = {row.segment: context.broadcast(_Segment(row.asDict())) for row in model.table.toLocalIterator()}
 
-    def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(keys: np.ndarray) -> np.ndarray:
         found = np.zeros((2, len(keys)))
         bounds = np.searchsorted(segment_of(keys, shape.segments), np.arange(shape.segments + 1))
         for number, segment in shared.items():
             own = slice(bounds[number], bounds[number + 1])
             found[:, own] = segment.value.lookup(keys[own])
-        return found[0], found[1]
+        return found
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_scores(batch, shape, lookup) for batch in text_slices(batches, _SLICE_BYTES))
@@ -156,14 +162,19 @@ def _score_by_routing(texts: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table({"chunk": asked["chunk"], "keys": keys, "approximate": approximate, "exact": exact})
 
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, *found = (answers[name].combine_chunks().flatten().to_numpy() for name in ("keys", "approximate", "exact"))
-        order = np.argsort(keys.view(np.uint64))
-        return pa.table(_scores(batch.combine_chunks().to_batches()[0], shape, lambda _: (found[0][order], found[1][order])))
+        keys, *found = (lists.combine_chunks().flatten().to_numpy() for lists in answers.drop_columns("chunk").columns)
+        in_key_order = np.array(found)[:, np.argsort(keys.view(np.uint64))]
+        return pa.table(_scores(batch.combine_chunks().to_batches()[0], shape, lambda _: in_key_order))
 
-    questions = chunks.groupBy("chunk").applyInArrow(ask, "segment int, keys array<long>, chunk long")
-    answer_schema = "chunk long, keys array<long>, approximate array<double>, exact array<double>"
-    answers = questions.groupBy("segment").cogroup(model.table.groupBy("segment")).applyInArrow(answer, answer_schema)
-    return chunks.groupBy("chunk").cogroup(materialize(answers).groupBy("chunk")).applyInArrow(score, _SCORE_SCHEMA)
+    questions = materialize(chunks.groupBy("chunk").applyInArrow(ask, "segment int, keys array<long>, chunk long"))
+    # Every chunk asks for the most frequent keys. Their segments are copied, and share the questions out.
+    copies = F.ceil(F.sum(F.size("keys")) / _KEYS_PER_ANSWER).alias("copies")
+    demand = materialize(questions.groupBy("segment").agg(copies))
+    asking = lookup_join(questions, demand, ["segment"]).withColumn("copy", F.expr("chunk % copies"))
+    serving = lookup_join(model.table, demand, ["segment"]).selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+    meetings = asking.groupBy("segment", "copy").cogroup(serving.drop("copies").groupBy("segment", "copy"))
+    answers = materialize(meetings.applyInArrow(answer, _ANSWER_SCHEMA))
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORE_SCHEMA)
 
 
 class _Segment:
@@ -248,13 +259,19 @@ def _by_segment(keys: np.ndarray, segments: int, **beside: np.ndarray) -> pa.Rec
 
 
 def _merged_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up partial counts batch by batch, so that memory follows a segment's distinct keys and not its input."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    """Add up partial counts as they pile up, so that memory follows a segment's distinct keys and not its input."""
+    keys, counts = [], []
+
+    def add_up() -> tuple[np.ndarray, np.ndarray]:
+        distinct, key_no = np.unique(np.concatenate(keys), return_inverse=True)
+        return distinct, np.bincount(key_no, np.concatenate(counts)).astype(np.int64)
+
     for batch in batches:
-        arrived = batch["keys"].flatten().to_numpy().view(np.uint64)
-        keys, key_no = np.unique(np.append(keys, arrived), return_inverse=True)
-        counts = np.bincount(key_no, np.append(counts, batch["counts"].flatten().to_numpy())).astype(np.int64)
-    return keys, counts
+        if keys and sum(map(len, keys)) > 2 * len(keys[0]):
+            keys, counts = ([total] for total in add_up())
+        keys.append(batch["keys"].flatten().to_numpy().view(np.uint64))
+        counts.append(batch["counts"].flatten().to_numpy())
+    return add_up()
 
 
 def _bytes_in(texts: DataFrame) -> int:
