@@ -61,10 +61,10 @@ def bag(*expected):
 
 
 def run_sql(folder, statement):
-    """The result of a DuckDB statement over the inputs in ``folder``."""
+    """The result of a DuckDB statement over the tables in ``folder``."""
     connection = duckdb.connect()
-    for table in INPUT_COLUMNS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.execute(statement)
 
 
