@@ -2,8 +2,9 @@
 
 A line is the set of its words. If the words of all lines are sorted rarest first, two similar lines must share one
 of their first few words, so only lines that meet on such a *prefix* word are compared (PPJoin: Xiao, Wang, Lin and
-Yu, 2008). Their lengths, the positions of that word, and a bitmap of all their words then rule out nearly every
-dissimilar pair without reading it. The rest are verified on the words themselves. No filter can lose a match.
+Yu, 2008). Their lengths, the positions of that word, and a bitmap of their rarer words then rule out nearly every
+dissimilar pair without reading it. No filter can lose a match. The rest are verified on all their words, each of
+which a 64-bit hash stands for.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchloom.llm.corpus import DOCUMENT_KEY, corpus_order, document_key, lookup_join, wrapped
 from touchloom.llm.text import bind, has_word, lines, words
-from touchloom.operators.joins import stack
+from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize, scratch_scope
 
 SIMILARITY = 0.8
@@ -25,7 +26,6 @@ _COUNT_SLOTS = 1 << 18
 _LEVEL_BITS = 7
 _LEVELS_PER_DOUBLING = 3
 _LEADERS_PER_CROWD = 8
-_PLACE = (*DOCUMENT_KEY, "line_no")
 _DIGEST = ("digest_high", "digest_low")
 _BITMAP = ("bitmap_low", "bitmap_high")
 _SUMMARY = ("line_id", "size", *_BITMAP)
@@ -38,7 +38,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.size("removed_lines") > 0, length).otherwise(F.col("row.n_chars")))
-    return cleaned.select(F.inline(F.array(row)))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def dedup_lines(
@@ -90,14 +90,21 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _commonness(docs: DataFrame) -> Column:
     """An array of fixed length that tells, by the low bits of a word's hash, how often the corpus uses the word.
 
+    An entry is a logarithmic level in the top bits of a long, ready to be put before the word's hash.
+
     Looking counts up in place saves joining every word of the corpus to them and regrouping it by line. Words
     that share a slot share their count, which is harmless: any order that all lines agree on keeps the join exact.
     """
     slots = docs.select(F.explode(words("text")).alias("word")).select(_slot(F.xxhash64("word")).alias("slot"))
     counts = stack([slots, docs.sparkSession.range(_COUNT_SLOTS, numPartitions=1).toDF("slot")]).groupBy("slot").count()
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(2**_LEVEL_BITS - 1)).cast("byte")
-    table = F.sort_array(F.collect_list(F.struct("slot", level.alias("level"))))["level"]
-    return materialize(counts.agg(table.alias("levels"))).scalar()
+    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(2**_LEVEL_BITS - 1))
+    by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", _LEVEL_BITS + 1) + level))
+    levels = F.transform(by_slot, lambda entry: F.shiftleft(entry, 63 - _LEVEL_BITS))
+    return materialize(counts.agg(levels.alias("levels"))).scalar()
+
+
+def _word_hashes() -> Column:
+    return F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
 
 
 def _slot(word_hash: Column) -> Column:
@@ -146,12 +153,10 @@ class _SimilarityJoin:
         short_prefix = self._threshold.index_prefix(F.col("size"))
         probes = _postings(flagged.where("NOT settled"), F.size("prefix"))
         index = _postings(flagged, F.when(F.col("settled"), F.size("prefix")).otherwise(short_prefix), "settled")
-        reach = F.least(F.expr("one.size - one.position"), F.expr("other.size - other.position"))
         plausible = (
             F.expr("other.settled OR other.size < one.size OR other.size = one.size AND other.line_id < one.line_id")
-            # At the first positions this is the length filter, and it tightens with every token that lies before.
-            & self._threshold.is_met(reach, F.col("one.size"), F.col("other.size"))
-            & self._bitmaps_allow()
+            & self._is_enough(F.expr("least(one.size - one.position, other.size - other.position)"))
+            & self._summaries_allow()
         )
         # Each pass joins a share of the tokens and frees its shuffle files, which bounds the disk in use.
         shares = (F.col("token") % passes == share for share in range(passes))
@@ -162,7 +167,8 @@ class _SimilarityJoin:
         """One row per distinct line: its first ``place``, its ``copies``, its ``_SUMMARY`` and its ``prefix``."""
 
         def rarest_first(word_hash: Column) -> Column:
-            level = F.shiftleft(F.col("commonness")[_slot(word_hash)].cast("long"), 63 - _LEVEL_BITS)
+            # Without the chance of a null, Spark sorts the tokens as plain numbers.
+            level = F.coalesce(F.get("commonness", _slot(word_hash)), F.lit(0))
             return level.bitwiseOR(F.shiftrightunsigned(word_hash, _LEVEL_BITS + 1))
 
         def bitmap(half: int) -> Column:
@@ -172,9 +178,8 @@ class _SimilarityJoin:
             own_tokens = F.filter("head", lambda token: token.bitwiseAND(64) == 64 * half)
             return F.aggregate(own_tokens, F.lit(0).cast("long"), toggle).alias(_BITMAP[half])
 
-        hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
         ordered = self.occurrences.withColumn("commonness", commonness).select(
-            "place", *_DIGEST, F.sort_array(F.transform(hashes, rarest_first)).alias("tokens")
+            "place", *_DIGEST, F.sort_array(F.transform(_word_hashes(), rarest_first)).alias("tokens")
         )
         size = F.size("tokens").cast("long")
         rarest = F.slice("tokens", 1, self._head_size(size))
@@ -191,8 +196,8 @@ class _SimilarityJoin:
         distinct = equal_lines.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         return distinct.withColumn("line_id", F.monotonically_increasing_id())
 
-    def _bitmaps_allow(self) -> Column:
-        """Whether the bitmaps of ``one`` and ``other`` leave room for enough overlap.
+    def _summaries_allow(self) -> Column:
+        """Whether the lengths and the bitmaps of ``one`` and ``other`` leave room for enough overlap.
 
         Each token of a line's *head*, its rarest part, flips one bit, so the heads differ in at least as many
         tokens as the bitmaps do in bits. Any further shared token lies beyond the head that ends first.
@@ -201,7 +206,11 @@ class _SimilarityJoin:
         heads = [self._head_size(size) for size in sizes]
         differing = sum(F.expr(f"bit_count(one.{half} ^ other.{half})") for half in _BITMAP)
         in_heads = F.shiftright(sum(heads) - differing, 1)
-        return self._threshold.is_met(in_heads + F.greatest(sizes[0] - heads[0], sizes[1] - heads[1]), *sizes)
+        beyond_heads = F.greatest(sizes[0] - heads[0], sizes[1] - heads[1])
+        return self._is_enough(F.least(*sizes)) & self._is_enough(in_heads + beyond_heads)
+
+    def _is_enough(self, overlap: Column) -> Column:
+        return self._threshold.is_met(overlap, F.col("one.size"), F.col("other.size"))
 
     def _head_size(self, size: Column) -> Column:
         return F.least(2 * self._threshold.probe_prefix(size), size.cast("int"))
@@ -214,30 +223,30 @@ class _SimilarityJoin:
         members = materialize(lookup_join(postings, crowds, ["token"]).groupBy(*_SUMMARY, "place").agg(largest_crowd))
         sections = members.groupBy("token", F.pmod(F.xxhash64("place"), F.lit(_LEADERS_PER_CROWD)))
         leaders = sections.agg(F.min(F.struct("place", *_SUMMARY)).alias("leader")).select("token", "leader.*")
-        return materialize(_pairs(members, leaders, F.expr("other.place < one.place") & self._bitmaps_allow()))
+        return materialize(_pairs(members, leaders, F.expr("other.place < one.place") & self._summaries_allow()))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The later line of each of these ``pairs`` that is similar. Only their lines are fetched from the corpus."""
-        ids = pairs.select(F.explode(F.array("one_id", "other_id")).alias("line_id"))
-        wanted = materialize(lookup_join(self.distinct.select("line_id", "place", *_DIGEST), ids, ["line_id"], "left_semi"))
-        if wanted.isEmpty():
-            return wanted.drop("place")
-        fetched = lookup_join(self.occurrences.select("place.*", "line"), wanted.select("*", "place.*"), _PLACE)
-        texts = materialize(fetched.select(*wanted.columns, "line").distinct())
+        if pairs.isEmpty():
+            return self.distinct.select("line_id", *_DIGEST).where("false")
+        ids = pairs.select(F.explode(F.array("one_id", "other_id")).alias("line_id")).distinct()
+        wanted = materialize(lookup_join(self.distinct.select("line_id", "place.*"), ids, ["line_id"], "left_semi"))
+        fetched = lookup_join(self.occurrences.select("*", "place.*"), wanted, wanted.drop("line_id").columns)
+        # A row that the corpus repeats yields its lines more than once.
+        sets = materialize(fetched.select("line_id", "place", *_DIGEST, _word_hashes().alias("words")).distinct())
 
         compared = pairs.distinct()
         for side in ("one", "other"):
-            named = texts.select(F.col("line_id").alias(f"{side}_id"), F.struct("*").alias(side))
-            compared = lookup_join(compared, named, [f"{side}_id"])
-        sets = compared.withColumns({f"{side}_words": F.array_distinct(words(f"{side}.line")) for side in ("one", "other")})
-        overlap = F.size(F.array_intersect("one_words", "other_words"))
-        similar = sets.where(self._threshold.is_met(overlap, F.size("one_words"), F.size("other_words")))
+            line = F.struct("*", F.size("words").alias("size")).alias(side)
+            compared = skew_join(compared, sets.select(F.col("line_id").alias(f"{side}_id"), line), [f"{side}_id"])
+        similar = compared.where(self._is_enough(F.size(F.array_intersect("one.words", "other.words"))))
         later = similar.selectExpr("if(one.place > other.place, one, other) AS later")
         return materialize(later.select("later.*").select("line_id", *_DIGEST).distinct())
 
 
 def _postings(summaries: DataFrame, prefix_length: Column, *carried: str) -> DataFrame:
-    return summaries.select(*_SUMMARY, *carried, F.posexplode(F.slice("prefix", 1, prefix_length)).alias("position", "token"))
+    tokens = F.posexplode(F.slice("prefix", 1, prefix_length)).alias("position", "token")
+    return summaries.select(*_SUMMARY, *carried, tokens)
 
 
 def _pairs(one: DataFrame, other: DataFrame, condition: Column) -> DataFrame:
