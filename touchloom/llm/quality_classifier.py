@@ -53,7 +53,7 @@ def describe_documents(docs: DataFrame) -> DataFrame:
 
     Only ``text`` is an input. For null and blank texts all statistics are 0. Each row is described on its own.
     """
-    return materialize(text_counts(docs, "doc_id").select("doc_id", F.array(*_statistics()).alias("statistics")))
+    return text_counts(docs, "doc_id").select("doc_id", F.array(*_statistics()).alias("statistics"))
 
 
 def train_quality_model(

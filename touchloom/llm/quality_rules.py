@@ -73,7 +73,7 @@ def judge_by_rules(
     other. Repeated rows each count and get the same verdict, and a value on a threshold passes. Other columns are
     ignored, and no rows give no rows.
     """
-    counts = materialize(text_counts(docs, *document_key(), *_GROUP))
+    counts = text_counts(docs, *document_key(), *_GROUP)
     judged = lookup_join(counts, adaptive_thresholds(counts, fence_spreads, min_group_documents), _GROUP, "left")
     ratios = text_ratios()
     outside = (

@@ -1,33 +1,36 @@
 """Counts and ratios that describe a whole text, for judging its quality."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.text import bind, has_word, lines, or_empty, words
+from touchloom.sources.scratch import materialize
 
 REPEAT_WINDOW_WORDS = 3
 
 # Characters that abound in markup, menus and spam, but are rare in prose.
 _SYMBOLS = "#*$%&|<>"
-# Most of any prose: white space, lower-case and caseless letters, and their marks.
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 
 def text_counts(docs: DataFrame, *carried: Column | str) -> DataFrame:
-    """The ``carried`` columns of each row, and these counts over its whole ``text``. A null text counts 0.
+    """Store the ``carried`` columns of each row with these counts over its whole ``text``. A null text counts 0.
 
     - ``n_words``, ``n_distinct_words``, and ``word_chars``: the code points in words.
     - ``n_repeat_words``: the words inside any window of three that occurs more than once.
     - ``n_lines`` with a word, and ``n_dup_lines``: those that equal an earlier line.
     - ``n_symbols``, ``n_capitals``, ``n_digits``, and ``n_signs``: all that is no letter, digit or white space.
     """
-    # A generator is evaluated once per row, whatever the optimizer does with the expressions around it.
-    parts = F.struct(
+    # Each step uses the arrays of the one before it several times, which keeps Spark from computing them again.
+    parts = docs.select(
+        F.struct(*carried).alias("carried"),
         words("text").alias("words"),
         F.filter(lines("text"), has_word).alias("lines"),
-        F.regexp_replace(or_empty("text"), _PLAIN, "").alias("unusual"),
+        F.regexp_replace(or_empty("text"), "[a-z ]+", "").alias("unusual"),
     )
-    return docs.select(*carried, F.inline(F.transform(F.array(parts), _counts)))
+    windowed = parts.withColumn("windows", _hashed_windows(F.col("words")))
+    return materialize(windowed.select("carried.*", *(count.cast("long").alias(name) for name, count in _counts().items())))
 
 
 def text_ratios() -> dict[str, Column]:
@@ -46,42 +49,53 @@ def text_ratios() -> dict[str, Column]:
     return {name: F.try_divide(part, whole) for name, (part, whole) in fractions.items()}
 
 
-def _counts(parts: Column) -> Column:
+def _counts() -> dict[str, Column]:
     def characters_left(removed: str) -> Column:
-        return F.length(F.regexp_replace(parts["unusual"], f"{removed}+", ""))
-
-    counts = {
-        "n_words": F.size(parts["words"]),
-        "n_distinct_words": F.size(F.array_distinct(parts["words"])),
-        "word_chars": F.length(F.concat_ws("", parts["words"])),
-        "n_repeat_words": _repeated_words(parts["words"]),
-        "n_lines": F.size(parts["lines"]),
-        "n_dup_lines": F.size(parts["lines"]) - F.size(F.array_distinct(parts["lines"])),
+        return F.length(F.regexp_replace("unusual", f"{removed}+", ""))
+
+    return {
+        "n_words": F.size("words"),
+        "n_distinct_words": F.size(F.array_distinct("words")),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")),
+        "n_lines": F.size("lines"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_symbols": characters_left(f"[^{_SYMBOLS}]"),
         "n_capitals": characters_left(r"\P{Lu}"),
         "n_digits": characters_left(r"\P{N}"),
-        "n_signs": characters_left(r"[\p{L}\p{N}]"),
+        "n_signs": characters_left(r"[\p{L}\p{M}\p{N}\s]"),
     }
-    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """Sorting brings equal windows together, which keeps the cost near linear in the length of the text."""
-    offsets = range(REPEAT_WINDOW_WORDS)
-    last_start = F.size(all_words) - REPEAT_WINDOW_WORDS
+def _hashed_windows(all_words: Column) -> Column:
+    """One long per window, with its hash above its start. They are sorted, which brings equal windows together."""
+
+    def entry(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(all_words, start)).cast("long"), 32) + start
+
+    last_start = F.greatest(F.size(all_words) - REPEAT_WINDOW_WORDS, F.lit(0))
+    return F.sort_array(F.transform(F.sequence(F.lit(0), last_start), entry))
+
+
+def _repeated_words(all_words: Column, windows: Column) -> Column:
+    """Only the few windows that share their hash are spelt out and compared by their words."""
+
+    def spelt_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(all_words, start)).alias("phrase"), start.alias("start"))
+
+    suspects = F.sort_array(F.transform(_with_twin(windows, lambda entry: F.shiftright(entry, 32)), spelt_out))
+    starts = bind(suspects, lambda ordered: _with_twin(ordered, lambda window: window["phrase"]))["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
+
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(all_words, start + offset) for offset in offsets))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def has_twin(item: Column, place: Column) -> Column:
+        return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["phrase"] == before["phrase"]) | (window["phrase"] == after["phrase"])
+    return F.filter(ordered, has_twin)
 
-        repeated = F.filter(ordered, has_twin)
-        places = F.transform(repeated, lambda window: F.array(*(window["start"] + offset for offset in offsets)))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window_at))
-    return F.when(last_start > 0, bind(windows, covered)).otherwise(0)
+def _window(all_words: Column, start: Column) -> list[Column]:
+    return [F.get(all_words, start + offset if offset else start) for offset in range(REPEAT_WINDOW_WORDS)]
