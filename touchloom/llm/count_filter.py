@@ -9,7 +9,7 @@ The filter is cut into *segments* by ranges of keys. Each is built by one task a
 
 import numpy as np
 
-from touchloom.llm.batches import places_in_runs, scrambled, starts_of
+from touchloom.llm.batches import places_in_runs, scrambled
 
 BITS_PER_ENTRY = 14
 

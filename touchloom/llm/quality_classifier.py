@@ -124,8 +124,8 @@ def _statistics() -> list[Column]:
 
 def _fourier_map(examples: DataFrame, size: int, bandwidth: float, seed: int) -> FourierMap:
     columns = [F.col("statistics")[place] for place in range(len(_statistics()))]
-    summary = examples.agg(*(F.array(*(F.zeroifnull(of(column)) for column in columns)) for of in (F.avg, F.stddev_pop)))
-    mean, deviation = map(np.array, summary.first())
+    summaries = (F.array(*(F.zeroifnull(of(column)) for column in columns)) for of in (F.avg, F.stddev_pop))
+    mean, deviation = map(np.array, examples.agg(*summaries).first())
     scale = bandwidth * np.where(deviation > 1e-9, deviation, 1)
     return FourierMap(mean, np.random.default_rng(seed).normal(size=(len(mean), size // 2)) / scale[:, np.newaxis])
 

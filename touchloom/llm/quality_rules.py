@@ -99,10 +99,11 @@ def adaptive_thresholds(counts: DataFrame, fence_spreads: float, min_group_docum
     fences = materialize(_fences(merged, ["widened", *_GROUP], fence_spreads))
     trusted = fences.where((F.col("documents") >= min_group_documents) | (F.col("widened") == len(_GROUP)))
 
-    groups = fences.where("widened = 0").select(F.struct(*_GROUP).alias("group"), F.explode(F.lit([0, 1, 2])).alias("widened"))
-    wishes = groups.selectExpr("*", "if(widened < 2, group.lang, NULL) AS lang", "if(widened < 1, group.source, NULL) AS source")
-    offers = lookup_join(wishes, trusted, ["widened", *_GROUP])
-    return materialize(offers.groupBy("group").agg(F.min_by("limits", "widened").alias("limits")).select("group.*", "limits"))
+    groups = fences.where("widened = 0").select(F.struct(*_GROUP).alias("group"))
+    own_and_wider = "stack(3, 0, group.lang, group.source, 1, group.lang, NULL, 2) AS (widened, lang, source)"
+    offers = lookup_join(groups.selectExpr("group", own_and_wider), trusted, ["widened", *_GROUP])
+    narrowest = offers.groupBy("group").agg(F.min_by("limits", "widened").alias("limits"))
+    return materialize(narrowest.select("group.*", "limits"))
 
 
 def quantile_sketches(counts: DataFrame) -> DataFrame:

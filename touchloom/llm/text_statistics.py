@@ -30,7 +30,8 @@ def text_counts(docs: DataFrame, *carried: Column | str) -> DataFrame:
         F.regexp_replace(or_empty("text"), "[a-z ]+", "").alias("unusual"),
     )
     windowed = parts.withColumn("windows", _hashed_windows(F.col("words")))
-    return materialize(windowed.select("carried.*", *(count.cast("long").alias(name) for name, count in _counts().items())))
+    counts = (count.cast("long").alias(name) for name, count in _counts().items())
+    return materialize(windowed.select("carried.*", *counts))
 
 
 def text_ratios() -> dict[str, Column]:
