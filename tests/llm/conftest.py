@@ -1,12 +1,27 @@
 """The corpora that every operator must cope with."""
 
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 from tests.llm.corpora import ODD_DOCUMENTS, corpus
 from tests.support import settings
 from touchloom.llm import corpus as corpus_module
 
 
+@pytest.fixture(autouse=True)
+def broadcasts_are_plain_data(monkeypatch):
+    """Local workers can import the library, but executors on a cluster need not."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"touchloom" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture
 def odd(spark):
     """Null and repeated ids, null, blank and long texts, repeated rows, and columns with clashing names."""

@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need the third-party packages but not this one.
+# Task code travels with the job, so executors need the third-party packages but not this one. Broadcasts are
+# pickled differently, and must hold no class of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -98,12 +98,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. A tie goes to the first language by name. Each row is judged on its own, whatever its id. Other
     columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = LanguageModel(**shared.value)
         # Forward-backward keeps several numbers per word and language, so many languages mean smaller slices.
-        for batch in text_slices(batches, (8 << 20) // max(len(shared.value.languages), 4)):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(shared.value, batch["text"].cast("string"))})
+        for batch in text_slices(batches, (8 << 20) // max(len(own.languages), 4)):
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_predict(own, batch["text"].cast("string"))})
 
     return utf8_texts(docs).mapInArrow(predict, _PREDICTION_SCHEMA)
 

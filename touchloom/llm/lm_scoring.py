@@ -123,14 +123,14 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROAD
 def _score_in_place(texts: DataFrame, model: NgramModel) -> DataFrame:
     shape, context = model.shape, texts.sparkSession.sparkContext
     # One broadcast per segment, so that no process ever holds the model twice.
-    shared = {row.segment: context.broadcast(_Segment(row.asDict())) for row in model.table.toLocalIterator()}
+    shared = {row.segment: context.broadcast(_unpacked(row.asDict())) for row in model.table.toLocalIterator()}
 
     def lookup(keys: np.ndarray) -> np.ndarray:
         found = np.zeros((2, len(keys)))
         bounds = np.searchsorted(segment_of(keys, shape.segments), np.arange(shape.segments + 1))
         for number, segment in shared.items():
             own = slice(bounds[number], bounds[number + 1])
-            found[:, own] = segment.value.lookup(keys[own])
+            found[:, own] = _look_up(keys[own], *segment.value)
         return found
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +157,7 @@ def _score_by_routing(texts: DataFrame, model: NgramModel) -> DataFrame:
         keys = asked["keys"].combine_chunks()
         found = np.zeros((2, len(keys.flatten())))
         for row in stored.to_pylist():
-            found[:] = _Segment(row).lookup(keys.flatten().to_numpy().view(np.uint64))
+            found = _look_up(keys.flatten().to_numpy().view(np.uint64), *_unpacked(row))
         approximate, exact = (as_lists(counts, keys.value_lengths().to_numpy()) for counts in found)
         return pa.table({"chunk": asked["chunk"], "keys": keys, "approximate": approximate, "exact": exact})
 
@@ -177,22 +177,20 @@ def _score_by_routing(texts: DataFrame, model: NgramModel) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORE_SCHEMA)
 
 
-class _Segment:
-    """One row of a model's table, ready to be probed."""
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The filter, the sorted single tokens and their counts in one row of a model's table."""
+    # The added key is beyond all others and has no count, so every search lands on something.
+    tokens = np.append(np.frombuffer(row["tokens"], np.uint64), np.uint64(2**64 - 1))
+    counts = np.append(np.frombuffer(row["token_counts"], np.int64), 0)
+    return np.frombuffer(row["filter"], np.uint64), tokens, counts.astype(np.min_scalar_type(counts.max()))
 
-    def __init__(self, row: dict):
-        self._filter = np.frombuffer(row["filter"], np.uint64)
-        # The added key is beyond all others and has no count, so every search lands on something.
-        self._tokens = np.append(np.frombuffer(row["tokens"], np.uint64), np.uint64(2**64 - 1))
-        counts = np.append(np.frombuffer(row["token_counts"], np.int64), 0)
-        self._token_counts = counts.astype(np.min_scalar_type(counts.max()))
 
-    def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The counts of ``keys`` by the filter, and the exact counts of those that are single tokens."""
-        exact, single = np.zeros(len(keys)), np.flatnonzero(_is_single(keys))
-        places = np.searchsorted(self._tokens, keys[single])
-        exact[single] = self._token_counts[places] * (self._tokens[places] == keys[single])
-        return probe_counts(self._filter, keys), exact
+def _look_up(keys: np.ndarray, words: np.ndarray, tokens: np.ndarray, token_counts: np.ndarray) -> np.ndarray:
+    """A ``Lookup`` within one segment."""
+    exact, single = np.zeros(len(keys)), np.flatnonzero(_is_single(keys))
+    places = np.searchsorted(tokens, keys[single])
+    exact[single] = token_counts[places] * (tokens[places] == keys[single])
+    return np.array([probe_counts(words, keys), exact])
 
 
 class _Grams:
