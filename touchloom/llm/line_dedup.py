@@ -60,8 +60,8 @@ def dedup_lines(
         join = _SimilarityJoin(docs, _Threshold(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio()))
         # Of equal lines only the first stays, and not even that one if it follows a similar line.
         repeated = join.distinct.where("copies > 1").select(*_DIGEST, F.col("place").alias("spared"))
-        doomed = stack([repeated, join.later_lines(crowd_lines, join_passes).select(*_DIGEST)])
-        removed = lookup_join(join.occurrences.drop("line"), doomed, _DIGEST).where("NOT place <=> spared")
+        doomed = materialize(stack([repeated, join.later_lines(crowd_lines, join_passes).select(*_DIGEST)]))
+        removed = lookup_join(_occurrences(docs).drop("line"), doomed, _DIGEST).where("NOT place <=> spared")
         line_numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
         removals = keep(removed.select("place.*").groupBy(*DOCUMENT_KEY).agg(line_numbers))
 
@@ -136,7 +136,7 @@ class _SimilarityJoin:
     """The self-join of the distinct lines of a corpus."""
 
     def __init__(self, docs: DataFrame, threshold: _Threshold):
-        self.occurrences = _occurrences(docs)
+        self._docs = docs
         self._threshold = threshold
         self.distinct = materialize(self._summaries(_commonness(docs)))
 
@@ -178,9 +178,9 @@ class _SimilarityJoin:
             own_tokens = F.filter("head", lambda token: token.bitwiseAND(64) == 64 * half)
             return F.aggregate(own_tokens, F.lit(0).cast("long"), toggle).alias(_BITMAP[half])
 
-        ordered = self.occurrences.withColumn("commonness", commonness).select(
-            "place", *_DIGEST, F.sort_array(F.transform(_word_hashes(), rarest_first)).alias("tokens")
-        )
+        occurrences = _occurrences(self._docs).withColumn("commonness", commonness)
+        tokens = F.sort_array(F.transform(_word_hashes(), rarest_first))
+        ordered = occurrences.select("place", *_DIGEST, tokens.alias("tokens"))
         size = F.size("tokens").cast("long")
         rarest = F.slice("tokens", 1, self._head_size(size))
         head = F.transform(rarest, lambda token: token.bitwiseAND(2**31 - 1).cast("int"))
@@ -231,7 +231,8 @@ class _SimilarityJoin:
             return self.distinct.select("line_id", *_DIGEST).where("false")
         ids = pairs.select(F.explode(F.array("one_id", "other_id")).alias("line_id")).distinct()
         wanted = materialize(lookup_join(self.distinct.select("line_id", "place.*"), ids, ["line_id"], "left_semi"))
-        fetched = lookup_join(self.occurrences.select("*", "place.*"), wanted, wanted.drop("line_id").columns)
+        holders = lookup_join(self._docs.select(*document_key(), "text"), wanted, DOCUMENT_KEY, "left_semi")
+        fetched = lookup_join(_occurrences(holders).select("*", "place.*"), wanted, wanted.drop("line_id").columns)
         # A row that the corpus repeats yields its lines more than once.
         sets = materialize(fetched.select("line_id", "place", *_DIGEST, _word_hashes().alias("words")).distinct())
 

@@ -32,8 +32,8 @@ def lines(text: Column | str) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    """Whether the text holds anything but white space."""
-    return text.rlike(r"\S")
+    """Whether the text holds anything but white space. Its first character usually tells."""
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def single_spaced(text: Column | str) -> Column:
