@@ -51,6 +51,13 @@ def test_lines_around_the_threshold_equal_brute_force(spark, without_broadcasts,
     assert rows(found, "row.doc_id", "text") == by_brute_force(documents, similarity)
 
 
+def test_spare_white_space_is_no_word(spark):
+    # Counting the gap between two spaces as a word would part the first pair, at 4/5, and join the second, at 7/9.
+    texts = ["a b c d", " a  b c d e\r", " k l m n o p q r", "k l m n o p q\v\fs "]
+    found = dedup_lines(corpus(spark, numbered(texts)))
+    assert rows(found, "row.doc_id", "text") == bag((0, texts[0]), (1, ""), (2, texts[2]), (3, texts[3]))
+
+
 def test_odd_rows_and_no_rows(spark, empty):
     documents = [document(0, prose(8, 60)), *ODD_DOCUMENTS]
     expected = list(documents)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.corpus import DOCUMENT_KEY, corpus_order, document_key, lookup_join, wrapped
-from touchloom.llm.text import bind, has_word, lines, words
+from touchloom.llm.text import bind, has_word, line_parts, lines
 from touchloom.operators.joins import skew_join, stack
 from touchloom.sources.scratch import materialize, scratch_scope
 
@@ -28,6 +28,7 @@ _LEVELS_PER_DOUBLING = 3
 _LEADERS_PER_CROWD = 8
 _DIGEST = ("digest_high", "digest_low")
 _BITMAP = ("bitmap_low", "bitmap_high")
+_BITMAP_BITS = 64 * len(_BITMAP)
 _SUMMARY = ("line_id", "size", *_BITMAP)
 
 
@@ -95,7 +96,9 @@ def _commonness(docs: DataFrame) -> Column:
     Looking counts up in place saves joining every word of the corpus to them and regrouping it by line. Words
     that share a slot share their count, which is harmless: any order that all lines agree on keeps the join exact.
     """
-    slots = docs.select(F.explode(words("text")).alias("word")).select(_slot(F.xxhash64("word")).alias("slot"))
+    all_lines = docs.select(F.explode(lines("text")).alias("line"))
+    words = all_lines.select(F.explode(line_parts(F.col("line"))).alias("word")).where(F.octet_length("word") > 0)
+    slots = words.select(_slot(F.xxhash64("word")).alias("slot"))
     counts = stack([slots, docs.sparkSession.range(_COUNT_SLOTS, numPartitions=1).toDF("slot")]).groupBy("slot").count()
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(2**_LEVEL_BITS - 1))
     by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", _LEVEL_BITS + 1) + level))
@@ -104,7 +107,9 @@ def _commonness(docs: DataFrame) -> Column:
 
 
 def _word_hashes() -> Column:
-    return F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
+    """The distinct hashes of the words of ``line``."""
+    hashes = F.transform(line_parts(F.col("line")), lambda part: F.xxhash64(part))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _slot(word_hash: Column) -> Column:
@@ -168,30 +173,25 @@ class _SimilarityJoin:
 
         def rarest_first(word_hash: Column) -> Column:
             # Without the chance of a null, Spark sorts the tokens as plain numbers.
-            level = F.coalesce(F.get("commonness", _slot(word_hash)), F.lit(0))
+            level = F.coalesce(F.col("commonness")[_slot(word_hash)], F.lit(0))
             return level.bitwiseOR(F.shiftrightunsigned(word_hash, _LEVEL_BITS + 1))
 
-        def bitmap(half: int) -> Column:
+        def bitmap(head: Column, half: int) -> Column:
+            own_bits = F.array(*(F.expr(f"{int(bit // 64 == half)}L << {bit % 64}") for bit in range(_BITMAP_BITS)))
+
             def toggle(bits: Column, token: Column) -> Column:
-                return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
+                return bits.bitwiseXOR(own_bits[token.bitwiseAND(_BITMAP_BITS - 1)])
 
-            own_tokens = F.filter("head", lambda token: token.bitwiseAND(64) == 64 * half)
-            return F.aggregate(own_tokens, F.lit(0).cast("long"), toggle).alias(_BITMAP[half])
+            return F.aggregate(head, F.lit(0).cast("long"), toggle).alias(_BITMAP[half])
 
         occurrences = _occurrences(self._docs).withColumn("commonness", commonness)
         tokens = F.sort_array(F.transform(_word_hashes(), rarest_first))
         ordered = occurrences.select("place", *_DIGEST, tokens.alias("tokens"))
         size = F.size("tokens").cast("long")
-        rarest = F.slice("tokens", 1, self._head_size(size))
-        head = F.transform(rarest, lambda token: token.bitwiseAND(2**31 - 1).cast("int"))
-        summaries = ordered.select("place", *_DIGEST, size.alias("size"), head.alias("head")).select(
-            "place",
-            *_DIGEST,
-            "size",
-            bitmap(0),
-            bitmap(1),
-            F.slice("head", 1, self._threshold.probe_prefix(F.col("size"))).alias("prefix"),
-        )
+        bitmaps = (bitmap(F.slice("tokens", 1, self._head_size(size)), half) for half in range(len(_BITMAP)))
+        rarest = F.slice("tokens", 1, self._threshold.probe_prefix(size))
+        prefix = F.transform(rarest, lambda token: token.bitwiseAND(2**31 - 1)).cast("array<int>")
+        summaries = ordered.select("place", *_DIGEST, size.alias("size"), *bitmaps, prefix.alias("prefix"))
         equal_lines = summaries.groupBy(*_DIGEST, "size", *_BITMAP, "prefix")
         distinct = equal_lines.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         return distinct.withColumn("line_id", F.monotonically_increasing_id())

@@ -20,10 +20,18 @@ def or_empty(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The words of the text, in order. A null text has none."""
     text = or_empty(text)
+    return F.array_remove(_split_on_white_space(text, F.replace(text, F.lit("\n"), F.lit(" "))), "")
+
+
+def line_parts(line: Column) -> Column:
+    """The words of a text without line feeds, and an empty part wherever white space has no word beside it."""
+    return _split_on_white_space(line, line)
+
+
+def _split_on_white_space(text: Column, on_one_line: Column) -> Column:
     # Splitting on one character is twice as fast as on a pattern, and most texts allow it.
     unusual = reduce(or_, map(text.contains, "\t\v\f\r"))
-    plainly_split = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
-    return F.array_remove(F.when(unusual, F.split(text, r"\s")).otherwise(plainly_split), "")
+    return F.when(unusual, F.split(text, r"\s")).otherwise(F.split(on_one_line, " "))
 
 
 def lines(text: Column | str) -> Column:
