@@ -9,6 +9,7 @@ import pytest
 from tests.support import bag, order, rows, run_sql, write_tables
 from touchloom.operators.components import with_components
 from touchloom.operators.nearest_text import nearest_known
+from touchloom.operators.single_edits import BLOCK_SIZES, single_edit_links
 from touchloom.plans import matching
 from touchloom.plans.campaigns_sql import TOUCHES_SQL
 
@@ -93,6 +94,18 @@ def test_spelling_clusters(spark, folder):
     assert rows(matching.campaign_spelling_clusters(spark, folder)) == bag(*expected)
 
 
+def test_long_texts_are_linked_by_single_edits_at_the_borders_of_blocks(spark):
+    stem = "".join(random.Random(3).choices("abcdefgé", k=2 * BLOCK_SIZES[0]))
+    places = [0, *(size + step for size in BLOCK_SIZES for step in (-1, 0)), len(stem) - 1, len(stem)]
+    edits = [("x", 0), ("x", 1), ("", 1)]
+    near = {stem, *(stem[:at] + added + stem[at + dropped :] for at, (added, dropped) in product(places, edits))}
+    far = {f"y{stem[:size]}z{stem[size:]}y" for size in BLOCK_SIZES}
+    texts = dict(enumerate([*near, *far]))
+    links = rows(single_edit_links(spark.createDataFrame(list(texts.items()), "id int, text string")))
+    found = {frozenset(cluster) for cluster in clusters_of(texts, links).values()}
+    assert found == {frozenset(range(len(near))), *(frozenset([number]) for number in range(len(near), len(texts)))}
+
+
 def test_overlap_clusters(spark, folder):
     claims = defaultdict(set)
     for origin, identity, name in read_names(folder)[0]:

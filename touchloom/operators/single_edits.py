@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from touchloom.operators.joins import skew_join
 
-# Texts are first compared with this many positions blanked at once, which rules out most positions cheaply.
-BLOCK = 8
+# Texts are cut into blocks of each of these sizes in turn. They are first compared with a whole block of the last
+# size blanked at once, which rules out most positions cheaply.
+BLOCK_SIZES = (32_768, 2_048, 128, 8)
 
 
 def single_edit_links(texts: DataFrame) -> DataFrame:
@@ -34,21 +35,19 @@ def single_edit_links(texts: DataFrame) -> DataFrame:
 
 
 def _blanked_blocks(texts: DataFrame) -> DataFrame:
-    """Each block of each text as ``piece``, with a 128-bit digest of the text around it.
+    """Each smallest block of each text as ``piece``, with a 128-bit digest of the text around it.
 
     A text appears in two roles: as it is, and as a longer text that is ``missing`` a code point in the block.
+    A block extends the digest of the larger block that holds it, so it hashes only that one's part of a long text.
     """
-    return (
-        texts.selectExpr("id", "text", "explode(array(0, 1)) AS missing")
-        .selectExpr("*", f"explode(sequence(0, length(text) + missing - 1, {BLOCK})) AS start")
-        .selectExpr(
+    blocks = texts.selectExpr("id", "text AS piece", "0 AS surroundings", "explode(array(0, 1)) AS missing")
+    for size in BLOCK_SIZES:
+        around = f"surroundings, left(piece, start), substr(piece, start + 1 + {size} - missing)"
+        blocks = blocks.selectExpr("*", f"explode(sequence(0, length(piece) + missing - 1, {size})) AS start")
+        blocks = blocks.selectExpr(
             "id",
             "missing",
-            "left(text, start) AS head",
-            f"substr(text, start + 1, {BLOCK} - missing) AS piece",
-            f"substr(text, start + 1 + {BLOCK} - missing) AS tail",
-        )
-        .selectExpr(
-            "id", "missing", "piece", "struct(xxhash64(1, head, tail), xxhash64(2, head, tail)) AS surroundings"
+            f"struct(xxhash64(1, {around}), xxhash64(2, {around})) AS surroundings",
+            f"substr(piece, start + 1, {size} - missing) AS piece",
         )
-    )
+    return blocks
