@@ -93,9 +93,11 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, plan):
     assert "skew=true" not in plan(plain)
 
 
-def test_a_salted_join_spreads_the_product_of_one_key(spark):
-    left, right = (spark.range(300).selectExpr("1 AS key", "20 AS salts", f"id AS {side}") for side in "ab")
-    with settings(spark, SPLIT_EARLY):
+@pytest.mark.parametrize("tuning", [{"spark.sql.shuffle.partitions": "32"}, SPLIT_EARLY], ids=["usual", "split_early"])
+def test_a_salted_join_spreads_the_product_of_one_key(spark, tuning):
+    # The key is computed from the rows, as a real one is. The planner would drop a constant from the join.
+    left, right = (spark.range(300).selectExpr("id DIV 300 AS key", "20 AS salts", f"id AS {side}") for side in "ab")
+    with settings(spark, tuning):
         pairs = salted_join(left, right, ["key"])
         assert set(rows(pairs, "a", "b").values()) == {1}
         per_task = rows(pairs, F.spark_partition_id())

@@ -33,9 +33,12 @@ def salted_join(spread: DataFrame, copied: DataFrame, keys: Sequence[str]) -> Da
     Adaptive execution judges skew by input size and would miss those. Here both sides carry a column
     ``salts``, equal within a key: the key's rows of ``spread`` are dealt over that many shuffle keys, and its
     rows of ``copied`` go to each of them. The planner cannot foresee the copies, so it must not broadcast.
+    The number of partitions is stated, or adaptive execution would merge these small inputs into one task again.
     """
+    partitions = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = spread.selectExpr("*", "pmod(xxhash64(*), salts) AS _salt")
-    copies = copied.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS _salt")
+    copies = copied.selectExpr("* EXCEPT (salts)", "explode(sequence(0L, salts - 1)) AS _salt")
+    dealt, copies = (side.repartition(partitions, *keys, "_salt") for side in (dealt, copies))
     return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
