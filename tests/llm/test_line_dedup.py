@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, document, numbered, prose, stored_rows, with_clashing, words_of
 from tests.support import bag, rows
+from touchloom.llm import line_dedup
 from touchloom.llm.line_dedup import dedup_lines, remove_repeated_lines
 from touchloom.llm.queries import deduplicated_lines
 
@@ -68,3 +69,22 @@ def test_odd_rows_and_no_rows(spark, empty):
     assert cleaned.dtypes == docs.dtypes
     assert rows(cleaned) == bag(*with_clashing(expected))
     assert not rows(remove_repeated_lines(empty))
+
+
+def test_a_loose_crowd_does_not_pair_up_with_itself(spark, monkeypatch):
+    # Made-up lines that agree in all their rare words. Few pairs are similar, so the earliest lines settle few.
+    generator, rare, common = random.Random(1), [f"r{n}" for n in range(30)], [f"c{n}" for n in range(36)]
+    crowd = [" ".join(rare + generator.sample(common, 20)) for _ in range(300)]
+    documents = numbered([*crowd, "\n".join([" ".join(common)] * 900)])
+    listed, list_pairs = [], line_dedup._pairs
+
+    def counted(*arguments):
+        pairs = list_pairs(*arguments)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_pairs", counted)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_BLOCK", 64)
+    found = dedup_lines(corpus(spark, documents))
+    assert rows(found, "row.doc_id", "text") == by_brute_force(documents, 0.8)
+    assert sum(listed) < 10 * len(crowd)

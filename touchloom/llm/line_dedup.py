@@ -149,24 +149,28 @@ class _SimilarityJoin:
         """The ``line_id`` and digest of each distinct line that is similar to an earlier one.
 
         One match settles a line's fate. Crowds of near copies are settled first, against a few of their earliest
-        members, and settled lines then only wait to be found. That keeps a crowd from pairing up with itself.
+        members and then among themselves. Their lines then only wait to be found by lines outside the crowds.
+        That keeps a crowd from pairing up with itself.
         """
-        settled = self._verified(self._crowd_pairs(crowd_lines))
-        flags = settled.select("line_id", F.lit(True).alias("settled"))
-        flagged = lookup_join(self.distinct, flags, ["line_id"], "left").withColumn("settled", F.isnotnull("settled"))
+        with_leaders = self._crowd_pairs(crowd_lines)
+        crowded = self._lines_of(with_leaders)
+        settled = self._verified(with_leaders, crowded)
+        stragglers = self._stragglers(crowded, settled)
+        flags = crowded.select("line_id", F.lit(True).alias("crowded"))
+        flagged = lookup_join(self.distinct, flags, ["line_id"], "left").withColumn("crowded", F.isnotnull("crowded"))
 
         short_prefix = self._threshold.index_prefix(F.col("size"))
-        probes = _postings(flagged.where("NOT settled"), F.size("prefix"))
-        index = _postings(flagged, F.when(F.col("settled"), F.size("prefix")).otherwise(short_prefix), "settled")
+        probes = _postings(flagged.where("NOT crowded"), F.size("prefix"))
+        index = _postings(flagged, F.when(F.col("crowded"), F.size("prefix")).otherwise(short_prefix), "crowded")
         plausible = (
-            F.expr("other.settled OR other.size < one.size OR other.size = one.size AND other.line_id < one.line_id")
-            & self._is_enough(F.expr("least(one.size - one.position, other.size - other.position)"))
+            F.expr("other.crowded OR other.size < one.size OR other.size = one.size AND other.line_id < one.line_id")
+            & self._positions_allow()
             & self._summaries_allow()
         )
         # Each pass joins a share of the tokens and frees its shuffle files, which bounds the disk in use.
         shares = (F.col("token") % passes == share for share in range(passes))
         pairs = stack(materialize(_pairs(probes.where(share), index.where(share), plausible)) for share in shares)
-        return stack([settled, self._verified(pairs)])
+        return stack([settled, stragglers, self._verified(pairs, self._lines_of(pairs))])
 
     def _summaries(self, commonness: Column) -> DataFrame:
         """One row per distinct line: its first ``place``, its ``copies``, its ``_SUMMARY`` and its ``prefix``."""
@@ -196,6 +200,10 @@ class _SimilarityJoin:
         distinct = equal_lines.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         return distinct.withColumn("line_id", F.monotonically_increasing_id())
 
+    def _positions_allow(self) -> Column:
+        """Whether ``one`` and ``other`` have enough tokens left, if the one they meet on is the first they share."""
+        return self._is_enough(F.expr("least(one.size - one.position, other.size - other.position)"))
+
     def _summaries_allow(self) -> Column:
         """Whether the lengths and the bitmaps of ``one`` and ``other`` leave room for enough overlap.
 
@@ -225,22 +233,55 @@ class _SimilarityJoin:
         leaders = sections.agg(F.min(F.struct("place", *_SUMMARY)).alias("leader")).select("token", "leader.*")
         return materialize(_pairs(members, leaders, F.expr("other.place < one.place") & self._summaries_allow()))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The later line of each of these ``pairs`` that is similar. Only their lines are fetched from the corpus."""
+    def _stragglers(self, crowded: DataFrame, settled: DataFrame) -> DataFrame:
+        """The ``crowded`` lines that no leader has ``settled``, but that are similar to some earlier crowded line.
+
+        The words are compared inside a semi join, which lists no pairs and stops at a line's first match. The lines
+        of a token are dealt into blocks, which bounds what a task holds, and an unsettled line visits each block.
+        """
+        if crowded.isEmpty():
+            return settled
+        members = lookup_join(self.distinct, crowded.select("line_id", "words"), ["line_id"])
+        flags = settled.select("line_id", F.lit(True).alias("settled"))
+        members = materialize(lookup_join(members, flags, ["line_id"], "left").withColumn("open", F.isnull("settled")))
+        postings = _postings(members, F.size("prefix"), "place", *_DIGEST, "prefix", "words", "open")
+        tokens = postings.groupBy("token").agg(F.count("*").alias("lines"), F.bool_or("open").alias("wanted"))
+        blocks = F.ceil(F.col("lines") / _LINES_PER_BLOCK).alias("blocks")
+        wanted = materialize(tokens.where("wanted AND lines > 1").select("token", blocks))
+        postings = lookup_join(postings, wanted, ["token"]).withColumn("rarer", F.slice("prefix", 1, F.col("position")))
+
+        one = postings.where("open").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).alias("one")
+        other = postings.withColumn("block", F.expr("pmod(xxhash64(line_id), blocks)")).alias("other")
+        plausible = F.expr("other.place < one.place") & self._positions_allow() & self._summaries_allow()
+        # Two lines are compared only where they meet first.
+        similar = plausible & ~F.arrays_overlap("one.rarer", "other.rarer") & self._words_agree()
+        same_block = F.expr("one.token = other.token AND one.block = other.block")
+        found = one.join(other.hint("merge"), same_block & similar, "left_semi")
+        return materialize(found.select("line_id", *_DIGEST).distinct())
+
+    def _lines_of(self, pairs: DataFrame) -> DataFrame:
+        """The lines that occur in ``pairs``, with their ``words``. Only they are fetched from the corpus."""
         if pairs.isEmpty():
-            return self.distinct.select("line_id", *_DIGEST).where("false")
+            return self.distinct.select("line_id", "place", *_DIGEST, F.array().alias("words")).where("false")
         ids = pairs.select(F.explode(F.array("one_id", "other_id")).alias("line_id")).distinct()
         wanted = materialize(lookup_join(self.distinct.select("line_id", "place.*"), ids, ["line_id"], "left_semi"))
         holders = lookup_join(self._docs.select(*document_key(), "text"), wanted, DOCUMENT_KEY, "left_semi")
         fetched = lookup_join(_occurrences(holders).select("*", "place.*"), wanted, wanted.drop("line_id").columns)
         # A row that the corpus repeats yields its lines more than once.
-        sets = materialize(fetched.select("line_id", "place", *_DIGEST, _word_hashes().alias("words")).distinct())
+        return materialize(fetched.select("line_id", "place", *_DIGEST, _word_hashes().alias("words")).distinct())
+
+    def _words_agree(self) -> Column:
+        return self._is_enough(F.size(F.array_intersect("one.words", "other.words")))
 
+    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The later line of each of these ``pairs`` that is similar, by the words of their lines in ``sets``."""
+        if pairs.isEmpty():
+            return self.distinct.select("line_id", *_DIGEST).where("false")
         compared = pairs.distinct()
         for side in ("one", "other"):
             line = F.struct("*", F.size("words").alias("size")).alias(side)
             compared = skew_join(compared, sets.select(F.col("line_id").alias(f"{side}_id"), line), [f"{side}_id"])
-        similar = compared.where(self._is_enough(F.size(F.array_intersect("one.words", "other.words"))))
+        similar = compared.where(self._words_agree())
         later = similar.selectExpr("if(one.place > other.place, one, other) AS later")
         return materialize(later.select("later.*").select("line_id", *_DIGEST).distinct())
 
