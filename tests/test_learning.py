@@ -138,3 +138,13 @@ def test_proposals_decode_held_out_names_that_have_no_ads(spark, planted_folder)
 
 def test_nothing_is_discovered_in_empty_tables(spark, empty_folder):
     assert learning.discover_naming_conventions(spark, empty_folder).isEmpty()
+
+
+def test_scores_are_added_up_only_after_they_reach_their_case(spark, capsys):
+    model = spark.createDataFrame([("", "A", 0), ("", "B", 0), ("x", "B", 10**6)], ["feature", "label", "score"])
+    cases = spark.createDataFrame([(1, ["x"]), (2, ["y"])], ["number", "features"])
+    predicted = naive_bayes.predict(cases, model, ["number"])
+    predicted.explain()
+    _, _, before_meeting = capsys.readouterr().out.rpartition("hashpartitioning(number")
+    assert "Join" in before_meeting and "Aggregate" not in before_meeting
+    assert rows(predicted) == bag((1, "B", 1 / (1 + math.exp(-1))), (2, "A", 0.5))

@@ -44,8 +44,10 @@ def predict(cases: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame
 
     ``key`` identifies a case. Ties take the least label, and an empty model gives nulls.
     """
+    # Scores go to their case before they are added up, or the task of a common feature would hold a sum per case.
     return (
         skew_join(cases.selectExpr(*key, _EACH_FEATURE), model, ["feature"], "left")
+        .repartition(*key)
         .groupBy(*key, "label")
         .agg(F.sum("score").alias("score"))
         .withColumn("lag", F.max("score").over(Window.partitionBy(*key)) - F.col("score"))
