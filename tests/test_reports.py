@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from tests.support import NEW_YEAR, bag, order, rows, signup, write_tables
+from touchloom.operators import acquisitions
 from touchloom.plans import audits, reports
 
 
@@ -116,3 +117,22 @@ def test_the_earliest_then_the_freshest_then_the_least_signup_wins_a_person(spar
         ("fresh", None, "Others", None, None, 2),
         ("tied", "cm1-", "Promo", "fb", "OTHERS", 3),
     )
+
+
+def test_signups_without_a_name_are_kept_out_of_the_join_by_name(spark, database, tmp_path, monkeypatch):
+    names = {"named": "z_1_2", "null": None, "empty": ""}
+    folder = write_tables(
+        tmp_path,
+        attribution=[signup(person, name) for person, name in names.items()],
+        riders=[{"user_uuid": person} for person in names],
+    )
+    joined, join = [], acquisitions.skew_join
+
+    def recorded(signups, *arguments):
+        joined.append(rows(signups, "entity_id"))
+        return join(signups, *arguments)
+
+    monkeypatch.setattr(acquisitions, "skew_join", recorded)
+    found = rows(reports.signup_acquisitions(spark, folder, database), "entity_id", "objective", "candidates")
+    assert found == bag(("named", "OTHERS", 1), ("null", None, 1), ("empty", None, 1))
+    assert joined == [bag(("named",))]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchloom.functions.campaign_names import ATTRIBUTES, without_tracking
 from touchloom.operators.channels import normalise, raw_signup_labels
 from touchloom.operators.decoding import name_attributes
-from touchloom.operators.joins import skew_join
+from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.touches import SIGNUP_ORIGINS, named, tracked_name
 from touchloom.sources.scratch import materialize
 
@@ -30,7 +30,9 @@ def first_signups(
     distinct_signups = labelled.groupBy(*_PERSON, "signup_ts", "event_uuid", name, *_LABELS)
     signups = materialize(distinct_signups.agg(F.max("loaded_ts").alias("loaded_ts")))
     attributes = name_attributes(named(signups), managed_campaigns, vocabulary)
-    candidates = skew_join(signups, attributes, ["cleaned_campaign"], "left")
+    # Signups without a name have nothing to look up, and the join would send them all to one task.
+    nameless = signups.where("cleaned_campaign IS NULL")
+    candidates = stack([skew_join(named(signups), attributes, ["cleaned_campaign"], "left"), nameless])
 
     precedence = F.struct(*_nulls_last("signup_ts"), -F.unix_micros("loaded_ts"), *_nulls_last(*_DETAILS))
     return (
