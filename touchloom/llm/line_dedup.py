@@ -26,6 +26,7 @@ _COUNT_SLOTS = 1 << 18
 _LEVEL_BITS = 7
 _LEVELS_PER_DOUBLING = 3
 _LEADERS_PER_CROWD = 8
+_LINES_PER_BLOCK = 16_384
 _DIGEST = ("digest_high", "digest_low")
 _BITMAP = ("bitmap_low", "bitmap_high")
 _BITMAP_BITS = 64 * len(_BITMAP)
