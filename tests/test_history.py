@@ -3,7 +3,9 @@
 from datetime import date, timedelta
 
 from tests.awkward_tables import awkward_tables
-from tests.support import NEW_YEAR, assert_matches_sql, bag, rows, signup, write_tables
+from tests.support import NEW_YEAR, assert_matches_sql, bag, frame, rows, signup, write_tables
+from touchloom.operators.history import dictionary_history
+from touchloom.operators.touches import select_touches
 from touchloom.plans.campaigns import campaign_history
 from touchloom.plans.campaigns_sql import CAMPAIGN_DICTIONARY_SQL
 
@@ -45,3 +47,17 @@ def test_every_load_day_equals_a_refresh_of_that_day(spark, tmp_path):
         state = history.where(f"valid_from <= '{day}' AND (valid_to IS NULL OR valid_to > '{day}')")
         folder = write_tables(tmp_path / str(day), **(tables | so_far))
         assert_matches_sql(state.drop("valid_from", "valid_to"), folder, CAMPAIGN_DICTIONARY_SQL)
+
+
+def test_versions_are_whole_runs_without_regrouping_the_joined_rows(spark, capsys):
+    ads = [on_day(day, {"campaign_name": "x", "billing_type": {4: "cpc", 8: "cpm"}.get(day)}) for day in range(1, 12)]
+    touches = select_touches(frame(spark, "attribution", [on_day(6, signup("p", "x"))]))
+    history = dictionary_history(touches, frame(spark, "ads", ads), frame(spark, "managed_campaigns"))
+    history.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert rows(history, "origin", "dma_billing", "valid_from", "valid_to") == bag(
+        ("dma", None, january(1), january(4)),
+        ("dma", "cpc", january(4), january(6)),
+        ("rider", "cpc", january(6), january(8)),
+        ("rider", "cpm", january(8), None),
+    )

@@ -41,8 +41,9 @@ def dictionary_history(signup_touches: DataFrame, ads: DataFrame, managed_campai
     metadata = stack([rollups, _before_any(rollups, claims, name)])
     with_signups = _on_shared_days(skew_join(campaigns, _as_other(metadata), name))
     ads_only = _on_shared_days(skew_join(rollups, _as_other(_before_any(claims, rollups, name)), name))
+    # Both sides of each join are whole runs already, so the days that they share are a whole run too.
     versions = stack([with_signups, ads_only.drop(*name).withColumn("origin", F.lit(AD_ORIGIN))])
-    return _unbroken_runs(versions).select(
+    return versions.select(
         *dictionary_columns(),
         "origin",
         F.date_from_unix_date("since").alias("valid_from"),
@@ -51,13 +52,20 @@ def dictionary_history(signup_touches: DataFrame, ads: DataFrame, managed_campai
 
 
 def _dated_rollups(ads: DataFrame) -> DataFrame:
-    """Each campaign's ad metadata as of each day on which it got an ad. A window holds one row per day."""
+    """Each version of a campaign's ad metadata, once. A window holds one row per day.
+
+    A running minimum or maximum never goes back to an earlier value, so a version holds for one unbroken run.
+    """
     days = named_ads(ads).groupBy(F.col("campaign_name").alias("dma_campaign"), _load_day().alias("since"))
     daily = days.agg(*(winner(field).alias(column) for field, (column, winner) in ROLLUP_FIELDS.items()))
     so_far = Window.partitionBy("dma_campaign").orderBy("since")
-    return daily.withColumns(
-        {column: winner(column).over(so_far) for column, winner in ROLLUP_FIELDS.values()}
-        | {"until": F.lead("since", default=_NEVER).over(so_far), "cleaned_campaign": F.col("dma_campaign")}
+    metadata = F.struct(*(column for column, _ in ROLLUP_FIELDS.values()))
+    return (
+        daily.withColumns({column: winner(column).over(so_far) for column, winner in ROLLUP_FIELDS.values()})
+        .withColumn("unchanged", metadata.eqNullSafe(F.lag(metadata).over(so_far)))
+        .where("NOT unchanged")
+        .drop("unchanged")
+        .withColumns({"until": F.lead("since", default=_NEVER).over(so_far), "cleaned_campaign": F.col("dma_campaign")})
     )
 
 
