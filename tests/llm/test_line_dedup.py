@@ -88,3 +88,21 @@ def test_a_loose_crowd_does_not_pair_up_with_itself(spark, monkeypatch):
     found = dedup_lines(corpus(spark, documents))
     assert rows(found, "row.doc_id", "text") == by_brute_force(documents, 0.8)
     assert sum(listed) < 10 * len(crowd)
+
+
+def test_lines_of_far_apart_sizes_never_meet(spark, monkeypatch):
+    # Made-up lines that share their rarest word. Those of 15 and 17 words are similar, but lie in different bands.
+    common = [f"c{n}" for n in range(200)]
+    texts = [" ".join(["rare", *common[: size - 1]]) for size in (3, 15, 17, 100)]
+    documents = numbered([*texts, "\n".join([" ".join(common)] * 20)])
+    met, list_pairs = set(), line_dedup._pairs
+
+    def recorded(one, other, condition):
+        meetings = one.alias("one").join(other.alias("other"), "token").where("one.size != other.size")
+        met.update(map(tuple, meetings.where("200 NOT IN (one.size, other.size)")["one.size", "other.size"].collect()))
+        return list_pairs(one, other, condition)
+
+    monkeypatch.setattr(line_dedup, "_pairs", recorded)
+    found = dedup_lines(corpus(spark, documents))
+    assert rows(found, "row.doc_id", "text") == by_brute_force(documents, 0.8)
+    assert met == {(17, 15)}

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from touchloom.llm.corpus import DOCUMENT_KEY, corpus_order, document_key, lookup_join, wrapped
 from touchloom.llm.text import bind, has_word, line_parts, lines
 from touchloom.operators.joins import skew_join, stack
-from touchloom.sources.scratch import materialize, scratch_scope
+from touchloom.sources.scratch import materialize, scratch_scope, temporary_settings
 
 SIMILARITY = 0.8
 CROWD_LINES = 128
 JOIN_PASSES = 2
 
 _COUNT_SLOTS = 1 << 18
+# Spark counts in a fast table until that is full, and by default it has room for only a quarter of the slots.
+_ROOM_FOR_ALL_SLOTS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_COUNT_SLOTS.bit_length())}
 _LEVEL_BITS = 7
 _LEVELS_PER_DOUBLING = 3
 _LEADERS_PER_CROWD = 8
@@ -104,7 +106,8 @@ def _commonness(docs: DataFrame) -> Column:
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(2**_LEVEL_BITS - 1))
     by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", _LEVEL_BITS + 1) + level))
     levels = F.transform(by_slot, lambda entry: F.shiftleft(entry, 63 - _LEVEL_BITS))
-    return materialize(counts.agg(levels.alias("levels"))).scalar()
+    with temporary_settings(docs.sparkSession, _ROOM_FOR_ALL_SLOTS):
+        return materialize(counts.agg(levels.alias("levels"))).scalar()
 
 
 def _word_hashes() -> Column:
@@ -133,6 +136,14 @@ class _Threshold:
         slack = size * (self.total - self.shared)
         return F.call_function("div", slack, F.lit(self.total + self.shared)).cast("int") + 1
 
+    def shortest_match(self, size: Column) -> Column:
+        """A similar line has at least this many tokens."""
+        return size - self.probe_prefix(size) + 1
+
+    def longest_match(self, size: Column, position: Column) -> Column:
+        """A similar line has at most this many tokens, if it shares none before ``position``."""
+        return F.call_function("div", (size - position) * (self.total + self.shared), F.lit(self.shared)) - size
+
     def is_met(self, overlap: Column, one_size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are similar if they have this ``overlap``."""
         return overlap.cast("long") * (self.total + self.shared) >= (one_size + other_size).cast("long") * self.shared
@@ -160,9 +171,15 @@ class _SimilarityJoin:
         flags = crowded.select("line_id", F.lit(True).alias("crowded"))
         flagged = lookup_join(self.distinct, flags, ["line_id"], "left").withColumn("crowded", F.isnotnull("crowded"))
 
-        short_prefix = self._threshold.index_prefix(F.col("size"))
-        probes = _postings(flagged.where("NOT crowded"), F.size("prefix"))
-        index = _postings(flagged, F.when(F.col("crowded"), F.size("prefix")).otherwise(short_prefix), "crowded")
+        size = F.col("size")
+        short_prefix = self._threshold.index_prefix(size)
+        shortest = F.when(F.col("crowded"), self._threshold.shortest_match(size)).otherwise(size)
+        longest = self._threshold.longest_match(size, F.col("position"))
+        # A line looks only in its own band of sizes, and is entered in each band that could hold a match for it.
+        banded = flagged.withColumn("band", _band(shortest))
+        probes = _postings(banded.where("NOT crowded"), F.size("prefix"), "band")
+        index = _postings(banded, F.when(F.col("crowded"), F.size("prefix")).otherwise(short_prefix), "crowded", "band")
+        index = index.withColumn("band", F.explode(F.sequence("band", _band(longest))))
         plausible = (
             F.expr("other.crowded OR other.size < one.size OR other.size = one.size AND other.line_id < one.line_id")
             & self._positions_allow()
@@ -170,7 +187,8 @@ class _SimilarityJoin:
         )
         # Each pass joins a share of the tokens and frees its shuffle files, which bounds the disk in use.
         shares = (F.col("token") % passes == share for share in range(passes))
-        pairs = stack(materialize(_pairs(probes.where(share), index.where(share), plausible)) for share in shares)
+        sides = ((_by_band(probes.where(share)), _by_band(index.where(share))) for share in shares)
+        pairs = stack(materialize(_pairs(one, other, plausible)) for one, other in sides)
         return stack([settled, stragglers, self._verified(pairs, self._lines_of(pairs))])
 
     def _summaries(self, commonness: Column) -> DataFrame:
@@ -193,10 +211,13 @@ class _SimilarityJoin:
         tokens = F.sort_array(F.transform(_word_hashes(), rarest_first))
         ordered = occurrences.select("place", *_DIGEST, tokens.alias("tokens"))
         size = F.size("tokens").cast("long")
-        bitmaps = (bitmap(F.slice("tokens", 1, self._head_size(size)), half) for half in range(len(_BITMAP)))
-        rarest = F.slice("tokens", 1, self._threshold.probe_prefix(size))
+        # The head is cut in a step of its own. Inside the functions below, each cut would first copy the whole line.
+        head = F.slice("tokens", 1, self._head_size(size))
+        heads = ordered.select("place", *_DIGEST, size.alias("size"), head.alias("head"))
+        bitmaps = (bitmap(F.col("head"), half) for half in range(len(_BITMAP)))
+        rarest = F.slice("head", 1, self._threshold.probe_prefix(F.col("size")))
         prefix = F.transform(rarest, lambda token: token.bitwiseAND(2**31 - 1)).cast("array<int>")
-        summaries = ordered.select("place", *_DIGEST, size.alias("size"), *bitmaps, prefix.alias("prefix"))
+        summaries = heads.select("place", *_DIGEST, "size", *bitmaps, prefix.alias("prefix"))
         equal_lines = summaries.groupBy(*_DIGEST, "size", *_BITMAP, "prefix")
         distinct = equal_lines.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         return distinct.withColumn("line_id", F.monotonically_increasing_id())
@@ -268,8 +289,9 @@ class _SimilarityJoin:
         wanted = materialize(lookup_join(self.distinct.select("line_id", "place.*"), ids, ["line_id"], "left_semi"))
         holders = lookup_join(self._docs.select(*document_key(), "text"), wanted, DOCUMENT_KEY, "left_semi")
         fetched = lookup_join(_occurrences(holders).select("*", "place.*"), wanted, wanted.drop("line_id").columns)
-        # A row that the corpus repeats yields its lines more than once.
-        return materialize(fetched.select("line_id", "place", *_DIGEST, _word_hashes().alias("words")).distinct())
+        # A row that the corpus repeats yields its lines more than once. They are cheaper to shuffle as text.
+        once = fetched.select("line_id", "place", *_DIGEST, "line").distinct()
+        return materialize(once.withColumn("words", _word_hashes()).drop("line"))
 
     def _words_agree(self) -> Column:
         return self._is_enough(F.size(F.array_intersect("one.words", "other.words")))
@@ -292,6 +314,15 @@ def _postings(summaries: DataFrame, prefix_length: Column, *carried: str) -> Dat
     return summaries.select(*_SUMMARY, *carried, tokens)
 
 
+def _band(size: Column) -> Column:
+    return F.log2(size).cast("int")
+
+
+def _by_band(postings: DataFrame) -> DataFrame:
+    """Give a token another value in each ``band``. Spark sorts by one key much faster than by two."""
+    return postings.withColumn("token", F.col("token").bitwiseXOR(F.col("band")))
+
+
 def _pairs(one: DataFrame, other: DataFrame, condition: Column) -> DataFrame:
     """The distinct pairs of lines that meet on a token and pass ``condition``. Adaptive execution splits hot tokens."""
     met = one.alias("one").join(other.alias("other").hint("merge"), F.expr("one.token = other.token") & condition)

@@ -61,17 +61,18 @@ def _write(frame: DataFrame, scope: list[str] | None) -> DataFrame:
     path = new_scratch_path(spark)
     if scope is not None:
         scope.append(path)
-    with _write_settings(spark):
+    with temporary_settings(spark, _WRITE_SETTINGS):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def _write_settings(spark: SparkSession) -> Iterator[None]:
-    before = {key: own for key, wanted in _WRITE_SETTINGS.items() if (own := spark.conf.get(key)) != wanted}
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the session these ``settings`` inside the block, and its own again after it."""
+    before = {key: own for key, wanted in settings.items() if (own := spark.conf.get(key)) != wanted}
     try:
         for key in before:
-            spark.conf.set(key, _WRITE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():
