@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, settings
+from tests.support import bag, frame, rows, rows_read, settings, signup
+from touchloom.operators.campaign_tables import campaign_dictionary, signup_campaigns
 from touchloom.operators.channels import ACCOUNT_KEY
 from touchloom.operators.joins import salted_join, skew_join
 from touchloom.plans import audits, campaigns, channels, estimates, reports
@@ -122,3 +123,19 @@ def test_a_batch_of_signups_moves_to_the_accounts(spark, sample_folder, tmp_path
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         text = plan(label_sightings(inputs.read("attribution"), accounts))
     assert "Bucketed: true" in text and not re.search(r"Exchange\nInput.*mega_region", text)
+
+
+def test_the_dictionary_reads_each_working_table_once(spark, database):
+    signups = [signup(str(person), "both") for person in range(100)]
+    signups += [signup(None, "no ads"), signup("p", "||"), signup("q", None)]
+    ads = [{"campaign_name": name} for name in ("both", "ads only", "ads only", "", None)]
+    records = {"attribution": signups * 2, "ads": ads, "managed_campaigns": []}
+    inputs = Inputs(spark, {table: frame(spark, table, content) for table, content in records.items()})
+    resolved = campaigns.resolve_campaign_attributes(spark, inputs, database)
+    rollup = campaigns.ad_campaign_rollup(spark, inputs, database)
+    dictionary = campaign_dictionary(signup_campaigns(resolved), rollup, F.current_timestamp())
+    with settings(spark, SPLIT_EARLY):
+        assert rows_read(spark, dictionary.collect) == resolved.count() + rollup.count()
+    assert rows(dictionary, "campaign_name", "dma_campaign", "origin") == bag(
+        ("both", "both", "rider"), ("no ads", None, "rider"), ("ads only", "ads only", "dma")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.campaign_names import ATTRIBUTES
-from touchloom.operators.ad_metadata import ROLLUP_COLUMNS
+from touchloom.operators.ad_metadata import AD_ORIGIN, ROLLUP_COLUMNS
 from touchloom.operators.joins import skew_join, stack
 from touchloom.operators.touches import ID_COLUMNS, SIGNUP_ORIGINS, named, of_origin
 
@@ -37,10 +37,12 @@ def campaign_dictionary(campaigns: DataFrame, rollup: DataFrame, stamp: Column)
     """The ``signup_campaigns`` with their ad metadata, and the campaigns known from ads alone, undecoded.
 
     This is a full outer join, written in two halves because Spark cannot split the hot keys of a whole one.
+    Both halves ask for the same rows and columns of each input, so they share its scan and its shuffle.
     """
-    advertised = rollup.selectExpr("origin", "dma_campaign AS cleaned_campaign", *ROLLUP_COLUMNS)
-    ads_only = advertised.join(campaigns.select("cleaned_campaign").distinct(), "cleaned_campaign", "left_anti")
-    entries = stack([with_ad_metadata(campaigns, rollup), ads_only.drop("cleaned_campaign")])
+    entries_per_name = campaigns.groupBy("cleaned_campaign").agg(F.count("*").alias("entries"))
+    unclaimed = with_ad_metadata(entries_per_name, rollup, "right").where("entries IS NULL")
+    ads_only = unclaimed.select(F.lit(AD_ORIGIN).alias("origin"), *ROLLUP_COLUMNS)
+    entries = stack([with_ad_metadata(campaigns, rollup), ads_only])
     return entries.select(*dictionary_columns(), stamp, "origin")
 
 
