@@ -87,6 +87,15 @@ def table_names(spark, database):
 
 def rows_read(spark, action):
     """How many rows the scans of ``action`` take from files, by Spark's own record of its stages."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action):
+    """How many rows ``action`` writes to shuffles, by the same record."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action):
     context = spark.sparkContext._jsc.sc()
 
     def newest_first():
@@ -98,7 +107,7 @@ def rows_read(spark, action):
 
     last_before = next((stage.stageId() for stage in newest_first()), -1)
     action()
-    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last_before, newest_first()))
+    return takewhile(lambda stage: stage.stageId() > last_before, newest_first())
 
 
 @contextmanager

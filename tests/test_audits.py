@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import NEW_YEAR, bag, order, rows, signup, write_tables
+from tests.support import NEW_YEAR, bag, order, rows, rows_shuffled, signup, write_tables
 from touchloom.plans import audits
 
 
@@ -66,6 +66,27 @@ def test_mixed_rows_pair_a_name_with_the_attributes_of_another(audit):
     )
 
 
+@pytest.mark.parametrize("names", [60, 200], ids=["contested", "hot"])
+def test_published_rows_are_counted_without_being_shuffled(spark, audit, names):
+    attribution = [signup("p", f"publisher{number}_1_1") for number in range(names)]
+
+    def count_rows():
+        found = audit(audits.entity_fanout_audit, attribution=attribution)
+        assert found == bag(("rider", "p", names, names**2, names, names**2 - names))
+
+    assert rows_shuffled(spark, count_rows) < names**2
+
+
+@pytest.mark.parametrize("repeats", [1, 70], ids=["contested", "hot"])
+def test_fanout_with_conflicting_listings_repeats_and_missing_values(audit, repeats):
+    claims = {"p": ("cm1-a", "cm1-b", "x||", None), "alone": ("cm1-a", ""), None: ("cm1-a", "b_2_2")}
+    assert audit(
+        audits.entity_fanout_audit,
+        attribution=[signup(person, name) for person, names in claims.items() for name in names] * repeats,
+        managed_campaigns=[{"id": 1, "sub_channel": "one"}, {"id": 1, "sub_channel": "two"}, {"id": None}] * 2,
+    ) == bag(("rider", "p", 3, 6, 5, 2))
+
+
 def test_names_that_lack_ads_or_signups(audit):
     assert audit(
         audits.campaign_match_gaps,

@@ -13,7 +13,7 @@ from touchloom.operators.ad_metadata import ROLLUP_FIELDS, named_ads
 from touchloom.operators.campaign_tables import with_ad_metadata
 from touchloom.operators.claims import split_claims
 from touchloom.operators.joins import skew_join, stack
-from touchloom.operators.touches import ORDER, TOUCH_COLUMNS, named, touch_counts
+from touchloom.operators.touches import ORDER, named, touch_counts
 from touchloom.sources.scratch import materialize
 
 # The decoded attributes that ads also state, and the rollup column that holds each.
@@ -78,22 +78,26 @@ def managed_id_problems(touches: DataFrame, managed_campaigns: DataFrame) -> Dat
 
 
 def contested_conversions(touches: DataFrame, managed_campaigns: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per conversion with several names: its published rows, and how many pair a name with foreign values."""
+    """Per conversion with several names: its published rows, and how many pair a name with foreign values.
+
+    Every name gets every pooled set of attributes, so the published rows are counted without being built: a set
+    stands for one row per name, and is foreign to all names but those that yield it alone.
+    """
     claims = split_claims(touches)
     claims = claims._replace(contested=materialize(claims.contested))
     readings = resolution.name_readings(claims.shared(), managed_campaigns, vocabulary)
-    pooled = resolution.pooled_attributes(claims, readings).withColumn("pooled", F.lit(1))
+    pooled = resolution.pooled_attributes(claims, readings, count_names=True)
     own = resolution.own_attributes(claims.shared(), readings).withColumn("own", F.lit(1))
     return (
         stack([pooled, own])
-        .groupBy(*TOUCH_COLUMNS, *ATTRIBUTES)
-        .agg(F.count("pooled").alias("pooled"), F.count("own").alias("own"))
+        .groupBy("origin", "row_uuid", *ATTRIBUTES)
+        .agg(F.max("names").alias("pooled"), F.count("own").alias("own"))
         .groupBy("origin", "row_uuid")
         .agg(
-            F.count_distinct("cleaned_campaign").alias("names"),
+            F.max("pooled").alias("names"),
             F.sum("pooled").alias("resolved_rows"),
             F.sum("own").alias("own_rows"),
-            F.count_if(F.col("own") == 0).alias("mixed_rows"),
+            F.sum(F.col("pooled") - F.col("own")).alias("mixed_rows"),
         )
         .where("names > 1")
     )

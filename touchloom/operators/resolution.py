@@ -42,27 +42,33 @@ def own_attributes(claims: DataFrame, readings: DataFrame) -> DataFrame:
     return decoding.with_default_objective(decoded.drop("has_id"))
 
 
-def pooled_attributes(claims: Claims, readings: DataFrame) -> DataFrame:
-    """Give each shared claim every set of attributes that the names of its conversion yield together."""
-    pooled = _pool_within_rows(skew_join(claims.contested, readings, ["cleaned_campaign"], "left"))
+def pooled_attributes(claims: Claims, readings: DataFrame, *, count_names: bool = False) -> DataFrame:
+    """Give each shared claim every set of attributes that the names of its conversion yield together.
+
+    With ``count_names``, a set comes once with the number of ``names`` that get it, instead of once for each name.
+    """
+    pooled = _pool_within_rows(skew_join(claims.contested, readings, ["cleaned_campaign"], "left"), count_names)
     if claims.hot.isEmpty():
         return pooled
-    return stack([pooled, _pool_across_tasks(skew_join(claims.hot, readings, ["cleaned_campaign"], "left"))])
+    hot_offers = skew_join(claims.hot, readings, ["cleaned_campaign"], "left")
+    return stack([pooled, _pool_across_tasks(hot_offers, count_names)])
 
 
-def _pool_within_rows(offers: DataFrame) -> DataFrame:
+def _pool_within_rows(offers: DataFrame, count_names: bool) -> DataFrame:
     """Gather the few names and readings of each conversion, and expand them one set after the other."""
+    names = F.collect_set("cleaned_campaign")
     pools = offers.groupBy(*CONVERSION_KEY).agg(
-        F.collect_set("cleaned_campaign").alias("names"),
+        (F.size(names).cast("long") if count_names else names).alias("names"),
         *(F.expr(f"collect_set(if({name}.applies, {name}, NULL)) AS {name}") for name in decoding.READINGS),
     )
     for convention in decoding.READINGS:
         pools = pools.withColumn(convention, F.explode_outer(convention))
     merges = decoding.merge_readings(pools).distinct()
-    return merges.selectExpr("origin", "row_uuid", "explode(names) AS cleaned_campaign", *ATTRIBUTES)
+    claimants = "names" if count_names else "explode(names) AS cleaned_campaign"
+    return merges.selectExpr("origin", "row_uuid", claimants, *ATTRIBUTES)
 
 
-def _pool_across_tasks(offers: DataFrame) -> DataFrame:
+def _pool_across_tasks(offers: DataFrame, count_names: bool) -> DataFrame:
     """The same result from salted joins, which never hold a conversion in one place.
 
     Equal merges collapse after each join, so the work follows the size of the result.
@@ -85,5 +91,9 @@ def _pool_across_tasks(offers: DataFrame) -> DataFrame:
         return pairs.select(*key, F.struct(*merged_attributes("reading", "fallback")).alias("reading"))
 
     merges = reduce(merge, map(choices, decoding.READINGS)).select(*key, "reading.*")
+    merges = decoding.with_default_objective(merges).distinct()
     names = offers.select(*TOUCH_COLUMNS, "salts").distinct()
-    return salted_join(names, decoding.with_default_objective(merges).distinct(), CONVERSION_KEY).drop("salts")
+    if count_names:
+        name_counts = names.groupBy(*CONVERSION_KEY).agg(F.count("*").alias("names"))
+        return skew_join(merges, name_counts, CONVERSION_KEY).drop("salts")
+    return salted_join(names, merges, CONVERSION_KEY).drop("salts")
