@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, document, numbered, prose, stored_rows
-from tests.support import bag, rows
+from tests.support import bag, rows, rows_shuffled
 from touchloom.llm.language_id import forward_backward, identify_languages, train_language_model
 from touchloom.llm.queries import document_languages
 
@@ -56,6 +56,21 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert rows(identify_languages(corpus(spark, numbered([text])), model), "lang_pred") == bag(("cc",))
 
 
+def test_a_word_is_shuffled_once_however_it_is_spelt(spark):
+    bare = set(prose(1, 100).split())
+    text = " ".join(case(word) + mark for word in bare for case in (str.lower, str.upper) for mark in ".,;:!?")
+    assert rows_shuffled(spark, lambda: train_language_model(corpus(spark, numbered([text])))) < 2 * len(bare)
+
+
+def test_the_lexicon_holds_bare_words_with_three_uses(spark):
+    # These texts are made up for the test. A sigma's lower case depends on whether it ends a word.
+    repeated = document(1, "Again, ... ---", "en")
+    greek = document(None, "ΟΔΟΣ ΟΔΟΣ.\t(οδος)\nΣ Σ σ", "el")
+    others = [document(2, "twice TWICE! İt's 'İT'S' İt's"), document(3, None), document(4, "twice no no no", None)]
+    model = train_language_model(corpus(spark, [*[repeated] * 3, greek, *others]))
+    assert model.lexicon.to_pylist() == ["again", "İt's".lower(), "οδος", "σ"]
+
+
 def test_odd_rows_and_no_rows(odd, empty, model):
     predicted = identify_languages(odd, train_language_model(odd)).collect()
     assert len(predicted) == len(ODD_DOCUMENTS) and {row.lang_pred for row in predicted} == {"en", "de", "und"}

document_languages: shuffle bare words once to build the lexicon

Symptom: Training the language model shuffled 358 MB for 0.51 GB of documents.
Evidence: Words were counted by exact spelling (14.4 million rows, 271 MB), then stripped of case and punctuation and shuffled again (3.7 million rows, 76 MB).
Fix: Texts are lower-cased and words trimmed before the count, so each task sends a word once and the second shuffle is gone. Every word is still counted, and nothing new is broadcast.
Effect: at 0.6 GB of input CPU 945 -> 838 s, shuffle 0.30 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 6221 -> 5600 s, shuffle 1.84 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 97 -> 91 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 0.6 GB of input CPU 336 -> 439 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 80 -> 71 MB.

@@ -135,10 +135,14 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 
 
 def _frequent_words(labelled: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The words with the most uses per document of their language."""
-    spellings = labelled.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count()
-    bare = F.btrim(F.lower("word"), F.lit(string.punctuation)).alias("word")
-    uses = spellings.groupBy("lang", bare).agg(F.sum("count").alias("uses")).where("word != '' AND uses > 2")
+    """The words with the most uses per document of their language.
+
+    Case and punctuation go before the count, so a task shuffles each word once, however many spellings it has.
+    """
+    spellings = labelled.withColumn("text", F.lower("text")).select("lang", F.explode(words("text")).alias("word"))
+    bare = spellings.withColumn("word", F.btrim("word", F.lit(string.punctuation)))
+    # Empty words are left out of the count. A filter on them would make Spark trim every word twice.
+    uses = bare.groupBy("lang", "word").agg(F.count_if(F.col("word") != "").alias("uses")).where("uses > 2")
     ranked = lookup_join(uses, sizes, ["lang"]).orderBy(F.expr("uses / documents").desc(), "lang", "word")
     return ranked.limit(LEXICON_ENTRIES).select("lang", "word")
 
